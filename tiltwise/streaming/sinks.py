@@ -1,0 +1,52 @@
+"""A Parquet table that takes a stream's batches at a cost that follows the batch, not the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tiltwise.operators.ordering import first_row
+from tiltwise.sources.workspace import Workspace
+
+_SNAPSHOT = "-all"
+
+
+class BatchTable:
+    """Each batch is stored in a folder of its own, and storing it again replaces it.
+
+    With ``keys``, batches are upserts: reading keeps each key's first row in the order
+    ``newest_first``. Without keys they are appended. Every ``compact_every`` batches the whole
+    table is written as one snapshot, so a reader never opens more folders than that.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        newest_first: str = "batch_id DESC",
+        compact_every: int = 64,
+    ):
+        self._folder = workspace.child(name)
+        self._schema = StructType([*schema]).add("batch_id", "long")
+        self._keys, self._newest_first, self._compact_every = keys, newest_first, compact_every
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id:010d}"
+        self._folder.write(name, rows.selectExpr("*", f"{batch_id}L AS batch_id"))
+        if (batch_id + 1) % self._compact_every == 0:
+            self._folder.write(name + _SNAPSHOT, self._current())
+
+    def read(self) -> DataFrame:
+        return self._current().drop("batch_id")
+
+    def _current(self) -> DataFrame:
+        folders = []
+        for name in reversed(self._folder.names("batch-*")):
+            if location := self._folder.location(name):
+                folders.append(location)
+                if name.endswith(_SNAPSHOT):
+                    break
+        rows = self._folder.spark.read.schema(self._schema).parquet(*folders)
+        return first_row(rows, self._keys, self._newest_first) if self._keys else rows
