@@ -25,27 +25,40 @@ class Basis:
     def size(self) -> int:
         return 1 + len(self.scaler.center if self.landmarks is None else self.landmarks)
 
-    def expand(self, x: np.ndarray) -> np.ndarray:
-        scaled = self.scaler.apply(x)
-        if self.landmarks is None:
-            return np.column_stack([scaled, np.ones(len(x))])
-        return self._similarities(scaled)
-
     def norm(self) -> np.ndarray:
         """The matrix of a margin function's squared norm, in which the intercept plays no part."""
         norm = np.zeros((self.size, self.size))
         norm[:-1, :-1] = np.eye(self.size - 1)
         if self.landmarks is not None:
-            norm *= _KERNEL_JITTER
-            norm[:-1, :-1] += self._similarities(self.landmarks)[:, :-1]
+            distances = _squared_distances(self.landmarks, self.landmarks)[:, :-1]
+            norm[:-1, :-1] = np.exp(-self.gamma * distances) + _KERNEL_JITTER * norm[:-1, :-1]
         return norm
 
-    def _similarities(self, scaled: np.ndarray) -> np.ndarray:
-        """All exponents come from one product; a last exponent of 0 gives the column of ones."""
-        left = np.column_stack([scaled, (scaled**2).sum(axis=1), np.ones(len(scaled))])
-        right = np.zeros((self.size, left.shape[1]))
-        right[:-1] = np.column_stack(
-            [-2 * self.landmarks, np.ones(self.size - 1), (self.landmarks**2).sum(axis=1)]
-        )
-        exponents = left @ (-self.gamma * right.T)
-        return np.exp(exponents, out=exponents)
+
+class Expansion:
+    """Some feature rows in one basis after another, keeping what consecutive bases share."""
+
+    def __init__(self, x: np.ndarray):
+        self._x = x
+        self._basis = self._columns = self._landmarks = self._distances = None
+
+    def columns(self, basis: Basis) -> np.ndarray:
+        """The rows in this basis. The next call may overwrite the matrix."""
+        if basis is self._basis:
+            return self._columns
+        if basis.landmarks is None:
+            self._columns = np.column_stack([basis.scaler.apply(self._x), np.ones(len(self._x))])
+        else:
+            if basis.landmarks is not self._landmarks:
+                self._distances = _squared_distances(basis.scaler.apply(self._x), basis.landmarks)
+                self._columns = np.empty_like(self._distances)
+            np.exp(np.multiply(self._distances, -basis.gamma, out=self._columns), out=self._columns)
+        self._basis, self._landmarks = basis, basis.landmarks
+        return self._columns
+
+
+def _squared_distances(points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """One column per landmark, then one of zeros, which the kernel turns into the ones."""
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
+    return left @ np.vstack([right, np.zeros(right.shape[1])]).T

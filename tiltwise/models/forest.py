@@ -23,7 +23,7 @@ from tiltwise.operators.trees import Trim, forest_probabilities, prune_trees
 from tiltwise.session import checkpoint, in_parallel
 from tiltwise.sources.workspace import Workspace
 
-_THRESHOLDS_PER_FEATURE = 64
+_THRESHOLDS_PER_FEATURE = 32
 _MIN_TASK_ROWS = 4096
 _MAX_TASK_ROWS = 250_000
 _CONCURRENT_FORESTS = 8

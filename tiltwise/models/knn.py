@@ -59,19 +59,16 @@ class FittedNeighbours(Fitted):
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         found = self._index.search(self._points(rows, held_out=True if held_out_only else None))
-        voters = found.selectExpr(
-            "*", "array_join(neighbours.label, '') AS ballots", "neighbours.distance AS distances"
-        ).drop("neighbours")
-        n_votes = "least(k, size(distances))"
+        n_votes = "least(k, size(neighbours))"
         return (
-            self._tagged(voters, ["space"], "space int, k int", self._votes)
+            self._tagged(found, ["space"], "space int, k int", self._votes)
             .selectExpr(
                 "*",
-                f"length(replace(left(ballots, k), '0')) / {n_votes} AS probability",
-                f"element_at(distances, {n_votes}) AS kth_distance",
+                f"size(array_remove(slice(neighbours.label, 1, k), 0)) / {n_votes} AS probability",
+                f"element_at(neighbours, {n_votes}).distance AS kth_distance",
             )
             .selectExpr("*", "probability AS score", "int(probability > 0.5) AS prediction")
-            .drop("ballots", "distances", "k")
+            .drop("neighbours", "k")
         )
 
     def _points(self, rows: DataFrame, held_out: bool | None) -> DataFrame:

@@ -7,7 +7,7 @@ Each fit standardises the features from its own rows. Falls have target 1 and we
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tiltwise.functions.scalars import sigmoid
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet, model_rows
-from tiltwise.models.basis import Basis
+from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import HINGE, LOGISTIC, Loss
 from tiltwise.models.newton import Problem, solve
 from tiltwise.models.quadratic import minimize_quadratic
@@ -30,6 +30,8 @@ TERM_COLUMNS = "term string, center double, scale double, coefficient double"
 # Stands for the endless margin that a fit tends to when its rows are all of one class.
 _CERTAIN_MARGIN = 40.0
 
+_MODELS_PER_BATCH = 32
+
 
 @dataclass(frozen=True)
 class MarginDetector(Detector):
@@ -137,10 +139,10 @@ class FittedMargins(Fitted):
         self.models = [models[index] for index in range(len(self.fits))]
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
-        scorers = [
-            (basis, self.fits[index].held_out if held_out_only else None, index, self.models[index])
-            for index, basis in self._sharing
-        ]
+        scorers = {}
+        for index, _ in self._sharing:
+            only = self.fits[index].held_out if held_out_only else None
+            scorers.setdefault(only, []).append((index, self.models[index]))
         packed = rows.selectExpr(
             "recording_id", "label", "row_fold", f"{vector(self.training.features)} AS x"
         )
@@ -194,16 +196,18 @@ def _landmark_pool(training: TrainingSet, n_landmarks: int) -> tuple[np.ndarray,
     return to_matrix(pool["x"]), pool["row_fold"].to_numpy()
 
 
-def _margins(batches: Iterator[pa.RecordBatch], *, scorers: list) -> Iterator[pa.RecordBatch]:
+def _margins(batches: Iterator[pa.RecordBatch], *, scorers: dict) -> Iterator[pa.RecordBatch]:
+    """``scorers`` maps some folds, or None for all, to the numbered models that score them."""
     for batch in batches:
         folds = batch["row_fold"].to_numpy()
-        for (basis, only), members in groupby(scorers, key=lambda scorer: scorer[:2]):
+        for only, models in scorers.items():
             rows = batch if only is None else batch.filter(np.isin(folds, [*only]))
             if not len(rows):
                 continue
-            *_, indexes, models = zip(*members)
-            weights = np.array([model.weights for model in models])
-            margins = weights @ basis.expand(to_matrix(rows["x"])).T
-            repeated = rows.drop_columns("x").take(np.tile(np.arange(len(rows)), len(models)))
-            tagged = repeated.append_column("fit", pa.array(np.repeat(indexes, len(rows)), pa.int32()))
-            yield tagged.append_column("margin", pa.array(margins.ravel()))
+            expansion = Expansion(to_matrix(rows["x"]))
+            for group in batched(models, _MODELS_PER_BATCH):
+                margins = [expansion.columns(model.basis) @ model.weights for _, model in group]
+                fits = np.repeat([index for index, _ in group], len(rows)).astype(np.int32)
+                repeated = rows.drop_columns("x").take(np.tile(np.arange(len(rows)), len(group)))
+                tagged = repeated.append_column("fit", pa.array(fits))
+                yield tagged.append_column("margin", pa.array(np.concatenate(margins)))

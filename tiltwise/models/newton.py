@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.models.base import TrainingSet, model_rows
-from tiltwise.models.basis import Basis
+from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import Loss
 from tiltwise.models.quadratic import minimize_quadratic
 from tiltwise.operators.batches import Summaries, reduce_batches, to_matrix, vector
@@ -50,6 +51,15 @@ class Problem:
     fall_weight: float
 
 
+class _Trial(NamedTuple):
+    """What a task needs to evaluate a problem's newest iterate."""
+
+    key: int
+    problem: Problem
+    path: np.ndarray
+    widths: list[float]
+
+
 class _Descent:
     """The iterates of one problem. The last is a trial until a pass has confirmed it."""
 
@@ -61,10 +71,9 @@ class _Descent:
         self.summary_bytes = 8 * (problem.basis.size + 2) ** 2 // 2
         self._merit, self._norm = math.inf, None
 
-    def trial(self) -> tuple[Problem, np.ndarray, list[float]]:
-        """What a task needs to evaluate the trial."""
+    def trial(self, key: int) -> _Trial:
         first = -1 if self.problem.loss.is_smooth else 0
-        return self.problem, np.array(self.path[first:]), self.widths[first:]
+        return _Trial(key, self.problem, np.array(self.path[first:]), self.widths[first:])
 
     def advance(self, summary: np.ndarray) -> None:
         """Stop, step on or step back, given the sums over all rows at the trial."""
@@ -118,7 +127,7 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[tuple[np.n
     try:
         while keys := _next_pass(descents):
             lanes = [
-                [(int(key), *descents[key].trial()) for key in share]
+                [descents[key].trial(key) for key in share.tolist()]
                 for share in np.array_split(keys, n_lanes)
             ]
             summaries = reduce_batches(
@@ -171,15 +180,15 @@ def _summarize(batch: pa.RecordBatch, *, lanes: list[list[tuple]]) -> Summaries:
     x, is_fall = to_matrix(batch["x"]), batch["label"].to_numpy() == 1
     folds, lane_of_row = batch["row_fold"].to_numpy(), batch["lane"].to_numpy()
     for lane in np.unique(lane_of_row):
-        shared = groupby(lanes[lane], key=lambda trial: (trial[1].basis, trial[1].held_out))
-        for (basis, held_out), trials in shared:
+        for held_out, trials in groupby(lanes[lane], key=lambda trial: trial.problem.held_out):
             fitted = (lane_of_row == lane) & ~np.isin(folds, [*held_out])
-            yield from _sums(basis.expand(x[fitted]), is_fall[fitted], trials)
+            yield from _sums(Expansion(x[fitted]), is_fall[fitted], trials)
 
 
-def _sums(columns: np.ndarray, is_fall: np.ndarray, trials: Iterator[tuple]) -> Summaries:
-    targets, upper = np.where(is_fall, 1.0, -1.0), _upper_triangle(columns.shape[1])
+def _sums(rows: Expansion, is_fall: np.ndarray, trials: Iterator[_Trial]) -> Summaries:
+    targets = np.where(is_fall, 1.0, -1.0)
     for key, problem, path, widths in trials:
+        columns, upper = rows.columns(problem.basis), _upper_triangle(problem.basis.size)
         weights = problem.c * np.where(is_fall, problem.fall_weight, 1.0)
         terms = problem.loss.terms(path @ columns.T * targets, widths)
         totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]

@@ -58,20 +58,17 @@ def reduce_batches(
         summaries = (pair for batch in batches if len(batch) for pair in summarize(batch))
         yield from _pack(_merged(summaries, merge), TaskContext.get().partitionId()).to_batches()
 
+    def merge_branch(branch: pa.Table) -> pa.Table:
+        return _pack(_merged(_unpack(branch), merge), branch["origin"][0].as_py())
+
     partials = rows.mapInArrow(summarize_task, _PARTIALS)
     while tasks_per_key > 1 and tasks_per_key * result_bytes > _MAX_COLLECTED_BYTES:
         tasks_per_key = math.ceil(tasks_per_key / _FAN_IN)
         branches = partials.selectExpr("key", f"origin % {tasks_per_key} AS origin", "summary")
-        partials = branches.groupBy("key", "origin").applyInArrow(
-            partial(_merge_branch, merge=merge), _PARTIALS
-        )
+        partials = branches.groupBy("key", "origin").applyInArrow(merge_branch, _PARTIALS)
     return _merged(_unpack(partials.toArrow()), merge)
 
 
-def _merge_branch(partials: pa.Table, *, merge: Merge) -> pa.Table:
-    return _pack(_merged(_unpack(partials), merge), partials["origin"][0].as_py())
-
-
 def _merged(summaries: Summaries, merge: Merge) -> dict[int, np.ndarray]:
     totals = {}
     for key, summary in summaries:

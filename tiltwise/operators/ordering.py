@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.session import broadcast_if_small, checkpoint, small_table
+from tiltwise.session import checkpoint
 
 SLICE = "_slice"
 
@@ -23,13 +23,12 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
         )
     )
     slices = ordered.groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect()
-    shifts, n_before = [], 0
+    shifts, n_before = {}, 0
     for index, first_serial, n_rows in sorted(slices):
-        shifts.append((index, n_before - first_serial))
+        shifts[index] = n_before - first_serial
         n_before += n_rows
-    shift_table = small_table(rows.sparkSession, shifts, f"{SLICE} int, _shift bigint")
-    shifted = ordered.join(broadcast_if_small(shift_table, len(shifts)), SLICE)
-    return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
+    lookup = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return ordered.selectExpr(*rows.columns, f"_serial + array({lookup})[{SLICE}] AS {name}")
 
 
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -73,7 +72,7 @@ def scan_slices(
         results.append(f"coalesce(lead({value}) OVER ({within}), _{name}_after) AS {name}")
 
     borders = sliced.groupBy(*slice_keys).agg(*map(F.expr, summaries))
-    borders = borders.selectExpr(*slice_keys, *carried)
+    borders = borders.selectExpr(*slice_keys, *carried).hint("shuffle_hash")
     return sliced.join(borders, slice_keys).selectExpr(*sliced.columns, *results)
 
 

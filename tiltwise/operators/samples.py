@@ -42,7 +42,7 @@ def catalogued_samples(
     samples and has no hot key.
     """
     chunks = _with_chunk(samples, ()).select(*CHUNK_KEYS).distinct()
-    catalog = chunks.join(recordings, "recording_id")
+    catalog = chunks.join(recordings, "recording_id").hint("shuffle_hash")
     return distinct_samples(samples, readings).join(catalog, CHUNK_KEYS, how)
 
 
@@ -56,7 +56,7 @@ def positioned_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -
     ranked = distinct_samples(samples, readings).selectExpr(
         "*", "row_number() OVER (PARTITION BY recording_id, chunk ORDER BY sample_idx) AS place"
     )
-    return ranked.join(starts, CHUNK_KEYS).selectExpr(
+    return ranked.join(starts.hint("merge"), CHUNK_KEYS).selectExpr(
         "recording_id", "sample_idx", "start + place - 1 AS position", "n_samples", *readings
     )
 

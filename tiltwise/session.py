@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 
+# Jobs run on any session. These settings only save time: the first keeps generated code compiled
+# through long iterative jobs, the second drops bookkeeping from every column expression.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
