@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, load_table, xy
+from tiltwise.operators.batches import vector
 from tiltwise.operators.trees import Trim, feature_importances, forest_probabilities, prune_trees
 from tiltwise.plans import detectors, saved_models
 from tiltwise.plans.inputs import Design
@@ -53,7 +54,8 @@ def test_trees_that_gain_nothing_take_no_part_in_importances(spark):
 
 
 def test_sharded_trims_vote_like_the_trees_they_stand_for(spark, small_dir):
-    rows = Design.from_samples(spark, small_dir).rows.select("recording_id", *FEATURES)
+    rows = Design.from_samples(spark, small_dir).rows
+    rows = rows.selectExpr("recording_id", f"{vector(FEATURES)} AS x")
     trees = read_table(spark, small_dir, "forest_trees")
     trims = [Trim(), Trim(n_trees=85, max_depth=2, ccp_alpha=0.01)]
     sharded = forest_probabilities(rows, trees, FEATURES, trims, max_broadcast_nodes=2000)

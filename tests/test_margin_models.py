@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import frame, xy
-from tiltwise.models import newton
+from tiltwise.models import passes
 from tiltwise.models.base import Fit, MissingClassError, TrainingSet
 from tiltwise.models.margin import Adaline, Logistic, Svm
 from tiltwise.operators import batches
@@ -80,8 +80,8 @@ def test_held_out_rows_and_task_layout_do_not_change_a_model(spark, monkeypatch)
     fits = [Fit(detector, candidate, fold=2) for candidate, detector in enumerate(settings)]
     plain = TrainingSet(plane_rows(spark, x, labels, folds), "ab").fit(fits)
 
-    monkeypatch.setattr(newton, "MAX_TASK_ROWS", 25)
-    monkeypatch.setattr(newton, "MAX_PASS_BYTES", 1000)
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 25)
+    monkeypatch.setattr(passes, "MAX_PASS_BYTES", 1000)
     monkeypatch.setattr(batches, "_MAX_COLLECTED_BYTES", 0)
     x[folds == 2], labels[folds == 2] = 1e12, 1
     spread = TrainingSet(plane_rows(spark, x, labels, folds), "ab").fit(fits)

@@ -1,16 +1,19 @@
 """What all detector families share: training rows, fits, and the shape of their predictions."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from tiltwise.operators.batches import to_matrix, use_all_cores, vector
 from tiltwise.operators.moments import Moments, grouped_moments
+from tiltwise.operators.ordering import top_rows
 from tiltwise.schema import FEATURES
 from tiltwise.session import broadcast_if_small, small_table
 
-# The fold of the final fit, and of rows that take no part in cross-validation.
+# The fold of a fit on all training rows, and that of rows which are in no fold.
 FINAL = -1
 _NO_FOLD = -2
 
@@ -45,16 +48,19 @@ class Fit:
 
 
 def model_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``recording_id``, ``label``, ``row_fold`` and the features of rows with or without a fold."""
-    fold = "fold" if "fold" in rows.columns else _NO_FOLD
+    """``recording_id``, ``label``, ``row_fold`` and the feature vector ``x``."""
     return rows.selectExpr(
         "bigint(recording_id) AS recording_id",
         "int(label) AS label",
-        f"int({fold}) AS row_fold",
-        *features,
+        f"int({_fold_of(rows)}) AS row_fold",
+        f"{vector(features)} AS x",
     )
 
 
+def _fold_of(rows: DataFrame) -> str:
+    return "fold" if "fold" in rows.columns else str(_NO_FOLD)
+
+
 class TrainingSet:
     """Complete, labelled feature rows, with their moments per fold and class.
 
@@ -64,15 +70,31 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, features: Sequence[str] = FEATURES):
         self.rows = rows
         self.features = tuple(features)
-        groups = grouped_moments(model_rows(rows, features), features, "2L * row_fold + label")
+        groups = grouped_moments(rows, features, f"2L * {_fold_of(rows)} + label")
         self._moments = {divmod(key, 2): moments for key, moments in groups.items()}
+        self._unions = {}
 
     def count(self, held_out: frozenset[int] = frozenset(), label: int | None = None) -> int:
         return sum(moments.count for moments in self._parts(held_out, label))
 
     def moments(self, held_out: frozenset[int], label: int | None = None) -> Moments | None:
         """Moments of the rows outside the folds ``held_out``, or None if there are none."""
-        return Moments.union(self._parts(held_out, label))
+        if (held_out, label) not in self._unions:
+            self._unions[held_out, label] = Moments.union(self._parts(held_out, label))
+        return self._unions[held_out, label]
+
+    def draw(self, n: int, held_outs: Iterable[frozenset[int]]) -> dict[frozenset[int], np.ndarray]:
+        """Features of ``n`` random rows outside each set of folds, in random order.
+
+        All rows stand in one hashed order, so the first ``n`` of each fold are all that is needed.
+        """
+        rows = self.vectors().selectExpr("row_fold", "xxhash64('draw', recording_id) AS lot", "x")
+        pool = top_rows(rows, ["row_fold"], "lot", n).toArrow().sort_by("lot")
+        x, folds = to_matrix(pool["x"]), pool["row_fold"].to_numpy()
+        return {held_out: x[~np.isin(folds, [*held_out])][:n] for held_out in held_outs}
+
+    def vectors(self) -> DataFrame:
+        return model_rows(self.rows, self.features)
 
     def folds(self) -> list[int]:
         return sorted({fold for fold, _ in self._moments})
@@ -120,7 +142,7 @@ class Fitted(ABC):
         Families add ``margin``, ``probability`` or both. ``score`` is the probability where there
         is one, else the margin.
         """
-        return self._predict(model_rows(rows, self.training.features), held_out_only)
+        return self._predict(use_all_cores(model_rows(rows, self.training.features)), held_out_only)
 
     @abstractmethod
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:

@@ -1,32 +1,22 @@
-"""Random forests, grown by MLlib and kept as a table of trees.
+"""Random forests, kept as a table of trees."""
 
-Trees are grown as regression trees on the 0/1 label. The variance of such a label is half its
-Gini impurity, so the splits are those of a Gini tree; but unlike MLlib's classifier, the regressor
-keeps sibling leaves that favour the same class, which probabilities and pruning depend on.
-"""
-
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet, model_rows
-from tiltwise.operators.batches import vector
+from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
+from tiltwise.models.growing import Grove, candidate_thresholds, grow
 from tiltwise.operators.trees import Trim, forest_probabilities, prune_trees
-from tiltwise.session import checkpoint, in_parallel
-from tiltwise.sources.workspace import Workspace
+from tiltwise.session import checkpoint
 
-_THRESHOLDS_PER_FEATURE = 32
-_MIN_TASK_ROWS = 4096
-_MAX_TASK_ROWS = 250_000
-_CONCURRENT_FORESTS = 8
+_THRESHOLD_SAMPLE_ROWS = 1024
+_TREES_PER_GROVE = 25
+_DEEPEST = 30
 
 
 @dataclass(frozen=True)
@@ -39,6 +29,10 @@ class RandomForest(Detector):
     ccp_alpha: float | None = None
     seed: int = 1
 
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth, self.min_leaf) < 1 or self.max_depth > _DEEPEST:
+            raise ValueError(f"Sizes must be positive, and the depth at most {_DEEPEST}: {self}")
+
     @property
     def trim(self) -> Trim:
         return Trim(self.n_trees, self.max_depth, self.ccp_alpha)
@@ -62,7 +56,7 @@ class FittedForests(Fitted):
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         super().__init__(training, fits)
         own = [_Growth(fit.held_out, fit.detector.min_leaf, fit.detector.seed) for fit in fits]
-        growths = list(dict.fromkeys(own))
+        growths = sorted(dict.fromkeys(own), key=lambda growth: sorted(growth.held_out))
         self._trims = list(dict.fromkeys(fit.detector.trim for fit in fits))
         self._cuts = [
             (growths.index(growth), self._trims.index(fit.detector.trim))
@@ -89,79 +83,19 @@ class FittedForests(Fitted):
 
 
 def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth: int) -> DataFrame:
-    spark = training.rows.sparkSession
-    folder = Workspace(spark).path("forests")
-    n_rows, cores = training.count(), spark.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), math.ceil(n_rows / _MAX_TASK_ROWS))
-    # MLlib draws bootstrap counts by a row's place in its partition, so that place is pinned.
-    rows = (
-        model_rows(training.rows, training.features)
-        .selectExpr("recording_id", "label", "row_fold", f"{vector(training.features)} AS x")
-        .repartition(n_tasks, "recording_id")
-        .sortWithinPartitions("recording_id")
-    )
-    rows = checkpoint(rows.select("label", "row_fold", array_to_vector("x").alias("features")))
-
-    def grow(forest_id: int, growth: _Growth) -> None:
-        forest = RandomForestRegressor(
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            minInstancesPerNode=growth.min_leaf,
-            featureSubsetStrategy=str(math.isqrt(len(training.features))),
-            maxBins=_THRESHOLDS_PER_FEATURE,
-            seed=growth.seed,
-        )
-        fitted_rows = rows.where(f"row_fold NOT IN ({', '.join(map(str, growth.held_out))})")
-        forest.fit(fitted_rows).save(f"{folder}/{forest_id}")
-
-    steps = [partial(grow, forest_id, growth) for forest_id, growth in enumerate(growths)]
-    in_parallel(spark, steps, _CONCURRENT_FORESTS)
-    saved = spark.read.parquet(*(f"{folder}/{forest_id}/data" for forest_id in range(len(growths))))
-    return checkpoint(_tree_table(saved, training.features))
-
-
-def _tree_table(saved: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Turn the node rows that MLlib saves into one row per tree."""
-    names = ", ".join(f"'{name}'" for name in features)
-    nodes = saved.selectExpr(
-        "bigint(split_part(_metadata.file_path, '/', -3)) AS forest_id",
-        "bigint(treeID) AS tree_id",
-        "nodeData.*",
-    ).selectExpr(
-        "forest_id",
-        "tree_id",
-        f"""struct(
-            id,
-            IF(leftChild < 0, NULL, array({names})[split.featureIndex]) AS feature,
-            IF(leftChild < 0, NULL, split.leftCategoriesOrThreshold[0]) AS threshold,
-            bigint(impurityStats[0] - impurityStats[1]) AS n_other,
-            bigint(impurityStats[1]) AS n_fall
-        ) AS saved""",
-    )
-    trees = nodes.groupBy("tree_id", "forest_id").agg(
-        F.expr("sort_array(collect_list(saved)) AS saved")
-    )
-    numbered = trees.withColumn("node", F.pandas_udf(_node_numbers, "array<bigint>")("saved.feature"))
-    return numbered.selectExpr(
-        "tree_id",
-        "forest_id",
-        "arrays_zip(node, saved.feature, saved.threshold, saved.n_other, saved.n_fall) AS nodes",
-    )
-
-
-def _node_numbers(trees: pd.Series) -> pd.Series:
-    """Number nodes that are listed depth first, given their features (None at leaves)."""
-
-    def number(features) -> list[int]:
-        numbers, node = [], 1
-        for feature in features:
-            numbers.append(node)
-            if feature is not None:
-                node *= 2
-            else:
-                while node % 2:
-                    node //= 2
-                node += 1
-        return numbers
-
-    return trees.map(number)
+    """One row per tree; ``forest_id`` is the index of its growth."""
+    samples = training.draw(_THRESHOLD_SAMPLE_ROWS, {growth.held_out for growth in growths})
+    thresholds = {held_out: candidate_thresholds(sample) for held_out, sample in samples.items()}
+    forest_ids = {
+        Grove(tree_ids, held_out, thresholds[held_out], min_leaf, seed): forest_id
+        for forest_id, (held_out, min_leaf, seed) in enumerate(growths)
+        for tree_ids in batched(range(n_trees), _TREES_PER_GROVE)
+    }
+    grow(training, list(forest_ids), max_depth)
+    tables = []
+    for grove, forest_id in forest_ids.items():
+        nodes = grove.nodes(training.features)
+        tables.append(nodes.append_column("forest_id", pa.repeat(forest_id, len(nodes))))
+    nodes = training.rows.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks())
+    node = "struct(node, feature, threshold, n_other, n_fall)"
+    return checkpoint(nodes.groupBy("tree_id", "forest_id").agg(F.expr(f"collect_list({node}) AS nodes")))

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet, model_rows
-from tiltwise.operators.batches import to_matrix, to_vectors, use_all_cores, vector
+from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
+from tiltwise.operators.batches import to_matrix, to_vectors, use_all_cores
 from tiltwise.operators.neighbours import NeighbourIndex
 
 
@@ -52,7 +52,7 @@ class FittedNeighbours(Fitted):
             for held_out in {fit.held_out for fit in fits}
         }
         self._index = NeighbourIndex(
-            self._points(model_rows(training.rows, training.features), held_out=False),
+            self._points(use_all_cores(training.vectors()), held_out=False),
             k=max(k for _, k in self._votes),
             powers=[space.p for space in self._spaces],
         )
@@ -73,10 +73,7 @@ class FittedNeighbours(Fitted):
 
     def _points(self, rows: DataFrame, held_out: bool | None) -> DataFrame:
         """Project rows into each space: those it holds out, those it does not, or all (None)."""
-        packed = rows.selectExpr(
-            "recording_id", "label", "row_fold", f"{vector(self.training.features)} AS x"
-        )
-        return use_all_cores(packed).mapInArrow(
+        return rows.mapInArrow(
             partial(_project, spaces=self._spaces, components=self.components, held_out=held_out),
             "recording_id bigint, label int, row_fold int, space int, point array<double>",
         )

@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiltwise.functions.scalars import sigmoid
-from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet, model_rows
+from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import HINGE, LOGISTIC, Loss
-from tiltwise.models.newton import Problem, solve
+from tiltwise.models.newton import Descent, descend
 from tiltwise.models.quadratic import minimize_quadratic
-from tiltwise.operators.batches import to_matrix, use_all_cores, vector
+from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.moments import Moments
-from tiltwise.operators.ordering import top_rows
 from tiltwise.schema import FALL_WEIGHT
 
 TERM_COLUMNS = "term string, center double, scale double, coefficient double"
@@ -122,7 +121,7 @@ class FittedMargins(Fitted):
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         super().__init__(training, fits)
         self._sharing = _group_by_basis(training, self.fits)
-        models, problems = {}, {}
+        models, descents = {}, {}
         for index, basis in self._sharing:
             detector, held_out = self.fits[index].detector, self.fits[index].held_out
             if not training.has_both_classes(held_out):
@@ -131,11 +130,12 @@ class FittedMargins(Fitted):
                 classes = (training.moments(held_out, label) for label in (0, 1))
                 models[index] = fit_adaline(detector, basis, *classes)
             else:
-                problems[index] = Problem(
-                    basis, held_out, detector.loss, detector.penalty, detector.c, detector.fall_weight
-                )
-        for index, solution in zip(problems, solve(training, list(problems.values()))):
-            models[index] = MarginModel(problems[index].basis, *solution)
+                settings = (detector.loss, detector.penalty, detector.c, detector.fall_weight)
+                descents[index] = Descent(basis, held_out, *settings)
+        if descents:
+            descend(training, list(descents.values()))
+        for index, descent in descents.items():
+            models[index] = MarginModel(descent.basis, descent.weights, descent.objective)
         self.models = [models[index] for index in range(len(self.fits))]
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
@@ -143,10 +143,7 @@ class FittedMargins(Fitted):
         for index, _ in self._sharing:
             only = self.fits[index].held_out if held_out_only else None
             scorers.setdefault(only, []).append((index, self.models[index]))
-        packed = rows.selectExpr(
-            "recording_id", "label", "row_fold", f"{vector(self.training.features)} AS x"
-        )
-        margins = use_all_cores(packed).mapInArrow(
+        margins = rows.mapInArrow(
             partial(_margins, scorers=scorers),
             "recording_id bigint, label int, row_fold int, fit int, margin double",
         )
@@ -172,30 +169,17 @@ def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, B
         n_landmarks = 0 if gamma is None else fit.detector.n_landmarks
         members.setdefault((fit.held_out, n_landmarks), {}).setdefault(gamma, []).append(index)
     most_landmarks = max(n_landmarks for _, n_landmarks in members)
-    pool, pool_folds = _landmark_pool(training, most_landmarks) if most_landmarks else (None, None)
+    draws = training.draw(most_landmarks, {fit.held_out for fit in fits}) if most_landmarks else {}
     grouped = []
     for (held_out, n_landmarks), by_gamma in members.items():
-        scaler, landmarks = training.moments(held_out).scaler(), None
-        if n_landmarks:
-            landmarks = scaler.apply(pool[~np.isin(pool_folds, [*held_out])][:n_landmarks])
+        scaler = training.moments(held_out).scaler()
+        landmarks = scaler.apply(draws[held_out][:n_landmarks]) if n_landmarks else None
         for gamma, indexes in by_gamma.items():
             basis = Basis(scaler, landmarks, gamma)
             grouped += [(index, basis) for index in indexes]
     return sorted(grouped, key=lambda member: sorted(fits[member[0]].held_out))
 
 
-def _landmark_pool(training: TrainingSet, n_landmarks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and folds of each fold's first rows in one random order.
-
-    Whichever folds a fit holds out, the first rows of the rest are a uniform draw from them.
-    """
-    rows = model_rows(training.rows, training.features).selectExpr(
-        "row_fold", "xxhash64('landmark', recording_id) AS lot", f"{vector(training.features)} AS x"
-    )
-    pool = top_rows(rows, ["row_fold"], "lot", n_landmarks).toArrow().sort_by("lot")
-    return to_matrix(pool["x"]), pool["row_fold"].to_numpy()
-
-
 def _margins(batches: Iterator[pa.RecordBatch], *, scorers: dict) -> Iterator[pa.RecordBatch]:
     """``scorers`` maps some folds, or None for all, to the numbered models that score them."""
     for batch in batches:

@@ -9,39 +9,31 @@ import math
 import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiltwise.models.base import TrainingSet, model_rows
+from tiltwise.models.base import TrainingSet
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import Loss
+from tiltwise.models.passes import Block, TrainingPasses
 from tiltwise.models.quadratic import minimize_quadratic
-from tiltwise.operators.batches import Summaries, reduce_batches, to_matrix, vector
 
 MAX_PASSES = 200
 
-# Hessians summed in one pass. Models beyond this wait until others have finished.
-MAX_PASS_BYTES = 48 << 20
-
-MIN_TASK_ROWS = 4096
-MAX_TASK_ROWS = 2_000_000
-
 _WIDTH_SHRINK = 0.2
 
 # Early hinge steps may overshoot by this factor; insisting on descent doubles the passes.
 _OVERSHOOT = 2.0
-_OVERSHOOT_PASSES = 40
+_OVERSHOOT_STEPS = 40
 
 
-@dataclass(frozen=True, eq=False)
-class Problem:
-    """Minimise ``c`` times the weighted loss outside ``held_out``, plus an L1 or L2 penalty."""
+@dataclass(eq=False)
+class Descent:
+    """Minimises ``c`` times the weighted loss outside ``held_out``, plus an L1 or L2 penalty.
+
+    ``path`` holds the iterates; the last is a trial until a pass has confirmed it. ``weights``
+    are the best so far, and ``objective`` is their value.
+    """
 
     basis: Basis
     held_out: frozenset[int]
@@ -50,158 +42,68 @@ class Problem:
     c: float
     fall_weight: float
 
-
-class _Trial(NamedTuple):
-    """What a task needs to evaluate a problem's newest iterate."""
-
-    key: int
-    problem: Problem
-    path: np.ndarray
-    widths: list[float]
-
-
-class _Descent:
-    """The iterates of one problem. The last is a trial until a pass has confirmed it."""
-
-    def __init__(self, problem: Problem):
-        self.problem = problem
-        self.path, self.widths = [np.zeros(problem.basis.size)], [1.0]
-        self.best, self.objective = self.path[0], math.inf
-        self.passes, self.done = 0, False
-        self.summary_bytes = 8 * (problem.basis.size + 2) ** 2 // 2
-        self._merit, self._norm = math.inf, None
-
-    def trial(self, key: int) -> _Trial:
-        first = -1 if self.problem.loss.is_smooth else 0
-        return _Trial(key, self.problem, np.array(self.path[first:]), self.widths[first:])
-
-    def advance(self, summary: np.ndarray) -> None:
-        """Stop, step on or step back, given the sums over all rows at the trial."""
-        problem, point = self.problem, self.path[-1]
-        if self._norm is None:
-            self._norm = problem.basis.norm() * (problem.penalty == "l2")
-        l1 = np.append(np.ones(len(point) - 1), 0.0) * (problem.penalty == "l1")
-        (loss, smoothed, gap), gradient, hessian = _unpack(summary, len(point))
-        penalty = point @ self._norm @ point / 2 + l1 @ np.abs(point)
-        if loss + penalty <= self.objective:
-            self.best, self.objective = point, float(loss + penalty)
-
-        self.passes += 1
-        lenient = not problem.loss.is_smooth and self.passes < _OVERSHOOT_PASSES
-        if self.passes >= MAX_PASSES:
-            warnings.warn(f"A fit was still improving after {MAX_PASSES} passes.", stacklevel=2)
-            self._finish()
-        elif smoothed + penalty > self._merit * (_OVERSHOOT if lenient else 1.0):
-            self.path[-1] = (self.path[-2] + point) / 2
-        else:
-            self._merit = smoothed + penalty
-            self._step(gradient + self._norm @ point, hessian + self._norm, l1, gap)
-
-    def _step(self, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray, gap: float) -> None:
-        point = self.path[-1]
-        goal = minimize_quadratic(hessian, gradient, point, l1)
+    def __post_init__(self):
+        self.path, self.widths = [np.zeros(self.basis.size)], [1.0]
+        self.weights, self.objective, self.done = self.path[0], math.inf, False
+        self.summary_bytes = 8 * (self.basis.size + 2) ** 2 // 2
+        self._merit = math.inf
+
+    def summarize(self, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """A block's share of the loss, the gradient and the Hessian's upper half at the trial."""
+        targets, weights = 2.0 * labels - 1, self.c * np.where(labels, self.fall_weight, 1.0)
+        path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
+        terms = self.loss.terms(path @ columns.T * targets, self.widths)
+        totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
+        gradient = (weights * targets * terms.slope) @ columns
+        bent = columns * np.sqrt(weights * terms.bend)[:, None]
+        return np.concatenate([totals, gradient, (bent.T @ bent)[self._upper_half()]])
+
+    def finish(self, total: np.ndarray) -> tuple:
+        """From the sums over all rows: the trial's values, and the Newton step with its gain."""
+        point, size, upper = self.path[-1], self.basis.size, self._upper_half()
+        l2 = self.basis.norm() * (self.penalty == "l2")
+        l1 = np.append(np.ones(size - 1), 0.0) * (self.penalty == "l1")
+        (loss, smoothed, gap), gradient = total[:3], total[3 : 3 + size] + l2 @ point
+        hessian = np.empty((size, size))
+        hessian[upper] = hessian.T[upper] = total[3 + size :]
+        goal = minimize_quadratic(hessian + l2, gradient, point, l1)
         gain = gradient @ (point - goal) + l1 @ (np.abs(point) - np.abs(goal))
-        allowed = self.problem.loss.tolerance * self.objective
-        if gain + gap <= allowed:
-            self._finish()
+        penalty = point @ l2 @ point / 2 + l1 @ np.abs(point)
+        return loss + penalty, smoothed + penalty, gap, gain, goal
+
+    def advance(self, objective: float, merit: float, gap: float, gain: float, goal: np.ndarray):
+        """Step back, stop or step on, given what ``finish`` found."""
+        if objective <= self.objective:
+            self.weights, self.objective = self.path[-1], float(objective)
+        lenient = not self.loss.is_smooth and len(self.path) < _OVERSHOOT_STEPS
+        allowed = self.loss.tolerance * self.objective
+        if not merit <= self._merit * (_OVERSHOOT if lenient else 1.0):
+            self.path[-1] = (self.path[-2] + self.path[-1]) / 2
+        elif gain + gap <= allowed:
+            self.done = True
         else:
             # The smoothing narrows once it, and no longer the step, is what holds the fit back.
             narrow = gap > max(gain, allowed / 2)
+            self._merit = merit
             self.path.append(goal)
             self.widths.append(self.widths[-1] * (_WIDTH_SHRINK if narrow else 1.0))
 
-    def _finish(self) -> None:
-        self.done, self._norm = True, None
-
-
-def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[tuple[np.ndarray, float]]:
-    """The weights and the objective reached for each problem.
-
-    Neighbouring problems with the same basis object share the work of expanding it.
-    """
-    descents = [_Descent(problem) for problem in problems]
-    if not descents:
-        return []
-    rows, n_row_groups, n_lanes = _lay_out(training, len(problems))
-    rows.persist()
-    try:
-        while keys := _next_pass(descents):
-            lanes = [
-                [descents[key].trial(key) for key in share.tolist()]
-                for share in np.array_split(keys, n_lanes)
-            ]
-            summaries = reduce_batches(
-                rows,
-                partial(_summarize, lanes=lanes),
-                merge=np.add,
-                result_bytes=sum(descents[key].summary_bytes for key in keys),
-                tasks_per_key=n_row_groups,
-            )
-            for key in keys:
-                descents[key].advance(summaries[key])
-    finally:
-        rows.unpersist()
-    return [(descent.best, descent.objective) for descent in descents]
-
-
-def _lay_out(training: TrainingSet, n_problems: int) -> tuple[DataFrame, int, int]:
-    """Divide the rows among the cores. Cores left over divide the models, in *lanes*.
-
-    Every task returns a Hessian per model, so few rows are better repeated per lane than cut
-    into slivers. With enough rows for all cores there is one lane and no repetition.
-    """
-    n_rows, cores = training.count(), training.rows.sparkSession.sparkContext.defaultParallelism
-    n_row_groups = max(
-        min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS)
-    )
-    n_lanes = max(min(cores // n_row_groups, n_problems), 1)
-    rows = model_rows(training.rows, training.features).selectExpr(
-        "recording_id",
-        "label",
-        "row_fold",
-        f"{vector(training.features)} AS x",
-        f"explode(sequence(0, {n_lanes - 1})) AS lane",
-    )
-    task = F.expr(f"int(lane * {n_row_groups} + pmod(xxhash64(recording_id), {n_row_groups}))")
-    laid_out = rows.repartitionById(n_row_groups * n_lanes, task).drop("recording_id")
-    return laid_out, n_row_groups, n_lanes
-
-
-def _next_pass(descents: list[_Descent]) -> list[int]:
-    keys, room = [], MAX_PASS_BYTES
-    for key, descent in enumerate(descents):
-        if not descent.done and (not keys or descent.summary_bytes <= room):
-            keys.append(key)
-            room -= descent.summary_bytes
-    return keys
-
-
-def _summarize(batch: pa.RecordBatch, *, lanes: list[list[tuple]]) -> Summaries:
-    x, is_fall = to_matrix(batch["x"]), batch["label"].to_numpy() == 1
-    folds, lane_of_row = batch["row_fold"].to_numpy(), batch["lane"].to_numpy()
-    for lane in np.unique(lane_of_row):
-        for held_out, trials in groupby(lanes[lane], key=lambda trial: trial.problem.held_out):
-            fitted = (lane_of_row == lane) & ~np.isin(folds, [*held_out])
-            yield from _sums(Expansion(x[fitted]), is_fall[fitted], trials)
-
-
-def _sums(rows: Expansion, is_fall: np.ndarray, trials: Iterator[_Trial]) -> Summaries:
-    targets = np.where(is_fall, 1.0, -1.0)
-    for key, problem, path, widths in trials:
-        columns, upper = rows.columns(problem.basis), _upper_triangle(problem.basis.size)
-        weights = problem.c * np.where(is_fall, problem.fall_weight, 1.0)
-        terms = problem.loss.terms(path @ columns.T * targets, widths)
-        totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
-        gradient = (weights * targets * terms.slope) @ columns
-        bent = columns * np.sqrt(weights * terms.bend)[:, None]
-        yield key, np.concatenate([totals, gradient, (bent.T @ bent)[upper]])
+    def _upper_half(self) -> np.ndarray:
+        return ~np.tri(self.basis.size, k=-1, dtype=bool)
 
 
-def _unpack(summary: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hessian, upper = np.empty((size, size)), _upper_triangle(size)
-    hessian[upper] = hessian.T[upper] = summary[3 + size :]
-    return summary[:3], summary[3 : 3 + size], hessian
+def descend(training: TrainingSet, descents: Sequence[Descent]) -> None:
+    """Run the descents to their ends. Neighbours with the same basis share its expansion."""
+    with TrainingPasses(training, len(descents)) as passes:
+        for _ in range(MAX_PASSES):
+            for descent, findings in zip(descents, passes.run(descents, _summarize)):
+                descent.advance(*findings)
+            descents = [descent for descent in descents if not descent.done]
+            if not descents:
+                return
+    warnings.warn(f"{len(descents)} fits still improved after {MAX_PASSES} passes.", stacklevel=2)
 
 
-def _upper_triangle(size: int) -> np.ndarray:
-    return ~np.tri(size, k=-1, dtype=bool)
+def _summarize(block: Block, descents: list[Descent]) -> Iterator[np.ndarray]:
+    rows = Expansion(block.x)
+    return (descent.summarize(rows.columns(descent.basis), block.labels) for descent in descents)

@@ -1,20 +1,22 @@
 """Arrow batches as NumPy matrices, and aggregation of matrix-valued summaries."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-Summaries = Iterable[tuple[int, np.ndarray]]
-Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# A summary is an array or a plain tuple of arrays and numbers.
+Summaries = Iterable[tuple[int, Any]]
 
 _PARTIALS = "key bigint, origin int, summary binary"
-_FAN_IN = 32
-_MAX_COLLECTED_BYTES = 96 << 20
+_FAN_IN = 64
+_MAX_COLLECTED_BYTES = 8 << 20
 
 
 def vector(columns: Sequence[str]) -> str:
@@ -43,49 +45,62 @@ def use_all_cores(rows: DataFrame, key: str = "recording_id") -> DataFrame:
 def reduce_batches(
     rows: DataFrame,
     summarize: Callable[[pa.RecordBatch], Summaries],
-    merge: Merge,
-    result_bytes: int,
+    merge: Callable[[Any, Any], Any],
+    summary_bytes: int,
     tasks_per_key: int,
-) -> dict[int, np.ndarray]:
-    """Summarise every batch into keyed vectors and merge those with the same key.
+    finish: Callable[[int, Any], Any] = lambda key, total: total,
+) -> dict[int, Any]:
+    """Summarise every batch under some keys, merge each key's summaries, and ``finish`` them.
 
-    The keys must be bounded by the model, with at most ``result_bytes`` of vectors in all. Each
-    task merges its own batches; partial results are then merged in a tree on the executors until
-    what is left is small enough to collect.
+    The keys must be bounded by the model, not the data, with ``summary_bytes`` for one summary of
+    each. Every task merges its own batches. Unless the tasks' results are small, they are merged
+    in a tree and finished on the executors, and only what ``finish`` returns is collected.
     """
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = TaskContext.get().partitionId()
         summaries = (pair for batch in batches if len(batch) for pair in summarize(batch))
-        yield from _pack(_merged(summaries, merge), TaskContext.get().partitionId()).to_batches()
+        yield _pack(_merged((((key, origin), summary) for key, summary in summaries), merge))
 
-    def merge_branch(branch: pa.Table) -> pa.Table:
-        return _pack(_merged(_unpack(branch), merge), branch["origin"][0].as_py())
+    def merge_task(batches: Iterator[pa.RecordBatch], is_root: bool) -> Iterator[pa.RecordBatch]:
+        totals = _merged(_unpack(batches), merge)
+        if is_root:
+            totals = {branch: finish(branch[0], total) for branch, total in totals.items()}
+        yield _pack(totals)
 
     partials = rows.mapInArrow(summarize_task, _PARTIALS)
-    while tasks_per_key > 1 and tasks_per_key * result_bytes > _MAX_COLLECTED_BYTES:
+    is_small, is_root = tasks_per_key * summary_bytes <= _MAX_COLLECTED_BYTES, False
+    while not (is_small or is_root):
         tasks_per_key = math.ceil(tasks_per_key / _FAN_IN)
-        branches = partials.selectExpr("key", f"origin % {tasks_per_key} AS origin", "summary")
-        partials = branches.groupBy("key", "origin").applyInArrow(merge_branch, _PARTIALS)
-    return _merged(_unpack(partials.toArrow()), merge)
-
-
-def _merged(summaries: Summaries, merge: Merge) -> dict[int, np.ndarray]:
+        is_root = tasks_per_key == 1
+        partials = (
+            partials.selectExpr("key", f"origin % {tasks_per_key} AS origin", "summary")
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "key", "origin")
+            .mapInArrow(partial(merge_task, is_root=is_root), _PARTIALS)
+        )
+    collected = _unpack(partials.toArrow().to_batches())
+    totals = _merged(((key, summary) for (key, _), summary in collected), merge)
+    return totals if is_root else {key: finish(key, total) for key, total in totals.items()}
+
+
+def _merged(summaries: Iterable[tuple], merge: Callable) -> dict:
     totals = {}
     for key, summary in summaries:
         totals[key] = merge(totals[key], summary) if key in totals else summary
     return totals
 
 
-def _pack(totals: dict[int, np.ndarray], origin: int) -> pa.Table:
-    return pa.table(
+def _pack(totals: dict[tuple[int, int], Any]) -> pa.RecordBatch:
+    return pa.record_batch(
         {
-            "key": pa.array(list(totals), pa.int64()),
-            "origin": pa.array([origin] * len(totals), pa.int32()),
-            "summary": pa.array([total.tobytes() for total in totals.values()], pa.binary()),
+            "key": pa.array([key for key, _ in totals], pa.int64()),
+            "origin": pa.array([origin for _, origin in totals], pa.int32()),
+            "summary": pa.array([pickle.dumps(total) for total in totals.values()], pa.binary()),
         }
     )
 
 
-def _unpack(partials: pa.Table) -> Summaries:
-    for key, summary in zip(partials["key"].to_pylist(), partials["summary"]):
-        yield key, np.frombuffer(summary.as_buffer(), np.float64)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Any]]:
+    for batch in batches:
+        for key, origin, summary in zip(*batch.columns):
+            yield (key.as_py(), origin.as_py()), pickle.loads(summary.as_buffer())

@@ -6,7 +6,7 @@ union of folds, with no second look at the data.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -129,30 +129,23 @@ class Moments:
 
 def grouped_moments(rows: DataFrame, features: Sequence[str], group: str) -> dict[int, Moments]:
     """Moments of complete, stored feature rows for each value of the integer SQL ``group``."""
-    width = len(features)
-
-    def pack(moments: Moments) -> np.ndarray:
-        return np.concatenate([[moments.count], moments.mean, moments.scatter.ravel()])
-
-    def unpack(flat: np.ndarray) -> Moments:
-        return Moments(int(flat[0]), flat[1 : 1 + width], flat[1 + width :].reshape(width, width))
 
     def summarize(batch: pa.RecordBatch) -> Summaries:
         groups, x = batch["group"].to_numpy(), to_matrix(batch["x"])
         keys = np.unique(groups)
         if len(keys) > MAX_GROUPS:
             raise ValueError(f"Moments are kept for at most {MAX_GROUPS} groups.")
-        return ((int(key), pack(Moments.of(x[groups == key]))) for key in keys)
+        return ((int(key), astuple(Moments.of(x[groups == key]))) for key in keys)
 
     packed = rows.selectExpr(f"bigint({group}) AS `group`", f"{vector(features)} AS x")
     totals = reduce_batches(
         packed,
         summarize,
-        merge=lambda one, other: pack(unpack(one).merge(unpack(other))),
-        result_bytes=MAX_GROUPS * 8 * (width + 1) ** 2,
+        merge=lambda one, other: astuple(Moments(*one).merge(Moments(*other))),
+        summary_bytes=MAX_GROUPS * 8 * len(features) ** 2,
         tasks_per_key=packed.rdd.getNumPartitions(),
     )
-    return {key: unpack(totals[key]) for key in sorted(totals)}
+    return {key: Moments(*totals[key]) for key in sorted(totals)}
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str]) -> Moments | None:

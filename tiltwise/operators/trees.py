@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiltwise.operators.batches import to_matrix, use_all_cores, vector
+from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.evaluation import SCORE_DECIMALS
 from tiltwise.session import checkpoint
 
@@ -160,16 +160,15 @@ def forest_probabilities(
     trims: Sequence[Trim] = (Trim(),),
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
-    """Replace the features of stored rows by a fall ``probability`` per forest and ``trim``.
+    """Replace each row's vector ``x`` of ``features`` by a ``probability`` per forest and ``trim``.
 
     A row goes down each tree once, however many trims there are. Trees are counted before they
     are broadcast; if there are too many nodes, they are applied in shards, one after the other,
     and the shards' votes are added up.
     """
-    carried = [name for name in rows.columns if name not in features]
-    packed = use_all_cores(rows.selectExpr(*carried, f"{vector(features)} AS x"))
+    carried = rows.drop("x").schema
     added = StructType.fromDDL("forest_id bigint, trim int, votes double, n_trees bigint")
-    schema = StructType([*packed.drop("x").schema, *added])
+    schema = StructType([*carried, *added])
     n_nodes = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
     n_shards = max(math.ceil(n_nodes / max_broadcast_nodes), 1)
     shards = []
@@ -177,12 +176,12 @@ def forest_probabilities(
         members = trees.where(f"pmod(xxhash64(forest_id, tree_id), {n_shards}) = {shard}")
         table = _sorted_nodes(members).select("forest_id", "tree_id", "nodes").toArrow()
         shared = rows.sparkSession.sparkContext.broadcast(table)
-        votes = packed.mapInArrow(partial(_vote, trees=shared, features=features, trims=trims), schema)
+        votes = rows.mapInArrow(partial(_vote, trees=shared, features=features, trims=trims), schema)
         if n_shards > 1:
             votes = checkpoint(votes)
             shared.unpersist()
         shards.append(votes)
-    keys = [*carried, "forest_id", "trim"]
+    keys = [*carried.names, "forest_id", "trim"]
     votes = reduce(DataFrame.unionByName, shards)
     if n_shards > 1:
         votes = votes.groupBy(*keys).agg(

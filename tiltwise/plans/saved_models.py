@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltwise.functions.scalars import double, sigmoid
+from tiltwise.operators.batches import use_all_cores, vector
 from tiltwise.operators.features import design_rows, window_features
 from tiltwise.operators.linear_scoring import alarm_episodes, decision_mesh, linear_margins
 from tiltwise.operators.trees import (
@@ -54,7 +55,8 @@ def decision_grid(spark: SparkSession, data_dir: str, step: float = 0.02) -> Dat
 
 def score_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fall probability and answer of every saved forest for every complete recording."""
-    rows = Design.from_samples(spark, data_dir).rows.selectExpr("recording_id", *FEATURES)
+    rows = Design.from_samples(spark, data_dir).rows
+    rows = use_all_cores(rows.selectExpr("recording_id", f"{vector(FEATURES)} AS x"))
     votes = forest_probabilities(rows, read_table(spark, data_dir, "forest_trees"), FEATURES)
     return votes.selectExpr(
         "forest_id", "recording_id", "probability", "int(probability > 0.5) AS prediction"
