@@ -1,4 +1,6 @@
-"""Small numeric expressions."""
+"""Literals and small numeric expressions."""
+
+from collections.abc import Iterable
 
 from tiltwise.schema import TICK_SECONDS
 
@@ -8,6 +10,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def text_array(words: Iterable[str]) -> str:
+    """A literal array of plain words, such as column names."""
+    return "array(" + ", ".join(f"'{word}'" for word in words) + ")"
+
+
 def nan_to_null(value: str) -> str:
     """Aggregates skip null but not NaN, so a missing reading has to be null."""
     return f"nanvl(CAST({value} AS DOUBLE), NULL)"

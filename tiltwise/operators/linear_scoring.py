@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.functions.scalars import double
+from tiltwise.functions.scalars import double, text_array
+from tiltwise.operators.batches import vector
 from tiltwise.operators.ordering import with_position
 from tiltwise.schema import FEATURES
 
@@ -16,13 +17,14 @@ _MESH_SLACK = 1e-9
 def linear_margins(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``margin`` of each feature row under each model; null if a feature it names is null.
 
-    Values meet terms in a join on the feature name, so a sparse model costs only its own terms
-    and the models need not fit in memory.
+    Values meet terms in a join on the feature, so a sparse model costs only its own terms and the
+    models need not fit in memory.
     """
-    products = _feature_values(features, keys).join(_terms(models), "feature")
-    total = "intercept + sum(coefficient * (value - center) / scale)"
-    return products.groupBy("model_id", "family", "intercept", *keys).agg(
-        F.expr(f"IF(count(value) = count(*), {total}, NULL) AS margin")
+    products = _feature_values(features, keys).join(_terms(models), "feature_idx")
+    total = "first(intercept) + sum(coefficient * (value - center) / scale)"
+    return products.groupBy("model_id", *keys).agg(
+        F.expr(f"IF(count(value) = count(*), {total}, NULL) AS margin"),
+        F.expr("first(is_logistic) AS is_logistic"),
     )
 
 
@@ -47,13 +49,13 @@ def decision_mesh(rows: DataFrame, models: DataFrame, step: float, border: float
     """Classify a mesh that reaches ``border`` beyond ``rows``, for each model with two terms."""
     extents = (
         _feature_values(rows, [])
-        .groupBy("feature")
+        .groupBy("feature_idx")
         .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
     )
     width = f"(high - low) / abs(scale) + {double(2 * border)}"
     axes = (
         _terms(models.where("size(terms) = 2"))
-        .join(extents, "feature")
+        .join(extents, "feature_idx")
         .selectExpr(
             "*",
             f"least((low - center) / scale, (high - center) / scale) - {double(border)} AS start",
@@ -78,17 +80,17 @@ def decision_mesh(rows: DataFrame, models: DataFrame, step: float, border: float
 
 
 def _feature_values(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"'{name}', {name}" for name in FEATURES)
-    return features.selectExpr(*keys, f"stack({len(FEATURES)}, {cells}) AS (feature, value)")
+    return features.selectExpr(*keys, f"posexplode({vector(FEATURES)}) AS (feature_idx, value)")
 
 
 def _terms(models: DataFrame) -> DataFrame:
     """One row per model and term. A feature that was constant is saved with scale 0."""
-    model = ("model_id", "family", "intercept")
-    return models.selectExpr(*model, "posexplode(terms) AS (term, saved)").selectExpr(
-        *model,
+    return models.selectExpr("*", "posexplode(terms) AS (term, saved)").selectExpr(
+        "model_id",
+        "family = 'logistic' AS is_logistic",
+        "intercept",
         "term",
-        "saved.feature",
+        f"int(array_position({text_array(FEATURES)}, saved.feature) - 1) AS feature_idx",
         "saved.center",
         "IF(saved.scale = 0, 1D, saved.scale) AS scale",
         "saved.coefficient",

@@ -6,14 +6,18 @@ is scanned by itself, and one summary row per slice carries the totals from slic
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.session import checkpoint
+from tiltwise.session import broadcast_if_small, checkpoint
 
 SLICE = "_slice"
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number all rows from 0 by the expressions in ``order``, which must leave no ties."""
@@ -31,49 +35,69 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     return ordered.selectExpr(*rows.columns, f"_serial + array({lookup})[{SLICE}] AS {name}")
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Cut each group into consecutive slices of balanced size, for ``scan_slices``.
-
-    The borders come from Spark's sampling, so the result is checkpointed to pin them.
-    """
-    ranged = rows.repartitionByRange(*keys, F.expr(order))
-    return checkpoint(ranged.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
-
-
-def scan_slices(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    sums: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add window results over whole groups to the rows of ``slice_in_order``.
-
-    Each of ``sums`` gives ``<name>``, the running sum up to and including the row, and
-    ``<name>_total``. Each of ``following`` gives the next row's value, null after the last.
-    Keys and values must not be null, and ``order`` must be unique within a group.
-    """
-    slice_keys = [*keys, SLICE]
-    group = f"PARTITION BY {', '.join(keys)}"
-    across = f"{group} ORDER BY {SLICE}"
-    within = f"PARTITION BY {', '.join(slice_keys)} ORDER BY {order}"
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
-    summaries, carried, results = [], [], []
-    for name, value in (sums or {}).items():
-        summaries.append(f"sum({value}) AS _{name}")
-        carried.append(f"sum(_{name}) OVER ({across} {so_far}) - _{name} AS _{name}_before")
-        carried.append(f"sum(_{name}) OVER ({group}) AS {name}_total")
-        results.append(f"_{name}_before + sum({value}) OVER ({within} {so_far}) AS {name}")
-        results.append(f"{name}_total")
-    for name, value in (following or {}).items():
-        summaries.append(f"min_by({value}, {order}) AS _{name}")
-        carried.append(f"lead(_{name}) OVER ({across}) AS _{name}_after")
-        results.append(f"coalesce(lead({value}) OVER ({within}), _{name}_after) AS {name}")
-
-    borders = sliced.groupBy(*slice_keys).agg(*map(F.expr, summaries))
-    borders = borders.selectExpr(*slice_keys, *carried).hint("shuffle_hash")
-    return sliced.join(borders, slice_keys).selectExpr(*sliced.columns, *results)
+@dataclass(frozen=True)
+class SlicedGroups:
+    """Groups of ``rows`` in ``order``, cut into consecutive slices that each have a task."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    order: str
+    n_slices: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "SlicedGroups":
+        """Keys must not be null, and ``order`` must be unique within a group.
+
+        The borders come from Spark's sampling, so the rows are checkpointed to pin them.
+        """
+        ranged = rows.repartitionByRange(*keys, F.expr(order))
+        sliced = checkpoint(ranged.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
+        n_slices = max(sliced.rdd.getNumPartitions(), 1)
+        return cls(sliced.repartitionById(n_slices, SLICE), tuple(keys), order, n_slices)
+
+    def where(self, condition: str) -> "SlicedGroups":
+        return replace(self, rows=self.rows.where(condition))
+
+    def scan(
+        self, sums: Mapping[str, str] | None = None, following: Mapping[str, str] | None = None
+    ) -> "SlicedGroups":
+        """Add window results over whole groups, from SQL values that are never null.
+
+        Each of ``sums`` gives ``<name>``, the running sum up to and including the row, and
+        ``<name>_total``. Each of ``following`` gives the next row's value, null after the last.
+        """
+        sums, following = sums or {}, following or {}
+        own_slice = f"PARTITION BY {', '.join(self.keys)}, {SLICE} ORDER BY {self.order}"
+        rows = self.rows.selectExpr(
+            "*",
+            *(f"sum({value}) OVER ({own_slice} {_SO_FAR}) AS {name}" for name, value in sums.items()),
+            *(f"sum({value}) OVER ({own_slice} {_ALL}) AS {name}_total" for name, value in sums.items()),
+            *(f"lead({value}) OVER ({own_slice}) AS {name}" for name, value in following.items()),
+        )
+        if self.n_slices == 1:
+            return replace(self, rows=rows)
+        results = {name: f"coalesce({name}, _{name}_after)" for name in following}
+        for name in sums:
+            results[name] = f"{name} + coalesce(_{name}_before, 0)"
+            results[f"{name}_total"] = f"coalesce(_{name}_overall, {name}_total)"
+        joined = rows.join(self._other_slices(sums, following), [*self.keys, SLICE], "left")
+        columns = (f"{results.get(name, name)} AS {name}" for name in rows.columns)
+        return replace(self, rows=joined.selectExpr(*columns))
+
+    def _other_slices(self, sums: Mapping[str, str], following: Mapping[str, str]) -> DataFrame:
+        """What the parts of a divided group need from each other. A slice has at most two."""
+        across = f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
+        summaries, carried = [], [f"count(*) OVER ({across} {_ALL}) AS _n_parts"]
+        for name, value in sums.items():
+            summaries.append(f"sum({value}) AS _{name}")
+            carried.append(f"sum(_{name}) OVER ({across} {_SO_FAR}) - _{name} AS _{name}_before")
+            carried.append(f"sum(_{name}) OVER ({across} {_ALL}) AS _{name}_overall")
+        for name, value in following.items():
+            summaries.append(f"min_by({value}, {self.order}) AS _{name}")
+            carried.append(f"lead(_{name}) OVER ({across}) AS _{name}_after")
+        parts = self.rows.groupBy(*self.keys, SLICE).agg(*map(F.expr, summaries))
+        divided = parts.selectExpr(*self.keys, SLICE, *carried).where("_n_parts > 1")
+        return broadcast_if_small(divided, 2 * self.n_slices)
 
 
 def top_rows(

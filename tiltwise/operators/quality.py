@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.operators.ordering import scan_slices, slice_in_order
-from tiltwise.operators.samples import CHUNK_KEYS, chunked_samples
+from tiltwise.operators.ordering import SlicedGroups
+from tiltwise.operators.samples import CHUNK_KEYS, ordered_samples
 from tiltwise.schema import CHANNELS
+from tiltwise.session import checkpoint
 
 _COUNTS = ("n_rows", "n_samples", "n_gaps", "longest_gap", "n_incomplete", "n_stuck_channels")
 
 
 def audit_recordings(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     """One row of defect counts per recording that is in either table."""
-    sliced = slice_in_order(_audit_chunks(samples), ["recording_id"], "chunk")
-    chunks = scan_slices(sliced, ["recording_id"], "chunk", following={"next_idx": "first_idx"})
-    chunks = chunks.selectExpr("*", "coalesce(next_idx - last_idx - 1, 0) AS gap_after")
+    sliced = SlicedGroups.of(checkpoint(_audit_chunks(samples)), ["recording_id"], "chunk")
+    chunks = sliced.scan(following={"next_idx": "first_idx"}).rows.selectExpr(
+        "*", "coalesce(next_idx - last_idx - 1, 0) AS gap_after"
+    )
     stuck = " + ".join(
         f"IF(sum({name}_n) >= 2 AND min({name}_min) = max({name}_max), 1, 0)" for name in CHANNELS
     )
@@ -38,13 +40,10 @@ def audit_recordings(samples: DataFrame, recordings: DataFrame) -> DataFrame:
 
 
 def _audit_chunks(samples: DataFrame) -> DataFrame:
-    """Mergeable counts per chunk. One sort finds both gaps and repeats, which have a step of 0."""
-    previous = "lag(sample_idx) OVER (PARTITION BY recording_id, chunk ORDER BY sample_idx)"
-    steps = chunked_samples(samples).selectExpr(
-        "*", f"coalesce(sample_idx - {previous}, 1) AS step"
-    )
+    """Counts per chunk that can be merged into those of a recording."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in CHANNELS)
-    return steps.groupBy(*CHUNK_KEYS).agg(
+    chunks = ordered_samples(samples).groupBy(*CHUNK_KEYS)
+    return chunks.agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(step > 0) AS n_samples"),
         F.expr("count_if(step > 1) AS n_gaps"),

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.functions.metrics import METRICS
-from tiltwise.operators.ordering import first_row, scan_slices, slice_in_order
+from tiltwise.operators.ordering import SlicedGroups, first_row
 
 IS_SCORED = "(label IS NOT NULL AND score IS NOT NULL AND NOT isnan(score))"
 
-_FALLING = "-threshold"
+_RUNNING_COUNTS = {"tp": "falls", "fp": "others"}
 
 # An other row is outranked by the falls above its score and by half of those level with it.
 _AREA = "try_divide(sum(others * (tp - falls / 2D)), double(sum(falls)) * sum(others))"
@@ -37,28 +37,25 @@ class ThresholdSweep:
             F.expr("count_if(threshold IS NOT NULL AND label = 1) AS falls"),
             F.expr("count_if(threshold IS NOT NULL AND label = 0) AS others"),
         )
-        self._steps = slice_in_order(steps, keys, _FALLING)
+        self._steps = SlicedGroups.of(steps, keys, "-threshold")
 
     def auc(self) -> DataFrame:
         """``n_fall``, ``n_other`` and the exact area per group; null if a class is absent."""
-        return (
-            self._accumulate(self._steps)
-            .groupBy(*self._keys)
-            .agg(
-                F.expr("sum(falls) AS n_fall"),
-                F.expr("sum(others) AS n_other"),
-                F.expr(f"{_AREA} AS auc"),
-            )
+        swept = self._steps.scan({"tp": "falls"}).rows
+        return swept.groupBy(*self._keys).agg(
+            F.expr("sum(falls) AS n_fall"),
+            F.expr("sum(others) AS n_other"),
+            F.expr(f"{_AREA} AS auc"),
         )
 
     def curve(self) -> DataFrame:
         """The origin as ``point`` 0, then each threshold at which the curve changes its step."""
-        swept = self._accumulate(
-            self._steps.where("threshold IS NOT NULL"), next_falls="falls", next_others="others"
+        swept = self._steps.where("threshold IS NOT NULL").scan(
+            _RUNNING_COUNTS, following={"next_falls": "falls", "next_others": "others"}
         )
         is_end = "tp + fp = falls + others OR next_falls IS NULL"
         corners = swept.where(f"{is_end} OR falls != next_falls OR others != next_others")
-        numbered = scan_slices(corners, self._keys, _FALLING, sums={"point": "1"})
+        numbered = corners.scan({"point": "1"}).rows
         corner = "struct(point, threshold, fp, tp)"
         origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS fp, 0L AS tp)"
         points = numbered.selectExpr(
@@ -74,16 +71,13 @@ class ThresholdSweep:
 
     def best_threshold(self, metric: str = "f2") -> DataFrame:
         """The threshold with the best metric in each group, the highest on ties, and its counts."""
-        counts = self._accumulate(self._steps.where("threshold IS NOT NULL")).selectExpr(
+        swept = self._steps.where("threshold IS NOT NULL").scan(_RUNNING_COUNTS).rows
+        counts = swept.selectExpr(
             *self._keys, "threshold", "tp", "fp", "tp_total - tp AS fn", "fp_total - fp AS tn"
         )
         rated = counts.selectExpr("*", f"{METRICS[metric]} AS {metric}")
         return first_row(rated, self._keys, f"{metric} DESC, threshold DESC")
 
-    def _accumulate(self, steps: DataFrame, **following: str) -> DataFrame:
-        sums = {"tp": "falls", "fp": "others"}
-        return scan_slices(steps, self._keys, _FALLING, sums, following)
-
 
 def approximate_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact class counts and an area within 0.0012 of the true one, without sorting the rows.

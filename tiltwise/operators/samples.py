@@ -11,23 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.functions.scalars import nan_to_null
-from tiltwise.operators.ordering import scan_slices, slice_in_order
+from tiltwise.operators.ordering import SlicedGroups
 from tiltwise.schema import CHANNELS
 
 CHUNK_SAMPLES = 4096
 CHUNK_KEYS = ["recording_id", "chunk"]
 
 
-def chunked_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
-    """Keys and ``readings`` of each delivered row, with NaN as null, partitioned by chunk."""
-    return _with_chunk(samples, readings).repartition(*CHUNK_KEYS)
+def ordered_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
+    """Keys and ``readings`` of each delivered row, with NaN as null, sorted within its chunk.
+
+    ``step`` is the distance from the chunk's previous index: 0 for a repeat, above 1 after a gap.
+    ``place`` numbers the chunk's distinct samples from 0.
+    """
+    in_chunk = "OVER (PARTITION BY recording_id, chunk ORDER BY sample_idx)"
+    return _with_chunk(samples, readings).selectExpr(
+        "*",
+        f"coalesce(sample_idx - lag(sample_idx) {in_chunk}, 1) AS step",
+        f"dense_rank() {in_chunk} - 1 AS place",
+    )
 
 
 def distinct_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
-    """``chunked_samples`` with each sample once. Also takes a stream."""
+    """Keys and ``readings`` of each sample once, with NaN as null. Also takes a stream."""
     if samples.isStreaming:
         return _with_chunk(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
-    return chunked_samples(samples, readings).dropDuplicates([*CHUNK_KEYS, "sample_idx"])
+    return ordered_samples(samples, readings).where("step > 0").drop("step", "place")
 
 
 def catalogued_samples(
@@ -48,17 +57,23 @@ def catalogued_samples(
 
 def positioned_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
     """``distinct_samples`` with the gapless ``position`` from 0 and the recording's length."""
-    sizes = distinct_samples(samples, ()).groupBy(*CHUNK_KEYS).agg(F.expr("count(*) AS size"))
-    sliced = slice_in_order(sizes, ["recording_id"], "chunk")
-    starts = scan_slices(sliced, ["recording_id"], "chunk", sums={"seen": "size"}).selectExpr(
+    chunks = SlicedGroups.of(_chunk_sizes(samples), ["recording_id"], "chunk")
+    starts = chunks.scan({"seen": "size"}).rows.selectExpr(
         *CHUNK_KEYS, "seen - size AS start", "seen_total AS n_samples"
     )
-    ranked = distinct_samples(samples, readings).selectExpr(
-        "*", "row_number() OVER (PARTITION BY recording_id, chunk ORDER BY sample_idx) AS place"
+    placed = ordered_samples(samples, readings).where("step > 0")
+    return placed.join(starts.hint("merge"), CHUNK_KEYS).selectExpr(
+        "recording_id", "sample_idx", "start + place AS position", "n_samples", *readings
     )
-    return ranked.join(starts.hint("merge"), CHUNK_KEYS).selectExpr(
-        "recording_id", "sample_idx", "start + place - 1 AS position", "n_samples", *readings
+
+
+def _chunk_sizes(samples: DataFrame) -> DataFrame:
+    """Distinct samples per chunk. Indexes are shuffled as bits, 64 to a word."""
+    words = samples.groupBy("recording_id", F.expr("sample_idx DIV 64 AS word")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(sample_idx % 64)))) AS size")
     )
+    chunk = F.expr(f"word DIV {CHUNK_SAMPLES // 64} AS chunk")
+    return words.groupBy("recording_id", chunk).agg(F.expr("sum(size) AS size"))
 
 
 def _with_chunk(samples: DataFrame, readings: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiltwise.functions.scalars import text_array
 from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.evaluation import SCORE_DECIMALS
 from tiltwise.session import checkpoint
@@ -137,11 +138,10 @@ def feature_importances(trees: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("forest_id", "feature")
         .agg(F.expr("sum(decrease / total) AS shares"))
     )
-    names = ", ".join(f"'{name}'" for name in features)
     slots = (
         trees.select("forest_id")
         .distinct()
-        .selectExpr("*", f"posexplode(array({names})) AS (feature_idx, feature)")
+        .selectExpr("*", f"posexplode({text_array(features)}) AS (feature_idx, feature)")
     )
     # Every tree's shares add up to 1, so a forest's total is its number of trees that split.
     importance = "coalesce(try_divide(shares, sum(shares) OVER (PARTITION BY forest_id)), 0D)"

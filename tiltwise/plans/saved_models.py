@@ -33,7 +33,7 @@ def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "recording_id",
         "margin",
         "int(margin > 0) AS prediction",
-        f"IF(family = 'logistic', {sigmoid('margin')}, NULL) AS probability",
+        f"IF(is_logistic, {sigmoid('margin')}, NULL) AS probability",
     )
 
 
