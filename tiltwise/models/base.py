@@ -1,15 +1,16 @@
 """What all detector families share: training rows, fits, and the shape of their predictions."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tiltwise.functions.scalars import double
 from tiltwise.operators.batches import to_matrix, use_all_cores, vector
 from tiltwise.operators.moments import Moments, grouped_moments
-from tiltwise.operators.ordering import top_rows
 from tiltwise.schema import FEATURES
 from tiltwise.session import broadcast_if_small, small_table
 
@@ -83,13 +84,16 @@ class TrainingSet:
             self._unions[held_out, label] = Moments.union(self._parts(held_out, label))
         return self._unions[held_out, label]
 
-    def draw(self, n: int, held_outs: Iterable[frozenset[int]]) -> dict[frozenset[int], np.ndarray]:
-        """Features of ``n`` random rows outside each set of folds, in random order.
+    def draw(self, n: int, held_outs: Collection[frozenset[int]]) -> dict[frozenset, np.ndarray]:
+        """Features of up to ``n`` random rows outside each set of folds.
 
-        All rows stand in one hashed order, so the first ``n`` of each fold are all that is needed.
+        Every row has a hashed lot, and the lowest lots win. Only rows under a threshold are
+        fetched, set so that even the smallest fit finds a few more than it needs.
         """
-        rows = self.vectors().selectExpr("row_fold", "xxhash64('draw', recording_id) AS lot", "x")
-        pool = top_rows(rows, ["row_fold"], "lot", n).toArrow().sort_by("lot")
+        share = (n + 8 * math.sqrt(n)) / min(map(self.count, held_outs))
+        lot = f"shiftrightunsigned(xxhash64('draw', recording_id), 11) / {double(2**53)}"
+        rows = self.vectors().selectExpr("row_fold", f"{lot} AS lot", "x")
+        pool = rows.where(f"lot < {double(share)}").toArrow().sort_by("lot")
         x, folds = to_matrix(pool["x"]), pool["row_fold"].to_numpy()
         return {held_out: x[~np.isin(folds, [*held_out])][:n] for held_out in held_outs}
 

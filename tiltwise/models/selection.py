@@ -69,26 +69,19 @@ def score_folds(
 
 
 class CalibratedDetector:
-    """A margin detector with a sigmoid on top, for each of some outer folds or ``FINAL``.
+    """A margin detector with a sigmoid on top: one on all rows, or with ``k`` one per outer fold.
 
     Each sigmoid is fitted on margins from an inner cross-validation among that model's own rows.
-    ``dealt`` comes from ``stratified_folds`` with ``k`` folds. The inner folds continue that deal,
-    so they need no further sort, and all inner and outer models are trained in the same passes.
+    ``dealt`` comes from ``stratified_folds``. The inner folds continue that deal, so they need no
+    further sort, and all inner and outer models are trained in the same passes.
     """
 
-    def __init__(
-        self,
-        dealt: DataFrame,
-        k: int,
-        features: Sequence[str],
-        detector: Detector,
-        outer_folds: Iterable[int],
-    ):
+    def __init__(self, dealt: DataFrame, features: Sequence[str], detector: Detector, k: int = 1):
         # The pattern of outer and inner folds repeats after this many rows of the deal.
         period = k * CALIBRATION_FOLDS
         self._rows = dealt.withColumn("fold", F.expr(f"int(position % {period})"))
         fits = []
-        for outer in outer_folds:
+        for outer in range(k) if k > 1 else [FINAL]:
             kept = [place for place in range(period) if place % k != outer]
             held_out = frozenset(range(period)).difference(kept)
             fits.append(Fit(detector, 0, outer, held_out))
@@ -109,8 +102,8 @@ class CalibratedDetector:
         return self._calibrated(self._unseen)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Predictions of the final model."""
-        return self._calibrated(self._fitted.predict(rows).where(f"fold = {FINAL}"))
+        """Predictions for other rows, by every calibrated model."""
+        return self._calibrated(self._fitted.predict(rows))
 
     def _calibrated(self, predictions: DataFrame) -> DataFrame:
         margins = predictions.where("candidate = 0").drop("probability")

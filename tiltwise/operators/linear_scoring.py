@@ -9,6 +9,7 @@ from tiltwise.functions.scalars import double, text_array
 from tiltwise.operators.batches import vector
 from tiltwise.operators.ordering import with_position
 from tiltwise.schema import FEATURES
+from tiltwise.session import checkpoint
 
 # A mesh that ends on its upper limit, give or take rounding, leaves that limit out.
 _MESH_SLACK = 1e-9
@@ -31,7 +32,7 @@ def linear_margins(features: DataFrame, models: DataFrame, keys: Sequence[str])
 def alarm_episodes(margins: DataFrame, length: int, stride: int) -> DataFrame:
     """Join the alarms in consecutive windows of a recording into episodes, per model."""
     keys = ["model_id", "recording_id"]
-    alarms = margins.where("margin > 0").select(*keys, "window_idx", "margin")
+    alarms = checkpoint(margins.where("margin > 0").select(*keys, "window_idx", "margin"))
     # Window number and rank among the alarms rise in step exactly as long as no window is skipped.
     runs = with_position(alarms, [*keys, "window_idx"]).selectExpr(
         "*", "window_idx - position AS run"

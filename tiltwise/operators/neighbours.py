@@ -24,7 +24,8 @@ from tiltwise.operators.cells import Cells
 from tiltwise.operators.ordering import top_rows
 from tiltwise.session import broadcast_if_small, checkpoint
 
-CELL_ROWS = 2048
+# Sending a query to a cell costs about as much as comparing it with this many examples there.
+CELL_ROWS = 8192
 TILE_ROWS = 16_384
 
 _MAX_CELLS = 32_768
@@ -80,7 +81,7 @@ class NeighbourIndex:
         """
         if not self._cells[0].depth:
             return 1.0
-        probes = queries.orderBy(F.xxhash64("space", "recording_id")).limit(_PROBE_QUERIES)
+        probes = queries.sample(_PROBE_QUERIES / max(queries.count(), _PROBE_QUERIES), seed=0)
         found = self._visit(checkpoint(probes), 1.0).selectExpr(
             "space", "recording_id", "reach", "explode(neighbours) AS neighbour"
         )
@@ -109,14 +110,19 @@ class NeighbourIndex:
         sides = visits.selectExpr("space", "cell", "true AS is_query").unionByName(
             self._examples.selectExpr("space", "cell", "false AS is_query")
         )
-        loads = sides.groupBy("space", "cell").agg(
-            F.expr(f"ceil(count_if(is_query) / {self._tile_rows}) AS query_tiles"),
-            F.expr(f"greatest(ceil(count_if(NOT is_query) / {self._tile_rows}), 1) AS example_tiles"),
-        )
         n_cells = len(self._cells) * 2 ** self._cells[0].depth
-        tiling = broadcast_if_small(loads.where("query_tiles > 0"), n_cells)
         cores = visits.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(2 * cores, n_cells), math.ceil(self._n_examples / self._tile_rows), cores)
+        loads = sides.groupBy("space", "cell").agg(
+            F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_examples")
+        )
+        tiling = loads.where("n_queries > 0").selectExpr(
+            "space",
+            "cell",
+            f"greatest(ceil(n_queries / {self._tile_rows}), {cores // n_cells}) AS query_tiles",
+            f"greatest(ceil(n_examples / {self._tile_rows}), 1) AS example_tiles",
+        )
+        tiling = broadcast_if_small(tiling, n_cells)
+        n_tasks = max(min(4 * cores, 2 * n_cells), math.ceil(self._n_examples / self._tile_rows), cores)
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             spread = rows.join(tiling, ["space", "cell"]).selectExpr(

@@ -61,7 +61,7 @@ def svm_calibrated_probabilities(
     """
     design = Design.from_samples(spark, data_dir)
     dealt = stratified_folds(design.train, CALIBRATION_FOLDS, seed=1)
-    model = CalibratedDetector(dealt, 1, FEATURES, STANDARD_DETECTORS["svm"], [FINAL])
+    model = CalibratedDetector(dealt, FEATURES, STANDARD_DETECTORS["svm"])
     Workspace(spark, output_dir).write("calibration_margins", model.inner_margins.drop("fold"))
     return model.predict(design.test).select(
         "recording_id", "label", "margin", "prediction", "probability", "slope", "shift"

@@ -18,7 +18,6 @@ from tiltwise.operators.trees import (
 )
 from tiltwise.plans.inputs import Design, feature_rows
 from tiltwise.schema import FEATURES, GRID_POINTS
-from tiltwise.session import checkpoint
 from tiltwise.sources.tables import read_table
 
 
@@ -44,7 +43,7 @@ def fall_episodes(
     windows = window_features(read_table(spark, data_dir, "sensor_samples"), length, stride)
     models = read_table(spark, data_dir, "linear_models")
     margins = linear_margins(windows, models, ["recording_id", "window_idx"])
-    return alarm_episodes(checkpoint(margins.where("margin > 0")), length, stride)
+    return alarm_episodes(margins, length, stride)
 
 
 def decision_grid(spark: SparkSession, data_dir: str, step: float = 0.02) -> DataFrame:

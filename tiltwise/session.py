@@ -1,8 +1,9 @@
 """What jobs need from their Spark session: shared storage, checkpoints and concurrency."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,6 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a ``with`` block. Their lineage stays, so lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of known length for broadcast; a longer one is joined by shuffle."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

@@ -2,4 +2,5 @@
 
 Each job works through whatever input is new, stops, and returns its table. Called again with the
 same ``output_dir``, it continues from its checkpoint, so input is neither lost nor counted twice.
+``files_per_batch`` limits the size of a batch, and ``poll_seconds`` keeps a job running.
 """

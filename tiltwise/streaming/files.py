@@ -13,11 +13,11 @@ from tiltwise.operators.resampling import interpolate
 from tiltwise.plans.files import LAST_CHANGE_FIRST, training_files, training_segments
 from tiltwise.plans.presets import STANDARD_DETECTORS
 from tiltwise.schema import FEATURES
-from tiltwise.session import small_table
+from tiltwise.session import cached, small_table
 from tiltwise.sources.recording_files import rejected_files, validate_files
 from tiltwise.sources.tables import stream_recording_files, stream_table
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_available
+from tiltwise.streaming.runner import run_stream
 from tiltwise.streaming.sinks import BatchTable
 
 _MODEL_COLUMNS = f"{TERM_COLUMNS}, n_train bigint"
@@ -29,6 +29,7 @@ def stream_file_features(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each good file to ``features`` as it lands, and each bad one to ``quarantine``."""
     workspace = Workspace(spark, output_dir)
@@ -38,14 +39,11 @@ def stream_file_features(
     quarantine = BatchTable(workspace, "quarantine", rejected_files(shape).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        judged = file_features(batch).persist()
-        try:
+        with cached(file_features(batch)) as judged:
             features.store(accepted_features(judged), batch_id)
             quarantine.store(rejected_files(judged), batch_id)
-        finally:
-            judged.unpersist()
 
-    run_available(files, workspace, store)
+    run_stream(files, workspace, store, poll_seconds)
     return channel_rows(features.read())
 
 
@@ -54,6 +52,7 @@ def stream_file_changes(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a ``register`` of each file name's last change and whether that version can be loaded.
 
@@ -68,7 +67,7 @@ def stream_file_changes(
         last_changes = first_row(batch, ["file_name"], LAST_CHANGE_FIRST)
         register.store(_register_entries(last_changes), batch_id)
 
-    run_available(changes, workspace, store)
+    run_stream(changes, workspace, store, poll_seconds)
     return register.read().drop("changed_at")
 
 
@@ -77,6 +76,7 @@ def stream_class_profiles(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each class's mean signal current in ``profiles`` as training files land.
 
@@ -86,7 +86,7 @@ def stream_class_profiles(
     files = stream_recording_files(spark, data_dir, files_per_batch)
     profiles = class_profiles(interpolate(training_segments(files)))
     table = BatchTable(workspace, "profiles", profiles.schema, ["label", "channel", "grid_idx"])
-    run_available(profiles, workspace, table.store, mode="update")
+    run_stream(profiles, workspace, table.store, poll_seconds, mode="update")
     return table.read()
 
 
@@ -95,6 +95,7 @@ def stream_adaline_updates(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     detector: Adaline = STANDARD_DETECTORS["adaline"],
 ) -> DataFrame:
     """Keep the ``model`` of an Adaline trained on all files so far, without rereading any.
@@ -113,7 +114,7 @@ def stream_adaline_updates(
         workspace.write("model", small_table(spark, terms, _MODEL_COLUMNS).coalesce(1))
 
     files = stream_recording_files(spark, data_dir, files_per_batch)
-    run_available(training_files(files), workspace, store)
+    run_stream(training_files(files), workspace, store, poll_seconds)
     return workspace.stage("model", lambda: small_table(spark, [], _MODEL_COLUMNS))
 
 
@@ -134,7 +135,9 @@ def _merge_moments(workspace: Workspace, files: DataFrame, batch_id: int) -> dic
     if stored and stored[0].batch_id >= batch_id:
         return classes
     rows = design_rows(accepted_features(file_features(files.select("file_name", "content"))))
-    for label, moments in grouped_moments(rows, FEATURES, "label").items():
+    with cached(rows):
+        arrivals = grouped_moments(rows, FEATURES, "label")
+    for label, moments in arrivals.items():
         classes[label] = classes[label].merge(moments) if label in classes else moments
     merged = (
         (batch_id, label, moments.count, moments.mean.tolist(), moments.scatter.tolist())

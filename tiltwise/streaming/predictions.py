@@ -6,7 +6,7 @@ from tiltwise.operators.evaluation import fold_scores
 from tiltwise.plans.logged import FOLD_KEYS
 from tiltwise.sources.tables import stream_table
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_available
+from tiltwise.streaming.runner import run_stream
 from tiltwise.streaming.sinks import BatchTable
 
 
@@ -15,6 +15,7 @@ def stream_fold_scores(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each candidate's confusion counts and F2 per fold current in ``fold_scores``."""
     workspace = Workspace(spark, output_dir)
@@ -22,5 +23,5 @@ def stream_fold_scores(
     answers = logged.select(*FOLD_KEYS, "recording_id", "label", "prediction")
     scores = fold_scores(answers.dropDuplicates(["candidate_id", "fold", "recording_id"]), FOLD_KEYS)
     table = BatchTable(workspace, "fold_scores", scores.schema, FOLD_KEYS)
-    run_available(scores, workspace, table.store, mode="update")
+    run_stream(scores, workspace, table.store, poll_seconds, mode="update")
     return table.read()

@@ -1,4 +1,4 @@
-"""Run a stream over the input that is available, into a function of each batch."""
+"""Run a stream, with a checkpoint, into a function that stores each batch."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,17 +18,22 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
     workspace: Workspace,
     store_batch: Callable[[DataFrame, int], None],
+    poll_seconds: int | None = None,
     mode: str = "append",
 ) -> None:
-    """Process all input so far. After a stop, ``store_batch`` may see its last batch once more."""
+    """Process all input so far, or with ``poll_seconds`` go on until the query is stopped.
+
+    After a stop, ``store_batch`` may be given its last batch once more.
+    """
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", workspace.path("checkpoint"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(store_batch)
     )
     with _defaults(workspace.spark, _STATE_STORE_DEFAULTS):

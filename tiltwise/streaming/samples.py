@@ -10,7 +10,7 @@ from tiltwise.operators.linear_scoring import linear_margins
 from tiltwise.schema import GRID_POINTS
 from tiltwise.sources.tables import read_table, stream_table
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_available
+from tiltwise.streaming.runner import run_stream
 from tiltwise.streaming.sinks import BatchTable
 
 
@@ -19,6 +19,7 @@ def stream_recording_features(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Upsert into ``features`` every recording that a batch has new samples for.
 
@@ -28,7 +29,7 @@ def stream_recording_features(
     workspace = Workspace(spark, output_dir)
     features = sample_features(stream_table(spark, data_dir, "sensor_samples", files_per_batch))
     table = BatchTable(workspace, "features", features.schema, ["recording_id"])
-    run_available(features, workspace, table.store, mode="update")
+    run_stream(features, workspace, table.store, poll_seconds, mode="update")
     return channel_rows(with_catalog(table.read(), read_table(spark, data_dir, "recordings")))
 
 
@@ -37,6 +38,7 @@ def stream_fall_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     window: int = GRID_POINTS,
 ) -> DataFrame:
     """Score each window with the saved linear detectors whenever it gains samples.
@@ -57,7 +59,9 @@ def stream_fall_alerts(
         )
 
     table = BatchTable(workspace, "alerts", score(windows).schema, keys)
-    run_available(
-        windows, workspace, lambda batch, batch_id: table.store(score(batch), batch_id), "update"
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.store(score(batch), batch_id)
+
+    run_stream(windows, workspace, store, poll_seconds, mode="update")
     return table.read().where("is_raised").drop("is_raised")
