@@ -28,7 +28,13 @@ def write_awkward_tables(folder: Path, models_from: str) -> str:
 
 
 _FILE_NAMES = [
-    *("1.1.1.10.mat", "1.1.1.2.mat", "002..03.019.mat", "2.é ü.1.18.again..mat", "3.\U0001f600.1.1.mat"),
+    *(
+        "1.1.1.10.mat",
+        "1.1.1.2.mat",
+        "002..03.019.mat",
+        "2.é ü.1.18.again..mat",
+        "3.\U0001f600.1.1.mat",
+    ),
     *("3.～.1.1.mat", "1.a\nb.1.1.mat", "999999999.x.1.1.mat", "1234567890.x.1.1.mat"),
     *("1.1.1.1.MAT", "1.1.1.1.mat\n", "1.1.1\n.1.mat", "1.1.1.mat", ".mat", "1.1.١.1.mat"),
     *(" 1.1.1.1.mat", "1.1.-1.1.mat", "1.1.1.1 .mat"),
@@ -38,7 +44,8 @@ _FILE_NAMES = [
 def _recordings() -> list[tuple]:
     """Names repeat and sort differently as text; recording 0 has no samples."""
     return [
-        (n, f"{n % 23}.{'aZé'[n % 3]}.1.1.mat", 1 + n % 3, n % 4, 1 + n % 26, None) for n in range(80)
+        (n, f"{n % 23}.{'aZé'[n % 3]}.1.1.mat", 1 + n % 3, n % 4, 1 + n % 26, None)
+        for n in range(80)
     ]
 
 
@@ -80,10 +87,16 @@ def _predictions(random: np.random.Generator) -> list[tuple]:
     for candidate, draw in score_of.items():
         for fold in range(-1, 3):
             for number in range(400 if candidate == 1 else 60):
-                label = int(random.random() < 0.3 and candidate != 99 and (candidate, fold) != (2, 1))
+                label = int(
+                    random.random() < 0.3 and candidate != 99 and (candidate, fold) != (2, 1)
+                )
                 score = NAN if number % 17 == 16 else draw(label)
-                prediction = None if (candidate, fold) == (4, 2) else int(random.random() < 0.3 + label / 2)
+                prediction = None if (candidate, fold) == (4, 2) else int(
+                    random.random() < 0.3 + label / 2
+                )
                 split = "test" if fold < 0 else "validation" if number % 3 == fold else "train"
                 known = None if number % 19 == 18 else label
-                rows += [(candidate, fold, split, number, known, prediction, score, 0)] * (1 + number % 7 // 6)
+                rows += [(candidate, fold, split, number, known, prediction, score, 0)] * (
+                    1 + number % 7 // 6
+                )
     return rows

@@ -55,16 +55,16 @@ def linear_objective(family: str, penalty: str, strength: float, x, labels, weig
     return strength * row_weights @ losses + size
 
 
-def smooth_fit(family: str, penalty: str, strength: float, x, labels, steps: int = 4000):
+def smooth_fit(family: str, penalty: str, strength: float, x, labels, fall_weight: float = 10):
     """Adaline or logistic weights by accelerated proximal gradient steps with restarts."""
     columns, targets = with_ones(x), 2.0 * labels - 1
     is_adaline = family == "adaline"
-    row_weights = (1 + 9 * labels) * (1 / len(x) if is_adaline else strength)
+    row_weights = np.where(labels, fall_weight, 1) * (1 / len(x) if is_adaline else strength)
     rate = (1 if is_adaline else 4) / np.linalg.eigvalsh((columns.T * row_weights) @ columns)[-1]
     shrink = rate * np.append(np.full(x.shape[1], strength if is_adaline else 1.0), 0)
     weights = ahead = np.zeros(columns.shape[1])
     age = 0
-    for _ in range(steps):
+    for _ in range(4000):
         margins = columns @ ahead
         slopes = margins - targets if is_adaline else (np.tanh(margins / 2) - targets) / 2
         moved = ahead - rate * (row_weights * slopes) @ columns
@@ -110,7 +110,9 @@ def sigmoid_loss_and_gradient(labels, scores, slope: float, shift: float):
     margins = slope * scores + shift
     excess = (1 + np.tanh(margins / 2)) / 2 - targets
     unit = (scores - scores.min()) / (np.ptp(scores) or 1)
-    return (np.logaddexp(0, margins) - targets * margins).mean(), [excess.mean(), (excess * unit).mean()]
+    return (np.logaddexp(0, margins) - targets * margins).mean(), [
+        excess.mean(), (excess * unit).mean()
+    ]
 
 
 def pruned_leaves(nodes: dict, alpha: str, node: int = 1) -> tuple[Fraction, list[int]]:
@@ -149,7 +151,9 @@ def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int) -> np.ndar
         if purity[row, column] >= 0:
             threshold = values[row : row + 2, column].mean()
             for side in (np.less_equal, np.greater):
-                own, asked = side(x[:, tried[column]], values[row, column]), side(other[:, tried[column]], threshold)
+                own, asked = side(x[:, tried[column]], values[row, column]), side(
+                    other[:, tried[column]], threshold
+                )
                 result[asked] = shares(x[own], labels[own], other[asked], depth + 1)
         return result
 

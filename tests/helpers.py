@@ -69,7 +69,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+                pattern = path / "*" if path.is_dir() else path
+                connection.read_parquet(str(pattern)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -90,7 +91,9 @@ def assert_same_rows(actual, expected, keys: list[str], tolerance: float = 1e-9)
         assert actual.schema.types == expected.schema.types
     actual, expected = frame(actual, *keys), frame(expected, *keys)
     assert not actual.duplicated(keys).any()
-    pd.testing.assert_frame_equal(actual, expected, check_dtype=False, rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(
+        actual, expected, check_dtype=False, rtol=tolerance, atol=tolerance
+    )
 
 
 @dataclass(frozen=True)

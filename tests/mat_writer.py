@@ -17,7 +17,9 @@ def element(kind: int, body: bytes, order: str) -> bytes:
     return struct.pack(f"{order}II", kind, len(body)) + body + b"\0" * (-len(body) % 8)
 
 
-def variable(name: str, values, order="<", storage="f8", flags=DOUBLE_CLASS, compress=False) -> bytes:
+def variable(
+    name: str, values, order="<", storage="f8", flags=DOUBLE_CLASS, compress=False
+) -> bytes:
     values = np.asarray(values)
     numbers = element(_STORAGE_CODES[storage], values.astype(order + storage).tobytes("F"), order)
     parts = [

@@ -27,7 +27,8 @@ def test_moments_merge_without_losing_precision(spark, monkeypatch, merge_on_exe
 
 
 def test_a_component_without_variance_projects_to_zero():
-    components = Moments.of(np.array([[1.0, -2.0], [2.0, -4.0], [3.0, -6.0]])).principal_components()
+    line = np.array([[1.0, -2.0], [2.0, -4.0], [3.0, -6.0]])
+    components = Moments.of(line).principal_components()
     np.testing.assert_allclose(components.eigenvalues, [3, 0], atol=1e-12)
     np.testing.assert_allclose(components.axes[:, 0], [0.5**0.5, -(0.5**0.5)])
     assert components.project(np.array([[9.0, 9.0]]), 2)[0, 1] == 0

@@ -89,7 +89,10 @@ def test_a_single_class_fails_clearly(spark, small_dir, tmp_path):
 
 def test_fewer_rows_than_folds_and_no_test_side(spark, small_dir, tmp_path):
     train = load_table(small_dir, "recordings").filter(SUBJECT <= 18)
-    chosen = [*train.filter(ACTIVITY == 2)["recording_id"][:1], *train.filter(ACTIVITY == 1)["recording_id"][:5]]
+    chosen = [
+        *train.filter(ACTIVITY == 2)["recording_id"][:1],
+        *train.filter(ACTIVITY == 1)["recording_id"][:5],
+    ]
     data_dir = with_recordings(tmp_path, small_dir, pc.field("recording_id").isin(chosen))
     for job in (experiments.logistic_experiment, experiments.knn_experiment):
         best = job(spark, data_dir).where("is_best").first()

@@ -44,7 +44,9 @@ def test_sigmoids_reach_the_minimum(spark, data_dir):
     for fit in sigmoids:
         own = groups.get_group(fit.candidate_id)
         assert (fit.n_fall, fit.n_other) == (own.label.sum(), (1 - own.label).sum())
-        loss, gradient = brute_force.sigmoid_loss_and_gradient(own.label, own.score, fit.slope, fit.shift)
+        loss, gradient = brute_force.sigmoid_loss_and_gradient(
+            own.label, own.score, fit.slope, fit.shift
+        )
         precision = 1e-9 + 1e-15 * abs(fit.shift)
         assert fit.loss == pytest.approx(loss, abs=precision)
         np.testing.assert_allclose(gradient, 0, atol=precision)
@@ -64,15 +66,19 @@ def test_estimated_areas_of_logged_candidates(spark, data_dir):
 
 
 def test_estimated_areas_once_the_sketches_compress(spark):
-    noisy = spark.range(240_000).selectExpr("id % 3 AS shape", "int(id % 7 = 0) AS label", "randn(1) AS noise")
+    noisy = spark.range(240_000).selectExpr(
+        "id % 3 AS shape", "int(id % 7 = 0) AS label", "randn(1) AS noise"
+    )
     shapes = "array(exp(40 * (noise + label)), floor(noise + label), 1 + 1e-12 * (noise + label))"
     scored = noisy.selectExpr("shape", "label", f"{shapes}[int(shape)] AS score")
     exact = frame(ThresholdSweep(scored, ["shape"]).auc(), "shape")
-    np.testing.assert_allclose(frame(approximate_auc(scored, ["shape"]), "shape"), exact, atol=0.0012)
+    np.testing.assert_allclose(
+        frame(approximate_auc(scored, ["shape"]), "shape"), exact, atol=0.0012
+    )
 
 
 def test_channel_quantiles_stand_at_the_right_rank(spark, data_dir):
-    sql = f"SELECT label, channel, value FROM ({READINGS_SQL}) NATURAL JOIN ({LABELLED_RECORDINGS_SQL})"
+    sql = f"SELECT * FROM ({READINGS_SQL}) NATURAL JOIN ({LABELLED_RECORDINGS_SQL})"
     groups = frame(run_sql(data_dir, sql)).groupby(["label", "channel"]).value
     estimates = signals.approx_channel_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)

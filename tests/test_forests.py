@@ -1,7 +1,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, load_table, xy
@@ -16,7 +15,9 @@ from tiltwise.sources.workspace import Workspace
 
 
 def node_maps(trees) -> dict[int, dict]:
-    return {row["tree_id"]: {node["node"]: node for node in row["nodes"]} for row in trees.to_pylist()}
+    return {
+        row["tree_id"]: {node["node"]: node for node in row["nodes"]} for row in trees.to_pylist()
+    }
 
 
 def stump(tree_id: int, forest_id: int, feature: str, left: tuple, right: tuple) -> tuple:
@@ -39,7 +40,9 @@ def test_pruning_matches_exact_arithmetic(spark, small_dir):
 
 def test_a_split_that_gains_exactly_its_cost_is_pruned(spark):
     trees = small_table(spark, [stump(1, 1, "a", (4, 1), (1, 4))], SCHEMAS["forest_trees"])
-    sizes = [len(prune_trees(trees, Trim(ccp_alpha=alpha)).first().nodes) for alpha in (0.1799, 0.18)]
+    sizes = [
+        len(prune_trees(trees, Trim(ccp_alpha=alpha)).first().nodes) for alpha in (0.1799, 0.18)
+    ]
     assert sizes == [3, 1]
 
 
@@ -85,15 +88,22 @@ def test_predictions_follow_from_the_written_trees(spark, medium_dir, medium, tm
     exhaustive = brute_force.exhaustive_forest(*xy(medium.train), xy(medium.test)[0], 100, 4)
     assert np.abs(predictions.probability - exhaustive).mean() < 0.02
     labels = medium.test.label
-    assert brute_force.auc(labels, predictions.probability) > brute_force.auc(labels, exhaustive) - 0.02
+    assert brute_force.auc(labels, predictions.probability) > brute_force.auc(
+        labels, exhaustive
+    ) - 0.02
 
 
 def test_the_ranking_follows_from_the_written_trees(spark, medium_dir, tmp_path):
     ranking = frame(detectors.forest_feature_ranking(spark, medium_dir, tmp_path), "rank")
     expected = Counter()
     for nodes in node_maps(Workspace(spark, tmp_path).read("trees").toArrow()).values():
-        impurity = {i: 2 * n["n_other"] * n["n_fall"] / (n["n_other"] + n["n_fall"]) for i, n in nodes.items()}
-        gains = {i: impurity[i] - impurity[2 * i] - impurity[2 * i + 1] for i in nodes if 2 * i in nodes}
+        impurity = {
+            i: 2 * n["n_other"] * n["n_fall"] / (n["n_other"] + n["n_fall"])
+            for i, n in nodes.items()
+        }
+        gains = {
+            i: impurity[i] - impurity[2 * i] - impurity[2 * i + 1] for i in nodes if 2 * i in nodes
+        }
         for inner, gain in gains.items():
             expected[nodes[inner]["feature"]] += gain / sum(gains.values()) / 100
     np.testing.assert_allclose(ranking.importance, [expected[name] for name in ranking.feature])

@@ -70,7 +70,8 @@ def test_only_a_radial_machine_separates_rings(spark):
     x = (3 - 2 * labels + random.normal(0, 0.1, 200)) * np.array([np.cos(angles), np.sin(angles)])
     rows = plane_rows(spark, x.T, labels)
     fitted = TrainingSet(rows, "ab").fit([Fit(Svm(1.0), 1), Fit(Svm(1.0, 1.0, n_landmarks=32), 2)])
-    right = frame(fitted.predict(rows)).eval("right = label == prediction").groupby("candidate").right
+    answers = frame(fitted.predict(rows))
+    right = (answers.label == answers.prediction).groupby(answers.candidate)
     assert right.mean()[1] < 0.8 and right.mean()[2] == 1
 
 
@@ -115,8 +116,12 @@ def test_a_missing_class_fails_a_job_but_not_a_fold(spark):
     assert set(frame(fitted.predict(rows)).prediction) == {0}
 
 
-def test_calibration_uses_margins_of_models_that_held_the_row_out(spark, medium_dir, medium, tmp_path):
-    result = frame(detectors.svm_calibrated_probabilities(spark, medium_dir, tmp_path), "recording_id")
+def test_calibration_uses_margins_of_models_that_held_the_row_out(
+    spark, medium_dir, medium, tmp_path
+):
+    result = frame(
+        detectors.svm_calibrated_probabilities(spark, medium_dir, tmp_path), "recording_id"
+    )
     inner = frame(Workspace(spark, tmp_path).read("calibration_margins"), "recording_id")
     x, labels = xy(medium.train)
     assert inner.recording_id.tolist() == medium.train.recording_id.tolist()

@@ -8,9 +8,10 @@ from tests.helpers import frame, land, run_sql, xy
 from tiltwise.models.forest import RandomForest
 from tiltwise.models.knn import NearestNeighbours
 from tiltwise.models.margin import Adaline, Svm
-from tiltwise.plans import curves, diagnostics, experiments, saved_models
+from tiltwise.plans import curves, detectors, diagnostics, experiments, saved_models
+from tiltwise.plans.features import stratified_folds
 from tiltwise.plans.features_sql import ORDERED_FOLDS_SQL
-from tiltwise.plans.presets import CURVES, SEARCHES, STANDARD_DETECTORS
+from tiltwise.plans.presets import CURVES, FALL_WEIGHT_CURVE, SEARCHES, STANDARD_DETECTORS
 from tiltwise.schema import FEATURES, FEATURES_WITH_IDS
 from tiltwise.sources.workspace import Workspace
 
@@ -26,8 +27,12 @@ def exact_scores(detector, x, labels, other) -> np.ndarray:
         points = brute_force.project(x, other, detector.n_components)
         return labels[brute_force.neighbours(*points, detector.k, detector.p)[0]].mean(axis=1) - 0.5
     x, other = brute_force.standardize(x, other)
-    family, strength = ("adaline", detector.alpha) if isinstance(detector, Adaline) else ("logistic", detector.c)
-    return brute_force.with_ones(other) @ brute_force.smooth_fit(family, detector.penalty, strength, x, labels)
+    if isinstance(detector, Adaline):
+        settings = ("adaline", detector.penalty, detector.alpha)
+    else:
+        settings = ("logistic", detector.penalty, detector.c)
+    weights = brute_force.smooth_fit(*settings, x, labels, detector.fall_weight)
+    return brute_force.with_ones(other) @ weights
 
 
 def exact_fold_f2(detector, x, labels, folds) -> np.ndarray:
@@ -75,7 +80,9 @@ def test_experiments(spark, medium_dir, medium, tmp_path, job, family, checked,
     folds = stored(spark, tmp_path, "folds", "recording_id").fold.to_numpy()
     assert table.candidate.tolist() == list(range(1, len(grid.detectors) + 1))
     for row in table[table.candidate.isin(checked)].to_dict("records"):
-        train, validation = exact_fold_f2(grid.detectors[row["candidate"] - 1], x, labels, folds).mean(0)
+        train, validation = exact_fold_f2(
+            grid.detectors[row["candidate"] - 1], x, labels, folds
+        ).mean(0)
         assert row["cv_f2"] == pytest.approx(validation, abs=tolerance)
         assert row.get("train_f2", train) == pytest.approx(train, abs=tolerance)
 
@@ -92,7 +99,8 @@ def test_experiments(spark, medium_dir, medium, tmp_path, job, family, checked,
     assert matrix.n.tolist() == [best.tn, best.fp, best.fn, best.tp]
     points = stored(spark, tmp_path, "test_roc", "point")
     assert np.trapezoid(points.tpr, points.fpr) == pytest.approx(best.auc)
-    assert stored(spark, tmp_path, "training_classes", "label").n.tolist() == np.bincount(labels).tolist()
+    classes = stored(spark, tmp_path, "training_classes", "label")
+    assert classes.n.tolist() == np.bincount(labels).tolist()
     if family == "forest":
         assert stored(spark, tmp_path, "feature_ranking").importance.sum() == pytest.approx(1)
     if family == "svm":
@@ -110,20 +118,21 @@ def test_a_winning_model_can_be_used_as_a_saved_model(spark, small_dir, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "checked", "tolerance"),
+    ("job", "grid", "checked", "tolerance"),
     [
-        (curves.adaline_alpha_curves, "adaline_alpha", [1, 20, 40], 0.002),
-        (curves.logistic_cost_curves, "logistic_cost", [1, 4, 7, 9], 0.002),
-        (curves.knn_neighbour_curves, "knn_neighbour", [1, 2, 48], 1e-12),
-        (curves.forest_depth_curve, "forest_depth", [3, 11], 0.04),
-        (curves.forest_size_curve, "forest_size", [2, 7], 0.04),
-        (curves.svm_rbf_gamma_curve, "svm_rbf_gamma", [1, 6, 11, 16, 30, 50], 0.025),
-        (curves.svm_rbf_cost_curve, "svm_rbf_cost", [1, 2, 4, 6], 0.025),
-        (curves.svm_linear_cost_curve, "svm_linear_cost", [1, 3, 4], 0.015),
+        (curves.adaline_alpha_curves, CURVES["adaline_alpha"], [1, 20, 40], 0.002),
+        (curves.logistic_cost_curves, CURVES["logistic_cost"], [1, 4, 7, 9], 0.002),
+        (curves.knn_neighbour_curves, CURVES["knn_neighbour"], [1, 2, 48], 1e-12),
+        (curves.forest_depth_curve, CURVES["forest_depth"], [3, 11], 0.04),
+        (curves.forest_size_curve, CURVES["forest_size"], [2, 7], 0.04),
+        (curves.svm_rbf_gamma_curve, CURVES["svm_rbf_gamma"], [1, 6, 11, 16, 30, 50], 0.025),
+        (curves.svm_rbf_cost_curve, CURVES["svm_rbf_cost"], [1, 2, 4, 6], 0.025),
+        (curves.svm_linear_cost_curve, CURVES["svm_linear_cost"], [1, 3, 4], 0.015),
+        (curves.fall_weight_curve, FALL_WEIGHT_CURVE, [1, 6], 0.002),
     ],
 )
-def test_curves(spark, medium_dir, medium, tmp_path, job, name, checked, tolerance):
-    grid, curve = CURVES[name], frame(job(spark, medium_dir, tmp_path), "split")
+def test_curves(spark, medium_dir, medium, tmp_path, job, grid, checked, tolerance):
+    curve = frame(job(spark, medium_dir, tmp_path), "split")
     folds = stored(spark, tmp_path, "folds", "recording_id").fold.to_numpy()
     assert len(curve) == 2 * len(grid.detectors) and set(curve.n_train) == {len(folds)}
     assert len(stored(spark, tmp_path, "fold_scores")) == len(curve) * grid.folds.k
@@ -153,7 +162,9 @@ def test_leaving_one_subject_out(spark, medium_dir, medium):
     for row in result[::6].itertuples():
         own = (medium.train.subject == row.subject).to_numpy()
         exact = exact_scores(STANDARD_DETECTORS["logistic"], x[~own], labels[~own], x[own])
-        assert (row.n_fit, row.n_held_out, row.n_falls) == ((~own).sum(), own.sum(), labels[own].sum())
+        assert (row.n_fit, row.n_held_out, row.n_falls) == (
+            (~own).sum(), own.sum(), labels[own].sum()
+        )
         assert row.f2 == pytest.approx(brute_force.f2(labels[own], exact > 0))
         assert row.auc == pytest.approx(brute_force.auc(labels[own], exact))
 
@@ -183,7 +194,9 @@ def test_id_leakage(spark, medium_dir, medium, ordered_folds):
         assert row.cv_f2 == pytest.approx(folds[:, 1].mean(), abs=0.01)
         answers = test @ (duals @ x) + intercept > 0
         assert row.test_f2 == pytest.approx(brute_force.f2(test_labels, answers), abs=0.01)
-    np.testing.assert_allclose([row.subject_coefficient, row.repetition_coefficient], (duals @ x)[:2], atol=0.01)
+    np.testing.assert_allclose(
+        [row.subject_coefficient, row.repetition_coefficient], (duals @ x)[:2], atol=0.01
+    )
 
 
 def test_the_dimension_curve(spark, medium_dir, medium, ordered_folds):
@@ -193,17 +206,42 @@ def test_the_dimension_curve(spark, medium_dir, medium, ordered_folds):
     spectra = np.array([brute_force.principal_axes(rows)[0] for rows in fitted])
     assert curve.n_components.tolist() == [2, 5, 10, 15, 30]
     for row in curve.itertuples():
-        exact = exact_fold_f2(NearestNeighbours(10, 2, row.n_components), x, labels, ordered_folds)[:, 1]
+        exact = exact_fold_f2(
+            NearestNeighbours(10, 2, row.n_components), x, labels, ordered_folds
+        )[:, 1]
         explained = (spectra[:, : row.n_components].sum(axis=1) / spectra.sum(axis=1)).mean()
-        assert (row.explained, row.mean_f2, row.std_f2) == pytest.approx((explained, exact.mean(), exact.std()))
+        assert (row.explained, row.mean_f2, row.std_f2) == pytest.approx(
+            (explained, exact.mean(), exact.std())
+        )
 
 
 def test_the_family_comparison(spark, medium_dir, medium, tmp_path):
     table = frame(diagnostics.family_comparison(spark, medium_dir, tmp_path), "rank")
-    assert table.family.tolist() == table.sort_values(["f2", "family"], ascending=[False, True]).family.tolist()
+    assert table.equals(table.sort_values(["f2", "family"], ascending=[False, True]))
     assert len(stored(spark, tmp_path, "test_predictions")) == 5 * len(medium.test)
     test, labels = xy(medium.test)
     for row in table.itertuples():
         exact = exact_scores(STANDARD_DETECTORS[row.family], *xy(medium.train), test)
         assert (row.tp + row.fn, row.fp + row.tn) == (labels.sum(), row.n_test - row.n_test_falls)
         assert row.auc == pytest.approx(brute_force.auc(labels, exact), abs=0.02)
+
+
+def test_sensor_ablation(spark, medium_dir, medium):
+    table = frame(diagnostics.sensor_ablation(spark, medium_dir)).set_index("sensors")
+    folds = frame(stratified_folds(spark, medium_dir), "recording_id").fold.to_numpy()
+    assert sorted(table.n_features) == [21, 21, 21, 42, 42, 42, 63]
+    for sensors, features in (("mag", FEATURES[42:]), ("acc+gyro", FEATURES[:42])):
+        exact = exact_fold_f2(STANDARD_DETECTORS["logistic"], *xy(medium.train, features), folds)
+        assert table.mean_f2[sensors] == pytest.approx(exact[:, 1].mean(), abs=0.002)
+
+
+def test_decision_regions_in_the_component_plane(spark, medium_dir, medium):
+    mesh = frame(detectors.component_decision_regions(spark, medium_dir, "logistic", step=0.25))
+    x, labels = xy(medium.train)
+    plane, _ = brute_force.standardize(*brute_force.project(x, x, 2))
+    for axis, values in zip((mesh.x1, mesh.x2), plane.T):
+        ticks = np.arange(values.min() - 1, values.max() + 1, 0.25)
+        np.testing.assert_allclose(np.unique(axis), ticks, atol=1e-9)
+    assert len(mesh) == mesh.x1.nunique() * mesh.x2.nunique()
+    exact = exact_scores(STANDARD_DETECTORS["logistic"], plane, labels, mesh[["x1", "x2"]].values)
+    np.testing.assert_allclose(mesh.score, 1 / (1 + np.exp(-exact)), atol=1e-3)

@@ -15,7 +15,9 @@ def point_rows(spark, *spaces: np.ndarray):
         for space, points in enumerate(spaces)
         for index, point in enumerate(points.tolist())
     )
-    return small_table(spark, rows, "space int, recording_id bigint, label int, point array<double>")
+    return small_table(
+        spark, rows, "space int, recording_id bigint, label int, point array<double>"
+    )
 
 
 def awkward_spaces(n: int, seed: int) -> list[np.ndarray]:
@@ -27,9 +29,12 @@ def awkward_spaces(n: int, seed: int) -> list[np.ndarray]:
     return [random.normal(size=(n, 6)), random.integers(0, 5, (n, 3)) * 1.0, crowded, stretched]
 
 
-@pytest.mark.parametrize(("k", "cell_rows", "tile_rows"), [(7, 30, 20), (25, 8, 500), (3, 999, 150)])
+@pytest.mark.parametrize(
+    ("k", "cell_rows", "tile_rows"), [(7, 30, 20), (25, 8, 500), (3, 999, 150)]
+)
 def test_search_is_exact_for_any_cells_and_tiles(spark, k, cell_rows, tile_rows):
-    examples, queries, powers = awkward_spaces(400, 1) * 2, awkward_spaces(90, 2) * 2, [1] * 4 + [2] * 4
+    examples, queries = awkward_spaces(400, 1) * 2, awkward_spaces(90, 2) * 2
+    powers = [1] * 4 + [2] * 4
     index = NeighbourIndex(point_rows(spark, *examples), k, powers, cell_rows, tile_rows)
     found = index.search(point_rows(spark, *queries)).selectExpr(
         "space", "recording_id", "neighbours.neighbour_id", "neighbours.distance"
@@ -58,14 +63,17 @@ def test_a_measured_reach_keeps_its_recall(spark):
     index = NeighbourIndex(point_rows(spark, examples), 10, [2], cell_rows=64)
     reach = index.reach_for_recall(point_rows(spark, queries[:150]), 0.96)
     found = index.search(point_rows(spark, queries), reach)
-    distances = np.stack(frame(found.select("recording_id", "neighbours.distance"), "recording_id").distance)
+    distances = np.stack(
+        frame(found.select("recording_id", "neighbours.distance"), "recording_id").distance
+    )
     _, exact = brute_force.neighbours(examples, queries, 10, 2)
     assert reach < 0.6
     assert 0.93 < (distances <= exact[:, -1:] + 1e-12).mean() < 1
 
 
 @pytest.mark.parametrize(
-    ("job", "p"), [(detectors.knn_manhattan_predictions, 1), (detectors.knn_euclidean_predictions, 2)]
+    ("job", "p"),
+    [(detectors.knn_manhattan_predictions, 1), (detectors.knn_euclidean_predictions, 2)],
 )
 def test_predictions_match_brute_force(spark, medium_dir, medium, job, p):
     x, labels = xy(medium.train)

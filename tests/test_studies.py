@@ -58,7 +58,9 @@ def test_from_a_real_folder_to_a_report(spark, medium_dir, tmp_path, monkeypatch
     assert_same_rows(files.channel_rows(run.read("features")), from_table, ["file_name", "channel"])
     rows = frame(run.read("features"), "file_name").dropna().eval("label = 1 * (activity == 2)")
     (x, labels), (test, test_labels) = (xy(rows[rows.split == side]) for side in ("train", "test"))
-    shares = labels[brute_force.neighbours(*brute_force.project(x, test), report.k, report.p)[0]].mean(1)
+    shares = labels[
+        brute_force.neighbours(*brute_force.project(x, test), report.k, report.p)[0]
+    ].mean(1)
     assert report.f2 == pytest.approx(brute_force.f2(test_labels, shares > 0.5))
     assert report.auc == pytest.approx(brute_force.auc(test_labels, shares))
 

@@ -11,9 +11,12 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     workspace.write("numbers", spark.range(3))
     with pytest.raises(PySparkException):
-        workspace.write("numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id"))
+        workspace.write(
+            "numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id")
+        )
     assert workspace.read("numbers").count() == 3
-    assert workspace.write("numbers", spark.range(5)).count() == workspace.read("numbers").count() == 5
+    workspace.write("numbers", spark.range(5))
+    assert workspace.read("numbers").count() == 5
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
@@ -32,7 +35,8 @@ def test_a_finished_stage_is_not_built_again(spark, tmp_path):
 
 def test_default_output_and_checkpoints_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
-    assert Workspace(spark).root.startswith(folder) and Workspace(spark).root != Workspace(spark).root
+    assert Workspace(spark).root.startswith(folder)
+    assert Workspace(spark).root != Workspace(spark).root
     assert checkpoint(spark.range(4)).count() == 4
     assert folder.removeprefix("file:") in spark.sparkContext.getCheckpointDir()
 

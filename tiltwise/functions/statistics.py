@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiltwise.schema import CHANNELS, STATISTICS
+from tiltwise.schema import CHANNELS, SENSORS, STATISTICS
 
 SENSOR_OF_CHANNEL = "substring_index(channel, '_', 1) AS sensor"
 
@@ -51,10 +51,17 @@ def signal_statistics(channels: Sequence[str] = CHANNELS) -> list[str]:
     return columns
 
 
-def by_channel(measures: Sequence[str] = STATISTICS, channels: Sequence[str] = CHANNELS) -> str:
-    """A generator that turns columns ``<channel>_<measure>`` into one row per ``channel``."""
+def by_channel(
+    measures: Sequence[str] = STATISTICS, channels: Sequence[str] = CHANNELS, name: str = "channel"
+) -> str:
+    """A generator that turns columns ``<channel>_<measure>`` into one row per channel."""
     cells = ", ".join(
         ", ".join([f"'{channel}'", *(f"{channel}_{measure}" for measure in measures)])
         for channel in channels
     )
-    return f"stack({len(channels)}, {cells}) AS (channel, {', '.join(measures)})"
+    return f"stack({len(channels)}, {cells}) AS ({name}, {', '.join(measures)})"
+
+
+def by_sensor(measures: Sequence[str]) -> str:
+    """A generator that turns columns ``<sensor>_<measure>`` into one row per ``sensor``."""
+    return by_channel(measures, SENSORS, "sensor")

@@ -1 +1 @@
-"""The five detector families. Each fits many settings and folds in the same passes over the data."""
+"""The five detector families. Each fits many settings and folds in shared passes over the data."""

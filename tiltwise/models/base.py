@@ -78,7 +78,9 @@ class TrainingSet:
     def count(self, held_out: frozenset[int] = frozenset(), label: int | None = None) -> int:
         return sum(moments.count for moments in self._parts(held_out, label))
 
-    def moments(self, held_out: frozenset[int], label: int | None = None) -> Moments | None:
+    def moments(
+        self, held_out: frozenset[int] = frozenset(), label: int | None = None
+    ) -> Moments | None:
         """Moments of the rows outside the folds ``held_out``, or None if there are none."""
         if (held_out, label) not in self._unions:
             self._unions[held_out, label] = Moments.union(self._parts(held_out, label))
@@ -158,7 +160,10 @@ class Fitted(ABC):
         """Join raw outputs with the fits they serve, given ``values`` of ``columns`` per fit."""
         tags = small_table(
             outputs.sparkSession,
-            ((*own, fit.candidate, fit.fold, [*fit.held_out]) for own, fit in zip(values, self.fits)),
+            (
+                (*own, fit.candidate, fit.fold, [*fit.held_out])
+                for own, fit in zip(values, self.fits)
+            ),
             f"{columns}, candidate int, fold int, held_out_folds array<int>",
         )
         tagged = outputs.join(broadcast_if_small(tags, len(self.fits)), on)

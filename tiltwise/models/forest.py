@@ -21,7 +21,10 @@ _DEEPEST = 30
 
 @dataclass(frozen=True)
 class RandomForest(Detector):
-    """Bootstrapped Gini trees on unscaled, unweighted rows, trying floor(sqrt(d)) features per node."""
+    """Bootstrapped Gini trees on unscaled, unweighted rows.
+
+    Each node tries floor(sqrt(d)) of the d features. ``min_leaf`` counts bootstrap copies.
+    """
 
     n_trees: int
     max_depth: int
@@ -43,7 +46,7 @@ class RandomForest(Detector):
 
 
 class _Growth(NamedTuple):
-    """What decides how trees grow. Fewer, shallower or pruned trees are cut from the same growth."""
+    """What decides how trees grow. Fewer, shallower or pruned trees are cut from one growth."""
 
     held_out: frozenset[int]
     min_leaf: int
@@ -76,7 +79,9 @@ class FittedForests(Fitted):
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         votes = forest_probabilities(rows, self._grown, self.training.features, self._trims)
-        tagged = self._tagged(votes, ["forest_id", "trim"], "forest_id bigint, trim int", self._cuts)
+        tagged = self._tagged(
+            votes, ["forest_id", "trim"], "forest_id bigint, trim int", self._cuts
+        )
         return tagged.where("held_out" if held_out_only else "true").selectExpr(
             "*", "probability AS score", "int(probability > 0.5) AS prediction"
         )
@@ -98,4 +103,6 @@ def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth
         tables.append(nodes.append_column("forest_id", pa.repeat(forest_id, len(nodes))))
     nodes = training.rows.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks())
     node = "struct(node, feature, threshold, n_other, n_fall)"
-    return checkpoint(nodes.groupBy("tree_id", "forest_id").agg(F.expr(f"collect_list({node}) AS nodes")))
+    return checkpoint(
+        nodes.groupBy("tree_id", "forest_id").agg(F.expr(f"collect_list({node}) AS nodes"))
+    )

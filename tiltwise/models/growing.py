@@ -72,7 +72,9 @@ class Grove:
         opened = splits[:, None] & mixed & (not is_last_level)
         parent, side = np.nonzero(splits[:, None] & ~opened)
         none = np.full(len(parent), -1)
-        self._nodes.append((trees[parent], 2 * numbers[parent] + side, none, none, sides[parent, side]))
+        self._nodes.append(
+            (trees[parent], 2 * numbers[parent] + side, none, none, sides[parent, side])
+        )
         parent, side = np.nonzero(opened)
         self._open = trees[parent], 2 * numbers[parent] + side
         self._routes.append((feature, cut, np.where(opened.ravel(), opened.cumsum() - 1, -1)))
@@ -119,7 +121,9 @@ class _OpenNodes:
         at, rows = np.nonzero(copies)
         copies = copies[at, rows]
         for feature, cut, children in self.routes:
-            at = children.take(2 * at + (bins.take(feature.take(at) * n_rows + rows) > cut.take(at)))
+            at = children.take(
+                2 * at + (bins.take(feature.take(at) * n_rows + rows) > cut.take(at))
+            )
             still_open = np.flatnonzero(at >= 0)
             at, rows, copies = at.take(still_open), rows.take(still_open), copies.take(still_open)
         asked = (at >= self.first) & (at < self.first + n_nodes)
@@ -145,7 +149,8 @@ class _OpenNodes:
         decrease = decrease[best, nodes]
         # Cuts with no row between them are equally good; the middle one leaves the widest margin.
         lowest = decrease.argmax(axis=1)
-        cut = lowest + (n_left[best, nodes] == n_left[best, nodes, lowest][:, None]).sum(axis=1) // 2
+        equally_good = n_left[best, nodes] == n_left[best, nodes, lowest][:, None]
+        cut = lowest + equally_good.sum(axis=1) // 2
         feature = np.where(decrease.any(axis=1), self._tried_features()[best, nodes], -1)
         sides = np.stack([left[best, nodes, :, cut], right[best, nodes, :, cut]], axis=1)
         return feature, cut, sides

@@ -80,7 +80,11 @@ class FittedNeighbours(Fitted):
 
 
 def _project(
-    batches: Iterator[pa.RecordBatch], *, spaces: list[_Space], components: dict, held_out: bool | None
+    batches: Iterator[pa.RecordBatch],
+    *,
+    spaces: list[_Space],
+    components: dict,
+    held_out: bool | None,
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folds = batch["row_fold"].to_numpy()
@@ -89,7 +93,9 @@ def _project(
             if held_out is not None:
                 rows = batch.filter(np.isin(folds, [*space.held_out]) == held_out)
             if len(rows):
-                points = components[space.held_out].project(to_matrix(rows["x"]), space.n_components)
+                points = components[space.held_out].project(
+                    to_matrix(rows["x"]), space.n_components
+                )
                 numbers = pa.array(np.full(len(rows), number, np.int32))
                 tagged = rows.drop_columns("x").append_column("space", numbers)
                 yield tagged.append_column("point", to_vectors(points))

@@ -92,7 +92,9 @@ class MarginModel:
     def terms(self, features: Sequence[str]) -> list[tuple]:
         """A linear model as rows of ``TERM_COLUMNS``."""
         scaler, (*coefficients, intercept) = self.basis.scaler, self.weights.tolist()
-        rows = zip(features, scaler.center.tolist(), scaler.scale.tolist(), coefficients, strict=True)
+        rows = zip(
+            features, scaler.center.tolist(), scaler.scale.tolist(), coefficients, strict=True
+        )
         return [*rows, ("intercept", None, None, intercept)]
 
 
@@ -151,7 +153,9 @@ class FittedMargins(Fitted):
         return (
             self._tagged(margins, ["fit"], "fit int, is_logistic boolean", kinds)
             .selectExpr("*", f"IF(is_logistic, {sigmoid('margin')}, NULL) AS probability")
-            .selectExpr("*", "coalesce(probability, margin) AS score", "int(margin > 0) AS prediction")
+            .selectExpr(
+                "*", "coalesce(probability, margin) AS score", "int(margin > 0) AS prediction"
+            )
             .drop("is_logistic")
         )
 

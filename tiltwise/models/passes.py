@@ -47,7 +47,9 @@ class TrainingPasses:
 
     def __init__(self, training: TrainingSet, n_requests: int):
         n_rows, cores = training.count(), training.rows.sparkSession.sparkContext.defaultParallelism
-        n_shares = max(min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
+        n_shares = max(
+            min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS)
+        )
         n_lanes = max(min(cores // n_shares, n_requests), 1)
         task = F.expr(f"int(lane * {n_shares} + pmod(xxhash64(recording_id), {n_shares}))")
         rows = training.vectors().selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
@@ -85,7 +87,9 @@ class TrainingPasses:
             names = ("recording_id", "label", "row_fold", "lane")
             ids, labels, folds, lane_of_row = (batch[name].to_numpy() for name in names)
             for lane in np.unique(lane_of_row):
-                for held_out, keys in groupby(lanes[lane].tolist(), lambda key: requests[key].held_out):
+                for held_out, keys in groupby(
+                    lanes[lane].tolist(), lambda key: requests[key].held_out
+                ):
                     keys, own = list(keys), (lane_of_row == lane) & ~np.isin(folds, [*held_out])
                     block = Block(ids[own], labels[own], to_matrix(batch["x"])[own])
                     yield from zip(keys, summarize(block, [requests[key] for key in keys]))

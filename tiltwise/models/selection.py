@@ -95,7 +95,9 @@ class CalibratedDetector:
         self.inner_margins = self._unseen.where("candidate > 0").selectExpr(
             "fold", "candidate - 1 AS inner_fold", "recording_id", "label", "margin"
         )
-        self._sigmoids = fit_sigmoids(self.inner_margins.withColumnRenamed("margin", "score"), ["fold"])
+        self._sigmoids = fit_sigmoids(
+            self.inner_margins.withColumnRenamed("margin", "score"), ["fold"]
+        )
 
     def out_of_fold(self) -> DataFrame:
         """Predictions for the rows of each outer fold, by the model that held it out."""
@@ -107,4 +109,6 @@ class CalibratedDetector:
 
     def _calibrated(self, predictions: DataFrame) -> DataFrame:
         margins = predictions.where("candidate = 0").drop("probability")
-        return calibrate(margins, self._sigmoids, ["fold"]).withColumn("score", F.col("probability"))
+        return calibrate(margins, self._sigmoids, ["fold"]).withColumn(
+            "score", F.col("probability")
+        )

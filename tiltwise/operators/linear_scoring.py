@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.functions.scalars import double, text_array
+from tiltwise.functions.scalars import text_array
 from tiltwise.operators.batches import vector
+from tiltwise.operators.mesh import mesh_points
 from tiltwise.operators.ordering import with_position
 from tiltwise.schema import FEATURES
 from tiltwise.session import checkpoint
 
-# A mesh that ends on its upper limit, give or take rounding, leaves that limit out.
-_MESH_SLACK = 1e-9
-
 
 def linear_margins(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``margin`` of each feature row under each model; null if a feature it names is null.
@@ -46,37 +44,24 @@ def alarm_episodes(margins: DataFrame, length: int, stride: int) -> DataFrame:
     return episodes.drop("run")
 
 
-def decision_mesh(rows: DataFrame, models: DataFrame, step: float, border: float) -> DataFrame:
-    """Classify a mesh that reaches ``border`` beyond ``rows``, for each model with two terms."""
+def decision_mesh(rows: DataFrame, models: DataFrame, step: float) -> DataFrame:
+    """Classify a mesh around the scaled ``rows``, for each model with two terms."""
     extents = (
         _feature_values(rows, [])
         .groupBy("feature_idx")
         .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
     )
-    width = f"(high - low) / abs(scale) + {double(2 * border)}"
-    axes = (
-        _terms(models.where("size(terms) = 2"))
-        .join(extents, "feature_idx")
-        .selectExpr(
-            "*",
-            f"least((low - center) / scale, (high - center) / scale) - {double(border)} AS start",
-            f"int(ceil(({width}) / {double(step)} - {double(_MESH_SLACK)})) AS steps",
-        )
-    )
+    axes = _terms(models.where("size(terms) = 2")).join(extents, "feature_idx")
+    ends = "(low - center) / scale, (high - center) / scale"
+    measures = {"low": f"least({ends})", "high": f"greatest({ends})", "coefficient": "coefficient"}
     planes = axes.groupBy("model_id", "intercept").agg(
-        F.expr("min_by(struct(start, steps, coefficient), term) AS axis1"),
-        F.expr("max_by(struct(start, steps, coefficient), term) AS axis2"),
-    )
-    # Each line of the mesh grows into many points, so lines are spread out while they are few.
-    lines = planes.selectExpr("*", "explode(sequence(0, axis1.steps - 1)) AS i1").repartition(
-        rows.sparkSession.sparkContext.defaultParallelism, "model_id", "i1"
-    )
-    points = lines.selectExpr("*", "explode(sequence(0, axis2.steps - 1)) AS i2").selectExpr(
-        "*",
-        f"axis1.start + i1 * {double(step)} AS x1",
-        f"axis2.start + i2 * {double(step)} AS x2",
+        *(
+            F.expr(f"max({value}) FILTER (WHERE term = {term}) AS {name}{term + 1}")
+            for term in (0, 1)
+            for name, value in measures.items()
+        )
     )
-    margin = "intercept + axis1.coefficient * x1 + axis2.coefficient * x2"
+    points, margin = mesh_points(planes, step), "intercept + coefficient1 * x1 + coefficient2 * x2"
     return points.selectExpr("model_id", "i1", "i2", "x1", "x2", f"int({margin} > 0) AS prediction")
 
 

@@ -113,7 +113,8 @@ class NeighbourIndex:
         n_cells = len(self._cells) * 2 ** self._cells[0].depth
         cores = visits.sparkSession.sparkContext.defaultParallelism
         loads = sides.groupBy("space", "cell").agg(
-            F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_examples")
+            F.expr("count_if(is_query) AS n_queries"),
+            F.expr("count_if(NOT is_query) AS n_examples"),
         )
         tiling = loads.where("n_queries > 0").selectExpr(
             "space",
@@ -122,7 +123,9 @@ class NeighbourIndex:
             f"greatest(ceil(n_examples / {self._tile_rows}), 1) AS example_tiles",
         )
         tiling = broadcast_if_small(tiling, n_cells)
-        n_tasks = max(min(4 * cores, 2 * n_cells), math.ceil(self._n_examples / self._tile_rows), cores)
+        n_tasks = max(
+            min(4 * cores, 2 * n_cells), math.ceil(self._n_examples / self._tile_rows), cores
+        )
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             spread = rows.join(tiling, ["space", "cell"]).selectExpr(

@@ -70,8 +70,14 @@ class SlicedGroups:
         own_slice = f"PARTITION BY {', '.join(self.keys)}, {SLICE} ORDER BY {self.order}"
         rows = self.rows.selectExpr(
             "*",
-            *(f"sum({value}) OVER ({own_slice} {_SO_FAR}) AS {name}" for name, value in sums.items()),
-            *(f"sum({value}) OVER ({own_slice} {_ALL}) AS {name}_total" for name, value in sums.items()),
+            *(
+                f"sum({value}) OVER ({own_slice} {_SO_FAR}) AS {name}"
+                for name, value in sums.items()
+            ),
+            *(
+                f"sum({value}) OVER ({own_slice} {_ALL}) AS {name}_total"
+                for name, value in sums.items()
+            ),
             *(f"lead({value}) OVER ({own_slice}) AS {name}" for name, value in following.items()),
         )
         if self.n_slices == 1:

@@ -7,7 +7,7 @@ values up to its threshold to node 2i and the rest to node 2i + 1.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tiltwise.functions.scalars import text_array
 from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.evaluation import SCORE_DECIMALS
-from tiltwise.session import checkpoint
+from tiltwise.session import checkpoint, union_all
 
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -176,13 +176,15 @@ def forest_probabilities(
         members = trees.where(f"pmod(xxhash64(forest_id, tree_id), {n_shards}) = {shard}")
         table = _sorted_nodes(members).select("forest_id", "tree_id", "nodes").toArrow()
         shared = rows.sparkSession.sparkContext.broadcast(table)
-        votes = rows.mapInArrow(partial(_vote, trees=shared, features=features, trims=trims), schema)
+        votes = rows.mapInArrow(
+            partial(_vote, trees=shared, features=features, trims=trims), schema
+        )
         if n_shards > 1:
             votes = checkpoint(votes)
             shared.unpersist()
         shards.append(votes)
     keys = [*carried.names, "forest_id", "trim"]
-    votes = reduce(DataFrame.unionByName, shards)
+    votes = union_all(shards)
     if n_shards > 1:
         votes = votes.groupBy(*keys).agg(
             F.expr("sum(votes) AS votes"), F.expr("sum(n_trees) AS n_trees")

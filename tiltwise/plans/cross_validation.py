@@ -17,6 +17,7 @@ _SETTING_TYPES = {
     "c": "double",
     "gamma": "double",
     "ccp_alpha": "double",
+    "fall_weight": "double",
 }
 
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltwise.models.base import FINAL, Detector, Fit, TrainingSet
+from tiltwise.models.base import Detector, Fit, TrainingSet
 from tiltwise.models.knn import NearestNeighbours
 from tiltwise.models.margin import TERM_COLUMNS, Adaline, Logistic, Svm
 from tiltwise.models.selection import CALIBRATION_FOLDS, CalibratedDetector
+from tiltwise.operators.mesh import mesh_points
 from tiltwise.operators.neighbours import NeighbourIndex
 from tiltwise.operators.splits import stratified_folds
 from tiltwise.plans.exploration import projected_rows
 from tiltwise.plans.inputs import Design
-from tiltwise.plans.presets import N_COMPONENTS, STANDARD_DETECTORS
+from tiltwise.plans.presets import N_COMPONENTS, STANDARD_DETECTORS, of_family
 from tiltwise.plans.reports import store_feature_ranking
 from tiltwise.schema import FEATURES
 from tiltwise.session import checkpoint, small_table
@@ -43,7 +44,11 @@ def svm_linear_fit(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataF
 
 
 def svm_rbf_predictions(
-    spark: SparkSession, data_dir: str, c: float = 0.1, gamma: float = 0.005, n_landmarks: int = 1024
+    spark: SparkSession,
+    data_dir: str,
+    c: float = 0.1,
+    gamma: float = 0.005,
+    n_landmarks: int = 1024,
 ) -> DataFrame:
     """Classify the test side with a class-weighted radial support vector machine."""
     design = Design.from_samples(spark, data_dir)
@@ -100,7 +105,9 @@ def approx_nearest_recordings(
     )
 
 
-def forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fall probabilities for the test side from a pruned random forest, stored in ``trees``."""
     design = Design.from_samples(spark, data_dir)
     forest = TrainingSet(design.train).fit([Fit(STANDARD_DETECTORS["forest"])])
@@ -117,6 +124,31 @@ def forest_feature_ranking(
     return store_feature_ranking(forest, Workspace(spark, output_dir))
 
 
+def component_decision_regions(
+    spark: SparkSession, data_dir: str, family: str = "forest", step: float = 0.02
+) -> DataFrame:
+    """Map the decision regions of any family's detector in the plane of the two leading components.
+
+    The detector is trained on the training side's standardised coordinates in that plane.
+    """
+    detector = of_family(STANDARD_DETECTORS, family)
+    points = projected_rows(Design.from_samples(spark, data_dir), 2).where("split = 'train'")
+    plane = checkpoint(
+        points.selectExpr("recording_id", "label", "point[0] AS x1", "point[1] AS x2")
+    )
+    axes = ("x1", "x2")
+    scaler = TrainingSet(plane, axes).require_both_classes().moments().scaler()
+    plane = plane.selectExpr("recording_id", "label", *scaler.columns(axes))
+    extent = plane.selectExpr("min(x1) low1", "max(x1) high1", "min(x2) low2", "max(x2) high2")
+    mesh = checkpoint(
+        mesh_points(extent, step).selectExpr(
+            "shiftleft(bigint(i1), 32) + i2 AS recording_id", "0 AS label", "i1", "i2", *axes
+        )
+    )
+    answers = TrainingSet(plane, axes).fit([Fit(detector)]).predict(mesh)
+    return mesh.join(answers, "recording_id").select("i1", "i2", *axes, "score", "prediction")
+
+
 def _linear_terms(spark: SparkSession, data_dir: str, detector: Detector) -> DataFrame:
     training = TrainingSet(Design.from_samples(spark, data_dir).train).require_both_classes()
     (model,) = training.fit([Fit(detector)]).models

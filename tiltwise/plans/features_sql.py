@@ -22,7 +22,8 @@ GROUP BY ALL
 """
 
 FEATURE_PREVIEW_SQL = f"""
-SELECT split, (dense_rank() OVER (PARTITION BY split ORDER BY file_name, recording_id))::INT AS position,
+SELECT split,
+       (dense_rank() OVER (PARTITION BY split ORDER BY file_name, recording_id))::INT AS position,
        recording_id, file_name, fall, channel, {_STATISTICS}
 FROM ({RECORDING_FEATURES_SQL})
 QUALIFY position <= 5
@@ -36,6 +37,15 @@ FROM (SELECT split, fall, label, count(*) AS n_recordings, count(DISTINCT subjec
 WINDOW side AS (PARTITION BY split)
 """
 
+LABEL_CODES_SQL = f"""
+WITH sides AS ({LABELLED_RECORDINGS_SQL})
+SELECT fall,
+       list_position((SELECT list(DISTINCT fall ORDER BY fall) FROM sides WHERE split = 'train'),
+                     fall) - 1 AS code,
+       count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test
+FROM sides GROUP BY fall
+"""
+
 DESIGN_MATRIX_SQL = f"""
 SELECT recording_id, file_name, split, (fall = 'yes')::INT AS label,
        if(fall = 'yes', 10, 1)::DOUBLE AS weight, subject, repetition, channel, {_STATISTICS}

@@ -27,8 +27,10 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's accuracy, precision, recall, F-scores and Matthews correlation on the test."""
-    return classification_report(_answers(spark, data_dir).where("split = 'test'"), ["candidate_id"])
+    """Each candidate's test accuracy, precision, recall, F-scores and Matthews correlation."""
+    return classification_report(
+        _answers(spark, data_dir).where("split = 'test'"), ["candidate_id"]
+    )
 
 
 def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

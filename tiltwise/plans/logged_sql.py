@@ -25,7 +25,8 @@ WHERE split != 'train' AND label IS NOT NULL AND prediction IS NOT NULL
 CONFUSION_MATRICES_SQL = f"""
 SELECT candidate_id, fold, split, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS prediction,
        unnest([tn, fp, fn, tp]) AS n
-FROM (SELECT candidate_id, fold, split, {CONFUSION_COUNTS_SQL} FROM ({LOGGED_ONCE_SQL}) GROUP BY ALL)
+FROM (SELECT candidate_id, fold, split, {CONFUSION_COUNTS_SQL}
+      FROM ({LOGGED_ONCE_SQL}) GROUP BY ALL)
 """
 
 HOLDOUT_METRICS_SQL = f"""
@@ -56,7 +57,8 @@ SELECT search_name, candidate_id, params, mean_f2 AS cv_f2,
 FROM candidates JOIN ({FOLD_SCORE_SUMMARY_SQL}) USING (candidate_id)
 LEFT JOIN ({HOLDOUT_METRICS_SQL}) USING (candidate_id)
 WHERE split = 'validation' AND mean_f2 IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY search_name ORDER BY round(mean_f2, 12) DESC, candidate_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY search_name ORDER BY round(mean_f2, 12) DESC, candidate_id) = 1
 """
 
 ROC_CURVES_SQL = f"""
@@ -101,7 +103,8 @@ swept AS (
     WINDOW falling AS (PARTITION BY candidate_id ORDER BY score DESC)),
 best AS (
     SELECT candidate_id, threshold, {F2_SQL} AS validation_f2, tp, fp, fn FROM swept
-    QUALIFY row_number() OVER (PARTITION BY candidate_id ORDER BY validation_f2 DESC, threshold DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY candidate_id ORDER BY validation_f2 DESC, threshold DESC) = 1),
 alarms AS (
     SELECT candidate_id, label, (score >= threshold)::INT AS prediction
     FROM scored JOIN best USING (candidate_id) WHERE split = 'test'),
@@ -119,7 +122,8 @@ FROM (SELECT candidate_id, split, subject, {CONFUSION_COUNTS_SQL} FROM ({_JUDGED
 
 HARDEST_RECORDINGS_SQL = f"""
 SELECT label,
-       (row_number() OVER (PARTITION BY label ORDER BY n_wrong DESC, n_scored, recording_id))::INT AS rank,
+       (row_number() OVER (PARTITION BY label ORDER BY n_wrong DESC, n_scored, recording_id))::INT
+           AS rank,
        * EXCLUDE (label)
 FROM (SELECT label, recording_id, file_name, activity, subject, count(*) AS n_scored,
              count(*) FILTER (label != prediction) AS n_wrong

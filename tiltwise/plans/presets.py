@@ -30,6 +30,13 @@ class Grid:
         return [detector for sweep in self.sweeps for detector in sweep]
 
 
+def of_family(presets: dict, family: str):
+    """Look up a family's entry in ``STANDARD_DETECTORS`` or ``SEARCHES``."""
+    if family not in presets:
+        raise ValueError(f"Unknown family {family!r}; choose one of {', '.join(presets)}.")
+    return presets[family]
+
+
 HOLDOUT_FRACTION = 0.3
 HOLDOUT_SEED = 0
 N_COMPONENTS = 15
@@ -49,7 +56,9 @@ SEARCHES = {
     "adaline": Grid(
         ("penalty", "alpha"),
         (
-            parameter_grid(Adaline, penalty=["l1"], alpha=[0.0005, 0.001, 0.0025, 0.005, 0.0075, 0.01]),
+            parameter_grid(
+                Adaline, penalty=["l1"], alpha=[0.0005, 0.001, 0.0025, 0.005, 0.0075, 0.01]
+            ),
             parameter_grid(Adaline, penalty=["l2"], alpha=[0.1, 0.2, 0.4, 0.6, 0.8, 1]),
         ),
         SHUFFLED_FOLDS,
@@ -81,7 +90,9 @@ SEARCHES = {
         ("kernel", "c", "gamma"),
         (
             parameter_grid(Svm, c=[step / 1000 for step in range(1, 11)]),
-            parameter_grid(Svm, c=[0.1, 0.25, 0.5, 0.9], gamma=[0.001, 0.0025, 0.003], n_landmarks=[256]),
+            parameter_grid(
+                Svm, c=[0.1, 0.25, 0.5, 0.9], gamma=[0.001, 0.0025, 0.003], n_landmarks=[256]
+            ),
         ),
         SHUFFLED_FOLDS,
         FEATURES_WITH_IDS,
@@ -141,3 +152,9 @@ CURVES = {
     ),
     "svm_linear_cost": Grid(("step", "c"), (parameter_grid(Svm, c=_COSTS),), Folds(5, seed=17)),
 }
+
+FALL_WEIGHT_CURVE = Grid(
+    ("fall_weight",),
+    (parameter_grid(Logistic, penalty=["l2"], c=[0.1], fall_weight=[1, 2, 4, 10, 20, 50]),),
+    Folds(5, seed=1),
+)

@@ -1,7 +1,6 @@
 """Jobs that apply or inspect saved detectors: ``linear_models`` and ``forest_trees``."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from tiltwise.operators.trees import (
 )
 from tiltwise.plans.inputs import Design, feature_rows
 from tiltwise.schema import FEATURES, GRID_POINTS
+from tiltwise.session import union_all
 from tiltwise.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def fall_episodes(
 def decision_grid(spark: SparkSession, data_dir: str, step: float = 0.02) -> DataFrame:
     """The decision regions of each two-feature detector, on a mesh around the training data."""
     train = design_rows(feature_rows(spark, data_dir)).where("split = 'train'")
-    return decision_mesh(train, read_table(spark, data_dir, "linear_models"), step, border=1.0)
+    return decision_mesh(train, read_table(spark, data_dir, "linear_models"), step)
 
 
 def score_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def prune_saved_forests(
         )
         for strength in strengths
     )
-    return reduce(DataFrame.unionByName, survivors)
+    return union_all(survivors)
 
 
 def saved_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """The results of ``saved_models`` in DuckDB SQL, over views named like the input tables."""
 
-from tiltwise.plans.features_sql import DESIGN_MATRIX_SQL, RECORDING_FEATURES_SQL, feature_values_sql
+from tiltwise.plans.features_sql import (
+    DESIGN_MATRIX_SQL,
+    RECORDING_FEATURES_SQL,
+    feature_values_sql,
+)
 from tiltwise.plans.signals_sql import READINGS_SQL, SEVEN_STATISTICS_SQL
 from tiltwise.schema import FEATURES
 
@@ -43,8 +47,8 @@ GROUP BY model_id, family, intercept, recording_id
 FALL_EPISODES_SQL = f"""
 SELECT model_id, recording_id, 324 * min(window_idx) AS start_idx,
        324 * max(window_idx) + 647 AS end_idx, count(*) AS n_windows, max(margin) AS peak_margin
-FROM (SELECT *, window_idx - row_number() OVER (PARTITION BY model_id, recording_id ORDER BY window_idx)
-                    AS run
+FROM (SELECT *, window_idx - row_number() OVER (
+                    PARTITION BY model_id, recording_id ORDER BY window_idx) AS run
       FROM ({window_margins_sql(648, 324)}) WHERE margin > 0)
 GROUP BY model_id, recording_id, run
 """
@@ -84,7 +88,8 @@ WITH nodes AS (SELECT *, 2 * n_other * n_fall / (n_other + n_fall) AS impurity F
 decreases AS (
     SELECT parent.forest_id, parent.tree_id, parent.feature,
            parent.impurity - sum(child.impurity) AS decrease
-    FROM nodes parent JOIN nodes child ON child.tree_id = parent.tree_id AND child.node // 2 = parent.node
+    FROM nodes parent
+    JOIN nodes child ON child.tree_id = parent.tree_id AND child.node // 2 = parent.node
     GROUP BY parent.forest_id, parent.tree_id, parent.node, parent.feature, parent.impurity),
 trees AS (
     SELECT tree_id, sum(decrease) AS total, count(*) OVER (PARTITION BY forest_id) AS n_trees

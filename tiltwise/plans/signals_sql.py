@@ -67,7 +67,8 @@ WINDOW ordered AS (PARTITION BY recording_id ORDER BY sample_idx)
 
 RESAMPLED_RECORDINGS_SQL = f"""
 WITH placed AS (
-    SELECT * FROM ({DISTINCT_SAMPLES_SQL}) JOIN ({NORMALIZED_TIME_SQL}) USING (recording_id, sample_idx)),
+    SELECT * FROM ({DISTINCT_SAMPLES_SQL})
+    JOIN ({NORMALIZED_TIME_SQL}) USING (recording_id, sample_idx)),
 grid AS (
     SELECT *, grid_idx * (n_samples - 1) / 647 AS p, least(floor(p)::BIGINT, n_samples - 2) AS i
     FROM (SELECT recording_id, n_samples, unnest(range(648))::INT AS grid_idx
@@ -80,11 +81,21 @@ JOIN placed b ON b.recording_id = grid.recording_id AND b.position = i + 1
 """
 
 _GRID_VALUES_SQL = f"""
-SELECT recording_id, split, label, split_part(channel, '_', 1) AS sensor, channel, grid_idx, u, value
-FROM (SELECT * FROM ({RESAMPLED_RECORDINGS_SQL}) JOIN ({LABELLED_RECORDINGS_SQL}) USING (recording_id))
+SELECT recording_id, split, label, split_part(channel, '_', 1) AS sensor,
+       channel, grid_idx, u, value
+FROM (SELECT * FROM ({RESAMPLED_RECORDINGS_SQL})
+      JOIN ({LABELLED_RECORDINGS_SQL}) USING (recording_id))
 UNPIVOT INCLUDE NULLS (value FOR channel IN ({_CHANNELS}))
 """
 
+CLASS_SIGNALS_SQL = f"""
+SELECT label, recording_id, grid_idx, u, unnest(['acc', 'gyro', 'mag']) AS sensor,
+       unnest([acc_x, gyro_x, mag_x]) AS x, unnest([acc_y, gyro_y, mag_y]) AS y,
+       unnest([acc_z, gyro_z, mag_z]) AS z
+FROM ({RESAMPLED_RECORDINGS_SQL}) JOIN ({LABELLED_RECORDINGS_SQL}) USING (recording_id)
+WHERE split = 'train'
+"""
+
 CLASS_PROFILES_SQL = f"""
 SELECT label, sensor, channel, grid_idx, u, count(value) AS n_present,
        count(*) - count(value) AS n_missing, if(n_missing = 0, avg(value), NULL) AS mean,
@@ -97,7 +108,8 @@ GROUP BY label, sensor, channel, grid_idx, u
 PROFILE_DISTANCES_SQL = f"""
 WITH points AS NOT MATERIALIZED ({_GRID_VALUES_SQL}),
 means AS (
-    SELECT channel, grid_idx, avg(value) FILTER (label = 1) AS fall, avg(value) FILTER (label = 0) AS other
+    SELECT channel, grid_idx, avg(value) FILTER (label = 1) AS fall,
+           avg(value) FILTER (label = 0) AS other
     FROM points WHERE split = 'train' GROUP BY ALL)
 SELECT recording_id, sensor, label, sqrt(avg((value - fall) ** 2)) AS fall_distance,
        sqrt(avg((value - other) ** 2)) AS other_distance,

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -71,6 +72,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name; a column one lacks is null there."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable], threads: int = 4) -> list:
     """Submit independent Spark work from a few threads and return the results in order."""
     with ThreadPoolExecutor(threads) as pool:

@@ -21,7 +21,9 @@ from tiltwise.streaming.runner import run_stream
 from tiltwise.streaming.sinks import BatchTable
 
 _MODEL_COLUMNS = f"{TERM_COLUMNS}, n_train bigint"
-_MOMENT_COLUMNS = "batch_id bigint, label int, n bigint, mean array<double>, scatter array<array<double>>"
+_MOMENT_COLUMNS = (
+    "batch_id bigint, label int, n bigint, mean array<double>, scatter array<array<double>>"
+)
 
 
 def stream_file_features(
@@ -131,7 +133,9 @@ def _register_entries(changes: DataFrame) -> DataFrame:
 def _merge_moments(workspace: Workspace, files: DataFrame, batch_id: int) -> dict[int, Moments]:
     """Add a batch to the stored moments of each class, unless they already include it."""
     stored = workspace.read("moments").collect() if workspace.has("moments") else []
-    classes = {row.label: Moments(row.n, np.array(row.mean), np.array(row.scatter)) for row in stored}
+    classes = {
+        row.label: Moments(row.n, np.array(row.mean), np.array(row.scatter)) for row in stored
+    }
     if stored and stored[0].batch_id >= batch_id:
         return classes
     rows = design_rows(accepted_features(file_features(files.select("file_name", "content"))))

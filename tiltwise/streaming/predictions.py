@@ -21,7 +21,9 @@ def stream_fold_scores(
     workspace = Workspace(spark, output_dir)
     logged = stream_table(spark, data_dir, "logged_predictions", files_per_batch)
     answers = logged.select(*FOLD_KEYS, "recording_id", "label", "prediction")
-    scores = fold_scores(answers.dropDuplicates(["candidate_id", "fold", "recording_id"]), FOLD_KEYS)
+    scores = fold_scores(
+        answers.dropDuplicates(["candidate_id", "fold", "recording_id"]), FOLD_KEYS
+    )
     table = BatchTable(workspace, "fold_scores", scores.schema, FOLD_KEYS)
     run_stream(scores, workspace, table.store, poll_seconds, mode="update")
     return table.read()

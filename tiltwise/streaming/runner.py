@@ -29,7 +29,9 @@ def run_stream(
 
     After a stop, ``store_batch`` may be given its last batch once more.
     """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {
+        "availableNow": True
+    }
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", workspace.path("checkpoint"))
