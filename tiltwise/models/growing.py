@@ -6,6 +6,7 @@ the seed, so nothing is stored per row and trees do not depend on how the rows a
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -50,7 +51,8 @@ class Grove:
     ):
         self.held_out, self.thresholds, self.min_leaf = held_out, thresholds, min_leaf
         self._tree_ids = np.array(tree_ids)
-        self._seeds = _hash(self._tree_ids, seed % 2**64)
+        # Each fold draws anew, so that a mean over folds also averages out the luck of the draws.
+        self._seeds = _hash(self._tree_ids, zlib.crc32(repr((seed, sorted(held_out))).encode()))
         self._open = np.arange(len(tree_ids)), np.ones(len(tree_ids), int)
         self._routes, self._nodes = [], []
 

@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.operators.ordering import SlicedGroups
-from tiltwise.operators.samples import CHUNK_KEYS, ordered_samples
+from tiltwise.operators.samples import chunk_outline, outlined_chunks
 from tiltwise.schema import CHANNELS
-from tiltwise.session import checkpoint
 
-_COUNTS = ("n_rows", "n_samples", "n_gaps", "longest_gap", "n_incomplete", "n_stuck_channels")
+_COUNTS = {
+    "n_rows": "sum(n_delivered) FILTER (WHERE place = 0)",
+    "n_samples": "count(*)",
+    "n_gaps": "count_if(n_lost > 0)",
+    "longest_gap": "max(n_lost)",
+    "n_incomplete": f"count_if({' OR '.join(f'{name} IS NULL' for name in CHANNELS)})",
+    "n_stuck_channels": " + ".join(
+        f"IF(count({name}) >= 2 AND min({name}) = max({name}), 1, 0)" for name in CHANNELS
+    ),
+}
 
 
 def audit_recordings(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     """One row of defect counts per recording that is in either table."""
-    sliced = SlicedGroups.of(checkpoint(_audit_chunks(samples)), ["recording_id"], "chunk")
-    chunks = sliced.scan(following={"next_idx": "first_idx"}).rows.selectExpr(
-        "*", "coalesce(next_idx - last_idx - 1, 0) AS gap_after"
+    placed = outlined_chunks(samples, chunk_outline(samples)).selectExpr(
+        "*", "posexplode(samples) AS (place, sample)"
     )
-    stuck = " + ".join(
-        f"IF(sum({name}_n) >= 2 AND min({name}_min) = max({name}_max), 1, 0)" for name in CHANNELS
-    )
-    fewest_readings = f"least({', '.join(f'sum({name}_n)' for name in CHANNELS)})"
-    audited = chunks.groupBy("recording_id").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(n_samples) AS n_samples"),
-        F.expr("sum(n_gaps) + count_if(gap_after > 0) AS n_gaps"),
-        F.expr("max(greatest(longest_gap, gap_after)) AS longest_gap"),
-        F.expr("sum(n_incomplete) AS n_incomplete"),
-        F.expr(f"{stuck} AS n_stuck_channels"),
-        F.expr(f"{fewest_readings} AS fewest_readings"),
+    next_idx = "coalesce(get(samples, place + 1).sample_idx, following.sample_idx)"
+    gaps = placed.selectExpr("*", "sample.*", f"{next_idx} - sample.sample_idx - 1 AS n_lost")
+    audited = gaps.groupBy("recording_id").agg(
+        *(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()),
+        F.expr(f"least({', '.join(f'count({name})' for name in CHANNELS)}) AS fewest_readings"),
     )
     catalog = recordings.selectExpr("recording_id", "true AS listed")
     return catalog.join(audited, "recording_id", "full").selectExpr(
@@ -37,27 +36,3 @@ def audit_recordings(samples: DataFrame, recordings: DataFrame) -> DataFrame:
         *(f"coalesce({name}, 0) AS {name}" for name in _COUNTS),
         "coalesce(listed AND fewest_readings >= 2, false) AS usable",
     )
-
-
-def _audit_chunks(samples: DataFrame) -> DataFrame:
-    """Counts per chunk that can be merged into those of a recording."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in CHANNELS)
-    chunks = ordered_samples(samples).groupBy(*CHUNK_KEYS)
-    return chunks.agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(step > 0) AS n_samples"),
-        F.expr("count_if(step > 1) AS n_gaps"),
-        F.expr("max(step) - 1 AS longest_gap"),
-        F.expr(f"count_if(step > 0 AND ({incomplete})) AS n_incomplete"),
-        F.expr("min(sample_idx) AS first_idx"),
-        F.expr("max(sample_idx) AS last_idx"),
-        *(
-            F.expr(aggregate)
-            for name in CHANNELS
-            for aggregate in (
-                f"count_if(step > 0 AND {name} IS NOT NULL) AS {name}_n",
-                f"min({name}) AS {name}_min",
-                f"max({name}) AS {name}_max",
-            )
-        ),
-    )

@@ -1,8 +1,8 @@
 """Delivered sample rows: repeats, missing readings, catalog look-ups and order.
 
-Work is keyed by *chunk*, a stretch of at most ``CHUNK_SAMPLES`` indexes of one recording. Short
-recordings stay together, which lets aggregates shrink them before any further shuffle, while a
-very long recording spreads over the cluster.
+Samples cross the network once, packed into *chunks*: the set of a recording's samples within a
+stretch of ``CHUNK_SAMPLES`` indexes. Packing drops repeats before the shuffle and keeps a short
+recording together, while a very long one spreads over the cluster.
 """
 
 from collections.abc import Sequence
@@ -15,28 +15,15 @@ from tiltwise.operators.ordering import SlicedGroups
 from tiltwise.schema import CHANNELS
 
 CHUNK_SAMPLES = 4096
-CHUNK_KEYS = ["recording_id", "chunk"]
 
-
-def ordered_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
-    """Keys and ``readings`` of each delivered row, with NaN as null, sorted within its chunk.
-
-    ``step`` is the distance from the chunk's previous index: 0 for a repeat, above 1 after a gap.
-    ``place`` numbers the chunk's distinct samples from 0.
-    """
-    in_chunk = "OVER (PARTITION BY recording_id, chunk ORDER BY sample_idx)"
-    return _with_chunk(samples, readings).selectExpr(
-        "*",
-        f"coalesce(sample_idx - lag(sample_idx) {in_chunk}, 1) AS step",
-        f"dense_rank() {in_chunk} - 1 AS place",
-    )
+_CHUNK_KEYS = ["recording_id", "chunk"]
 
 
 def distinct_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
     """Keys and ``readings`` of each sample once, with NaN as null. Also takes a stream."""
     if samples.isStreaming:
-        return _with_chunk(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
-    return ordered_samples(samples, readings).where("step > 0").drop("step", "place")
+        return _cleaned(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
+    return _packed(samples, readings).selectExpr("recording_id", "inline(samples)")
 
 
 def catalogued_samples(
@@ -50,36 +37,59 @@ def catalogued_samples(
     The catalog is first repeated per chunk, so the large join needs no second shuffle of the
     samples and has no hot key.
     """
-    chunks = _with_chunk(samples, ()).select(*CHUNK_KEYS).distinct()
-    catalog = chunks.join(recordings, "recording_id").hint("shuffle_hash")
-    return distinct_samples(samples, readings).join(catalog, CHUNK_KEYS, how)
+    catalog = _cleaned(samples, ()).select(*_CHUNK_KEYS).distinct().join(recordings, "recording_id")
+    chunks = _packed(samples, readings).join(catalog.hint("shuffle_hash"), _CHUNK_KEYS, how)
+    return chunks.selectExpr(*recordings.columns, "inline(samples)")
 
 
-def positioned_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
-    """``distinct_samples`` with the gapless ``position`` from 0 and the recording's length."""
-    chunks = SlicedGroups.of(_chunk_sizes(samples), ["recording_id"], "chunk")
-    starts = chunks.scan({"seen": "size"}).rows.selectExpr(
-        *CHUNK_KEYS, "seen - size AS start", "seen_total AS n_samples"
+def chunk_outline(samples: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
+    """Where each chunk lies in its recording, worked out without shuffling any samples.
+
+    ``first_idx`` is the gapless position of its first sample among the recording's ``n_rows``.
+    ``following`` is the index and the ``readings`` of the sample after its last, if there is one.
+    """
+    earliest = [
+        *(F.expr(f"min_by({name}, sample_idx) AS {name}") for name in readings),
+        F.expr("min(sample_idx) AS sample_idx"),
+    ]
+    # Distinct indexes are counted as bits, 64 to a word.
+    words = _cleaned(samples, readings).groupBy(*_CHUNK_KEYS, F.expr("sample_idx DIV 64"))
+    size = F.expr("bit_count(bit_or(shiftleft(1L, int(sample_idx % 64)))) AS size")
+    chunks = words.agg(size, *earliest).groupBy(*_CHUNK_KEYS)
+    chunks = chunks.agg(F.expr("sum(size) AS size"), *earliest)
+    scanned = SlicedGroups.of(chunks, ["recording_id"], "chunk").scan(
+        {"seen": "size"}, following={"following": _sample(readings)}
     )
-    placed = ordered_samples(samples, readings).where("step > 0")
-    return placed.join(starts.hint("merge"), CHUNK_KEYS).selectExpr(
-        "recording_id", "sample_idx", "start + place AS position", "n_samples", *readings
+    return scanned.rows.selectExpr(
+        *_CHUNK_KEYS, "seen - size AS first_idx", "seen_total AS n_rows", "following"
     )
 
 
-def _chunk_sizes(samples: DataFrame) -> DataFrame:
-    """Distinct samples per chunk. Indexes are shuffled as bits, 64 to a word."""
-    words = samples.groupBy("recording_id", F.expr("sample_idx DIV 64 AS word")).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(sample_idx % 64)))) AS size")
-    )
-    chunk = F.expr(f"word DIV {CHUNK_SAMPLES // 64} AS chunk")
-    return words.groupBy("recording_id", chunk).agg(F.expr("sum(size) AS size"))
+def outlined_chunks(
+    samples: DataFrame, outline: DataFrame, readings: Sequence[str] = CHANNELS
+) -> DataFrame:
+    """The chunks of a ``chunk_outline`` with their sorted ``samples`` and rows ``n_delivered``."""
+    chunks = _packed(samples, readings).join(outline.hint("shuffle_hash"), _CHUNK_KEYS)
+    return chunks.withColumn("samples", F.sort_array("samples"))
 
 
-def _with_chunk(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
+def _cleaned(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
+    """Adding 0 turns -0.0 into 0.0, so that equal readings are equal bit for bit."""
     return samples.selectExpr(
         "recording_id",
         f"sample_idx DIV {CHUNK_SAMPLES} AS chunk",
         "sample_idx",
-        *(f"{nan_to_null(name)} AS {name}" for name in readings),
+        *(f"{nan_to_null(name)} + 0D AS {name}" for name in readings),
+    )
+
+
+def _sample(readings: Sequence[str]) -> str:
+    return f"struct({', '.join(['sample_idx', *readings])})"
+
+
+def _packed(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
+    """Repeated rows are exact copies, so a set holds at most one sample per index."""
+    chunks = _cleaned(samples, readings).groupBy(*_CHUNK_KEYS)
+    return chunks.agg(
+        F.expr(f"collect_set({_sample(readings)}) AS samples"), F.expr("count(*) AS n_delivered")
     )

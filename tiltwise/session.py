@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 
-# Jobs run on any session. These settings only save time: the first keeps generated code compiled
-# through long iterative jobs, the second drops bookkeeping from every column expression.
+# Jobs run on any session. These settings keep generated code compiled through iterative jobs,
+# make column expressions quicker to build, and let Spark drop checkpoints it no longer needs.
 RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -117,11 +117,10 @@ def fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
 
     It comes from the files' paths, sizes and modification times; no content is read.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    digest = listing.selectExpr(
-        "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
-    ).first()
-    return hashlib.sha256(repr((tuple(digest), settings)).encode()).hexdigest()[:16]
+    listing = spark.read.format("binaryFile").load(paths)
+    digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    state = (digest, len(listing.inputFiles()), settings)
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
 def _file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

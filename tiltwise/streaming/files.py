@@ -9,8 +9,7 @@ from tiltwise.operators.features import accepted_features, channel_rows, design_
 from tiltwise.operators.moments import Moments, grouped_moments
 from tiltwise.operators.ordering import first_row
 from tiltwise.operators.profiles import class_profiles
-from tiltwise.operators.resampling import interpolate
-from tiltwise.plans.files import LAST_CHANGE_FIRST, training_files, training_segments
+from tiltwise.plans.files import LAST_CHANGE_FIRST, resampled_training_files, training_files
 from tiltwise.plans.presets import STANDARD_DETECTORS
 from tiltwise.schema import FEATURES
 from tiltwise.session import cached, small_table
@@ -86,7 +85,7 @@ def stream_class_profiles(
     """
     workspace = Workspace(spark, output_dir)
     files = stream_recording_files(spark, data_dir, files_per_batch)
-    profiles = class_profiles(interpolate(training_segments(files)))
+    profiles = class_profiles(resampled_training_files(files))
     table = BatchTable(workspace, "profiles", profiles.schema, ["label", "channel", "grid_idx"])
     run_stream(profiles, workspace, table.store, poll_seconds, mode="update")
     return table.read()
