@@ -4,6 +4,9 @@ import numpy as np
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, load_table, xy
+from tiltwise.models import growing, passes
+from tiltwise.models.base import Fit, TrainingSet
+from tiltwise.models.forest import RandomForest
 from tiltwise.operators.batches import vector
 from tiltwise.operators.trees import Trim, feature_importances, forest_probabilities, prune_trees
 from tiltwise.plans import detectors, saved_models
@@ -68,6 +71,30 @@ def test_sharded_trims_vote_like_the_trees_they_stand_for(spark, small_dir):
         assert_same_rows(own, whole, ["forest_id", "recording_id"])
 
 
+def test_trees_depend_on_neither_task_layout_nor_what_grows_beside_them(
+    spark, small_dir, monkeypatch
+):
+    rows, forest = Design.from_samples(spark, small_dir).train, RandomForest(6, 3, ccp_alpha=0.01)
+    alone = TrainingSet(rows).fit([Fit(forest)]).trees().toArrow()
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 10)
+    monkeypatch.setattr(passes, "MAX_PASS_BYTES", 100_000)
+    monkeypatch.setattr(growing, "_NODES_PER_REQUEST", 7)
+    together = TrainingSet(rows.repartition(5)).fit([Fit(forest), Fit(RandomForest(30, 5), 2)])
+    assert node_maps(together.trees(0).toArrow()) == node_maps(alone)
+
+
+def test_one_telling_feature_is_split_midway_and_nothing_else(spark):
+    rows = spark.range(400).selectExpr(
+        "id AS recording_id", "int(id % 2) AS label", "id % 2 * 10 AS a"
+    )
+    trees = node_maps(TrainingSet(rows, "a").fit([Fit(RandomForest(40, 5))]).trees().toArrow())
+    for nodes in trees.values():
+        assert (len(nodes), nodes[1]["threshold"]) == (3, 5)
+        assert nodes[2]["n_fall"] == nodes[3]["n_other"] == 0
+    sizes = [nodes[1]["n_other"] + nodes[1]["n_fall"] for nodes in trees.values()]
+    assert abs(np.mean(sizes) - 400) < 10 and 12 < np.std(sizes) < 30
+
+
 def test_predictions_follow_from_the_written_trees(spark, medium_dir, medium, tmp_path):
     predictions = frame(detectors.forest_predictions(spark, medium_dir, tmp_path), "recording_id")
     trees = node_maps(Workspace(spark, tmp_path).read("trees").toArrow()).values()

@@ -25,8 +25,13 @@ _BOOTSTRAP_LIMITS = 2**16 * np.cumsum([1 / (math.e * math.factorial(n)) for n in
 
 
 def candidate_thresholds(sample: np.ndarray) -> np.ndarray:
-    """Evenly spaced quantiles of each feature, one row per feature."""
-    return np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="midpoint").T
+    """One row per feature: evenly spaced quantiles, each moved halfway to the next higher value."""
+    thresholds = []
+    for values in np.sort(sample, axis=0).T:
+        quantiles = values[(len(values) - 1) * np.arange(1, BINS) // BINS]
+        above = values.take(np.searchsorted(values, quantiles, "right"), mode="clip")
+        thresholds.append((quantiles + above) / 2)
+    return np.array(thresholds)
 
 
 def _hash(values: np.ndarray, salts: np.ndarray | int) -> np.ndarray:

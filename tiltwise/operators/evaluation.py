@@ -59,6 +59,14 @@ def summarize_folds(scores: DataFrame, keys: Sequence[str], score: str = "f2") -
     return summary.selectExpr("*", f"{mean} - {std} AS lower", f"{mean} + {std} AS upper")
 
 
+def mean_by_split(scores: DataFrame, keys: Sequence[str], **splits: str) -> DataFrame:
+    """The mean ``f2`` per group, with a column for each split that ``splits`` gives a name to."""
+    means = (
+        f"avg(f2) FILTER (WHERE split = '{split}') AS {name}" for name, split in splits.items()
+    )
+    return scores.groupBy(*keys).agg(*map(F.expr, means))
+
+
 def best_first(score: str, candidate: str) -> str:
-    """The order that puts the highest score first, and the earliest candidate on ties."""
-    return f"round({score}, {SCORE_DECIMALS}) DESC, {candidate}"
+    """Rising sort keys that put the highest non-null score first, then the earliest candidate."""
+    return f"{score} IS NULL, -round({score}, {SCORE_DECIMALS}), {candidate}"

@@ -62,6 +62,8 @@ class NeighbourIndex:
         examples = checkpoint(examples)
         self._n_examples = examples.count()
         self._cells = _draw_cells(examples, self._n_examples, len(powers), cell_rows)
+        self._n_cells = len(powers) * 2 ** self._cells[0].depth
+        self._cores = examples.sparkSession.sparkContext.defaultParallelism
         self._examples = _at_home(examples, self._cells)
 
     def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
@@ -107,24 +109,11 @@ class NeighbourIndex:
 
     def _meet(self, visits: DataFrame) -> DataFrame:
         """Shuffle visits and examples to their tiles and search each tile."""
-        sides = visits.selectExpr("space", "cell", "true AS is_query").unionByName(
-            self._examples.selectExpr("space", "cell", "false AS is_query")
-        )
-        n_cells = len(self._cells) * 2 ** self._cells[0].depth
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        loads = sides.groupBy("space", "cell").agg(
-            F.expr("count_if(is_query) AS n_queries"),
-            F.expr("count_if(NOT is_query) AS n_examples"),
-        )
-        tiling = loads.where("n_queries > 0").selectExpr(
-            "space",
-            "cell",
-            f"greatest(ceil(n_queries / {self._tile_rows}), {cores // n_cells}) AS query_tiles",
-            f"greatest(ceil(n_examples / {self._tile_rows}), 1) AS example_tiles",
-        )
-        tiling = broadcast_if_small(tiling, n_cells)
+        tiling = self._tiling(visits)
         n_tasks = max(
-            min(4 * cores, 2 * n_cells), math.ceil(self._n_examples / self._tile_rows), cores
+            self._cores,
+            min(4 * self._cores, 2 * self._n_cells),
+            math.ceil(self._n_examples / self._tile_rows),
         )
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -147,6 +136,23 @@ class NeighbourIndex:
             )
         )
 
+    def _tiling(self, visits: DataFrame) -> DataFrame:
+        """Into how many parts the queries and the examples of each visited cell are divided."""
+        sides = visits.selectExpr("space", "cell", "true AS is_query").unionByName(
+            self._examples.selectExpr("space", "cell", "false AS is_query")
+        )
+        loads = sides.groupBy("space", "cell").agg(
+            F.expr(f"ceil(count_if(is_query) / {self._tile_rows}) AS for_queries"),
+            F.expr(f"ceil(count_if(NOT is_query) / {self._tile_rows}) AS for_examples"),
+        )
+        tiling = loads.where("for_queries > 0").selectExpr(
+            "space",
+            "cell",
+            f"greatest(for_queries, {self._cores // self._n_cells}) AS query_tiles",
+            "greatest(for_examples, 1) AS example_tiles",
+        )
+        return broadcast_if_small(tiling, self._n_cells)
+
 
 def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
