@@ -54,10 +54,11 @@ def input_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def land(folder: Path, name: str, table: pa.Table) -> None:
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table, all at once."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    pq.write_table(table, target / ".upload")
+    (target / ".upload").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def load_table(data_dir: str, name: str) -> pa.Table:

@@ -79,6 +79,7 @@ def test_trees_depend_on_neither_task_layout_nor_what_grows_beside_them(
     monkeypatch.setattr(passes, "MAX_TASK_ROWS", 10)
     monkeypatch.setattr(passes, "MAX_PASS_BYTES", 100_000)
     monkeypatch.setattr(growing, "_NODES_PER_REQUEST", 7)
+    monkeypatch.setattr("tiltwise.models.forest.MAX_GROWING_NODES", 1000)
     together = TrainingSet(rows.repartition(5)).fit([Fit(forest), Fit(RandomForest(30, 5), 2)])
     assert node_maps(together.trees(0).toArrow()) == node_maps(alone)
 

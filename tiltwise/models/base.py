@@ -95,7 +95,8 @@ class TrainingSet:
         share = (n + 8 * math.sqrt(n)) / min(map(self.count, held_outs))
         lot = f"shiftrightunsigned(xxhash64('draw', recording_id), 11) / {double(2**53)}"
         rows = self.vectors().selectExpr("row_fold", f"{lot} AS lot", "x")
-        pool = rows.where(f"lot < {double(share)}").toArrow().sort_by("lot")
+        at_most = 4 * math.ceil(share * self.count())
+        pool = rows.where(f"lot < {double(share)}").limit(at_most).toArrow().sort_by("lot")
         x, folds = to_matrix(pool["x"]), pool["row_fold"].to_numpy()
         return {held_out: x[~np.isin(folds, [*held_out])][:n] for held_out in held_outs}
 

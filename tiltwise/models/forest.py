@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.growing import Grove, candidate_thresholds, grow
 from tiltwise.operators.trees import Trim, forest_probabilities, prune_trees
-from tiltwise.session import checkpoint
+from tiltwise.session import checkpoint, union_all
+
+# Trees are grown in batches that cannot have more nodes than this, however much data there is.
+MAX_GROWING_NODES = 8_000_000
 
 _THRESHOLD_SAMPLE_ROWS = 1024
 _TREES_PER_GROVE = 25
@@ -91,11 +94,19 @@ def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth
     """One row per tree; ``forest_id`` is the index of its growth."""
     samples = training.draw(_THRESHOLD_SAMPLE_ROWS, {growth.held_out for growth in growths})
     thresholds = {held_out: candidate_thresholds(sample) for held_out, sample in samples.items()}
-    forest_ids = {
-        Grove(tree_ids, held_out, thresholds[held_out], min_leaf, seed): forest_id
+    most_nodes = min(2 ** (max_depth + 1), 2 * training.count())
+    batch_trees = max(MAX_GROWING_NODES // most_nodes, 1)
+    grove_trees = min(_TREES_PER_GROVE, n_trees, batch_trees)
+    groves = (
+        (Grove(tree_ids, held_out, thresholds[held_out], min_leaf, seed), forest_id)
         for forest_id, (held_out, min_leaf, seed) in enumerate(growths)
-        for tree_ids in batched(range(n_trees), _TREES_PER_GROVE)
-    }
+        for tree_ids in batched(range(n_trees), grove_trees)
+    )
+    batches = batched(groves, batch_trees // grove_trees)
+    return union_all(_grow_batch(training, dict(batch), max_depth) for batch in batches)
+
+
+def _grow_batch(training: TrainingSet, forest_ids: dict[Grove, int], max_depth: int) -> DataFrame:
     grow(training, list(forest_ids), max_depth)
     tables = []
     for grove, forest_id in forest_ids.items():

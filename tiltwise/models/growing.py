@@ -63,12 +63,12 @@ class Grove:
 
     def requests(self) -> list["_OpenNodes"]:
         trees, numbers = self._open
-        draws = _hash(numbers, self._seeds[trees])
-        shared = (self.held_out, self.thresholds, self.min_leaf, self._seeds, self._routes)
-        return [
-            _OpenNodes(*shared, first, draws[first : first + _NODES_PER_REQUEST])
-            for first in range(0, len(draws), _NODES_PER_REQUEST)
-        ]
+        shared, requests = (self.held_out, self.thresholds, self.min_leaf, self._routes), []
+        for first in range(0, len(trees), _NODES_PER_REQUEST):
+            own = slice(first, first + _NODES_PER_REQUEST)
+            roots, draws = np.unique(trees[own]), _hash(numbers[own], self._seeds[trees[own]])
+            requests.append(_OpenNodes(*shared, roots, self._seeds[roots], first, draws))
+        return requests
 
     def split(self, answers: list[tuple], is_last_level: bool) -> None:
         """Record the splits chosen for ``requests`` and open the children worth splitting."""
@@ -105,14 +105,15 @@ class _OpenNodes:
     """The open nodes of a grove from ``first`` on, each with the seed of its feature draw.
 
     ``routes`` has, for each level above, every node's feature and cut, and the place of its two
-    children among the next level's open nodes, or -1.
+    children among the next level's open nodes, or -1. ``trees`` are those the nodes belong to.
     """
 
     held_out: frozenset[int]
     thresholds: np.ndarray
     min_leaf: int
-    tree_seeds: np.ndarray
     routes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    trees: np.ndarray
+    tree_seeds: np.ndarray
     first: int
     node_seeds: np.ndarray
 
@@ -124,9 +125,11 @@ class _OpenNodes:
     def count(self, block: Block, bins: np.ndarray, bootstrap: np.ndarray) -> np.ndarray:
         """Rows per tried feature, node, class and bin. ``bins`` is laid out feature by feature."""
         n_rows, n_nodes = len(block.ids), len(self.node_seeds)
-        copies = bootstrap[_hash(block.ids, self.tree_seeds[:, None]) >> np.uint64(48)]
-        at, rows = np.nonzero(copies)
-        copies = copies[at, rows]
+        lots = _hash(block.ids, self.tree_seeds[:, None]) >> np.uint64(48)
+        copies = bootstrap.take(lots.view(np.int64).ravel())
+        drawn = np.flatnonzero(copies > 0)
+        tree = drawn // max(n_rows, 1)
+        at, rows, copies = self.trees.take(tree), drawn - tree * n_rows, copies.take(drawn)
         for feature, cut, children in self.routes:
             at = children.take(
                 2 * at + (bins.take(feature.take(at) * n_rows + rows) > cut.take(at))
@@ -182,6 +185,7 @@ def grow(training: TrainingSet, groves: Sequence[Grove], max_depth: int) -> None
 
 def _count(block: Block, requests: list[_OpenNodes]) -> Iterator[np.ndarray]:
     """Requests on the same rows have the same thresholds, so the block is binned once."""
-    bins = np.concatenate(list(map(np.searchsorted, requests[0].thresholds, block.x.T)))
+    bins = np.concatenate([*map(np.searchsorted, requests[0].thresholds, block.x.T)])
+    bins = bins.astype(np.uint8)
     bootstrap = np.searchsorted(_BOOTSTRAP_LIMITS, np.arange(2**16)).astype(np.uint8)
-    return (request.count(block, bins.astype(np.uint8), bootstrap) for request in requests)
+    return (request.count(block, bins, bootstrap) for request in requests)

@@ -60,9 +60,13 @@ def summarize_folds(scores: DataFrame, keys: Sequence[str], score: str = "f2") -
 
 
 def mean_by_split(scores: DataFrame, keys: Sequence[str], **splits: str) -> DataFrame:
-    """The mean ``f2`` per group, with a column for each split that ``splits`` gives a name to."""
+    """The mean ``f2`` per group, with a column for each split that ``splits`` gives a name to.
+
+    Means are rounded, so that those which ``best_first`` takes as tied also show as equal.
+    """
     means = (
-        f"avg(f2) FILTER (WHERE split = '{split}') AS {name}" for name, split in splits.items()
+        f"round(avg(f2) FILTER (WHERE split = '{split}'), {SCORE_DECIMALS}) AS {name}"
+        for name, split in splits.items()
     )
     return scores.groupBy(*keys).agg(*map(F.expr, means))
 

@@ -166,7 +166,7 @@ def _draw_cells(examples: DataFrame, n_examples: int, n_spaces: int, cell_rows:
     if depth:
         n_sampled = _SAMPLE_PER_CELL * n_spaces * 2**depth
         sampled = examples.select("space", "point").sample(min(n_sampled / n_examples, 1.0), seed=0)
-        batches = sampled.toArrow().combine_chunks().to_batches()
+        batches = sampled.limit(4 * n_sampled).toArrow().combine_chunks().to_batches()
         samples = {space: to_matrix(batch["point"]) for space, batch in _by_space(batches)}
     return [Cells.around(samples.get(space, np.empty((0, 1))), depth) for space in range(n_spaces)]
 

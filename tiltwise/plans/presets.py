@@ -37,6 +37,7 @@ def of_family(presets: dict, family: str):
     return presets[family]
 
 
+# The hold-out for exploration, and how many principal components the neighbour search keeps.
 HOLDOUT_FRACTION = 0.3
 HOLDOUT_SEED = 0
 N_COMPONENTS = 15
@@ -44,6 +45,7 @@ N_COMPONENTS = 15
 ORDERED_FOLDS = Folds(10)
 SHUFFLED_FOLDS = Folds(10, seed=1)
 
+# One untuned setting per family, for jobs that do not search.
 STANDARD_DETECTORS = {
     "adaline": Adaline("l2", alpha=0.1),
     "logistic": Logistic("l2", c=0.1),
@@ -52,6 +54,7 @@ STANDARD_DETECTORS = {
     "forest": RandomForest(n_trees=100, max_depth=4, min_leaf=2, ccp_alpha=0.001),
 }
 
+# The parameter values, folds and features of each family's search.
 SEARCHES = {
     "adaline": Grid(
         ("penalty", "alpha"),
@@ -100,8 +103,10 @@ SEARCHES = {
     ),
 }
 
+# The values of C on every cost curve.
 _COSTS = [0.001, 0.01, 0.1, 1, 10, 100]
 
+# The points and folds of the validation curves, one sweep per curve.
 # Radial machines need more landmarks the higher their cost, as their margin then bends more.
 CURVES = {
     "adaline_alpha": Grid(
