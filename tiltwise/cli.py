@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tiltwise.plans import (
@@ -64,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tiltwise").setLevel(logging.INFO)
     name = options.pop("job")
     job, spark = jobs()[name], session_builder(f"tiltwise {name}").getOrCreate()
     workspace = Workspace(spark, options.pop("output_dir"))

@@ -5,6 +5,7 @@ shuffle, and only the chosen splits come back. Bootstrap counts and feature draw
 the seed, so nothing is stored per row and trees do not depend on how the rows are partitioned.
 """
 
+import logging
 import math
 import zlib
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,8 @@ import pyarrow as pa
 from tiltwise.models.base import TrainingSet
 from tiltwise.models.passes import Block, TrainingPasses
 
+_log = logging.getLogger(__name__)
+
 BINS = 32
 
 _NODES_PER_REQUEST = 4096
@@ -178,6 +181,7 @@ def grow(training: TrainingSet, groves: Sequence[Grove], max_depth: int) -> None
             asked = [(grove, requests) for grove in groves if (requests := grove.requests())]
             if not asked:
                 break
+            _log.info("Level %d: %d groves still growing", depth, len(asked))
             answers = iter(passes.run([one for _, requests in asked for one in requests], _count))
             for grove, requests in asked:
                 grove.split([next(answers) for _ in requests], depth == max_depth)

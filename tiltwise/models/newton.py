@@ -5,6 +5,7 @@ A whole grid of settings and folds converges in about ten passes, where fitting
 one with a first-order method reads the data a hundred times for each.
 """
 
+import logging
 import math
 import warnings
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,8 @@ from tiltwise.models.losses import Loss
 from tiltwise.models.passes import Block, TrainingPasses
 from tiltwise.models.quadratic import minimize_quadratic
 
+_log = logging.getLogger(__name__)
+
 MAX_PASSES = 200
 
 _WIDTH_SHRINK = 0.2
@@ -95,7 +98,8 @@ class Descent:
 def descend(training: TrainingSet, descents: Sequence[Descent]) -> None:
     """Run the descents to their ends. Neighbours with the same basis share its expansion."""
     with TrainingPasses(training, len(descents)) as passes:
-        for _ in range(MAX_PASSES):
+        for number in range(1, MAX_PASSES + 1):
+            _log.info("Pass %d: %d fits unfinished", number, len(descents))
             for descent, findings in zip(descents, passes.run(descents, _summarize)):
                 descent.advance(*findings)
             descents = [descent for descent in descents if not descent.done]

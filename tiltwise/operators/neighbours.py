@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.cells import Cells
+from tiltwise.operators.distances import nearest_pairs
 from tiltwise.operators.ordering import top_rows
 from tiltwise.session import broadcast_if_small, checkpoint
 
@@ -32,7 +33,6 @@ _MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 24
 _PROBE_QUERIES = 2000
 _ROUTED_AT_ONCE = 512
-_DISTANCES_AT_ONCE = 65_536
 
 _NEIGHBOURS = "neighbours array<struct<distance: double, neighbour_id: bigint, label: int>>"
 _TILE_KEYS = ["space", "cell", "query_tile", "example_tile"]
@@ -207,48 +207,15 @@ def _travel(
 
 def _search_tile(queries: pa.Table, examples: pa.Table, *, k: int, powers: list[int]) -> pa.Table:
     """Add to each query its k best examples of this tile that lie within its radius."""
+    examples = examples.sort_by("recording_id")
     ids, labels = examples["recording_id"].to_numpy(), examples["label"].to_numpy()
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
     if len(queries) and len(examples):
-        p = powers[queries["space"][0].as_py()]
         points, known = to_matrix(queries["point"]), to_matrix(examples["point"])
-        for rows, columns in _shortlist(points, queries["radius"].to_numpy(), known, k, p):
-            distances = (np.abs(points[rows] - known[columns]) ** p).sum(axis=1) ** (1 / p)
-            order = np.lexsort((ids[columns], distances, rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((rows[best], columns[best], distances[best]))
-    rows, columns, distances = map(np.concatenate, zip(*found))
+        radii, p = queries["radius"].to_numpy(), powers[queries["space"][0].as_py()]
+        rows, columns, distances = nearest_pairs(points, radii, known, k, p)
     neighbours = pa.StructArray.from_arrays(
         [distances, ids[columns], labels[columns]], ["distance", "neighbour_id", "label"]
     )
     offsets = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
     return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
-
-
-def _shortlist(
-    points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs that may be among the k best, judged in single precision with a bound on the error."""
-    center = known.mean(axis=0)
-    unit = max(np.abs(points - center).max(), np.abs(known - center).max()) or 1.0
-    points = ((points - center) / unit).astype(np.float32)
-    known = np.ascontiguousarray(((known - center) / unit).T, np.float32)
-    sizes = (np.abs(points) ** p).sum(axis=1) + (np.abs(known) ** p).sum(axis=0).max()
-    errors = sizes * (4 * (len(known) + 4) * np.finfo(np.float32).eps) + 1e-30
-    own_terms, known_terms = (points**p).sum(axis=1), (known**p).sum(axis=0)
-    step, last = max(_DISTANCES_AT_ONCE // known.shape[1], 1), min(k, known.shape[1]) - 1
-    for start in range(0, len(points), step):
-        part = slice(start, start + step)
-        separate = own_terms[part, None] + known_terms
-        if p == 2:
-            rough = separate - 2 * (points[part] @ known)
-        else:
-            # |a - b| = 2 max(a, b) - a - b, which saves one operation per coordinate.
-            larger, scratch = np.zeros_like(separate), np.empty_like(separate)
-            for coordinate, values in zip(points[part].T, known):
-                larger += np.maximum(coordinate[:, None], values, out=scratch)
-            rough = 2 * larger - separate
-        kth = np.partition(rough, last, axis=1)[:, last] + errors[part]
-        limits = np.minimum(kth, (radii[part] / unit) ** p) + errors[part]
-        rows, columns = np.divmod(np.flatnonzero(rough <= limits[:, None]), known.shape[1])
-        yield rows + start, columns

@@ -43,6 +43,7 @@ class SlicedGroups:
     keys: tuple[str, ...]
     order: str
     n_slices: int
+    is_partitioned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "SlicedGroups":
@@ -52,8 +53,7 @@ class SlicedGroups:
         """
         ranged = rows.repartitionByRange(*keys, F.expr(order))
         sliced = checkpoint(ranged.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
-        n_slices = max(sliced.rdd.getNumPartitions(), 1)
-        return cls(sliced.repartitionById(n_slices, SLICE), tuple(keys), order, n_slices)
+        return cls(sliced, tuple(keys), order, max(sliced.rdd.getNumPartitions(), 1))
 
     def where(self, condition: str) -> "SlicedGroups":
         return replace(self, rows=self.rows.where(condition))
@@ -68,7 +68,9 @@ class SlicedGroups:
         """
         sums, following = sums or {}, following or {}
         own_slice = f"PARTITION BY {', '.join(self.keys)}, {SLICE} ORDER BY {self.order}"
-        rows = self.rows.selectExpr(
+        # Hashing the slices could send several of one large group to the same task.
+        rows = self.rows if self.is_partitioned else self.rows.repartitionById(self.n_slices, SLICE)
+        rows = rows.selectExpr(
             "*",
             *(
                 f"sum({value}) OVER ({own_slice} {_SO_FAR}) AS {name}"
@@ -81,14 +83,14 @@ class SlicedGroups:
             *(f"lead({value}) OVER ({own_slice}) AS {name}" for name, value in following.items()),
         )
         if self.n_slices == 1:
-            return replace(self, rows=rows)
+            return replace(self, rows=rows, is_partitioned=True)
         results = {name: f"coalesce({name}, _{name}_after)" for name in following}
         for name in sums:
             results[name] = f"{name} + coalesce(_{name}_before, 0)"
             results[f"{name}_total"] = f"coalesce(_{name}_overall, {name}_total)"
         joined = rows.join(self._other_slices(sums, following), [*self.keys, SLICE], "left")
         columns = (f"{results.get(name, name)} AS {name}" for name in rows.columns)
-        return replace(self, rows=joined.selectExpr(*columns))
+        return replace(self, rows=joined.selectExpr(*columns), is_partitioned=True)
 
     def _other_slices(self, sums: Mapping[str, str], following: Mapping[str, str]) -> DataFrame:
         """What the parts of a divided group need from each other. A slice has at most two."""

@@ -22,7 +22,9 @@ _CHUNK_KEYS = ["recording_id", "chunk"]
 def distinct_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
     """Keys and ``readings`` of each sample once, with NaN as null. Also takes a stream."""
     if samples.isStreaming:
-        return _cleaned(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
+        # The state of seen keys scatters a recording; aggregates shrink it only if it is together.
+        unseen = _cleaned(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
+        return unseen.repartition(*_CHUNK_KEYS)
     return _packed(samples, readings).selectExpr("recording_id", "inline(samples)")
 
 

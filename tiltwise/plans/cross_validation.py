@@ -1,5 +1,7 @@
 """The steps that searches and validation curves share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltwise.models.base import TrainingSet
@@ -10,6 +12,9 @@ from tiltwise.plans.presets import Grid
 from tiltwise.session import in_parallel, small_table
 from tiltwise.sources.workspace import Workspace
 
+_log = logging.getLogger(__name__)
+
+# Settings that are not listed here are whole numbers.
 _SETTING_TYPES = {
     "penalty": "string",
     "kernel": "string",
@@ -35,6 +40,7 @@ def candidate_table(spark: SparkSession, grid: Grid) -> DataFrame:
 def folded_training_set(design: Design, grid: Grid) -> TrainingSet:
     """The training side in the grid's folds. Only voting detectors can do with a single class."""
     training = TrainingSet(grid.folds.assign(design.train), grid.features)
+    _log.info("Training on %d rows with %d falls", training.count(), training.count(label=1))
     if isinstance(grid.detectors[0], MarginDetector):
         training.require_both_classes()
     return training

@@ -106,16 +106,20 @@ GROUP BY label, sensor, channel, grid_idx, u
 """
 
 PROFILE_DISTANCES_SQL = f"""
-WITH points AS NOT MATERIALIZED ({_GRID_VALUES_SQL}),
-means AS (
-    SELECT channel, grid_idx, avg(value) FILTER (label = 1) AS fall,
-           avg(value) FILTER (label = 0) AS other
-    FROM points WHERE split = 'train' GROUP BY ALL)
-SELECT recording_id, sensor, label, sqrt(avg((value - fall) ** 2)) AS fall_distance,
+WITH points AS (
+    SELECT recording_id, split = 'train' AS is_train, label, grid_idx, unnest(range(9)) AS axis,
+           unnest([{_CHANNELS}]) AS value
+    FROM ({RESAMPLED_RECORDINGS_SQL}) JOIN ({LABELLED_RECORDINGS_SQL}) USING (recording_id)),
+compared AS (
+    SELECT *, avg(if(is_train AND label = 1, value, NULL)) OVER same_point AS fall,
+           avg(if(is_train AND label = 0, value, NULL)) OVER same_point AS other
+    FROM points WINDOW same_point AS (PARTITION BY axis, grid_idx))
+SELECT recording_id, ['acc', 'gyro', 'mag'][axis // 3 + 1] AS sensor, label,
+       sqrt(avg((value - fall) ** 2)) AS fall_distance,
        sqrt(avg((value - other) ** 2)) AS other_distance,
        (fall_distance < other_distance)::INT AS nearer_label
-FROM points LEFT JOIN means USING (channel, grid_idx) WHERE split = 'test'
-GROUP BY recording_id, sensor, label
+FROM compared WHERE NOT is_train
+GROUP BY recording_id, axis // 3, label
 """
 
 CHANNEL_STATISTICS_SQL = f"""

@@ -1,5 +1,7 @@
 """Folder listings and marker files, on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,7 +37,7 @@ class HadoopPath:
 
     def create(self, text: str) -> None:
         """Make a new file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

@@ -5,9 +5,10 @@ schema file is in place. Readers take the newest complete version, so a stopped
 previous table readable, a rerun never doubles rows, and nothing is ever deleted.
 """
 
+import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
-from json import loads
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from tiltwise.session import shared_folder
 from tiltwise.sources.filesystem import HadoopPath
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 _VERSION_PATTERN = "v" + "[0-9]" * 6
 
@@ -52,7 +55,7 @@ class Workspace:
         if folder is None:
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
         schema = HadoopPath(self.spark, f"{folder}/{_SCHEMA_FILE}").read_text()
-        return self._scan(folder, StructType.fromJson(loads(schema)))
+        return self._scan(folder, StructType.fromJson(json.loads(schema)))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return what was written."""
@@ -60,6 +63,7 @@ class Workspace:
         folder = self.path(f"{name}/v{number:06d}")
         rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
         HadoopPath(self.spark, f"{folder}/{_SCHEMA_FILE}").create(rows.schema.json())
+        _log.info("Wrote %s", folder)
         return self._scan(folder, rows.schema)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,14 +1,17 @@
 """A Parquet table that takes a stream's batches at a cost that follows the batch, not the table."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tiltwise.operators.ordering import first_row
+from tiltwise.sources.filesystem import HadoopPath
 from tiltwise.sources.workspace import Workspace
 
 _SNAPSHOT = "-all"
+_LAYOUT_FILE = "_layout.json"
 
 
 class BatchTable:
@@ -31,6 +34,17 @@ class BatchTable:
         self._folder = workspace.child(name)
         self._schema = StructType([*schema]).add("batch_id", "long")
         self._keys, self._newest_first, self._compact_every = keys, newest_first, compact_every
+        layout = HadoopPath(workspace.spark, self._folder.path(_LAYOUT_FILE))
+        if not layout.exists():
+            settings = {"schema": schema.jsonValue(), "keys": [*keys], "newest_first": newest_first}
+            layout.create(json.dumps(settings))
+
+    @classmethod
+    def open(cls, workspace: Workspace, name: str) -> "BatchTable":
+        """The table that a stream keeps under this name. It can be read while the stream runs."""
+        layout = HadoopPath(workspace.spark, workspace.child(name).path(_LAYOUT_FILE))
+        settings = json.loads(layout.read_text())
+        return cls(workspace, name, StructType.fromJson(settings.pop("schema")), **settings)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
