@@ -80,6 +80,7 @@ class CalibratedDetector:
         # The pattern of outer and inner folds repeats after this many rows of the deal.
         period = k * CALIBRATION_FOLDS
         self._rows = dealt.withColumn("fold", F.expr(f"int(position % {period})"))
+        # Candidate 0 is an outer fold's own model; the others each hold out an inner fold too.
         fits = []
         for outer in range(k) if k > 1 else [FINAL]:
             kept = [place for place in range(period) if place % k != outer]
@@ -109,6 +110,5 @@ class CalibratedDetector:
 
     def _calibrated(self, predictions: DataFrame) -> DataFrame:
         margins = predictions.where("candidate = 0").drop("probability")
-        return calibrate(margins, self._sigmoids, ["fold"]).withColumn(
-            "score", F.col("probability")
-        )
+        calibrated = calibrate(margins, self._sigmoids, ["fold"])
+        return calibrated.withColumn("score", F.col("probability"))

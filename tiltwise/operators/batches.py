@@ -28,7 +28,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long arrays as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    values = vectors.flatten()
+    if values.null_count:
+        raise ValueError("Feature vectors must be complete; leave out rows with null features.")
+    return values.to_numpy().reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:

@@ -34,6 +34,9 @@ _SAMPLE_PER_CELL = 24
 _PROBE_QUERIES = 2000
 _ROUTED_AT_ONCE = 512
 
+# A tile of examples meets several tiles of queries, and hashing fills tasks unevenly.
+_TASKS_PER_TILE = 6
+
 _NEIGHBOURS = "neighbours array<struct<distance: double, neighbour_id: bigint, label: int>>"
 _TILE_KEYS = ["space", "cell", "query_tile", "example_tile"]
 
@@ -110,11 +113,7 @@ class NeighbourIndex:
     def _meet(self, visits: DataFrame) -> DataFrame:
         """Shuffle visits and examples to their tiles and search each tile."""
         tiling = self._tiling(visits)
-        n_tasks = max(
-            self._cores,
-            min(4 * self._cores, 2 * self._n_cells),
-            math.ceil(self._n_examples / self._tile_rows),
-        )
+        n_tasks = max(self._cores, math.ceil(_TASKS_PER_TILE * self._n_examples / self._tile_rows))
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             spread = rows.join(tiling, ["space", "cell"]).selectExpr(

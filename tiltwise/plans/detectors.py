@@ -146,7 +146,9 @@ def component_decision_regions(
         )
     )
     answers = TrainingSet(plane, axes).fit([Fit(detector)]).predict(mesh)
-    return mesh.join(answers, "recording_id").select("i1", "i2", *axes, "score", "prediction")
+    # Spark takes a mesh that grew from one row to be tiny, and would broadcast it.
+    answered = mesh.join(answers.hint("merge"), "recording_id")
+    return answered.select("i1", "i2", *axes, "score", "prediction")
 
 
 def _linear_terms(spark: SparkSession, data_dir: str, detector: Detector) -> DataFrame:
