@@ -62,6 +62,8 @@ def test_from_a_real_folder_to_a_report(spark, medium_dir, tmp_path, monkeypatch
         brute_force.neighbours(*brute_force.project(x, test), report.k, report.p)[0]
     ].mean(1)
     assert report.f2 == pytest.approx(brute_force.f2(test_labels, shares > 0.5))
+    named = run.read("searches/knn/test_predictions").join(run.read("design"), "recording_id")
+    assert frame(named["file_name", "score"], "file_name").score.tolist() == pytest.approx(shares)
     assert report.auc == pytest.approx(brute_force.auc(test_labels, shares))
 
     monkeypatch.setattr(studies, "store_file_features", pytest.fail)
