@@ -5,10 +5,15 @@ stretch of ``CHUNK_SAMPLES`` indexes. Packing drops repeats before the shuffle a
 recording together, while a very long one spreads over the cluster.
 """
 
-from collections.abc import Sequence
+import warnings
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiltwise.functions.scalars import nan_to_null
 from tiltwise.operators.ordering import SlicedGroups
@@ -17,14 +22,13 @@ from tiltwise.schema import CHANNELS
 CHUNK_SAMPLES = 4096
 
 _CHUNK_KEYS = ["recording_id", "chunk"]
+_RECORDINGS_PER_BITMAP = 64
 
 
 def distinct_samples(samples: DataFrame, readings: Sequence[str] = CHANNELS) -> DataFrame:
     """Keys and ``readings`` of each sample once, with NaN as null. Also takes a stream."""
     if samples.isStreaming:
-        # The state of seen keys scatters a recording; aggregates shrink it only if it is together.
-        unseen = _cleaned(samples, readings).dropDuplicates(["recording_id", "sample_idx"])
-        return unseen.repartition(*_CHUNK_KEYS)
+        return _first_arrivals(_cleaned(samples, readings))
     return _packed(samples, readings).selectExpr("recording_id", "inline(samples)")
 
 
@@ -95,3 +99,37 @@ def _packed(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
     return chunks.agg(
         F.expr(f"collect_set({_sample(readings)}) AS samples"), F.expr("count(*) AS n_delivered")
     )
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass on each sample of a stream the first time it comes, however late its copies are.
+
+    The state is a compressed bitmap per chunk of some neighbouring recordings: about a bit per
+    sample, where ``dropDuplicates`` would keep a key for each.
+    """
+    place = f"pmod(recording_id, {_RECORDINGS_PER_BITMAP})"
+    slotted = stream.selectExpr(
+        "*",
+        f"recording_id - {place} AS block",
+        f"{place} * {CHUNK_SAMPLES} + sample_idx % {CHUNK_SAMPLES} AS slot",
+    )
+    unseen = slotted.groupBy("block", "chunk").applyInPandasWithState(
+        _drop_seen, slotted.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+    return unseen.drop("chunk", "block", "slot")
+
+
+def _drop_seen(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    # Spark's own packing of the output makes pandas log this notice for every batch.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+    seen = np.zeros(_RECORDINGS_PER_BITMAP * CHUNK_SAMPLES, np.uint8)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
+    for batch in batches:
+        slots, first_rows = np.unique(batch["slot"], return_index=True)
+        unseen = first_rows[seen[slots] == 0]
+        seen[slots] = 1
+        yield batch.take(unseen)
+    state.update((zlib.compress(np.packbits(seen)),))
