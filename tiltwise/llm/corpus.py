@@ -33,6 +33,10 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds little ``text`` beyond its first."""
     for batch in filter(len, batches):
@@ -54,14 +58,14 @@ def measure_texts(
     """
     rows = docs.select(*carry, whole_text())
     schema = StructType(rows.schema.fields[:-1] + StructType.fromDDL(columns).fields).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    batch_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = None
         for batch in slices(batches):
             measure = measure or start_task()
             *carried, texts = batch.columns
-            yield pa.record_batch([*carried, *measure(texts)], schema=arrow_schema)
+            yield pa.record_batch([*carried, *measure(texts)], schema=batch_schema)
 
     return rows.mapInArrow(run, schema)
 

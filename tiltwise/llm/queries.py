@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tiltwise.llm.corpus import held_out, read_corpus_table, whole_text
 from tiltwise.llm.decontamination import Decontaminator
 from tiltwise.llm.exact_dedup import exact_duplicates
+from tiltwise.llm.language_id import LanguageIdentifier
+from tiltwise.llm.language_model import LanguageModel
+from tiltwise.llm.licenses import scan_licenses
 from tiltwise.llm.packing import cut_pieces, pack
+from tiltwise.llm.pii import PiiDetector, synthetic_annotations
 from tiltwise.llm.sharding import hilbert_shards, text_size, write_shards
 from tiltwise.llm.simhash import SimHash
 from tiltwise.llm.toxicity import ToxicityModel
@@ -41,6 +45,32 @@ def shard_documents(
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the licenses that it quotes: where, and how much of their wording."""
+    return scan_licenses(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(matches)) AS n_matches",
+        "array_join(array_sort(array_distinct(matches.license)), ',') AS licenses",
+        "coalesce(array_max(matches.coverage), 0) AS coverage",
+        f"{_listed('matches', 'license')} AS spans",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, all spans of personal data, and counts and a digest of the certain ones."""
+    docs = _documents(spark, data_dir)
+    found = PiiDetector.fit(synthetic_annotations(docs)).find(docs)
+    return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({_listed('base', 'kind')}, 256) AS base_sha256",
+        f"{_listed('spans', 'kind')} AS spans",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A third of the labels are held out of training."""
     scores = toxicity_model(spark, data_dir).score(_documents(spark, data_dir))
@@ -59,6 +89,22 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus. A fifth is held out."""
+    docs = _documents(spark, data_dir)
+    model = LanguageModel.fit(docs.where(~held_out(5)))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    columns = ("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return _marking_held_out(model.score(docs).select(*columns), held_out(5))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is too far to trust. A third is held out."""
+    docs = _documents(spark, data_dir)
+    answers = LanguageIdentifier.fit(docs.where(~held_out(3))).identify(docs)
+    return _marking_held_out(answers.withColumnRenamed("nearest_lang", "lang_pred"), held_out(3))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many share its text and which of them stays."""
     return exact_duplicates(_documents(spark, data_dir))
@@ -80,5 +126,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _listed(spans: str, name: str) -> str:
+    """SQL for ``name:start:end`` of each of an array of spans, joined by commas."""
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.{name}, s.start, s.end)), ',')"
+
+
 def _marking_held_out(rows: DataFrame, is_held_out: Column) -> DataFrame:
     return rows.select("doc_id", is_held_out.alias("held_out"), *rows.columns[1:])
