@@ -1,6 +1,6 @@
 """A toxicity classifier: the mean of a text's subword embeddings, fed to a linear softmax.
 
-A word is a bag of its character 3- to 5-grams, so a misspelling that was never seen still shares
+A word is a bag of its character 3- to 6-grams, so a misspelling that was never seen still shares
 most of its vectors with the word that it imitates. Embeddings and softmax are trained together.
 """
 
@@ -30,8 +30,9 @@ from tiltwise.session import checkpoint
 
 THRESHOLD = 0.7
 
-_SHORTEST, _LONGEST = 3, 5
-_RATE, _DECAY = 0.3, 1e-5
+_SHORTEST, _LONGEST = 3, 6
+_MIN_EVIDENCE = 0.5
+_RATE, _DECAY = 1.0, 1e-6
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 10_000,
-        max_bytes: int = 24 << 20,
+        max_bytes: int = 16 << 20,
         max_subwords: int = 20_000,
         n_dimensions: int = 16,
         n_steps: int = 300,
@@ -161,7 +162,7 @@ def _subword_evidence(sample: DataFrame) -> DataFrame:
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     ratio = F.log(toxic / clean * F.lit(n_clean / n_toxic if n_clean and n_toxic else None))
     evidence = (F.abs(ratio) - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence")
-    return counts.select("subword", evidence).where("evidence > 0")
+    return counts.select("subword", evidence).where(F.col("evidence") > _MIN_EVIDENCE)
 
 
 def _bags(texts: pa.Array, subwords: np.ndarray) -> list[pa.ListArray]:
@@ -187,12 +188,12 @@ def _train(
     """Embeddings, softmax weights and bias that lower the cross-entropy of all examples.
 
     Steps are Adam's, but scaled for a whole array and not for each entry, so that rare subwords
-    move less than common ones. A subword's embedding also moves in proportion to its evidence.
+    move less than common ones. A subword's embedding also moves by the square of its evidence.
     """
     rows, shares = (pc.list_flatten(examples[name]).to_numpy() for name in ("subword", "share"))
     lengths = pc.list_value_length(examples["subword"]).to_numpy()
     offsets, labels = run_offsets(lengths), examples["label"].to_numpy()
-    scale = evidence / np.mean(run_sums(shares * evidence[rows], offsets))
+    scale = evidence**2 / np.mean(run_sums(shares * evidence[rows] ** 2, offsets))
     inputs = shares * scale[rows]
     embeddings, bias = np.zeros((len(evidence), n_dimensions)), np.zeros(2)
     weights = np.random.default_rng(0).normal(0, n_dimensions**-0.5, (n_dimensions, 2))
