@@ -123,12 +123,13 @@ class Decontaminator:
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
         """Every window of every item, with the values of its ``slots``.
 
-        Names are told by their capitals, so items are also indexed in lower and in upper case.
+        Names are told by their capitals, so items are also indexed in lower, upper and title case.
+        In title case every word looks like a name, so those windows match only ``verbatim``.
         """
         readings = benchmark.select("item_id", whole_text()).selectExpr(
             "item_id",
             "xxhash64(text) AS item_hash",
-            "posexplode(array(text, lower(text), upper(text))) AS (reading, text)",
+            "posexplode(array(text, lower(text), upper(text), initcap(text))) AS (reading, text)",
         )
         widths = list(range(min(self.min_item_tokens, self.window), self.window + 1))
         slot = f"if({_is_slot('template[position + i]')}, lower(tokens[position + i]), NULL)"
@@ -144,7 +145,7 @@ class Decontaminator:
                 f"transform(sequence(0, width - 1), i -> {slot}) AS slots",
             )
             .groupBy("key", "width", "item", "item_position")
-            .agg(F.min_by("slots", "reading").alias("slots"))
+            .agg(F.min_by("slots", "reading").alias("slots"), F.expr("min(reading) = 3 verbatim"))
         )
 
     def _consistent_matches(self, hits: DataFrame) -> DataFrame:
@@ -152,10 +153,12 @@ class Decontaminator:
         fills = "zip_with(slots, found, (slot, token) -> struct(slot, lower(token) AS value))"
         n_values = "least(size(array_distinct(fills.slot)), size(array_distinct(fills.value)))"
         return (
-            hits.groupBy("doc_id", "row_hash", "item", F.expr("position - item_position"))
+            hits.withColumn("fills", F.expr(f"filter({fills}, fill -> fill.slot IS NOT NULL)"))
+            .where("NOT verbatim OR fills.slot = fills.value")
+            .groupBy("doc_id", "row_hash", "item", F.expr("position - item_position"))
             .agg(
                 _union_of("sequence(item_position, item_position + width - 1)").alias("covered"),
-                _union_of(f"filter({fills}, fill -> fill.slot IS NOT NULL)").alias("fills"),
+                _union_of("fills").alias("fills"),
                 F.min("position").alias("first_token"),
             )
             .where(F.expr(n_values) >= self.min_consistency * F.size("fills"))
