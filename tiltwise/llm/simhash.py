@@ -25,7 +25,7 @@ from tiltwise.llm.components import connected_components, lowest_connected
 from tiltwise.llm.corpus import measure_texts
 from tiltwise.llm.removal import apply_verdicts, row_hash
 from tiltwise.llm.salting import join_groups
-from tiltwise.session import broadcast_if_small, checkpoint, small_table, union_all
+from tiltwise.session import broadcast_if_small, checkpoint, union_all
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -107,7 +107,7 @@ class SimHash:
         return np.concatenate(verified, axis=1)
 
     def survivors(self, fingerprints: np.ndarray) -> Iterator[np.ndarray]:
-        """Block by block, the pairs whose pivot distances all differ by ``max_distance`` or less."""
+        """Block by block, the pairs whose distances to every pivot are within ``max_distance``."""
         pivots = np.random.PCG64(_HASH_SEED).random_raw(self.n_pivots)
         table = np.bitwise_count(pivots[:, None] ^ fingerprints).astype(np.int8)
         order = np.argsort(table[0], kind="stable")
@@ -149,16 +149,14 @@ class SimHash:
     def _deal(self, fingerprints: DataFrame, n_rows: int) -> Iterator[DataFrame]:
         """Tables of ``cell`` and ``fingerprint`` in which every linked pair shares some cell."""
         n_ways = self.max_distance + 1
-        rows, masks = fingerprints.selectExpr("fingerprint", "0L AS mask"), {0}
+        rows, masks = fingerprints.selectExpr("fingerprint", "0 AS way"), [0]
         while True:
-            steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, n_ways)]
-            masks = {finer for _, finer in steps}
-            finer = small_table(rows.sparkSession, steps, "mask bigint, finer bigint")
+            masks = [finer for mask in masks for finer in _finer_masks(mask, n_ways)]
+            ways = f"explode(sequence(way * {n_ways}, (way + 1) * {n_ways} - 1)) AS way"
+            bits = f"fingerprint & array({', '.join(f'{mask}L' for mask in masks)})[way]"
             n_cells = max(1, math.ceil(n_rows * n_ways / self.cell_rows))
-            rows = rows.join(broadcast_if_small(finer, len(steps)), "mask").selectExpr(
-                f"pmod(xxhash64(finer, fingerprint & finer), {n_cells}) AS cell",
-                "fingerprint",
-                "finer AS mask",
+            rows = rows.selectExpr("fingerprint", ways).selectExpr(
+                f"pmod(xxhash64(way, {bits}), {n_cells}) AS cell", "fingerprint", "way"
             )
             sizes = rows.groupBy("cell").count()
             crowded = checkpoint(sizes.where(F.col("count") > self.max_cell_rows))
@@ -166,10 +164,10 @@ class SimHash:
             # Fingerprints that agree on all but a few bits cannot be many.
             most_alike = 2 ** max(len(_free_bits(mask)) for mask in masks)
             if not n_crowded or most_alike <= max(self.max_cell_rows, 2**n_ways):
-                yield rows.drop("mask")
+                yield rows.drop("way")
                 return
             crowded = broadcast_if_small(crowded, n_crowded)
-            yield rows.join(crowded, "cell", "left_anti").drop("mask")
+            yield rows.join(crowded, "cell", "left_anti").drop("way")
             rows = checkpoint(rows.join(crowded, "cell", "left_semi").drop("cell").distinct())
 
 
