@@ -61,7 +61,8 @@ def test_languages_are_right_on_held_out_labels_which_it_never_reads(spark, medi
 def test_a_language_in_two_scripts_and_the_rejection_of_an_unknown_one(spark):
     styles = ["ka lo mi ren tu", "ка ло ми рен ту", "sch ung be ver ei", "zy qua wo xi fu"]
     rows = [(i, prose(i, 100, styles[i % 3]), "bb" if i % 3 == 2 else "aa") for i in range(240)]
-    model = LanguageIdentifier.fit(small_table(spark, rows, "doc_id long, text string, lang string"))
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    model = LanguageIdentifier.fit(docs)
     assert np.bincount(model.owners).min() > 1
     asked = documents(spark, [prose(1000, 130, style) for style in styles])
     answers = frame(model.identify(asked), "doc_id")

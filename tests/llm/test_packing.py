@@ -41,7 +41,7 @@ def plain_ids(text: str, name: str = queries.TOKENIZER_FILE) -> list[int]:
 def test_cached_words_give_the_tokenizers_own_ids(texts):
     ids, lengths = encoders()[0].encode(pa.array(texts))
     assert encoders()[0].caches_words
-    assert [own.tolist() for own in np.split(ids, lengths.cumsum()[:-1])] == [*map(plain_ids, texts)]
+    assert [*map(list, np.split(ids, lengths.cumsum()[:-1]))] == [*map(plain_ids, texts)]
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     A component is named after one of its nodes. In each step, every task joins up the links that
     it holds, each node moves to the node of lowest random priority that some task connected it
     to, and the links are renamed. That removes a constant share of the nodes whatever the shape of
-    the graph. No step groups links by node, so a node with very many links needs no special care.
+    the graph. A node's links are never gathered: they meet only in partial aggregates, and in plain
+    joins whose large partitions Spark splits.
     """
     links = checkpoint(links.select("a", "b").where("a != b"))
     steps = []

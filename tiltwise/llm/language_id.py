@@ -6,6 +6,7 @@ distances come from all labelled documents; only the clustering uses a bounded s
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,8 @@ class LanguageIdentifier:
 
         def start_task() -> Measure:
             model, letters = LanguageIdentifier(**shared.value), folding_table(keep_digits=False)
-            return lambda texts: zip(*(model._classify(text, letters) for text in texts.to_pylist()))
+            classify = partial(model._classify, letters=letters)
+            return lambda texts: list(zip(*map(classify, texts.to_pylist())))
 
         columns = "nearest_lang string, score double, rejected boolean, band int"
         return measure_texts(docs, start_task, columns, [carry])
@@ -160,8 +162,8 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
                 n_texts[_ngram_counts(text, letters)[0]] += 1
         yield pa.record_batch([np.flatnonzero(n_texts), n_texts[n_texts > 0]], ["bucket", "n"])
 
-    partial = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
-    buckets, totals = partial.groupBy("bucket").sum("n").toArrow().columns
+    per_task = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
+    buckets, totals = per_task.groupBy("bucket").sum("n").toArrow().columns
     n_texts = np.bincount(buckets.to_numpy(), totals.to_numpy(), _N_BUCKETS + 1)
     return (1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))).astype(np.float32)
 

@@ -1,4 +1,4 @@
-"""The built-in license templates: one-line notices, and the standard passages of common licenses."""
+"""The built-in templates: one-line notices, and the standard passages of common licenses."""
 
 from typing import NamedTuple
 
@@ -55,9 +55,9 @@ _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obta
     Software is furnished to do so, subject to the following conditions: The above copyright notice
     and this permission notice shall be included in all copies or substantial portions of the
     Software."""
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-    or without fee is hereby granted, provided that the above copyright notice and this permission
-    notice appear in all copies."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted, provided that the above copyright notice and this
+    permission notice appear in all copies."""
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
     this file except in compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -70,9 +70,9 @@ _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or wit
     2. Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
-_BSD_THIRD_CLAUSE = """ 3. Neither the name of the copyright holder nor the names of its contributors
-    may be used to endorse or promote products derived from this software without specific prior
-    written permission."""
+_BSD_THIRD_CLAUSE = """ 3. Neither the name of the copyright holder nor the names of its
+    contributors may be used to endorse or promote products derived from this software without
+    specific prior written permission."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
     v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
     https://mozilla.org/MPL/2.0/."""

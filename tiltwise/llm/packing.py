@@ -84,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     sizes = small_table(spark, histogram, "length bigint, n bigint")
     salted = with_salt(rows, sizes, "length", int(counts.sum()), "n", "row")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    # At most one part for each length, and two for each large group that ``with_salt`` allows.
+    # However many pieces there are, these are at most capacity + MAX_SPLIT_GROUPS rows.
     parts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("n"))
     in_part = Window.partitionBy("length", "salt").orderBy(F.xxhash64("row"))
     ranked = salted.withColumn("rank", F.row_number().over(in_part) - 1)

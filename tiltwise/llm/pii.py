@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tiltwise.llm.boosting import BoostedTrees, isotonic_curve
 from tiltwise.llm.corpus import Measure, arrow_schema, measure_texts, slices, whole_text
-from tiltwise.llm.pii_candidates import KINDS, Span, candidate_spans, certain_spans, features
+from tiltwise.llm.pii_candidates import KINDS, candidate_spans, certain_spans, features
 from tiltwise.llm.pii_examples import make_example
+from tiltwise.llm.sampling import draw_sample
 
 _ANNOTATED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 _EXAMPLES = "lot bigint, number int, kind int, label boolean, x array<float>"
@@ -26,23 +27,21 @@ _FINDINGS = (
     "certain: boolean>>"
 )
 _CANDIDATES_AT_ONCE = 8192
-_PASSAGE_CHARACTERS = 400
 
 Finding = tuple[str, int, int, float, bool]
 
 
 def synthetic_annotations(
-    docs: DataFrame, n_examples: int = 6_000, n_passages: int = 1_000
+    docs: DataFrame, n_examples: int = 6_000, max_rows: int = 500, max_bytes: int = 1 << 20
 ) -> DataFrame:
     """Training texts with their true ``spans``: made-up values written into the corpus's prose.
 
-    The prose is the opening of ``n_passages`` documents drawn by hash, without any word that could
-    itself be personal data.
+    The prose is a sample of at most ``max_rows`` texts and ``max_bytes``, without any word that
+    could itself be personal data.
     """
-    opening = F.left(whole_text(), F.lit(_PASSAGE_CHARACTERS)).alias("text")
-    drawn = docs.select(F.xxhash64("doc_id").alias("lot"), opening).orderBy("lot", "text")
-    prose = drawn.limit(n_passages).select(F.regexp_replace("text", r"\S*[\d@=:]\S*", ""))
-    passages = [row[0] for row in prose.collect()] or [""]
+    sample = draw_sample(docs, docs.selectExpr("doc_id", "0 AS label"), max_rows, max_bytes)
+    prose = sample.select(F.regexp_replace("text", r"(?<!\S)\S*[\d@=:]\S*", ""))
+    passages = sorted(row[0] for row in prose.collect()) or [""]
     schema = arrow_schema(_ANNOTATED)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, all spans of personal data, and counts and a digest of the certain ones."""
+    """For each document, its spans of personal data, with counts and a digest of certain ones."""
     docs = _documents(spark, data_dir)
     found = PiiDetector.fit(synthetic_annotations(docs)).find(docs)
     return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).selectExpr(

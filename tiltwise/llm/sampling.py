@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import whole_text
-from tiltwise.session import checkpoint
+from tiltwise.session import broadcast_if_small, checkpoint
 
 # No single text may take more than this share of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
@@ -19,9 +19,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
     sample, and the draw does not depend on partitioning. Copies of a text count once.
     """
     known = checkpoint(labels.dropna().join(docs.select("doc_id"), "doc_id", "left_semi"))
+    classes = checkpoint(known.groupBy("label").count())
     turn = F.expr("(xxhash64(doc_id) / pow(2, 64) + 0.5) * `count`")
     chosen = (
-        known.join(checkpoint(known.groupBy("label").count()), "label")
+        known.join(broadcast_if_small(classes, classes.count()), "label")
         .select("doc_id", "label", turn.alias("lot"))
         .where(F.col("lot") <= max_rows)
         .orderBy("lot", "doc_id", "label")
