@@ -15,7 +15,7 @@ from tiltwise.operators.batches import Summaries, reduce_batches, to_matrix
 # What one task may hold in summaries. Requests beyond this are served by a further job.
 MAX_PASS_BYTES = 192 << 20
 
-MIN_TASK_ROWS = 4096
+MIN_TASK_ROWS, MAX_LANE_ROWS = 4096, 32_768
 MAX_TASK_ROWS = 2_000_000
 
 
@@ -33,8 +33,17 @@ class Request(Protocol):
     held_out: frozenset[int]
     summary_bytes: int
 
-    def finish(self, total: np.ndarray) -> Any:
-        """Turn the sum of all blocks' summaries into a small answer."""
+    def finish(self, total: Any) -> Any:
+        """Turn the merged summaries of all blocks into a small answer."""
+
+
+def mixed(values: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+    """Repeatable random bits for integers, by the SplitMix64 finaliser."""
+    bits = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salts)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    return bits
 
 
 class TrainingPasses:
@@ -48,7 +57,9 @@ class TrainingPasses:
     def __init__(self, training: TrainingSet, n_requests: int):
         n_rows, cores = training.count(), training.rows.sparkSession.sparkContext.defaultParallelism
         n_shares = max(
-            min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS)
+            min(math.ceil(n_rows / MIN_TASK_ROWS), math.ceil(cores / n_requests)),
+            min(math.ceil(n_rows / MAX_LANE_ROWS), cores),
+            math.ceil(n_rows / MAX_TASK_ROWS),
         )
         n_lanes = max(min(cores // n_shares, n_requests), 1)
         task = F.expr(f"int(lane * {n_shares} + pmod(xxhash64(recording_id), {n_shares}))")
@@ -64,32 +75,33 @@ class TrainingPasses:
         self._rows.unpersist()
 
     def run(
-        self, requests: Sequence[Request], summarize: Callable[[Block, list], Iterator[np.ndarray]]
+        self,
+        requests: Sequence[Request],
+        summarize: Callable[[Block, list], Iterator],
+        merge: Callable = np.add,
     ) -> list:
         """Answer the requests in order.
 
         ``summarize`` gets a block and neighbouring requests with the same ``held_out``, and
-        yields an array for each. The arrays of all blocks are added up.
+        yields a summary for each. ``merge`` joins those of two blocks.
         """
         answers, wave, room = [], [], MAX_PASS_BYTES
         for request in requests:
             if wave and request.summary_bytes > room:
-                answers += self._run_job(wave, summarize)
+                answers += self._run_job(wave, summarize, merge)
                 wave, room = [], MAX_PASS_BYTES
             wave.append(request)
             room -= request.summary_bytes
-        return answers + self._run_job(wave, summarize)
+        return answers + self._run_job(wave, summarize, merge)
 
-    def _run_job(self, requests: list[Request], summarize: Callable) -> list:
-        lanes = np.array_split(np.arange(len(requests)), self._n_lanes)
+    def _run_job(self, requests: list[Request], summarize: Callable, merge: Callable) -> list:
+        lanes = [range(lane, len(requests), self._n_lanes) for lane in range(self._n_lanes)]
 
         def summarize_batch(batch: pa.RecordBatch) -> Summaries:
             names = ("recording_id", "label", "row_fold", "lane")
             ids, labels, folds, lane_of_row = (batch[name].to_numpy() for name in names)
             for lane in np.unique(lane_of_row):
-                for held_out, keys in groupby(
-                    lanes[lane].tolist(), lambda key: requests[key].held_out
-                ):
+                for held_out, keys in groupby(lanes[lane], lambda key: requests[key].held_out):
                     keys, own = list(keys), (lane_of_row == lane) & ~np.isin(folds, [*held_out])
                     block = Block(ids[own], labels[own], to_matrix(batch["x"])[own])
                     yield from zip(keys, summarize(block, [requests[key] for key in keys]))
@@ -97,7 +109,7 @@ class TrainingPasses:
         answers = reduce_batches(
             self._rows,
             summarize_batch,
-            merge=lambda one, other: np.add(one, other, dtype=float),
+            merge,
             summary_bytes=sum(request.summary_bytes for request in requests),
             tasks_per_key=self._n_shares,
             finish=lambda key, total: requests[key].finish(total),

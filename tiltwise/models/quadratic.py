@@ -35,6 +35,6 @@ def minimize_quadratic(
         force = np.where(active, 0.0, pull - hessian @ point)
         entering = np.argmax(np.abs(force) - l1)
         if abs(force[entering]) <= l1[entering] * (1 + 1e-9):
-            break
+            return point
         signs[entering] = np.sign(force[entering])
-    return point
+    raise ArithmeticError("The choice of terms under an L1 penalty did not converge.")

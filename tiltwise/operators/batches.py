@@ -60,19 +60,22 @@ def reduce_batches(
     in a tree and finished on the executors, and only what ``finish`` returns is collected.
     """
 
-    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize_task(batches: Iterator[pa.RecordBatch], *, is_root: bool) -> Iterator:
         origin = TaskContext.get().partitionId()
         summaries = (pair for batch in batches if len(batch) for pair in summarize(batch))
-        yield _pack(_merged((((key, origin), summary) for key, summary in summaries), merge))
+        yield reduced((((key, origin), summary) for key, summary in summaries), is_root)
 
-    def merge_task(batches: Iterator[pa.RecordBatch], is_root: bool) -> Iterator[pa.RecordBatch]:
-        totals = _merged(_unpack(batches), merge)
+    def merge_task(batches: Iterator[pa.RecordBatch], *, is_root: bool) -> Iterator[pa.RecordBatch]:
+        yield reduced(_unpack(batches), is_root)
+
+    def reduced(summaries: Iterable[tuple], is_root: bool) -> pa.RecordBatch:
+        totals = _merged(summaries, merge)
         if is_root:
             totals = {branch: finish(branch[0], total) for branch, total in totals.items()}
-        yield _pack(totals)
+        return _pack(totals)
 
-    partials = rows.mapInArrow(summarize_task, _PARTIALS)
-    is_small, is_root = tasks_per_key * summary_bytes <= _MAX_COLLECTED_BYTES, False
+    is_small, is_root = tasks_per_key * summary_bytes <= _MAX_COLLECTED_BYTES, tasks_per_key == 1
+    partials = rows.mapInArrow(partial(summarize_task, is_root=is_root), _PARTIALS)
     while not (is_small or is_root):
         tasks_per_key = math.ceil(tasks_per_key / _FAN_IN)
         is_root = tasks_per_key == 1

@@ -19,7 +19,7 @@ from tiltwise.operators.batches import Summaries, reduce_batches, to_matrix, to_
 # A component with less variance than this is rounding noise.
 MIN_EIGENVALUE = 1e-9
 
-MAX_GROUPS = 256
+MAX_GROUPS = 4096
 
 
 @dataclass(frozen=True, eq=False)
@@ -130,11 +130,14 @@ class Moments:
 def grouped_moments(rows: DataFrame, features: Sequence[str], group: str) -> dict[int, Moments]:
     """Moments of complete, stored feature rows for each value of the integer SQL ``group``."""
 
-    def summarize(batch: pa.RecordBatch) -> Summaries:
-        groups, x = batch["group"].to_numpy(), to_matrix(batch["x"])
-        keys = np.unique(groups)
+    def checked(keys: Sequence[int]) -> Sequence[int]:
         if len(keys) > MAX_GROUPS:
             raise ValueError(f"Moments are kept for at most {MAX_GROUPS} groups.")
+        return keys
+
+    def summarize(batch: pa.RecordBatch) -> Summaries:
+        groups, x = batch["group"].to_numpy(), to_matrix(batch["x"])
+        keys = checked(np.unique(groups))
         return ((int(key), astuple(Moments.of(x[groups == key]))) for key in keys)
 
     packed = rows.selectExpr(f"bigint({group}) AS `group`", f"{vector(features)} AS x")
@@ -145,7 +148,7 @@ def grouped_moments(rows: DataFrame, features: Sequence[str], group: str) -> dic
         summary_bytes=MAX_GROUPS * 8 * len(features) ** 2,
         tasks_per_key=packed.rdd.getNumPartitions(),
     )
-    return {key: Moments(*totals[key]) for key in sorted(totals)}
+    return {key: Moments(*totals[key]) for key in checked(sorted(totals))}
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str]) -> Moments | None:
