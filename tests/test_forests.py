@@ -84,6 +84,25 @@ def test_trees_depend_on_neither_task_layout_nor_what_grows_beside_them(
     assert node_maps(together.trees(0).toArrow()) == node_maps(alone)
 
 
+def test_passes_follow_the_nodes_really_open_on_one_cached_copy(spark, monkeypatch):
+    # Two thresholds separate the classes, so no tree comes near its depth or the node budget.
+    rows = spark.range(9000).selectExpr("id recording_id", "int(id % 3 = 1) label", "id % 3 a")
+    used, run = [], passes.TrainingPasses.run
+    monkeypatch.setattr("tiltwise.models.forest.MAX_GROWING_NODES", 1000)
+    monkeypatch.setattr(
+        passes.TrainingPasses, "run", lambda own, *rest: used.append(own) or run(own, *rest)
+    )
+    trees = node_maps(TrainingSet(rows, "a").fit([Fit(RandomForest(60, 20))]).trees().toArrow())
+    assert [len(nodes) for nodes in trees.values()] == [5] * 60
+    assert (len(used), len(set(used))) == (2, 1)
+
+
+def test_a_few_falls_at_the_far_end_of_a_feature_get_a_threshold(spark):
+    rows = spark.range(30_000).selectExpr("id recording_id", "int(id >= 29990) label", "id a")
+    trees = node_maps(TrainingSet(rows, "a").fit([Fit(RandomForest(9, 1))]).trees().toArrow())
+    assert all(nodes[2]["n_fall"] == nodes[3]["n_other"] == 0 for nodes in trees.values())
+
+
 def test_one_telling_feature_is_split_midway_and_nothing_else(spark):
     rows = spark.range(400).selectExpr(
         "id AS recording_id", "int(id % 2) AS label", "id % 2 * 10 AS a"

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
-from tiltwise.models.growing import Grove, candidate_thresholds, grow
+from tiltwise.models.growing import Grove, grow
+from tiltwise.models.thresholds import candidate_thresholds
 from tiltwise.operators.trees import Trim, forest_probabilities, prune_trees
 from tiltwise.session import checkpoint, union_all
 
-# Trees are grown in batches that cannot have more nodes than this, however much data there is.
+# However much data there is, a pass serves trees with no more nodes in memory than this, and
+# finished nodes are written out whenever an eighth as many have gathered.
 MAX_GROWING_NODES = 8_000_000
 
-_THRESHOLD_SAMPLE_ROWS = 1024
 _TREES_PER_GROVE = 25
 _DEEPEST = 30
 
@@ -26,7 +27,8 @@ _DEEPEST = 30
 class RandomForest(Detector):
     """Bootstrapped Gini trees on unscaled, unweighted rows.
 
-    Each node tries floor(sqrt(d)) of the d features. ``min_leaf`` counts bootstrap copies.
+    Each node tries floor(sqrt(d)) of the d features, each at the borders of up to ``n_bins`` bins.
+    ``min_leaf`` counts bootstrap copies.
     """
 
     n_trees: int
@@ -34,9 +36,11 @@ class RandomForest(Detector):
     min_leaf: int = 1
     ccp_alpha: float | None = None
     seed: int = 1
+    n_bins: int = 128
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.min_leaf) < 1 or self.max_depth > _DEEPEST:
+        sizes = (self.n_trees, self.max_depth, self.min_leaf, self.n_bins - 1)
+        if min(sizes) < 1 or self.max_depth > _DEEPEST:
             raise ValueError(f"Sizes must be positive, and the depth at most {_DEEPEST}: {self}")
 
     @property
@@ -54,6 +58,7 @@ class _Growth(NamedTuple):
     held_out: frozenset[int]
     min_leaf: int
     seed: int
+    n_bins: int
 
 
 class FittedForests(Fitted):
@@ -61,7 +66,10 @@ class FittedForests(Fitted):
 
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         super().__init__(training, fits)
-        own = [_Growth(fit.held_out, fit.detector.min_leaf, fit.detector.seed) for fit in fits]
+        own = [
+            _Growth(fit.held_out, fit.detector.min_leaf, fit.detector.seed, fit.detector.n_bins)
+            for fit in fits
+        ]
         growths = sorted(dict.fromkeys(own), key=lambda growth: sorted(growth.held_out))
         self._trims = list(dict.fromkeys(fit.detector.trim for fit in fits))
         self._cuts = [
@@ -92,28 +100,24 @@ class FittedForests(Fitted):
 
 def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth: int) -> DataFrame:
     """One row per tree; ``forest_id`` is the index of its growth."""
-    samples = training.draw(_THRESHOLD_SAMPLE_ROWS, {growth.held_out for growth in growths})
-    thresholds = {held_out: candidate_thresholds(sample) for held_out, sample in samples.items()}
-    most_nodes = min(2 ** (max_depth + 1), 2 * training.count())
-    batch_trees = max(MAX_GROWING_NODES // most_nodes, 1)
-    grove_trees = min(_TREES_PER_GROVE, n_trees, batch_trees)
-    groves = (
-        (Grove(tree_ids, held_out, thresholds[held_out], min_leaf, seed), forest_id)
-        for forest_id, (held_out, min_leaf, seed) in enumerate(growths)
+    thresholds = candidate_thresholds(training, {(own.held_out, own.n_bins) for own in growths})
+    most_nodes = min(2**max_depth, training.count())
+    grove_trees = min(_TREES_PER_GROVE, max(MAX_GROWING_NODES // most_nodes, 1))
+    forest_ids = {
+        Grove(tree_ids, held_out, thresholds[held_out, n_bins], min_leaf, seed): forest_id
+        for forest_id, (held_out, min_leaf, seed, n_bins) in enumerate(growths)
         for tree_ids in batched(range(n_trees), grove_trees)
-    )
-    batches = batched(groves, batch_trees // grove_trees)
-    return union_all(_grow_batch(training, dict(batch), max_depth) for batch in batches)
-
-
-def _grow_batch(training: TrainingSet, forest_ids: dict[Grove, int], max_depth: int) -> DataFrame:
-    grow(training, list(forest_ids), max_depth)
-    tables = []
-    for grove, forest_id in forest_ids.items():
-        nodes = grove.nodes(training.features)
-        tables.append(nodes.append_column("forest_id", pa.repeat(forest_id, len(nodes))))
-    nodes = training.rows.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks())
+    }
+
+    def as_rows(tables: list[pa.Table]) -> DataFrame:
+        return training.rows.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks())
+
+    written, waiting = [], []
+    for grove, nodes in grow(training, list(forest_ids), max_depth, MAX_GROWING_NODES):
+        if sum(map(len, waiting)) > MAX_GROWING_NODES / 8:
+            written.append(checkpoint(as_rows(waiting)))
+            waiting = []
+        waiting.append(nodes.append_column("forest_id", pa.repeat(forest_ids[grove], len(nodes))))
     node = "struct(node, feature, threshold, n_other, n_fall)"
-    return checkpoint(
-        nodes.groupBy("tree_id", "forest_id").agg(F.expr(f"collect_list({node}) AS nodes"))
-    )
+    trees = union_all([*written, as_rows(waiting)]).groupBy("tree_id", "forest_id")
+    return checkpoint(trees.agg(F.expr(f"collect_list({node}) AS nodes")))

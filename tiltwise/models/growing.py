@@ -2,7 +2,7 @@
 
 Tasks count the classes per open node, feature and threshold; the counts are added up in a
 shuffle, and only the chosen splits come back. Bootstrap counts and feature draws are hashes of
-the seed, so nothing is stored per row and trees do not depend on how the rows are partitioned.
+the seed, so nothing is stored per row and a retried task counts the same again.
 """
 
 import logging
@@ -15,37 +15,16 @@ import numpy as np
 import pyarrow as pa
 
 from tiltwise.models.base import TrainingSet
-from tiltwise.models.passes import Block, TrainingPasses
+from tiltwise.models.passes import Block, TrainingPasses, mixed
 
 _log = logging.getLogger(__name__)
 
-BINS = 32
-
 _NODES_PER_REQUEST = 4096
 
 # How often a bootstrap sample holds a row, for each value of a 16-bit hash: Poisson with mean 1.
 _BOOTSTRAP_LIMITS = 2**16 * np.cumsum([1 / (math.e * math.factorial(n)) for n in range(9)])
 
 
-def candidate_thresholds(sample: np.ndarray) -> np.ndarray:
-    """One row per feature: evenly spaced quantiles, each moved halfway to the next higher value."""
-    thresholds = []
-    for values in np.sort(sample, axis=0).T:
-        quantiles = values[(len(values) - 1) * np.arange(1, BINS) // BINS]
-        above = values.take(np.searchsorted(values, quantiles, "right"), mode="clip")
-        thresholds.append((quantiles + above) / 2)
-    return np.array(thresholds)
-
-
-def _hash(values: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
-    """Mix integers with the SplitMix64 finaliser."""
-    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salts)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    return mixed
-
-
 class Grove:
     """Some trees of one forest while they grow on the rows outside ``held_out``."""
 
@@ -60,45 +39,48 @@ class Grove:
         self.held_out, self.thresholds, self.min_leaf = held_out, thresholds, min_leaf
         self._tree_ids = np.array(tree_ids)
         # Each fold draws anew, so that a mean over folds also averages out the luck of the draws.
-        self._seeds = _hash(self._tree_ids, zlib.crc32(repr((seed, sorted(held_out))).encode()))
+        self._seeds = mixed(self._tree_ids, zlib.crc32(repr((seed, sorted(held_out))).encode()))
         self._open = np.arange(len(tree_ids)), np.ones(len(tree_ids), int)
-        self._routes, self._nodes = [], []
+        self._routes = []
+
+    @property
+    def n_held(self) -> int:
+        """The nodes kept in memory: the open ones and the way to them. None once it is grown."""
+        return len(self._open[0]) + sum(len(feature) for feature, _, _ in self._routes)
 
     def requests(self) -> list["_OpenNodes"]:
         trees, numbers = self._open
         shared, requests = (self.held_out, self.thresholds, self.min_leaf, self._routes), []
         for first in range(0, len(trees), _NODES_PER_REQUEST):
             own = slice(first, first + _NODES_PER_REQUEST)
-            roots, draws = np.unique(trees[own]), _hash(numbers[own], self._seeds[trees[own]])
+            roots, draws = np.unique(trees[own]), mixed(numbers[own], self._seeds[trees[own]])
             requests.append(_OpenNodes(*shared, roots, self._seeds[roots], first, draws))
         return requests
 
-    def split(self, answers: list[tuple], is_last_level: bool) -> None:
-        """Record the splits chosen for ``requests`` and open the children worth splitting."""
+    def split(self, answers: list[tuple], max_depth: int, features: Sequence[str]) -> pa.Table:
+        """Apply the splits chosen for ``requests``, and return the nodes that are now finished.
+
+        Children worth splitting are opened. A tree whose bootstrap sample is empty has no nodes.
+        """
         feature, cut, sides = map(np.concatenate, zip(*answers))
         (trees, numbers), splits = self._open, feature >= 0
-        self._nodes.append((trees, numbers, feature, cut, sides.sum(axis=1)))
-        mixed = (sides.min(axis=2) > 0) & (sides.sum(axis=2) >= 2 * self.min_leaf)
-        opened = splits[:, None] & mixed & (not is_last_level)
-        parent, side = np.nonzero(splits[:, None] & ~opened)
-        none = np.full(len(parent), -1)
-        self._nodes.append(
-            (trees[parent], 2 * numbers[parent] + side, none, none, sides[parent, side])
-        )
+        is_mixed = (sides.min(axis=2) > 0) & (sides.sum(axis=2) >= 2 * self.min_leaf)
+        opened = splits[:, None] & is_mixed & (len(self._routes) + 1 < max_depth)
         parent, side = np.nonzero(opened)
         self._open = trees[parent], 2 * numbers[parent] + side
-        self._routes.append((feature, cut, np.where(opened.ravel(), opened.cumsum() - 1, -1)))
+        route = (feature, cut, np.where(opened.ravel(), opened.cumsum() - 1, -1))
+        self._routes = [*self._routes, route] if opened.any() else []
 
-    def nodes(self, features: Sequence[str]) -> pa.Table:
-        """One row per node. A tree whose bootstrap sample came out empty has none."""
-        trees, numbers, feature, cut, counts = map(np.concatenate, zip(*self._nodes))
+        parent, side = np.nonzero(splits[:, None] & ~opened)
+        feature, cut = (np.append(own, np.full(len(parent), -1)) for own in (feature, cut))
+        counts = np.concatenate([sides.sum(axis=1), sides[parent, side]]).astype(int)
         columns = {
-            "tree_id": self._tree_ids[trees],
-            "node": numbers,
+            "tree_id": self._tree_ids[np.append(trees, trees[parent])],
+            "node": np.append(numbers, 2 * numbers[parent] + side),
             "feature": pa.array(features).take(pa.array(feature, mask=feature < 0)),
             "threshold": pa.array(self.thresholds[feature, cut], mask=feature < 0),
-            "n_other": counts[:, 0].astype(int),
-            "n_fall": counts[:, 1].astype(int),
+            "n_other": counts[:, 0],
+            "n_fall": counts[:, 1],
         }
         return pa.table(columns).filter(counts.any(axis=1))
 
@@ -123,12 +105,17 @@ class _OpenNodes:
     @property
     def summary_bytes(self) -> int:
         shipped = sum(part.nbytes for route in self.routes for part in route)
-        return shipped + 8 * len(self.node_seeds) * math.isqrt(len(self.thresholds)) * BINS * 2
+        n_tried = math.isqrt(len(self.thresholds))
+        return shipped + 4 * len(self.node_seeds) * n_tried * 2 * self.n_bins
+
+    @property
+    def n_bins(self) -> int:
+        return self.thresholds.shape[1] + 1
 
     def count(self, block: Block, bins: np.ndarray, bootstrap: np.ndarray) -> np.ndarray:
         """Rows per tried feature, node, class and bin. ``bins`` is laid out feature by feature."""
         n_rows, n_nodes = len(block.ids), len(self.node_seeds)
-        lots = _hash(block.ids, self.tree_seeds[:, None]) >> np.uint64(48)
+        lots = mixed(block.ids, self.tree_seeds[:, None]) >> np.uint64(48)
         copies = bootstrap.take(lots.view(np.int64).ravel())
         drawn = np.flatnonzero(copies > 0)
         tree = drawn // max(n_rows, 1)
@@ -141,14 +128,12 @@ class _OpenNodes:
             at, rows, copies = at.take(still_open), rows.take(still_open), copies.take(still_open)
         asked = (at >= self.first) & (at < self.first + n_nodes)
         at, rows, copies = at[asked] - self.first, rows[asked], copies[asked].astype(float)
-        slots = (2 * at + block.labels.take(rows)) * BINS
-        counts = np.array(
-            [
-                np.bincount(slots + bins.take(tried.take(at) + rows), copies, n_nodes * 2 * BINS)
-                for tried in self._tried_features() * n_rows
-            ]
-        )
-        return counts.astype(np.min_scalar_type(int(counts.max()))).reshape(-1, n_nodes, 2, BINS)
+        slots, n_slots = (2 * at + block.labels.take(rows)) * self.n_bins, 2 * n_nodes * self.n_bins
+        counts = [
+            _narrowed(np.bincount(slots + bins.take(tried.take(at) + rows), copies, n_slots))
+            for tried in self._tried_features() * n_rows
+        ]
+        return np.array(counts).reshape(-1, n_nodes, 2, self.n_bins)
 
     def finish(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best feature by Gini decrease (or -1), its cut, and both sides' classes."""
@@ -170,26 +155,42 @@ class _OpenNodes:
 
     def _tried_features(self) -> np.ndarray:
         n_features = len(self.thresholds)
-        lots = _hash(np.arange(n_features), self.node_seeds[:, None])
+        lots = mixed(np.arange(n_features), self.node_seeds[:, None])
         return np.ascontiguousarray(lots.argsort(axis=1)[:, : math.isqrt(n_features)].T)
 
 
-def grow(training: TrainingSet, groves: Sequence[Grove], max_depth: int) -> None:
-    """Grow all groves to ``max_depth``, or until no node can be split."""
+def grow(
+    training: TrainingSet, groves: Sequence[Grove], max_depth: int, max_nodes: int
+) -> Iterator[tuple[Grove, pa.Table]]:
+    """Grow all groves on one cached copy of the rows, handing over nodes as they are finished.
+
+    A pass serves as many groves as hold ``max_nodes`` between them; the rest wait for room.
+    """
     with TrainingPasses(training, len(groves)) as passes:
-        for depth in range(1, max_depth + 1):
-            asked = [(grove, requests) for grove in groves if (requests := grove.requests())]
-            if not asked:
-                break
-            _log.info("Level %d: %d groves still growing", depth, len(asked))
-            answers = iter(passes.run([one for _, requests in asked for one in requests], _count))
-            for grove, requests in asked:
-                grove.split([next(answers) for _ in requests], depth == max_depth)
+        while groves := [grove for grove in groves if grove.n_held]:
+            n_served = np.searchsorted(np.cumsum([grove.n_held for grove in groves]), max_nodes)
+            asked = [(grove, grove.requests()) for grove in groves[: max(n_served, 1)]]
+            _log.info("Growing %d of %d unfinished groves by a level", len(asked), len(groves))
+            requests = [request for _, own in asked for request in own]
+            answers = iter(passes.run(requests, _count, _add_counts))
+            for grove, own in asked:
+                yield grove, grove.split([next(answers) for _ in own], max_depth, training.features)
 
 
 def _count(block: Block, requests: list[_OpenNodes]) -> Iterator[np.ndarray]:
-    """Requests on the same rows have the same thresholds, so the block is binned once."""
-    bins = np.concatenate([*map(np.searchsorted, requests[0].thresholds, block.x.T)])
-    bins = bins.astype(np.uint8)
+    """Neighbouring requests mostly have the same thresholds, and then share the binned block."""
     bootstrap = np.searchsorted(_BOOTSTRAP_LIMITS, np.arange(2**16)).astype(np.uint8)
-    return (request.count(block, bins, bootstrap) for request in requests)
+    thresholds = bins = None
+    for request in requests:
+        if request.thresholds is not thresholds:
+            thresholds = request.thresholds
+            bins = _narrowed(np.concatenate([*map(np.searchsorted, thresholds, block.x.T)]))
+        yield request.count(block, bins, bootstrap)
+
+
+def _add_counts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _narrowed(np.add(one, other, dtype=np.uint64))
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
