@@ -5,6 +5,10 @@ from fractions import Fraction
 
 import numpy as np
 
+from tiltwise.models.forest import RandomForest
+from tiltwise.models.knn import NearestNeighbours
+from tiltwise.models.margin import Adaline, Svm
+
 
 def standardize(fit: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.where(np.ptp(fit, axis=0) == 0, 1.0, fit.std(axis=0))
@@ -133,14 +137,14 @@ def leaf_share(nodes: dict, row) -> float:
     return nodes[node]["n_fall"] / (nodes[node]["n_fall"] + nodes[node]["n_other"])
 
 
-def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int) -> np.ndarray:
-    """Fall probabilities of ``other`` from an unpruned forest that tries every threshold."""
-    random = np.random.default_rng(0)
+def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int, alpha=None) -> np.ndarray:
+    """Fall probabilities of ``other`` from a forest that tries every threshold, pruned if asked."""
+    random, leaf_cost = np.random.default_rng(0), (alpha or 0) * len(x)
 
-    def shares(x, labels, other, depth):
-        result = np.full(len(other), labels.mean())
+    def shares_and_cost(x, labels, other, depth):
+        as_leaf = np.full(len(other), labels.mean()), 2 * len(x) * labels.var() + leaf_cost
         if depth == max_depth or labels.min() == labels.max():
-            return result
+            return as_leaf
         tried = random.choice(x.shape[1], math.isqrt(x.shape[1]), replace=False)
         order = x[:, tried].argsort(axis=0)
         values, falls = np.take_along_axis(x[:, tried], order, 0), labels[order].cumsum(axis=0)[:-1]
@@ -148,14 +152,44 @@ def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int) -> np.ndar
         purity = falls**2 / n_left + (labels.sum() - falls) ** 2 / (len(x) - n_left)
         purity[values[1:] == values[:-1]] = -1
         row, column = np.unravel_index(purity.argmax(), purity.shape)
-        if purity[row, column] >= 0:
-            threshold = values[row : row + 2, column].mean()
-            for side in (np.less_equal, np.greater):
-                own, asked = side(x[:, tried[column]], values[row, column]), side(
-                    other[:, tried[column]], threshold
-                )
-                result[asked] = shares(x[own], labels[own], other[asked], depth + 1)
-        return result
+        if purity[row, column] < 0:
+            return as_leaf
+        result, cost, threshold = np.empty(len(other)), 0, values[row : row + 2, column].mean()
+        for side in (np.less_equal, np.greater):
+            own = side(x[:, tried[column]], values[row, column])
+            asked = side(other[:, tried[column]], threshold)
+            result[asked], own_cost = shares_and_cost(x[own], labels[own], other[asked], depth + 1)
+            cost += own_cost
+        return as_leaf if alpha and as_leaf[1] <= cost else (result, cost)
 
     draws = (random.integers(len(x), size=len(x)) for _ in range(n_trees))
-    return np.mean([shares(x[draw], labels[draw], other, 0) for draw in draws], axis=0)
+    return np.mean([shares_and_cost(x[draw], labels[draw], other, 0)[0] for draw in draws], axis=0)
+
+
+def exact_scores(detector, x, labels, other) -> np.ndarray:
+    """A brute-force model's scores for ``other``, above 0 for a fall."""
+    if isinstance(detector, Svm):
+        return svm_margins(x, labels, other, detector.c, detector.gamma)
+    if isinstance(detector, RandomForest):
+        size = (min(detector.n_trees, 50), detector.max_depth, detector.ccp_alpha)
+        return exhaustive_forest(x, labels, other, *size) - 0.5
+    if isinstance(detector, NearestNeighbours):
+        points = project(x, other, detector.n_components)
+        return labels[neighbours(*points, detector.k, detector.p)[0]].mean(axis=1) - 0.5
+    x, other = standardize(x, other)
+    if isinstance(detector, Adaline):
+        settings = ("adaline", detector.penalty, detector.alpha)
+    else:
+        settings = ("logistic", detector.penalty, detector.c)
+    weights = smooth_fit(*settings, x, labels, detector.fall_weight)
+    return with_ones(other) @ weights
+
+
+def exact_fold_f2(detector, x, labels, folds) -> np.ndarray:
+    """Training and validation F2, one row per fold."""
+    rows = []
+    for fold in np.unique(folds):
+        fitted = folds != fold
+        answers = exact_scores(detector, x[fitted], labels[fitted], x) > 0
+        rows.append([f2(labels[side], answers[side]) for side in (fitted, ~fitted)])
+    return np.array(rows)

@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import frame, xy
-from tiltwise.models import passes
+from tiltwise.models import newton, passes
 from tiltwise.models.base import Fit, MissingClassError, TrainingSet
 from tiltwise.models.margin import Adaline, Logistic, Svm
 from tiltwise.operators import batches
@@ -107,6 +107,12 @@ def test_separable_repeated_rows_with_a_constant_feature(spark):
     assert svm.weights[1] == logistic.weights[1] == adaline.weights[1] == 0
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        TrainingSet(plane_rows(spark, *noisy_plane()), "ab").fit([Fit(Svm(1.0))])
+
+
 def test_a_missing_class_fails_a_job_but_not_a_fold(spark):
     x, _, folds = noisy_plane(30)
     with pytest.raises(MissingClassError, match="0 falls and 30 other"):

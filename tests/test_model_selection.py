@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.brute_force import exact_fold_f2, exact_scores
 from tests.helpers import frame, land, run_sql, xy
 from tiltwise.models.forest import RandomForest
 from tiltwise.models.knn import NearestNeighbours
-from tiltwise.models.margin import Adaline, Svm
+from tiltwise.models.margin import Svm
 from tiltwise.plans import curves, detectors, diagnostics, experiments, saved_models
 from tiltwise.plans.features import stratified_folds
 from tiltwise.plans.features_sql import ORDERED_FOLDS_SQL
@@ -16,35 +17,6 @@ from tiltwise.schema import FEATURES, FEATURES_WITH_IDS
 from tiltwise.sources.workspace import Workspace
 
 
-def exact_scores(detector, x, labels, other) -> np.ndarray:
-    """A brute-force model's scores for ``other``, above 0 for a fall."""
-    if isinstance(detector, Svm):
-        return brute_force.svm_margins(x, labels, other, detector.c, detector.gamma)
-    if isinstance(detector, RandomForest):
-        size = (min(detector.n_trees, 50), detector.max_depth)
-        return brute_force.exhaustive_forest(x, labels, other, *size) - 0.5
-    if isinstance(detector, NearestNeighbours):
-        points = brute_force.project(x, other, detector.n_components)
-        return labels[brute_force.neighbours(*points, detector.k, detector.p)[0]].mean(axis=1) - 0.5
-    x, other = brute_force.standardize(x, other)
-    if isinstance(detector, Adaline):
-        settings = ("adaline", detector.penalty, detector.alpha)
-    else:
-        settings = ("logistic", detector.penalty, detector.c)
-    weights = brute_force.smooth_fit(*settings, x, labels, detector.fall_weight)
-    return brute_force.with_ones(other) @ weights
-
-
-def exact_fold_f2(detector, x, labels, folds) -> np.ndarray:
-    """Training and validation F2, one row per fold."""
-    rows = []
-    for fold in np.unique(folds):
-        fitted = folds != fold
-        answers = exact_scores(detector, x[fitted], labels[fitted], x) > 0
-        rows.append([brute_force.f2(labels[side], answers[side]) for side in (fitted, ~fitted)])
-    return np.array(rows)
-
-
 def stored(spark, folder, name: str, *order: str):
     return frame(Workspace(spark, folder).read(name), *order)
 
@@ -105,6 +77,7 @@ def test_experiments(spark, medium_dir, medium, tmp_path, job, family, checked,
         assert stored(spark, tmp_path, "feature_ranking").importance.sum() == pytest.approx(1)
     if family == "svm":
         assert stored(spark, tmp_path, "fold_reports").f2.mean() == pytest.approx(best.cv_f2)
+        assert stored(spark, tmp_path, "fold_predictions").probability.between(0, 1).all()
 
 
 def test_a_winning_model_can_be_used_as_a_saved_model(spark, small_dir, tmp_path):
@@ -235,13 +208,20 @@ def test_sensor_ablation(spark, medium_dir, medium):
         assert table.mean_f2[sensors] == pytest.approx(exact[:, 1].mean(), abs=0.002)
 
 
-def test_decision_regions_in_the_component_plane(spark, medium_dir, medium):
-    mesh = frame(detectors.component_decision_regions(spark, medium_dir, "logistic", step=0.25))
+@pytest.mark.parametrize("family", [*STANDARD_DETECTORS, "svm_rbf"])
+def test_decision_regions_in_the_component_plane(spark, medium_dir, medium, family):
+    mesh = frame(detectors.component_decision_regions(spark, medium_dir, family, step=0.25))
     x, labels = xy(medium.train)
     plane, _ = brute_force.standardize(*brute_force.project(x, x, 2))
     for axis, values in zip((mesh.x1, mesh.x2), plane.T):
         ticks = np.arange(values.min() - 1, values.max() + 1, 0.25)
         np.testing.assert_allclose(np.unique(axis), ticks, atol=1e-9)
     assert len(mesh) == mesh.x1.nunique() * mesh.x2.nunique()
-    exact = exact_scores(STANDARD_DETECTORS["logistic"], plane, labels, mesh[["x1", "x2"]].values)
-    np.testing.assert_allclose(mesh.score, 1 / (1 + np.exp(-exact)), atol=1e-3)
+    detector = STANDARD_DETECTORS.get(family, Svm(0.1, 0.5))
+    exact = exact_scores(detector, plane, labels, mesh[["x1", "x2"]].values)
+    assert (mesh.prediction == (exact > 0)).mean() > 0.95
+    if family == "logistic":
+        np.testing.assert_allclose(mesh.score, 1 / (1 + np.exp(-exact)), atol=1e-3)
+    else:
+        errors = np.abs(mesh.score - exact - (0.5 if family in ("knn", "forest") else 0))
+        assert errors.mean() < (1e-6 if family in ("adaline", "knn") else 0.05)

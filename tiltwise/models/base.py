@@ -1,6 +1,5 @@
 """What all detector families share: training rows, fits, and the shape of their predictions."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from tiltwise.functions.scalars import double
 from tiltwise.operators.batches import to_matrix, use_all_cores, vector
 from tiltwise.operators.moments import Moments, grouped_moments
+from tiltwise.operators.ordering import top_rows
 from tiltwise.schema import FEATURES
 from tiltwise.session import broadcast_if_small, small_table
 
@@ -87,18 +87,26 @@ class TrainingSet:
         return self._unions[held_out, label]
 
     def draw(self, n: int, held_outs: Collection[frozenset[int]]) -> dict[frozenset, np.ndarray]:
-        """Features of up to ``n`` random rows outside each set of folds.
+        """Features of up to ``n`` random rows outside each set of folds, the classes in turn.
 
-        Every row has a hashed lot, and the lowest lots win. Only rows under a threshold are
-        fetched, set so that even the smallest fit finds a few more than it needs.
+        Every row has a hashed lot, and the ``n`` lowest of each fold and class are fetched. Lots
+        that are far too high for that stay out of the shuffle.
         """
-        share = (n + 8 * math.sqrt(n)) / min(map(self.count, held_outs))
-        lot = f"shiftrightunsigned(xxhash64('draw', recording_id), 11) / {double(2**53)}"
-        rows = self.vectors().selectExpr("row_fold", f"{lot} AS lot", "x")
-        at_most = 4 * math.ceil(share * self.count())
-        pool = rows.where(f"lot < {double(share)}").limit(at_most).toArrow().sort_by("lot")
+        shares = ", ".join(
+            f"{2 * fold + label}L, {double((2 * n + 64) / moments.count)}"
+            for (fold, label), moments in self._moments.items()
+        )
+        rows = self.vectors().selectExpr("*", "xxhash64('draw', recording_id) / pow(2, 64) AS lot")
+        rows = rows.where(f"lot + 0.5 < map({shares})[2L * row_fold + label]")
+        pool = top_rows(rows, ["row_fold", "label"], "lot", n).toArrow().sort_by("lot")
         x, folds = to_matrix(pool["x"]), pool["row_fold"].to_numpy()
-        return {held_out: x[~np.isin(folds, [*held_out])][:n] for held_out in held_outs}
+        draws = {}
+        for held_out in held_outs:
+            own = ~np.isin(folds, [*held_out])
+            is_fall = pool["label"].to_numpy()[own] == 1
+            turns = np.where(is_fall, is_fall.cumsum(), (~is_fall).cumsum())
+            draws[held_out] = x[own][np.argsort(turns, kind="stable")[:n]]
+        return draws
 
     def vectors(self) -> DataFrame:
         return model_rows(self.rows, self.features)

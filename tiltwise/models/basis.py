@@ -1,12 +1,14 @@
 """The columns that a margin is linear in."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tiltwise.operators.moments import Scaler
 
 _KERNEL_JITTER = 1e-8
+# Smaller similarities change nothing, and their products would be slow subnormal numbers.
+_LOWEST_EXPONENT = -60.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,13 +27,18 @@ class Basis:
     def size(self) -> int:
         return 1 + len(self.scaler.center if self.landmarks is None else self.landmarks)
 
+    def with_landmarks(self, x: np.ndarray) -> "Basis":
+        """This radial basis with more feature rows as landmarks, in single precision for travel."""
+        landmarks = np.vstack([self.landmarks, self.scaler.apply(x)], dtype=np.float32)
+        return replace(self, landmarks=landmarks)
+
     def norm(self) -> np.ndarray:
         """The matrix of a margin function's squared norm, in which the intercept plays no part."""
         norm = np.zeros((self.size, self.size))
         norm[:-1, :-1] = np.eye(self.size - 1)
         if self.landmarks is not None:
             distances = _squared_distances(self.landmarks, self.landmarks)[:, :-1]
-            norm[:-1, :-1] = np.exp(-self.gamma * distances) + _KERNEL_JITTER * norm[:-1, :-1]
+            norm[:-1, :-1] = _similarities(distances, self.gamma) + _KERNEL_JITTER * norm[:-1, :-1]
         return norm
 
 
@@ -52,13 +59,19 @@ class Expansion:
             if basis.landmarks is not self._landmarks:
                 self._distances = _squared_distances(basis.scaler.apply(self._x), basis.landmarks)
                 self._columns = np.empty_like(self._distances)
-            np.exp(np.multiply(self._distances, -basis.gamma, out=self._columns), out=self._columns)
+            _similarities(self._distances, basis.gamma, self._columns)
         self._basis, self._landmarks = basis, basis.landmarks
         return self._columns
 
 
+def _similarities(distances: np.ndarray, gamma: float, out: np.ndarray | None = None) -> np.ndarray:
+    out = np.multiply(distances, -gamma, out=out)
+    return np.exp(np.maximum(out, _LOWEST_EXPONENT, out=out), out=out)
+
+
 def _squared_distances(points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """One column per landmark, then one of zeros, which the kernel turns into the ones."""
+    points, landmarks = np.asarray(points, float), np.asarray(landmarks, float)
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
     right = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
     return left @ np.vstack([right, np.zeros(right.shape[1])]).T

@@ -1,0 +1,98 @@
+"""Radial machines whose landmarks follow the margin.
+
+The exact machine is a sum of kernels around its support vectors. So a machine is first fitted
+roughly on a few landmarks of each class. Rows that press on its margin and that those landmarks
+span badly are then drawn as further landmarks, and the fit goes on from where it stood.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from tiltwise.models.basis import Expansion
+from tiltwise.models.newton import Descent, descend
+from tiltwise.models.passes import Block, TrainingPasses, mixed
+
+_FIRST_LANDMARKS, _GROWTH, _FEW = 128, 4, 1 / 16
+_ROUGH_TOLERANCE = 0.02
+# Rows about this near to a rough margin may turn out to be support vectors.
+_MARGIN_BLUR = 0.1
+# No more landmarks are drawn once all the rest together promise less than this share of the
+# objective, and less than this amount. The amount makes large data use every landmark allowed.
+_NEGLIGIBLE_SHARE, _NEGLIGIBLE_GAIN = 1e-3, 1.0
+
+# The gain of all rows, how many rows are wanted, and for the best: priority, gain and features.
+Draw = tuple[float, int, np.ndarray]
+
+
+def n_first_landmarks(n_landmarks: int) -> int:
+    return min(_FIRST_LANDMARKS, -(-n_landmarks // _GROWTH))
+
+
+def descend_adding_landmarks(
+    passes: TrainingPasses, descents: Sequence[Descent], limits: Sequence[int]
+) -> list[Descent]:
+    """Finish the descents. A radial one may grow to its limit of landmarks; others have limit 0."""
+    descents = list(descents)
+    growing = range(len(descents))
+    while growing := [i for i in growing if descents[i].basis.size - 1 < limits[i]]:
+        descend(passes, [descents[i] for i in growing], _ROUGH_TOLERANCE)
+        searches = [_Search(descents[i], limits[i]) for i in growing]
+        found = passes.run(searches, _draw, merge=_merge)
+        for i, landmarks in zip(growing, found):
+            descents[i] = _extended(descents[i], landmarks)
+        # A margin that many new landmarks move has other support vectors, so it is searched again.
+        growing = [i for i, new in zip(growing, found) if _FEW * descents[i].basis.size < len(new)]
+    descend(passes, descents)
+    return descents
+
+
+@dataclass(eq=False)
+class _Search:
+    """A draw of up to ``n`` rows, each with a chance in proportion to its gain as a landmark."""
+
+    descent: Descent
+    limit: int
+
+    def __post_init__(self):
+        n_landmarks, n_features = self.descent.basis.landmarks.shape
+        self.held_out = self.descent.held_out
+        self.n = min(self.limit, _GROWTH * n_landmarks) - n_landmarks
+        self.summary_bytes = 8 * self.n * (2 + n_features)
+
+    def draw(self, block: Block, columns: np.ndarray) -> Draw:
+        """A row gains half its squared dual weight times the unspanned share of its kernel."""
+        fit, basis = self.descent, self.descent.basis
+        shortfalls = 1 - (2 * block.labels - 1) * (columns @ fit.weights)
+        pressures = (1 + shortfalls / np.hypot(shortfalls, _MARGIN_BLUR)) / 2
+        spanned = columns[:, :-1] @ np.linalg.inv(np.linalg.cholesky(basis.norm()[:-1, :-1])).T
+        unspanned = np.maximum(1 - np.einsum("ij,ij->i", spanned, spanned), 0)
+        gains = (fit.row_weights(block.labels) * pressures) ** 2 * unspanned / 2
+        lots = ((mixed(block.ids, basis.size) >> np.uint64(12)) + 0.5) / 2**52
+        rows = np.column_stack([gains / -np.log(lots), gains, block.x])
+        return _merge((gains.sum(), self.n, rows))
+
+    def finish(self, total: Draw) -> np.ndarray:
+        gain, _, rows = total
+        still_open = gain - np.cumsum(rows[:, 1]) + rows[:, 1]
+        negligible = min(_NEGLIGIBLE_SHARE * self.descent.objective, _NEGLIGIBLE_GAIN)
+        return rows[still_open > negligible, 2:]
+
+
+def _draw(block: Block, searches: list[_Search]) -> Iterator[Draw]:
+    rows = Expansion(block.x)
+    return (search.draw(block, rows.columns(search.descent.basis)) for search in searches)
+
+
+def _merge(*draws: Draw) -> Draw:
+    gains, (n, *_), parts = zip(*draws)
+    rows = np.concatenate(parts)
+    return sum(gains), n, rows[np.argsort(-rows[:, 0])[:n]]
+
+
+def _extended(descent: Descent, x: np.ndarray) -> Descent:
+    if not len(x):
+        return descent
+    start = np.insert(descent.weights, -1, np.zeros(len(x)))
+    return replace(descent, basis=descent.basis.with_landmarks(x), start=start)

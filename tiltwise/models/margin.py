@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame
 from tiltwise.functions.scalars import sigmoid
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.basis import Basis, Expansion
+from tiltwise.models.landmarks import descend_adding_landmarks, n_first_landmarks
 from tiltwise.models.losses import HINGE, LOGISTIC, Loss
-from tiltwise.models.newton import Descent, descend
+from tiltwise.models.newton import Descent
+from tiltwise.models.passes import TrainingPasses
 from tiltwise.models.quadratic import minimize_quadratic
 from tiltwise.operators.batches import to_matrix
 from tiltwise.operators.moments import Moments
 from tiltwise.schema import FALL_WEIGHT
 
 TERM_COLUMNS = "term string, center double, scale double, coefficient double"
+N_LANDMARKS = 512
 
 # Stands for the endless margin that a fit tends to when its rows are all of one class.
 _CERTAIN_MARGIN = 40.0
@@ -66,13 +69,14 @@ class Logistic(MarginDetector):
 class Svm(MarginDetector):
     """``c`` times the summed weighted hinge loss, plus half the squared norm.
 
-    With ``gamma`` the kernel is radial and the margin is spanned by ``n_landmarks`` random
-    training rows. Every training row enters the loss either way.
+    With ``gamma`` the kernel is radial and the margin is spanned by up to ``n_landmarks`` training
+    rows: some of each class, then those that matter most to the margin. Every training row enters
+    the loss either way.
     """
 
     c: float
     gamma: float | None = None
-    n_landmarks: int = 512
+    n_landmarks: int = N_LANDMARKS
     penalty: ClassVar[str] = "l2"
     loss: ClassVar[Loss] = HINGE
 
@@ -135,9 +139,11 @@ class FittedMargins(Fitted):
                 settings = (detector.loss, detector.penalty, detector.c, detector.fall_weight)
                 descents[index] = Descent(basis, held_out, *settings)
         if descents:
-            descend(training, list(descents.values()))
-        for index, descent in descents.items():
-            models[index] = MarginModel(descent.basis, descent.weights, descent.objective)
+            limits = [_n_landmarks(self.fits[index].detector) for index in descents]
+            with TrainingPasses(training, len(descents)) as passes:
+                finished = descend_adding_landmarks(passes, list(descents.values()), limits)
+            for index, descent in zip(descents, finished):
+                models[index] = MarginModel(descent.basis, descent.weights, descent.objective)
         self.models = [models[index] for index in range(len(self.fits))]
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
@@ -165,12 +171,16 @@ def _constant_model(basis: Basis, is_fall: bool) -> MarginModel:
     return MarginModel(basis, np.append(np.zeros(basis.size - 1), intercept), 0.0)
 
 
+def _n_landmarks(detector: MarginDetector) -> int:
+    return 0 if getattr(detector, "gamma", None) is None else detector.n_landmarks
+
+
 def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, Basis]]:
-    """Each fit's index and basis, ordered so that fits which share a basis are neighbours."""
+    """Each fit's index and first basis, ordered so that fits which share one are neighbours."""
     members = {}
     for index, fit in enumerate(fits):
         gamma = getattr(fit.detector, "gamma", None)
-        n_landmarks = 0 if gamma is None else fit.detector.n_landmarks
+        n_landmarks = n_first_landmarks(_n_landmarks(fit.detector))
         members.setdefault((fit.held_out, n_landmarks), {}).setdefault(gamma, []).append(index)
     most_landmarks = max(n_landmarks for _, n_landmarks in members)
     draws = training.draw(most_landmarks, {fit.held_out for fit in fits}) if most_landmarks else {}

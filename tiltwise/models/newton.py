@@ -7,13 +7,11 @@ one with a first-order method reads the data a hundred times for each.
 
 import logging
 import math
-import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tiltwise.models.base import TrainingSet
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import Loss
 from tiltwise.models.passes import Block, TrainingPasses
@@ -24,6 +22,7 @@ _log = logging.getLogger(__name__)
 MAX_PASSES = 200
 
 _WIDTH_SHRINK = 0.2
+_WARM_WIDTH = 0.1
 
 # Early hinge steps may overshoot by this factor; insisting on descent doubles the passes.
 _OVERSHOOT = 2.0
@@ -35,7 +34,7 @@ class Descent:
     """Minimises ``c`` times the weighted loss outside ``held_out``, plus an L1 or L2 penalty.
 
     ``path`` holds the iterates; the last is a trial until a pass has confirmed it. ``weights``
-    are the best so far, and ``objective`` is their value.
+    are the best so far, and ``objective`` is their value. A ``start`` should be near the minimum.
     """
 
     basis: Basis
@@ -44,16 +43,21 @@ class Descent:
     penalty: str
     c: float
     fall_weight: float
+    start: np.ndarray | None = None
 
     def __post_init__(self):
-        self.path, self.widths = [np.zeros(self.basis.size)], [1.0]
+        self.path = [np.zeros(self.basis.size) if self.start is None else self.start]
+        self.widths = [1.0 if self.start is None else _WARM_WIDTH]
         self.weights, self.objective, self.done = self.path[0], math.inf, False
         self.summary_bytes = 8 * (self.basis.size + 2) ** 2 // 2
         self._merit = math.inf
 
+    def row_weights(self, labels: np.ndarray) -> np.ndarray:
+        return self.c * np.where(labels, self.fall_weight, 1.0)
+
     def summarize(self, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """A block's share of the loss, the gradient and the Hessian's upper half at the trial."""
-        targets, weights = 2.0 * labels - 1, self.c * np.where(labels, self.fall_weight, 1.0)
+        targets, weights = 2.0 * labels - 1, self.row_weights(labels)
         path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
         terms = self.loss.terms(path @ columns.T * targets, self.widths)
         totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
@@ -74,12 +78,14 @@ class Descent:
         penalty = point @ l2 @ point / 2 + l1 @ np.abs(point)
         return loss + penalty, smoothed + penalty, gap, gain, goal
 
-    def advance(self, objective: float, merit: float, gap: float, gain: float, goal: np.ndarray):
+    def advance(self, findings: tuple, tolerance: float | None = None) -> None:
         """Step back, stop or step on, given what ``finish`` found."""
+        objective, merit, gap, gain, goal = findings
+        self.done = False
         if objective <= self.objective:
             self.weights, self.objective = self.path[-1], float(objective)
         lenient = not self.loss.is_smooth and len(self.path) < _OVERSHOOT_STEPS
-        allowed = self.loss.tolerance * self.objective
+        allowed = (tolerance or self.loss.tolerance) * self.objective
         if not merit <= self._merit * (_OVERSHOOT if lenient else 1.0):
             self.path[-1] = (self.path[-2] + self.path[-1]) / 2
         elif gain + gap <= allowed:
@@ -95,17 +101,18 @@ class Descent:
         return ~np.tri(self.basis.size, k=-1, dtype=bool)
 
 
-def descend(training: TrainingSet, descents: Sequence[Descent]) -> None:
+def descend(
+    passes: TrainingPasses, descents: Sequence[Descent], tolerance: float | None = None
+) -> None:
     """Run the descents to their ends. Neighbours with the same basis share its expansion."""
-    with TrainingPasses(training, len(descents)) as passes:
-        for number in range(1, MAX_PASSES + 1):
-            _log.info("Pass %d: %d fits unfinished", number, len(descents))
-            for descent, findings in zip(descents, passes.run(descents, _summarize)):
-                descent.advance(*findings)
-            descents = [descent for descent in descents if not descent.done]
-            if not descents:
-                return
-    warnings.warn(f"{len(descents)} fits still improved after {MAX_PASSES} passes.", stacklevel=2)
+    for number in range(1, MAX_PASSES + 1):
+        _log.info("Pass %d: %d fits unfinished", number, len(descents))
+        for descent, findings in zip(descents, passes.run(descents, _summarize)):
+            descent.advance(findings, tolerance)
+        descents = [descent for descent in descents if not descent.done]
+        if not descents:
+            return
+    raise ArithmeticError(f"{len(descents)} fits did not converge in {MAX_PASSES} passes.")
 
 
 def _summarize(block: Block, descents: list[Descent]) -> Iterator[np.ndarray]:

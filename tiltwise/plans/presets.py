@@ -1,6 +1,6 @@
 """The settings of the fall study: standard detectors, five searches and eleven curves."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tiltwise.models.base import Detector
 from tiltwise.models.forest import RandomForest
@@ -29,6 +29,11 @@ class Grid:
     def detectors(self) -> list[Detector]:
         return [detector for sweep in self.sweeps for detector in sweep]
 
+    def with_settings(self, **settings) -> "Grid":
+        """This grid with some further settings changed in every detector."""
+        sweeps = (tuple(replace(detector, **settings) for detector in own) for own in self.sweeps)
+        return replace(self, sweeps=tuple(sweeps))
+
 
 def of_family(presets: dict, family: str):
     """Look up a family's entry in ``STANDARD_DETECTORS`` or ``SEARCHES``."""
@@ -53,6 +58,7 @@ STANDARD_DETECTORS = {
     "knn": NearestNeighbours(k=10, p=2, n_components=N_COMPONENTS),
     "forest": RandomForest(n_trees=100, max_depth=4, min_leaf=2, ccp_alpha=0.001),
 }
+RADIAL_SVM = Svm(c=0.1, gamma=0.005)
 
 # The parameter values, folds and features of each family's search.
 SEARCHES = {
@@ -93,9 +99,7 @@ SEARCHES = {
         ("kernel", "c", "gamma"),
         (
             parameter_grid(Svm, c=[step / 1000 for step in range(1, 11)]),
-            parameter_grid(
-                Svm, c=[0.1, 0.25, 0.5, 0.9], gamma=[0.001, 0.0025, 0.003], n_landmarks=[256]
-            ),
+            parameter_grid(Svm, c=[0.1, 0.25, 0.5, 0.9], gamma=[0.001, 0.0025, 0.003]),
         ),
         SHUFFLED_FOLDS,
         FEATURES_WITH_IDS,
@@ -107,7 +111,6 @@ SEARCHES = {
 _COSTS = [0.001, 0.01, 0.1, 1, 10, 100]
 
 # The points and folds of the validation curves, one sweep per curve.
-# Radial machines need more landmarks the higher their cost, as their margin then bends more.
 CURVES = {
     "adaline_alpha": Grid(
         ("penalty", "step", "alpha"),
@@ -147,12 +150,12 @@ CURVES = {
     ),
     "svm_rbf_gamma": Grid(
         ("step", "gamma"),
-        (parameter_grid(Svm, c=[0.1], n_landmarks=[128], gamma=log_steps(-4, 0, 100)),),
+        (parameter_grid(Svm, c=[0.1], gamma=log_steps(-4, 0, 100)),),
         Folds(5, seed=17),
     ),
     "svm_rbf_cost": Grid(
         ("step", "c"),
-        (parameter_grid(Svm, gamma=[0.005], n_landmarks=[512], c=_COSTS),),
+        (parameter_grid(Svm, gamma=[0.005], c=_COSTS),),
         Folds(5, seed=17),
     ),
     "svm_linear_cost": Grid(("step", "c"), (parameter_grid(Svm, c=_COSTS),), Folds(5, seed=17)),
