@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import frame, xy
-from tiltwise.operators.cells import Cells
+from tiltwise.operators import distances
 from tiltwise.operators.neighbours import NeighbourIndex
 from tiltwise.plans import detectors
 from tiltwise.session import small_table
@@ -29,60 +29,74 @@ def awkward_spaces(n: int, seed: int) -> list[np.ndarray]:
     return [random.normal(size=(n, 6)), random.integers(0, 5, (n, 3)) * 1.0, crowded, stretched]
 
 
+def query_rows(spark, p: str, *spaces: np.ndarray):
+    return point_rows(spark, *spaces).selectExpr("*", f"explode(array({p})) AS p")
+
+
 @pytest.mark.parametrize(
-    ("k", "cell_rows", "tile_rows"), [(7, 30, 20), (25, 8, 500), (3, 999, 150)]
+    ("k", "region_rows", "tile_rows"), [(7, 30, 20), (25, 8, 500), (3, 999, 150), (5, 999, 999)]
 )
-def test_search_is_exact_for_any_cells_and_tiles(spark, k, cell_rows, tile_rows):
-    examples, queries = awkward_spaces(400, 1) * 2, awkward_spaces(90, 2) * 2
-    powers = [1] * 4 + [2] * 4
-    index = NeighbourIndex(point_rows(spark, *examples), k, powers, cell_rows, tile_rows)
-    found = index.search(point_rows(spark, *queries)).selectExpr(
-        "space", "recording_id", "neighbours.neighbour_id", "neighbours.distance"
+def test_search_is_exact_for_any_regions_and_tiles(spark, k, region_rows, tile_rows):
+    examples, queries = awkward_spaces(400, 1), awkward_spaces(90, 2)
+    index = NeighbourIndex(point_rows(spark, *examples), k, len(examples), region_rows, tile_rows)
+    found = index.search(query_rows(spark, "1, 2", *queries)).selectExpr(
+        "space", "p", "recording_id", "neighbours.neighbour_id", "neighbours.distance"
     )
-    for space, rows in frame(found, "recording_id").groupby("space"):
-        ids, distances = brute_force.neighbours(examples[space], queries[space], k, powers[space])
+    searches = frame(found, "recording_id").groupby(["space", "p"])
+    for (space, p), rows in searches:
+        ids, lengths = brute_force.neighbours(examples[space], queries[space], k, p)
         np.testing.assert_array_equal(np.stack(rows.neighbour_id), ids)
-        np.testing.assert_allclose(np.stack(rows.distance), distances)
-    assert space == len(powers) - 1
+        np.testing.assert_allclose(np.stack(rows.distance), lengths)
+    assert len(searches) == 2 * len(examples)
 
 
 def test_fewer_examples_than_neighbours_wanted(spark):
-    index = NeighbourIndex(point_rows(spark, np.array([[3.0, 0.0], [2.0, 2.0]])), 10, [1])
-    (row,) = index.search(point_rows(spark, np.zeros((1, 2)))).collect()
+    index = NeighbourIndex(point_rows(spark, np.array([[3.0, 0.0], [2.0, 2.0]])), 10)
+    (row,) = index.search(query_rows(spark, "1", np.zeros((1, 2)))).collect()
     assert [tuple(neighbour) for neighbour in row.neighbours] == [(3.0, 0, 0), (4.0, 1, 1)]
 
 
-def test_a_query_visits_few_of_many_cells():
-    points = np.random.default_rng(0).normal(size=(20_000, 3))
-    rows, _, _ = Cells.around(points, depth=8).nearby(points[:500], np.full(500, 0.2), p=2)
-    assert 0 < len(rows) / 500 < 8
+@pytest.mark.parametrize("p", [1, 2])
+def test_a_task_compares_a_query_with_few_of_its_examples(monkeypatch, p):
+    known, queries = np.split(np.random.default_rng(0).normal(size=(20_200, 3)), [20_000])
+    sizes, shortlists = [], distances._shortlists
+
+    def counted(points, radii, others, *settings):
+        sizes.append(len(points) * len(others))
+        return shortlists(points, radii, others, *settings)
+
+    monkeypatch.setattr(distances, "_shortlists", counted)
+    _, found, _ = distances.Tile(known).nearest(queries, np.full(200, np.inf), 1.0, 10, p)
+    np.testing.assert_array_equal(found, brute_force.neighbours(known, queries, 10, p)[0].ravel())
+    assert sum(sizes) < 0.1 * len(known) * len(queries)
 
 
 def test_a_measured_reach_keeps_its_recall(spark):
     examples, queries = np.split(np.random.default_rng(4).normal(size=(4300, 8)), [4000])
-    index = NeighbourIndex(point_rows(spark, examples), 10, [2], cell_rows=64)
-    reach = index.reach_for_recall(point_rows(spark, queries[:150]), 0.96)
-    found = index.search(point_rows(spark, queries), reach)
-    distances = np.stack(
+    index = NeighbourIndex(point_rows(spark, examples), 10, region_rows=64)
+    reach = index.reach_for_recall(query_rows(spark, "2", queries), 0.96, n_probes=150)
+    found = index.search(query_rows(spark, "2", queries), reach)
+    lengths = np.stack(
         frame(found.select("recording_id", "neighbours.distance"), "recording_id").distance
     )
     _, exact = brute_force.neighbours(examples, queries, 10, 2)
     assert reach < 0.6
-    assert 0.93 < (distances <= exact[:, -1:] + 1e-12).mean() < 1
+    assert 0.93 < (lengths <= exact[:, -1:] + 1e-12).mean() < 1
 
 
 @pytest.mark.parametrize(
     ("job", "p"),
     [(detectors.knn_manhattan_predictions, 1), (detectors.knn_euclidean_predictions, 2)],
 )
-def test_predictions_match_brute_force(spark, medium_dir, medium, job, p):
+@pytest.mark.parametrize("settings", [{}, {"region_rows": 100}])
+def test_predictions_match_brute_force(spark, medium_dir, medium, job, p, settings):
     x, labels = xy(medium.train)
-    nearest, distances = brute_force.neighbours(*brute_force.project(x, xy(medium.test)[0]), 10, p)
-    predictions = frame(job(spark, medium_dir), "recording_id")
+    nearest, lengths = brute_force.neighbours(*brute_force.project(x, xy(medium.test)[0]), 10, p)
+    predictions = frame(job(spark, medium_dir, **settings), "recording_id")
     np.testing.assert_array_equal(predictions.label, medium.test.label)
     np.testing.assert_allclose(predictions.probability, labels[nearest].mean(axis=1))
     np.testing.assert_array_equal(predictions.prediction, labels[nearest].sum(axis=1) > 5)
-    np.testing.assert_allclose(predictions.kth_distance, distances[:, -1])
+    np.testing.assert_allclose(predictions.kth_distance, lengths[:, -1])
 
 
 def test_approximate_neighbours_are_true_training_rows(spark, medium_dir, medium):
@@ -94,4 +108,5 @@ def test_approximate_neighbours_are_true_training_rows(spark, medium_dir, medium
     true = np.linalg.norm(examples[places] - queries.repeat(10, axis=0), axis=1)
     np.testing.assert_allclose(found.distance, true)
     tenth = brute_force.neighbours(examples, queries, 10, 2)[1][:, -1]
-    assert (true <= tenth.repeat(10) + 1e-9).mean() >= 0.9
+    # A few true neighbours are missed, which shows that cells were skipped.
+    assert 0.9 <= (true <= tenth.repeat(10) + 1e-9).mean() < 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame
 
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.operators.batches import to_matrix, to_vectors, use_all_cores
-from tiltwise.operators.neighbours import NeighbourIndex
+from tiltwise.operators.neighbours import REGION_ROWS, NeighbourIndex
 
 
 @dataclass(frozen=True)
 class NearestNeighbours(Detector):
-    """``p`` is 1 for Manhattan and 2 for Euclidean distance. A tied vote is no fall."""
+    """``p`` is 1 for Manhattan and 2 for Euclidean distance. A tied vote is no fall.
+
+    ``region_rows`` is how many training rows a task searches; it never changes a result.
+    """
 
     k: int
     p: int = 2
     n_components: int = 15
+    region_rows: int = REGION_ROWS
 
     @staticmethod
     def fit_many(training: TrainingSet, fits: Sequence[Fit]) -> "FittedNeighbours":
@@ -28,11 +32,15 @@ class NearestNeighbours(Detector):
 
 
 class _Space(NamedTuple):
-    """What decides a row's neighbours. Fits that differ only in k share one search."""
+    """What decides a row's point. Fits that differ only in k and distance share their points."""
 
     held_out: frozenset[int]
     n_components: int
-    p: int
+
+
+def vote_share(k: int | str) -> str:
+    """SQL for the share of falls among the first ``k`` of a row's ``neighbours``."""
+    return f"size(array_remove(slice(neighbours.label, 1, {k}), 0)) / least({k}, size(neighbours))"
 
 
 class FittedNeighbours(Fitted):
@@ -44,28 +52,37 @@ class FittedNeighbours(Fitted):
 
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         super().__init__(training, fits)
-        spaces = [_Space(fit.held_out, fit.detector.n_components, fit.detector.p) for fit in fits]
+        spaces = [_Space(fit.held_out, fit.detector.n_components) for fit in fits]
         self._spaces = list(dict.fromkeys(spaces))
-        self._votes = [(self._spaces.index(own), fit.detector.k) for own, fit in zip(spaces, fits)]
+        self._votes = [
+            (self._spaces.index(own), fit.detector.p, fit.detector.k)
+            for own, fit in zip(spaces, fits)
+        ]
         self.components = {
             held_out: training.moments(held_out).principal_components()
             for held_out in {fit.held_out for fit in fits}
         }
-        self._index = NeighbourIndex(
-            self._points(use_all_cores(training.vectors()), held_out=False),
-            k=max(k for _, k in self._votes),
-            powers=[space.p for space in self._spaces],
-        )
+
+    def examples(self) -> DataFrame:
+        """The training rows of each ``space`` as points."""
+        return self._points(use_all_cores(self.training.vectors()), held_out=False)
+
+    @cached_property
+    def _index(self) -> NeighbourIndex:
+        region_rows = min(fit.detector.region_rows for fit in self.fits)
+        most_votes = max(k for *_, k in self._votes)
+        return NeighbourIndex(self.examples(), most_votes, len(self._spaces), region_rows)
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
-        found = self._index.search(self._points(rows, held_out=True if held_out_only else None))
-        n_votes = "least(k, size(neighbours))"
+        points = self._points(rows, held_out=True if held_out_only else None)
+        powers = ", ".join(sorted({str(p) for _, p, _ in self._votes}))
+        found = self._index.search(points.selectExpr("*", f"explode(array({powers})) AS p"))
         return (
-            self._tagged(found, ["space"], "space int, k int", self._votes)
+            self._tagged(found, ["space", "p"], "space int, p int, k int", self._votes)
             .selectExpr(
                 "*",
-                f"size(array_remove(slice(neighbours.label, 1, k), 0)) / {n_votes} AS probability",
-                f"element_at(neighbours, {n_votes}).distance AS kth_distance",
+                f"{vote_share('k')} AS probability",
+                "element_at(neighbours, least(k, size(neighbours))).distance AS kth_distance",
             )
             .selectExpr("*", "probability AS score", "int(probability > 0.5) AS prediction")
             .drop("neighbours", "k")

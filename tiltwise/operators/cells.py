@@ -1,4 +1,4 @@
-"""A k-d partition of space that tells Spark which rows have to meet.
+"""A k-d partition of space, and the boxes around what its cells really hold.
 
 Only the amount of work depends on where the borders lie; search results never do.
 """
@@ -7,63 +7,63 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Rounding must not hide a cell whose nearest point lies exactly on the search radius.
-_RADIUS_SLACK = 1 + 1e-9
+# Rounding must not hide a box whose nearest point lies exactly on the search radius.
+_GAP_SLACK = 1 - 1e-9
+_GAPS_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True, eq=False)
 class Cells:
-    """``2 ** depth`` boxes. Box i splits into 2i and 2i + 1 at ``cut[i]`` along ``axis[i]``.
+    """``2 ** depth`` cells. Part i splits into 2i and 2i + 1 at ``cut[i]`` along ``axis[i]``.
 
-    The whole space is box 1; ``low`` and ``high`` bound each box along its own axis.
+    The whole space is part 1. Cells are numbered from 0, and those with near numbers lie near.
     """
 
     depth: int
     axis: np.ndarray
     cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
     @classmethod
     def around(cls, sample: np.ndarray, depth: int) -> "Cells":
         """Halve ``sample`` again and again along its widest axis."""
-        cells = cls(depth, np.zeros(2**depth, int), *np.zeros((3, 2**depth)))
-        everywhere = np.full(sample.shape[1], np.inf)
-        boxes = [(1, sample, -everywhere, everywhere)]
-        while boxes:
-            box, points, low, high = boxes.pop()
-            if box >= 2**depth:
-                continue
-            axis = points.std(axis=0).argmax() if len(points) else 0
-            middle = np.median(points[:, axis]) if len(points) else 0.0
-            cut = np.clip(middle, low[axis], high[axis])
-            cells.axis[box], cells.cut[box] = axis, cut
-            cells.low[box], cells.high[box] = low[axis], high[axis]
-            above, on_axis = points[:, axis] > cut, np.arange(len(low)) == axis
-            boxes.append((2 * box, points[~above], low, np.where(on_axis, cut, high)))
-            boxes.append((2 * box + 1, points[above], np.where(on_axis, cut, low), high))
+        cells = cls(depth, np.zeros(2**depth, int), np.zeros(2**depth))
+        parts = [(1, sample)]
+        while parts:
+            part, points = parts.pop()
+            if part < 2**depth and len(points):
+                axis = cells.axis[part] = points.std(axis=0).argmax()
+                cells.cut[part] = np.median(points[:, axis])
+                above = points[:, axis] > cells.cut[part]
+                parts += [(2 * part, points[~above]), (2 * part + 1, points[above])]
         return cells
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
-        rows, boxes = np.arange(len(points)), np.ones(len(points), int)
+        rows, parts = np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
-            boxes = 2 * boxes + (points[rows, self.axis[boxes]] > self.cut[boxes])
-        return boxes
+            parts = 2 * parts + (points[rows, self.axis[parts]] > self.cut[parts])
+        return parts - 2**self.depth
 
-    def nearby(
-        self, points: np.ndarray, radii: np.ndarray, p: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, cell and gap for each cell but its own that lies within a point's radius."""
-        rows, boxes = np.arange(len(points)), np.ones(len(points), int)
-        gaps, limits = np.zeros(len(points)), (radii * _RADIUS_SLACK) ** p
-        for _ in range(self.depth):
-            value, cut = points[rows, self.axis[boxes]], self.cut[boxes]
-            outside = np.abs(value - np.clip(value, self.low[boxes], self.high[boxes]))
-            far_gaps = gaps + (np.abs(value - cut) ** p - outside**p)
-            near, crosses = 2 * boxes + (value > cut), far_gaps <= limits[rows]
-            rows = np.concatenate([rows, rows[crosses]])
-            boxes = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        away = slice(len(points), None)
-        return rows[away], boxes[away], gaps[away] ** (1 / p)
+
+@dataclass(frozen=True, eq=False)
+class Boxes:
+    """The extent on every axis of the points in each of some ``cells``, a row for each cell."""
+
+    cells: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def within(self, points: np.ndarray, radii: np.ndarray, reach: float, p: int) -> np.ndarray:
+        """Which boxes come within the share ``reach`` of each point's radius: boxes by points."""
+        radii = np.multiply(radii, reach, out=radii.copy(), where=np.isfinite(radii))
+        is_near = np.empty((len(self.cells), len(points)), bool)
+        step = max(_GAPS_AT_ONCE // len(self.cells), 64)
+        for start in range(0, len(points), step):
+            part = slice(start, start + step)
+            total, gaps = np.zeros((2, *is_near[:, part].shape))
+            for values, low, high in zip(points[part].T.copy(), self.low.T, self.high.T):
+                np.minimum(np.maximum(values, low[:, None], out=gaps), high[:, None], out=gaps)
+                gaps -= values
+                total += np.square(gaps, out=gaps) if p == 2 else np.abs(gaps, out=gaps)
+            is_near[:, part] = total * _GAP_SLACK <= radii[part] ** p
+        return is_near

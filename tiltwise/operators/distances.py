@@ -1,53 +1,132 @@
 """The nearest of a bounded set of points, as one task of the neighbour join finds them."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 
-_POINTS_AT_ONCE = 256
+from tiltwise.operators.cells import Boxes, Cells
+
+# A point first searches a block of so many cells around it, which bounds its radius.
+_HOME_CELLS = 4
+_POINTS_AT_ONCE = 8192
 
 # Few enough distances to stay in the processor's cache.
 _DISTANCES_AT_ONCE = 65_536
 
+# Point indexes, known indexes and distances.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Tile:
+    """``known`` points in cells of a few times the root of their number."""
+
+    def __init__(self, known: np.ndarray):
+        self._known = known
+        depth = max(round(math.log2(len(known)) / 2) - 1, 0)
+        self._cells = Cells.around(known[:: 1 + len(known) // (64 << depth)], depth)
+        home = self._cells.home(known)
+        order = np.argsort(home, kind="stable")
+        filled, starts = np.unique(home[order], return_index=True)
+        extents = (bound.reduceat(known[order], starts) for bound in (np.minimum, np.maximum))
+        self._boxes, self._members = Boxes(filled, *extents), np.split(order, starts[1:])
+        self._blocks = home // _HOME_CELLS
+
+    def nearest(self, points: np.ndarray, radii: np.ndarray, reach: float, k: int, p: int) -> Pairs:
+        """Each point's ``k`` nearest known points, in order; the lower index wins a tie.
+
+        Those beyond a point's radius may be left out. A cell is skipped if its box lies beyond the
+        share ``reach`` of that radius, or of the distance of the k-th nearest in the home block.
+        """
+        found = []
+        for start in range(0, len(points), _POINTS_AT_ONCE):
+            part = slice(start, start + _POINTS_AT_ONCE)
+            best = _Nearest(points[part], radii[part].copy(), self._known, k, p)
+            homes = self._cells.home(best.points) // _HOME_CELLS
+            for block in np.intersect1d(homes, self._blocks):
+                best.compare(np.flatnonzero(homes == block), np.flatnonzero(self._blocks == block))
+            best.settle()
+            is_near = self._boxes.within(best.points, best.radii, reach, p)
+            is_near &= self._boxes.cells[:, None] // _HOME_CELLS != homes
+            for visitors, members in zip(is_near, self._members):
+                best.compare(np.flatnonzero(visitors), members)
+            rows, columns, distances = best.settle()
+            found.append((rows + start, columns, distances))
+        return tuple(map(np.concatenate, zip(*found)))
 
-def nearest_pairs(
-    points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Point index, known index and distance of each point's ``k`` nearest, in that order.
 
-    Known points beyond a point's radius may be left out, and the lower index wins a tie. A quick
-    pass in single precision rules out all but a few pairs, which are then measured exactly.
-    """
+class _Nearest:
+    """The best pairs so far. Radii shrink to the k-th distance whenever the pairs are settled."""
+
+    def __init__(self, points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int):
+        self.points, self.radii, self._known, self._k, self._p = points, radii, known, k, p
+        self._pairs, self._n_unsettled = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+
+    def compare(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """A pass in single precision rules out all but a few pairs, which are measured exactly."""
+        if not len(rows):
+            return
+        points, known, p = self.points.take(rows, 0), self._known.take(columns, 0), self._p
+        radii = self.radii[rows]
+        for i, j in _shortlists(points, radii, known, self._k, p):
+            distances = (np.abs(points.take(i, 0) - known.take(j, 0)) ** p).sum(axis=1) ** (1 / p)
+            near = np.flatnonzero(distances <= radii[i])
+            self._pairs.append((rows[i[near]], columns[j[near]], distances[near]))
+            self._n_unsettled += len(near)
+            if self._n_unsettled > 4 * self._k * len(self.points):
+                self.settle()
+
+    def settle(self) -> Pairs:
+        rows, columns, distances = map(np.concatenate, zip(*self._pairs))
+        # One key for row, distance and column sorts several times faster than three.
+        ranks = np.unique(distances, return_inverse=True)[1]
+        order = np.argsort((rows * len(rows) + ranks) * len(self._known) + columns)
+        counts = np.bincount(rows)
+        places = np.arange(len(rows)) - np.repeat(counts.cumsum() - counts, counts)
+        best, last = order[places < self._k], order[places == self._k - 1]
+        self.radii[rows[last]] = np.minimum(self.radii[rows[last]], distances[last])
+        self._pairs, self._n_unsettled = [(rows[best], columns[best], distances[best])], 0
+        return self._pairs[0]
+
+
+def _shortlists(
+    points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that may be within the radius and among the k best, allowing for rounding."""
     center = known.mean(axis=0)
-    unit = max(np.abs(points - center).max(), np.abs(known - center).max()) or 1.0
-    rough_points = ((points - center) / unit).astype(np.float32)
-    rough_known = np.ascontiguousarray(((known - center) / unit).T, np.float32)
-    found = []
-    for start in range(0, len(points), _POINTS_AT_ONCE):
-        part = slice(start, start + _POINTS_AT_ONCE)
-        possible = _shortlist(rough_points[part], radii[part] / unit, rough_known, k, p)
-        rows, columns = np.divmod(np.flatnonzero(possible) + start * len(known), len(known))
-        distances = (np.abs(points[rows] - known[columns]) ** p).sum(axis=1) ** (1 / p)
-        best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best], columns[best], distances[best]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _shortlist(points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int):
-    """Which pairs may be among the k best, allowing for rounding. ``known`` has a row per axis."""
-    own_sizes, known_sizes = (np.abs(points) ** p).sum(axis=1), (np.abs(known) ** p).sum(axis=0)
+    points, known = points - center, known - center
+    unit = max(np.abs(points).max(), np.abs(known).max()) or 1.0
+    points, known = (points / unit).astype("f4"), np.ascontiguousarray(known.T / unit, "f4")
+    own_sizes = np.abs(points) ** p @ np.ones(len(known), "f4")
+    known_sizes = (np.abs(known) ** p).sum(axis=0)
     errors = (own_sizes + known_sizes.max()) * (4 * (len(known) + 4) * np.finfo("f4").eps) + 1e-30
-    step, last = max(_DISTANCES_AT_ONCE // len(known_sizes), 1), min(k, len(known_sizes)) - 1
-    possible = np.empty((len(points), len(known_sizes)), bool)
+    # No two scaled points are further apart than this, so a larger radius need not fit a float.
+    bounds = (np.minimum(radii / unit, 2 * len(known)) ** p).astype("f4")
+    if p == 2:
+        factors, bounds = -2 * points, bounds - own_sizes
+    else:
+        # Gaps times any factors within 1 add up to no more than the Manhattan distance. That bound
+        # is a matrix product, and tight where a point lies to one side of most known points.
+        factors = -np.tanh(points / (known.std(axis=1) + 1e-20))
+        floors = bounds + np.einsum("ij,ij->i", factors, points) + errors
+    step = max(_DISTANCES_AT_ONCE // len(known_sizes), 1)
     for start in range(0, len(points), step):
-        part = slice(start, start + step)
+        part, rough = slice(start, start + step), None
+        products = factors[part] @ known
         if p == 2:
-            rough = (-2 * points[part]) @ known
-            rough += known_sizes
-            rough += own_sizes[part, None]
-        else:
-            rough, gaps = np.zeros((2, *possible[part].shape), np.float32)
-            for coordinate, values in zip(points[part].T, known):
-                rough += np.abs(np.subtract(coordinate[:, None], values, out=gaps), out=gaps)
-        kth = np.partition(rough, last, axis=1)[:, last] + errors[part]
-        limits = np.minimum(kth, radii[part] ** p).astype(np.float32) + errors[part]
-        np.less_equal(rough, limits[:, None], out=possible[part])
-    return possible
+            rough = np.add(products, known_sizes, out=products)
+        elif np.count_nonzero(is_possible := products <= floors[part, None]) > products.size / 8:
+            rough = _manhattan(points[part], known)
+        if rough is not None:
+            is_possible = rough <= (bounds[part] + errors[part])[:, None]
+            if np.count_nonzero(is_possible) > 2 * k * len(rough):
+                kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+                is_possible &= rough <= (kth + 2 * errors[part])[:, None]
+        yield np.divmod(np.flatnonzero(is_possible) + start * len(known_sizes), len(known_sizes))
+
+
+def _manhattan(points: np.ndarray, known: np.ndarray) -> np.ndarray:
+    total, gaps = np.zeros((2, len(points), known.shape[1]), known.dtype)
+    for coordinate, values in zip(points.T, known):
+        total += np.abs(np.subtract(coordinate[:, None], values, out=gaps), out=gaps)
+    return total

@@ -1,15 +1,16 @@
 """Nearest-neighbour join without comparing all pairs.
 
-Space is cut into cells. A query first meets the examples in its own cell, which bounds the
-distance of its k-th neighbour; it then travels only to the other cells within that bound. Both
-meetings are shuffles on the cell, and a crowded cell is split into tiles of bounded size.
+Space is cut into regions of a task's size. A query first meets the examples in its own region,
+which bounds the distance of its k-th neighbour; it then travels once to each other region whose
+examples' box comes within that bound. Inside a task, much smaller cells are skipped the same way.
+Both meetings are shuffles on the region, and a crowded region is split into tiles of bounded size.
 
-Rows have a ``space``, a ``recording_id`` and a ``point``. Spaces are searched independently in
-the same jobs, so a whole cross-validation costs no more jobs than one search.
+Rows have a ``space`` and a ``point``. Spaces are searched independently in the same jobs, so a
+whole cross-validation costs no more jobs than one search.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,202 +20,240 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiltwise.functions.scalars import double
 from tiltwise.operators.batches import to_matrix
-from tiltwise.operators.cells import Cells
-from tiltwise.operators.distances import nearest_pairs
+from tiltwise.operators.cells import Boxes, Cells
+from tiltwise.operators.distances import Tile
 from tiltwise.operators.ordering import top_rows
 from tiltwise.session import broadcast_if_small, checkpoint
 
-# Sending a query to a cell costs about as much as comparing it with this many examples there.
-CELL_ROWS = 8192
-TILE_ROWS = 16_384
+REGION_ROWS = 98_304
+TILE_ROWS = 131_072
 
-_MAX_CELLS = 32_768
-_SAMPLE_PER_CELL = 24
-_PROBE_QUERIES = 2000
+_MAX_REGIONS = 32_768
+_SAMPLE_PER_REGION, _LEAST_SAMPLE = 24, 2048
 _ROUTED_AT_ONCE = 512
-
-# A tile of examples meets several tiles of queries, and hashing fills tasks unevenly.
-_TASKS_PER_TILE = 6
+_REACH_STEPS = 10
 
 _NEIGHBOURS = "neighbours array<struct<distance: double, neighbour_id: bigint, label: int>>"
-_TILE_KEYS = ["space", "cell", "query_tile", "example_tile"]
+_TILE_KEYS = ["task", "space", "region", "query_tile", "example_tile"]
 
 
 class NeighbourIndex:
-    """Labelled ``examples``, laid out for finding ``k`` neighbours.
+    """``examples`` with a ``recording_id`` and a ``label``, laid out for finding ``k`` neighbours.
 
-    ``powers[space]`` is 1 for Manhattan and 2 for Euclidean distance. Equal distances go to the
-    lower ``recording_id``.
+    Spaces are numbered from 0. Equal distances go to the lower ``recording_id``.
     """
 
     def __init__(
         self,
         examples: DataFrame,
         k: int,
-        powers: Sequence[int],
-        cell_rows: int = CELL_ROWS,
+        n_spaces: int = 1,
+        region_rows: int = REGION_ROWS,
         tile_rows: int = TILE_ROWS,
     ):
-        if k < 1 or not set(powers) <= {1, 2}:
-            raise ValueError("k must be positive, and every power 1 or 2.")
-        self._k, self._powers, self._tile_rows = k, list(powers), tile_rows
+        if k < 1:
+            raise ValueError("k must be positive.")
+        self._k, self._tile_rows = k, tile_rows
         # Of many copies of a point, only the k lowest ids can ever be anyone's neighbours.
         examples = examples.select("space", "recording_id", "label", "point")
         examples = top_rows(examples, ["space", "point"], "recording_id", k).drop("rank")
         examples = checkpoint(examples)
         self._n_examples = examples.count()
-        self._cells = _draw_cells(examples, self._n_examples, len(powers), cell_rows)
-        self._n_cells = len(powers) * 2 ** self._cells[0].depth
-        self._cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._examples = _at_home(examples, self._cells)
+        self._regions = _draw_regions(examples, self._n_examples, n_spaces, region_rows)
+        self._n_regions = n_spaces * 2 ** self._regions[0].depth
+        self._examples = _at_home(examples, self._regions)
 
     def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
         """Replace each query's ``point`` by its ``neighbours``, nearest first.
 
-        The search is exact unless ``reach`` is under 1: other cells are then visited only within
-        that share of the bound found at home.
+        A query's ``p`` is 1 for Manhattan and 2 for Euclidean distance, and its other columns must
+        tell it from the rest. The search is exact unless ``reach`` is under 1: regions and cells
+        are then visited only within that share of the bound found at home.
         """
-        carried = [name for name in queries.columns if name != "point"]
-        nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self._k})"
-        return self._visit(queries, reach).groupBy(*carried).agg(F.expr(f"{nearest} AS neighbours"))
+        return self._search(queries.selectExpr("*", f"{double(reach)} AS reach")).drop("reach")
 
-    def reach_for_recall(self, queries: DataFrame, recall: float) -> float:
-        """The least reach that finds the share ``recall`` of the true neighbours.
+    def reach_for_recall(self, queries: DataFrame, recall: float, n_probes: int) -> float:
+        """The least reach, in tenths, that finds the share ``recall`` of the true neighbours.
 
-        It is measured by searching exactly for a bounded random probe of the queries.
+        It is measured against the exact search on up to ``n_probes`` queries, drawn by hash.
         """
-        if not self._cells[0].depth:
-            return 1.0
-        probes = queries.sample(_PROBE_QUERIES / max(queries.count(), _PROBE_QUERIES), seed=0)
-        found = self._visit(checkpoint(probes), 1.0).selectExpr(
-            "space", "recording_id", "reach", "explode(neighbours) AS neighbour"
-        )
-        exact = top_rows(found, ["space", "recording_id"], "neighbour", self._k)
-        return exact.agg(F.percentile_approx("reach", recall)).first()[0] or 0.0
-
-    def _visit(self, queries: DataFrame, reach: float) -> DataFrame:
-        """One row per query and tile visited, with the best neighbours from that tile."""
-        unbounded = queries.selectExpr("*", "double('inf') AS radius", "0D AS reach")
-        at_home = self._meet(_at_home(unbounded, self._cells))
-        if not self._cells[0].depth:
-            return at_home
-        at_home = checkpoint(at_home)
-        bound = f"coalesce(try_element_at(neighbours, {self._k}).distance, radius)"
-        bounded = at_home.where("example_tile = 0").selectExpr(
-            *queries.columns, f"{bound} AS radius"
-        )
-        away = bounded.mapInArrow(
-            partial(_travel, cells=self._cells, powers=self._powers, reach=reach),
-            _extended(bounded, "reach double, cell int"),
+        keys = [name for name in queries.columns if name != "point"]
+        probes = checkpoint(queries.orderBy(F.xxhash64(*keys)).limit(n_probes))
+        steps = f"transform(sequence(0, {_REACH_STEPS}), step -> step / {_REACH_STEPS})"
+        tried = self._search(probes.selectExpr("*", f"explode({steps}) AS reach"))
+        exact = f"max_by(neighbours, reach) OVER (PARTITION BY {', '.join(keys)})"
+        found = "sum(size(array_intersect(neighbours, exact)))"
+        shares = (
+            tried.selectExpr("reach", "neighbours", f"{exact} AS exact")
+            .groupBy("reach")
+            .agg(F.expr(f"{found} >= {double(recall)} * sum(size(exact))"))
         )
-        return at_home.unionByName(self._meet(away).where("size(neighbours) > 0"))
+        return min((reach for reach, is_enough in shares.collect() if is_enough), default=1.0)
+
+    def _search(self, queries: DataFrame) -> DataFrame:
+        unbounded = queries.selectExpr("*", "double('inf') AS radius")
+        found = self._meet(_at_home(unbounded, self._regions))
+        if self._regions[0].depth:
+            found = checkpoint(found)
+            bound = f"coalesce(try_element_at(neighbours, {self._k}).distance, radius) AS radius"
+            bounded = found.where("example_tile = 0").selectExpr(*queries.columns, bound)
+            away = bounded.mapInArrow(
+                partial(_travel, regions=self._regions, boxes=_boxes(self._examples)),
+                _extended(bounded, "region int"),
+            )
+            found = found.unionByName(self._meet(away).where("size(neighbours) > 0"))
+        carried = [name for name in queries.columns if name != "point"]
+        nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self._k})"
+        return found.groupBy(*carried).agg(F.expr(f"{nearest} AS neighbours"))
 
     def _meet(self, visits: DataFrame) -> DataFrame:
-        """Shuffle visits and examples to their tiles and search each tile."""
-        tiling = self._tiling(visits)
-        n_tasks = max(self._cores, math.ceil(_TASKS_PER_TILE * self._n_examples / self._tile_rows))
+        """Shuffle visits and examples to their tiles, which take the tasks in turn; search each."""
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        tiling = self._tiling(visits, cores)
+        n_tasks = max(cores, math.ceil(4 * self._n_examples / self._tile_rows))
+        region = f"region * {len(self._regions)} + space"
+        task = f"(({region}) * query_tiles + query_tile) * example_tiles + example_tile"
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-            spread = rows.join(tiling, ["space", "cell"]).selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64(recording_id), {own}_tiles) AS {own}_tile",
+            spread = rows.join(tiling, ["space", "region"]).selectExpr(
+                "*",
+                f"pmod(xxhash64({', '.join(rows.columns)}), {own}_tiles) AS {own}_tile",
                 f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
             )
+            spread = spread.selectExpr(
+                *rows.columns, "query_tile", "example_tile", f"int(({task}) % {n_tasks}) AS task"
+            )
             # Fresh column identities let both sides of the cogroup stem from one table.
-            return spread.toDF(*spread.columns).repartition(n_tasks, *_TILE_KEYS)
+            return spread.toDF(*spread.columns).repartitionById(n_tasks, "task")
 
         queries = tiled(visits, "query", "example")
         examples = tiled(self._examples, "example", "query")
         return (
             queries.groupBy(*_TILE_KEYS)
             .cogroup(examples.groupBy(*_TILE_KEYS))
-            .applyInArrow(
-                partial(_search_tile, k=self._k, powers=self._powers),
-                _extended(queries, _NEIGHBOURS),
-            )
+            .applyInArrow(partial(_search_tile, k=self._k), _extended(queries, _NEIGHBOURS))
         )
 
-    def _tiling(self, visits: DataFrame) -> DataFrame:
-        """Into how many parts the queries and the examples of each visited cell are divided."""
-        sides = visits.selectExpr("space", "cell", "true AS is_query").unionByName(
-            self._examples.selectExpr("space", "cell", "false AS is_query")
+    def _tiling(self, visits: DataFrame, cores: int) -> DataFrame:
+        """Into how many parts the queries and the examples of each visited region are divided.
+
+        Few regions share out their queries to keep all cores busy, as far as the copies of their
+        examples that this takes stay in proportion to the queries.
+        """
+        sides = visits.selectExpr("space", "region", "true AS is_query").unionByName(
+            self._examples.selectExpr("space", "region", "false AS is_query")
         )
-        loads = sides.groupBy("space", "cell").agg(
-            F.expr(f"ceil(count_if(is_query) / {self._tile_rows}) AS for_queries"),
-            F.expr(f"ceil(count_if(NOT is_query) / {self._tile_rows}) AS for_examples"),
+        loads = sides.groupBy("space", "region").agg(
+            F.expr("count_if(is_query) AS n_queries"),
+            F.expr("greatest(count_if(NOT is_query), 1) AS n_examples"),
         )
-        tiling = loads.where("for_queries > 0").selectExpr(
+        for_cores = min(cores, math.ceil(3 * cores / self._n_regions))
+        spare = f"least({for_cores}, ceil(8 * n_queries / n_examples))"
+        tiling = loads.where("n_queries > 0").selectExpr(
             "space",
-            "cell",
-            f"greatest(for_queries, {self._cores // self._n_cells}) AS query_tiles",
-            "greatest(for_examples, 1) AS example_tiles",
+            "region",
+            f"greatest(ceil(n_queries / {self._tile_rows}), {spare}) AS query_tiles",
+            f"ceil(n_examples / {self._tile_rows}) AS example_tiles",
         )
-        return broadcast_if_small(tiling, self._n_cells)
+        return broadcast_if_small(tiling, self._n_regions)
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
-def _draw_cells(examples: DataFrame, n_examples: int, n_spaces: int, cell_rows: int) -> list[Cells]:
-    """Choose cell borders from a sample of a few points per cell."""
-    wanted = math.ceil(math.log2(max(n_examples / n_spaces / cell_rows, 1)))
-    depth = min(wanted, int(math.log2(max(_MAX_CELLS / n_spaces, 1))))
+def _draw_regions(examples: DataFrame, n_rows: int, n_spaces: int, region_rows: int) -> list[Cells]:
+    """Choose the borders from a sample of a few points per region."""
+    wanted = math.ceil(math.log2(max(n_rows / n_spaces / region_rows, 1)))
+    depth = min(wanted, int(math.log2(max(_MAX_REGIONS / n_spaces, 1))))
     samples = {}
     if depth:
-        n_sampled = _SAMPLE_PER_CELL * n_spaces * 2**depth
-        sampled = examples.select("space", "point").sample(min(n_sampled / n_examples, 1.0), seed=0)
-        batches = sampled.limit(4 * n_sampled).toArrow().combine_chunks().to_batches()
+        n_sampled = n_spaces * max(_SAMPLE_PER_REGION * 2**depth, _LEAST_SAMPLE)
+        lot = F.xxhash64("space", "recording_id") / 2.0**64 + 0.5
+        sampled = examples.where(lot < 2 * n_sampled / n_rows).orderBy(lot).limit(n_sampled)
+        batches = sampled.select("space", "point").toArrow().combine_chunks().to_batches()
         samples = {space: to_matrix(batch["point"]) for space, batch in _by_space(batches)}
     return [Cells.around(samples.get(space, np.empty((0, 1))), depth) for space in range(n_spaces)]
 
 
+def _boxes(examples: DataFrame) -> dict[int, Boxes]:
+    """For each space, the extents of the examples in its regions."""
+    extents = (
+        examples.selectExpr("space", "region", "posexplode(point) AS (axis, value)")
+        .groupBy("space", "region", "axis")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .sort_by([("region", "ascending"), ("axis", "ascending")])
+    )
+    boxes = {}
+    for space, own in _by_space(extents.combine_chunks().to_batches()):
+        regions = np.unique(own["region"])
+        low, high = (own[end].to_numpy().reshape(len(regions), -1) for end in ("low", "high"))
+        boxes[space] = Boxes(regions, low, high)
+    return boxes
+
+
 def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for space in pc.unique(batch["space"]).to_pylist():
             yield space, batch.filter(pc.equal(batch["space"], space))
 
 
-def _at_home(rows: DataFrame, cells: list[Cells]) -> DataFrame:
-    if not cells[0].depth:
-        return rows.selectExpr("*", "1 AS cell")
+def _at_home(rows: DataFrame, regions: list[Cells]) -> DataFrame:
+    if not regions[0].depth:
+        return rows.selectExpr("*", "0 AS region")
 
     def locate(batches):
         for space, batch in _by_space(batches):
-            home = cells[space].home(to_matrix(batch["point"]))
-            yield batch.append_column("cell", pa.array(home, pa.int32()))
+            home = regions[space].home(to_matrix(batch["point"]))
+            yield batch.append_column("region", pa.array(home, pa.int32()))
 
-    return rows.mapInArrow(locate, _extended(rows, "cell int"))
+    return rows.mapInArrow(locate, _extended(rows, "region int"))
 
 
 def _travel(
-    batches: Iterator[pa.RecordBatch], *, cells: list[Cells], powers: list[int], reach: float
+    batches: Iterator[pa.RecordBatch], *, regions: list[Cells], boxes: dict[int, Boxes]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each query for the other cells within its reach; an unbounded one visits them all."""
+    """Repeat each query for the other regions within its reach; an unbounded one visits all."""
     for space, batch in _by_space(batches):
-        for start in range(0, len(batch), _ROUTED_AT_ONCE):
-            queries = batch.slice(start, _ROUTED_AT_ONCE)
-            radii = queries["radius"].to_numpy()
-            limits = np.multiply(radii, reach, out=radii.copy(), where=np.isfinite(radii))
-            points = to_matrix(queries["point"])
-            rows, visited, gaps = cells[space].nearby(points, limits, powers[space])
-            needed = np.divide(gaps, radii[rows], out=np.zeros(len(rows)), where=gaps > 0)
-            visits = queries.take(rows).append_column("reach", pa.array(needed))
-            yield visits.append_column("cell", pa.array(visited, pa.int32()))
-
-
-def _search_tile(queries: pa.Table, examples: pa.Table, *, k: int, powers: list[int]) -> pa.Table:
+        for (p, reach), alike in _by_manner(batch) if space in boxes else ():
+            for start in range(0, len(alike), _ROUTED_AT_ONCE):
+                queries, own = alike.slice(start, _ROUTED_AT_ONCE), boxes[space]
+                points = to_matrix(queries["point"])
+                is_near = own.within(points, queries["radius"].to_numpy(), reach, p)
+                is_away = own.cells[:, None] != regions[space].home(points)
+                box, rows = np.nonzero(is_near & is_away)
+                yield queries.take(rows).append_column("region", pa.array(own.cells[box]))
+
+
+def _by_manner(queries: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple[int, float], pa.Table]]:
+    """The queries with each ``p`` and ``reach``."""
+    powers, reaches = queries["p"].to_numpy(), queries["reach"].to_numpy()
+    for p in np.unique(powers).tolist():
+        if p not in (1, 2):
+            raise ValueError(f"p must be 1 or 2, not {p}.")
+        for reach in np.unique(reaches[powers == p]):
+            yield (p, reach), queries.filter((powers == p) & (reaches == reach))
+
+
+def _search_tile(queries: pa.Table, examples: pa.Table, *, k: int) -> pa.Table:
     """Add to each query its k best examples of this tile that lie within its radius."""
     examples = examples.sort_by("recording_id")
     ids, labels = examples["recording_id"].to_numpy(), examples["label"].to_numpy()
-    rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
-    if len(queries) and len(examples):
-        points, known = to_matrix(queries["point"]), to_matrix(examples["point"])
-        radii, p = queries["radius"].to_numpy(), powers[queries["space"][0].as_py()]
-        rows, columns, distances = nearest_pairs(points, radii, known, k, p)
-    neighbours = pa.StructArray.from_arrays(
-        [distances, ids[columns], labels[columns]], ["distance", "neighbour_id", "label"]
-    )
-    offsets = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
-    return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
+
+    def answered(asked: pa.Table, rows: np.ndarray, columns: np.ndarray, distances: np.ndarray):
+        neighbours = pa.StructArray.from_arrays(
+            [distances, ids[columns], labels[columns]], ["distance", "neighbour_id", "label"]
+        )
+        offsets = np.searchsorted(rows, np.arange(len(asked) + 1)).astype(np.int32)
+        return asked.append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
+
+    if not (len(queries) and len(examples)):
+        return answered(queries, np.empty(0, int), np.empty(0, int), np.empty(0))
+    tile, answers = Tile(to_matrix(examples["point"])), []
+    for (p, reach), asked in _by_manner(queries):
+        points, radii = to_matrix(asked["point"]), asked["radius"].to_numpy()
+        answers.append(answered(asked, *tile.nearest(points, radii, reach, k, p)))
+    return pa.concat_tables(answers)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiltwise.models.base import Detector, Fit, TrainingSet
 from tiltwise.models.knn import NearestNeighbours
-from tiltwise.models.margin import TERM_COLUMNS, Adaline, Logistic, Svm
+from tiltwise.models.margin import N_LANDMARKS, TERM_COLUMNS, Adaline, Logistic, Svm
 from tiltwise.models.selection import CALIBRATION_FOLDS, CalibratedDetector
 from tiltwise.operators.mesh import mesh_points
-from tiltwise.operators.neighbours import NeighbourIndex
+from tiltwise.operators.neighbours import REGION_ROWS, NeighbourIndex
 from tiltwise.operators.splits import stratified_folds
 from tiltwise.plans.exploration import projected_rows
 from tiltwise.plans.inputs import Design
-from tiltwise.plans.presets import N_COMPONENTS, STANDARD_DETECTORS, of_family
+from tiltwise.plans.presets import N_COMPONENTS, RADIAL_SVM, STANDARD_DETECTORS, of_family
 from tiltwise.plans.reports import store_feature_ranking
 from tiltwise.schema import FEATURES
 from tiltwise.session import checkpoint, small_table
@@ -46,9 +46,9 @@ def svm_linear_fit(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataF
 def svm_rbf_predictions(
     spark: SparkSession,
     data_dir: str,
-    c: float = 0.1,
-    gamma: float = 0.005,
-    n_landmarks: int = 1024,
+    c: float = RADIAL_SVM.c,
+    gamma: float = RADIAL_SVM.gamma,
+    n_landmarks: int = N_LANDMARKS,
 ) -> DataFrame:
     """Classify the test side with a class-weighted radial support vector machine."""
     design = Design.from_samples(spark, data_dir)
@@ -73,29 +73,33 @@ def svm_calibrated_probabilities(
     )
 
 
-def knn_euclidean_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def knn_euclidean_predictions(
+    spark: SparkSession, data_dir: str, k: int = 10, region_rows: int = REGION_ROWS
+) -> DataFrame:
     """Classify the test side by its nearest training recordings, by Euclidean distance."""
-    return _neighbour_votes(spark, data_dir, NearestNeighbours(k, 2, N_COMPONENTS))
+    return _neighbour_votes(spark, data_dir, NearestNeighbours(k, 2, N_COMPONENTS, region_rows))
 
 
-def knn_manhattan_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def knn_manhattan_predictions(
+    spark: SparkSession, data_dir: str, k: int = 10, region_rows: int = REGION_ROWS
+) -> DataFrame:
     """Classify the test side by its nearest training recordings, by Manhattan distance."""
-    return _neighbour_votes(spark, data_dir, NearestNeighbours(k, 1, N_COMPONENTS))
+    return _neighbour_votes(spark, data_dir, NearestNeighbours(k, 1, N_COMPONENTS, region_rows))
 
 
 def approx_nearest_recordings(
-    spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96
+    spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96, n_probes: int = 500
 ) -> DataFrame:
     """Nearly all of each test recording's ``k`` nearest training recordings, for far less work.
 
     The search skips the farther cells that an exact one would visit. How far it must reach to
-    find the share ``recall`` of the true neighbours is measured on the data itself.
+    find the share ``recall`` of the true neighbours is measured on ``n_probes`` test recordings.
     """
     points = projected_rows(Design.from_samples(spark, data_dir), N_COMPONENTS)
     points = checkpoint(points.selectExpr("*", "0 AS space"))
-    index = NeighbourIndex(points.where("split = 'train'"), k, powers=[2])
-    queries = points.where("split = 'test'").select("space", "recording_id", "point")
-    found = index.search(queries, index.reach_for_recall(queries, recall))
+    index = NeighbourIndex(points.where("split = 'train'"), k)
+    queries = points.where("split = 'test'").selectExpr("space", "recording_id", "2 AS p", "point")
+    found = index.search(queries, index.reach_for_recall(queries, recall, n_probes))
     return found.selectExpr("recording_id", "posexplode(neighbours) AS (place, near)").selectExpr(
         "recording_id",
         "place + 1 AS rank",
@@ -125,13 +129,18 @@ def forest_feature_ranking(
 
 
 def component_decision_regions(
-    spark: SparkSession, data_dir: str, family: str = "forest", step: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    family: str = "forest",
+    step: float = 0.02,
+    gamma: float = 0.5,
 ) -> DataFrame:
     """Map the decision regions of any family's detector in the plane of the two leading components.
 
-    The detector is trained on the training side's standardised coordinates in that plane.
+    The detector is trained on the training side's standardised coordinates in that plane. Beside
+    the five families there is ``svm_rbf``, a radial machine with the kernel's ``gamma``.
     """
-    detector = of_family(STANDARD_DETECTORS, family)
+    detector = of_family({**STANDARD_DETECTORS, "svm_rbf": Svm(RADIAL_SVM.c, gamma)}, family)
     points = projected_rows(Design.from_samples(spark, data_dir), 2).where("split = 'train'")
     plane = checkpoint(
         points.selectExpr("recording_id", "label", "point[0] AS x1", "point[1] AS x2")
