@@ -5,12 +5,15 @@ import re
 import numpy as np
 import pytest
 
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
+from tiltwise.operators.linear_scoring import linear_margins
 from tiltwise.operators.ordering import SlicedGroups
 from tiltwise.operators.resampling import resample, sample_pieces
 from tiltwise.operators.samples import distinct_samples
 from tiltwise.operators.splits import stratified_folds
 from tiltwise.plans import detectors, features, logged, saved_models, signals
+from tiltwise.plans.inputs import Design
+from tiltwise.sources.tables import read_table
 
 
 def plan_of(rows, capsys) -> str:
@@ -70,6 +73,17 @@ def test_samples_are_packed_pruned_and_shuffled_once(
     assert not re.search("ReadSchema:.*(tick|measured_at|started_at)", plan)
 
 
+def test_linear_models_score_rows_where_they_lie_whole_or_in_shards(
+    spark, small_dir, no_automatic_broadcast, capsys
+):
+    rows = Design.from_samples(spark, small_dir).rows
+    inputs = (rows, read_table(spark, small_dir, "linear_models"), ["recording_id"])
+    margins = linear_margins(*inputs)
+    assert not re.search("Exchange|Join", plan_of(margins, capsys))
+    sharded = linear_margins(*inputs, max_broadcast_models=2)
+    assert_same_rows(sharded, margins, ["model_id", "recording_id"])
+
+
 def test_a_split_filter_reaches_the_scan(spark, small_dir, capsys):
     assert "EqualTo(split,test)" in plan_of(logged.holdout_metrics(spark, small_dir), capsys)
 

@@ -1,29 +1,53 @@
 """Apply saved linear detectors, each an intercept and a list of scaled terms."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tiltwise.functions.scalars import text_array
 from tiltwise.operators.batches import vector
 from tiltwise.operators.mesh import mesh_points
 from tiltwise.operators.ordering import with_position
 from tiltwise.schema import FEATURES
-from tiltwise.session import checkpoint
+from tiltwise.session import checkpoint, union_all
 
+# A model has at most 63 terms, so these take a few megabytes.
+MAX_BROADCAST_MODELS = 1024
 
-def linear_margins(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def linear_margins(
+    features: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_models: int = MAX_BROADCAST_MODELS,
+) -> DataFrame:
     """The ``margin`` of each feature row under each model; null if a feature it names is null.
 
-    Values meet terms in a join on the feature, so a sparse model costs only its own terms and the
-    models need not fit in memory.
+    The models travel with the tasks, so no row is shuffled. They are counted first; if they are too
+    many, they are applied in shards, one after the other.
     """
-    products = _feature_values(features, keys).join(_terms(models), "feature_idx")
-    total = "first(intercept) + sum(coefficient * (value - center) / scale)"
-    return products.groupBy("model_id", *keys).agg(
-        F.expr(f"IF(count(value) = count(*), {total}, NULL) AS margin"),
-        F.expr("first(is_logistic) AS is_logistic"),
+    rows = features.selectExpr(*keys, f"{vector(FEATURES)} AS x")
+    n_shards = math.ceil(models.count() / max_broadcast_models)
+    if n_shards <= 1:
+        return _dot_products(rows, models)
+    rows = checkpoint(rows)
+    shards = (models.where(f"pmod(xxhash64(model_id), {n_shards}) = {i}") for i in range(n_shards))
+    return union_all(checkpoint(_dot_products(rows, shard)) for shard in shards)
+
+
+def _dot_products(rows: DataFrame, models: DataFrame) -> DataFrame:
+    packed = models.select(F.struct(*_model_columns()).alias("model"))
+    listed = ",".join(model for (model,) in packed.select(F.to_json("model")).collect())
+    constant = F.from_json(F.lit(f"[{listed}]"), ArrayType(packed.schema["model"].dataType))
+    term = "term.coefficient * (x[term.feature_idx] - term.center) / term.scale"
+    return rows.select("*", F.inline(constant)).selectExpr(
+        "model_id",
+        *rows.drop("x").columns,
+        f"intercept + aggregate(terms, 0D, (total, term) -> total + {term}) AS margin",
+        "is_logistic",
     )
 
 
@@ -47,7 +71,7 @@ def alarm_episodes(margins: DataFrame, length: int, stride: int) -> DataFrame:
 def decision_mesh(rows: DataFrame, models: DataFrame, step: float) -> DataFrame:
     """Classify a mesh around the scaled ``rows``, for each model with two terms."""
     extents = (
-        _feature_values(rows, [])
+        rows.selectExpr(f"posexplode({vector(FEATURES)}) AS (feature_idx, value)")
         .groupBy("feature_idx")
         .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
     )
@@ -65,19 +89,18 @@ def decision_mesh(rows: DataFrame, models: DataFrame, step: float) -> DataFrame:
     return points.selectExpr("model_id", "i1", "i2", "x1", "x2", f"int({margin} > 0) AS prediction")
 
 
-def _feature_values(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return features.selectExpr(*keys, f"posexplode({vector(FEATURES)}) AS (feature_idx, value)")
+def _terms(models: DataFrame) -> DataFrame:
+    """One row per model and term."""
+    terms = models.select(*_model_columns()).selectExpr("*", "posexplode(terms) AS (term, saved)")
+    return terms.select("model_id", "intercept", "term", "saved.*")
 
 
-def _terms(models: DataFrame) -> DataFrame:
-    """One row per model and term. A feature that was constant is saved with scale 0."""
-    return models.selectExpr("*", "posexplode(terms) AS (term, saved)").selectExpr(
-        "model_id",
-        "family = 'logistic' AS is_logistic",
-        "intercept",
-        "term",
-        f"int(array_position({text_array(FEATURES)}, saved.feature) - 1) AS feature_idx",
-        "saved.center",
-        "IF(saved.scale = 0, 1D, saved.scale) AS scale",
-        "saved.coefficient",
+def _model_columns() -> list[Column]:
+    """A model whose terms have a ``feature_idx``. A constant feature is saved with scale 0."""
+    term = (
+        f"int(array_position({text_array(FEATURES)}, saved.feature) - 1) AS feature_idx, "
+        "saved.center AS center, IF(saved.scale = 0, 1D, saved.scale) AS scale, "
+        "saved.coefficient AS coefficient"
     )
+    terms = f"transform(terms, saved -> struct({term})) AS terms"
+    return [*map(F.expr, ["model_id", "family = 'logistic' AS is_logistic", "intercept", terms])]
