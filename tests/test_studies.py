@@ -1,11 +1,14 @@
 """Long jobs that are stopped and started again."""
 
+import json
+
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, land, load_table, xy
+from tests.helpers import DesignArrays, assert_same_rows, frame, land, load_table, run_sql, xy
 from tiltwise.plans import files, studies
-from tiltwise.plans.presets import CURVES
+from tiltwise.plans.features_sql import ORDERED_FOLDS_SQL
+from tiltwise.plans.presets import CURVES, SEARCHES
 from tiltwise.sources.tables import fingerprint, table_path
 from tiltwise.sources.workspace import Workspace
 
@@ -34,6 +37,17 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, small_dir, tmp_path,
     assert len(fitted) == len(set(fitted)) == resumed.count() == 80
     assert_same_rows(resumed, unbroken, ["candidate", "fold"])
 
+    raw, labels = xy(DesignArrays.load(small_dir).train)
+    folds = frame(run_sql(small_dir, ORDERED_FOLDS_SQL), "recording_id").fold.to_numpy()
+    for row in frame(resumed, "candidate", "fold")[::13].itertuples():
+        own, settings = folds != row.fold, ("logistic", row.penalty, row.c)
+        x, unseen = brute_force.standardize(raw[own], raw[~own])
+        best = brute_force.smooth_fit(*settings, x, labels[own])
+        minimum = brute_force.linear_objective(*settings, x, labels[own], best)
+        answers = brute_force.with_ones(unseen) @ best > 0
+        assert (row.n_fit, row.objective) == (len(x), pytest.approx(minimum, rel=1e-5))
+        assert row.validation_f2 == pytest.approx(brute_force.f2(labels[~own], answers))
+
 
 def test_other_input_or_settings_get_another_fingerprint(spark, small_dir, tmp_path):
     recordings, paths = load_table(small_dir, "recordings"), [table_path(tmp_path, "recordings")]
@@ -44,6 +58,14 @@ def test_other_input_or_settings_get_another_fingerprint(spark, small_dir, tmp_p
     assert fingerprint(spark, paths, {"c": 0.1}) != before
 
 
+def test_empty_and_hidden_files_change_a_folders_fingerprint(spark, tmp_path):
+    seen = set()
+    for name, content in {"a.mat": b"a", "b.mat": b"", "_c.mat": b"c", ".d.mat": b"d"}.items():
+        (tmp_path / name).write_bytes(content)
+        seen.add(fingerprint(spark, [str(tmp_path)], None))
+    assert len(seen) == 4
+
+
 def test_from_a_real_folder_to_a_report(spark, medium_dir, tmp_path, monkeypatch):
     folder, output = tmp_path / "uploads", tmp_path / "out"
     folder.mkdir()
@@ -91,3 +113,18 @@ def test_a_stopped_study_repeats_no_finished_stage(spark, small_dir, tmp_path, m
     assert summary[summary.stage == "search"].notna().all(axis=None)
     for row in summary.itertuples():
         assert only_run(spark, tmp_path).read(row.result).count() == row.n_rows
+
+    run = only_run(spark, tmp_path)
+    train = frame(run.read("design").where("split = 'train'"), "recording_id")
+    for row in summary.dropna(subset="cv_f2").itertuples():
+        kind, name, _ = row.result.split("/")
+        grid, best = (SEARCHES | CURVES)[name], json.loads(row.best_setting)
+        winner = next(
+            detector
+            for detector in grid.detectors
+            if all(getattr(detector, setting, value) == value for setting, value in best.items())
+        )
+        folds = frame(run.read(f"{kind}/{name}/folds"), "recording_id").fold.to_numpy()
+        exact = brute_force.exact_fold_f2(winner, *xy(train, grid.features), folds)[:, 1].mean()
+        # On so few rows, the luck of a forest's draws can decide a whole fold.
+        assert row.cv_f2 == pytest.approx(exact, abs=0.21 if "forest" in name else 0.02)

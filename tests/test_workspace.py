@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tiltwise.session import checkpoint, shared_folder
+from tiltwise.sources.filesystem import HadoopPath
 from tiltwise.sources.workspace import Workspace
 
 
@@ -33,6 +34,33 @@ def test_a_finished_stage_is_not_built_again(spark, tmp_path):
         Workspace(spark, tmp_path).read("others")
 
 
+@pytest.mark.parametrize(("keys", "expected"), [((), 15), (["id"], 7)])
+def test_merged_layers_and_replayed_batches_change_no_row(spark, tmp_path, keys, expected):
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        rows = spark.range(batch_id, batch_id + 3).selectExpr("id", f"{batch_id} AS batch")
+        table = Workspace(spark, tmp_path).add("t", rows, keys, batch_id, fan_in=2)
+    assert table.count() == expected and table.where("batch = least(id, 4)").count() == 7
+    assert len({path.split("/")[-2] for path in table.inputFiles()}) == 2
+
+
+def test_only_own_versions_that_nothing_needs_are_removed(spark, tmp_path):
+    Workspace(spark, tmp_path).write("t", spark.range(0))
+    workspace = Workspace(spark, tmp_path)
+    for number in range(12):
+        table = workspace.add("t", spark.range(number, number + 1, 1, 1), fan_in=4)
+    assert sorted(int(path.name[1:]) for path in tmp_path.glob("t/v*")) == [1, *range(5, 14)]
+    assert sorted(row.id for row in table.collect()) == list(range(12))
+
+
+def test_version_numbers_have_no_limit_and_the_pointer_may_lag_or_lack(spark, tmp_path):
+    (tmp_path / "t/v999998").mkdir(parents=True)
+    for size in (1, 2, 3):
+        Workspace(spark, tmp_path).write("t", spark.range(size))
+    for pointer in ("999999", ""):
+        HadoopPath(spark, f"{tmp_path}/t/_newest").write_text(pointer)
+        assert Workspace(spark, tmp_path).read("t").count() == 3
+
+
 def test_default_output_and_checkpoints_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert Workspace(spark).root.startswith(folder)

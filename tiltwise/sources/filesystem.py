@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +36,29 @@ class HadoopPath:
         finally:
             stream.close()
 
+    def try_read_text(self) -> str | None:
+        """None if the file is missing, or is being rewritten."""
+        try:
+            return self.read_text() if self.exists() else None
+        except Py4JJavaError:
+            return None
+
+    def write_text(self, text: str) -> None:
+        self._write(self._path, text)
+
     def create(self, text: str) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        self._write(draft, text)
+        if not self._fs.rename(draft, self._path):
+            raise OSError(f"Could not create {self._path.toString()}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def _write(self, path, text: str) -> None:
+        stream = self._fs.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"Could not create {self._path.toString()}")

@@ -1,13 +1,12 @@
 """The input tables, with declared schemas, as batches or as streams."""
 
 import hashlib
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tiltwise.schema import CHANNELS
-from tiltwise.session import small_table
+from tiltwise.session import small_table, union_all
 from tiltwise.sources.filesystem import HadoopPath
 
 TREE_NODES = (
@@ -69,15 +68,20 @@ def stream_table(
     return _file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
+def is_flat_folder(spark: SparkSession, data_dir: str) -> bool:
+    """Whether ``data_dir`` holds recording files themselves, and no table of them."""
+    return not HadoopPath(spark, table_path(data_dir, "recording_files")).exists()
+
+
 def recording_files_path(spark: SparkSession, data_dir: str) -> str:
     """The ``recording_files`` table of ``data_dir`` if there is one, else the folder itself."""
-    table = table_path(data_dir, "recording_files")
-    return table if HadoopPath(spark, table).exists() else str(data_dir)
+    is_flat = is_flat_folder(spark, data_dir)
+    return str(data_dir) if is_flat else table_path(data_dir, "recording_files")
 
 
 def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name`` and ``content`` of every file, from the table or from a flat folder."""
-    if recording_files_path(spark, data_dir) == str(data_dir):
+    if is_flat_folder(spark, data_dir):
         return read_folder(spark, str(data_dir))
     return read_table(spark, data_dir, "recording_files").select("file_name", "content")
 
@@ -85,12 +89,11 @@ def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recording_files(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``read_recording_files`` as a stream.
+    """``read_recording_files`` as a stream, but for a flat folder's ``passed_over_files``.
 
-    In a live folder, empty files and names starting with '.' or '_' are not picked up, so a
-    file can be uploaded under a hidden name and renamed when complete.
+    A file is read once, so it must land whole: upload it under another ending, then rename it.
     """
-    if recording_files_path(spark, data_dir) == str(data_dir):
+    if is_flat_folder(spark, data_dir):
         reader = _file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
         return reader.load(str(data_dir)).selectExpr(*_FILE_COLUMNS)
     files = stream_table(spark, data_dir, "recording_files", files_per_batch)
@@ -98,28 +101,44 @@ def stream_recording_files(
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of every file in a flat folder.
+    """``file_name`` and ``content`` of every file in a flat folder."""
+    scan = spark.read.format("binaryFile").load(folder)
+    return scan.selectExpr(*_FILE_COLUMNS).unionByName(_passed_over(scan, folder))
+
 
-    Spark's scan passes over empty files and hidden names. Neither can be a good recording, but
-    both must be reported, so they are added from the listing, without content.
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty files and hidden names of a flat folder, with no ``content``.
+
+    Spark's scan omits them. Neither can be a good recording, but both must be reported.
     """
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.selectExpr(*_FILE_COLUMNS)
-    names = {unquote(uri.rsplit("/", 1)[-1]) for uri in scan.inputFiles()}
-    names.update(HadoopPath(spark, folder).glob("[._]*", files_only=True))
-    listed = small_table(spark, ([name] for name in names), "file_name string")
-    passed_over = listed.join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(passed_over, allowMissingColumns=True)
+    return _passed_over(spark.read.format("binaryFile").load(folder), folder)
+
+
+def _passed_over(scan: DataFrame, folder: str) -> DataFrame:
+    """The scan's own listing becomes a table inside the JVM; only hidden names reach Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
+    hidden = zip(HadoopPath(spark, folder).glob("[._]*", files_only=True))
+    listed = DataFrame(listing.toDF(), spark).selectExpr(name)
+    listed = listed.union(small_table(spark, hidden, "file_name string"))
+    names = listed.join(scan.selectExpr(_FILE_COLUMNS[0]), "file_name", "left_anti").distinct()
+    return names.selectExpr("file_name", "binary(NULL) AS content")
 
 
 def fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
-    """A name for one state of some input files together with the settings applied to them.
+    """A name for one state of some tables or flat folders together with the settings for them.
 
     It comes from the files' paths, sizes and modification times; no content is read.
     """
-    listing = spark.read.format("binaryFile").load(paths)
-    digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    state = (digest, len(listing.inputFiles()), settings)
+    hashes = []
+    for path in paths:
+        scan = spark.read.format("binaryFile").load(path)
+        hashes.append(scan.selectExpr("xxhash64(path, length, modificationTime) AS file"))
+        if not path.endswith(".parquet"):
+            hashes.append(_passed_over(scan, path).selectExpr("xxhash64(file_name) AS file"))
+    state = (*union_all(hashes).selectExpr("bit_xor(file)", "count(*)").first(), settings)
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 

@@ -1,33 +1,56 @@
-"""The output folder of a job: named Parquet tables that are replaced safely.
+"""The output folder of a job: named Parquet tables that are replaced or added to safely.
 
 Every write goes to a new folder ``<table>/v000001``, ``v000002``, ... and counts only once its
-schema file is in place. Readers take the newest complete version, so a stopped job leaves the
-previous table readable, a rerun never doubles rows, and nothing is ever deleted.
+description is in place. Readers take the newest complete version, so a stopped job leaves the
+previous table readable and a rerun never doubles rows. A version may be a layer of changes on top
+of earlier ones, which its description lists.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiltwise.session import shared_folder
+from tiltwise.operators.ordering import first_row
+from tiltwise.session import shared_folder, union_all
 from tiltwise.sources.filesystem import HadoopPath
 
 _log = logging.getLogger(__name__)
 
-_SCHEMA_FILE = "_schema.json"
-_VERSION_PATTERN = "v" + "[0-9]" * 6
+# True in a row that ``add`` is given to take its key out of the table.
+REMOVED = "_removed"
+
+_DESCRIPTION_FILE, _POINTER_FILE = "_version.json", "_newest"
+_KEPT_VERSIONS = 8
+
+
+@dataclass(frozen=True)
+class _Version:
+    """``below`` has the number and ``tier`` of each older layer; a whole table has no tier."""
+
+    number: int = 0
+    schema: dict | None = None
+    below: list[list] = field(default_factory=list)
+    tier: int | None = None
+    keys: Sequence[str] = ()
+    newest_first: str = "_layer DESC"
+    batch_id: int = -1
 
 
 class Workspace:
-    """Tables under ``root``, by default a new folder in the cluster's shared folder."""
+    """Tables under ``root``, by default a new folder in the cluster's shared folder.
+
+    It removes only versions that it wrote itself, once none of its last eight needs them.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/tiltwise-{uuid.uuid4().hex}").rstrip("/")
+        self._written: dict[str, list[_Version]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,38 +64,115 @@ class Workspace:
 
     def location(self, name: str) -> str | None:
         """The folder with the table's newest complete version, if there is one."""
-        for version in reversed(self._versions(name)):
-            folder = self.path(f"{name}/{version}")
-            if HadoopPath(self.spark, f"{folder}/{_SCHEMA_FILE}").exists():
-                return folder
-        return None
+        number = self._newest(name).number
+        return self._folder(name, number) if number else None
 
     def has(self, name: str) -> bool:
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        folder = self.location(name)
-        if folder is None:
+        version = self._newest(name)
+        if not version.number:
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
-        schema = HadoopPath(self.spark, f"{folder}/{_SCHEMA_FILE}").read_text()
-        return self._scan(folder, StructType.fromJson(json.loads(schema)))
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table and return what was written."""
-        number = max((int(version[1:]) for version in self._versions(name)), default=0) + 1
-        folder = self.path(f"{name}/v{number:06d}")
+        return self._rows(name, version)
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        layer: _Version = _Version(),
+    ) -> DataFrame:
+        """Replace the table and return it."""
+        version = replace(layer, number=self._last_number(name) + 1, schema=rows.schema.jsonValue())
+        folder = self._folder(name, version.number)
         rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
-        HadoopPath(self.spark, f"{folder}/{_SCHEMA_FILE}").create(rows.schema.json())
+        HadoopPath(self.spark, f"{folder}/{_DESCRIPTION_FILE}").create(json.dumps(asdict(version)))
+        HadoopPath(self.spark, self.path(f"{name}/{_POINTER_FILE}")).write_text(str(version.number))
         _log.info("Wrote %s", folder)
-        return self._scan(folder, rows.schema)
+        self._expire(name, version)
+        return self._rows(name, version)
+
+    def add(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        batch_id: int | None = None,
+        newest_first: str = _Version.newest_first,
+        partition_by: Sequence[str] = (),
+        fan_in: int = 8,
+    ) -> DataFrame:
+        """Append rows, or upsert a row for each of some ``keys``, and return the table.
+
+        Of a key's rows, the first in the order ``newest_first`` counts. Older files stay as they
+        are, except that ``fan_in`` layers of a tier become one of the next: a row is rewritten,
+        and a reader opens layers, only in proportion to the logarithm of the table's age.
+
+        A stream's ``batch_id`` that was added before is only computed, for the stream's state.
+        """
+        last = self._newest(name)
+        if batch_id is not None and batch_id <= last.batch_id:
+            rows.write.format("noop").mode("append").save()
+            return self._rows(name, last)
+        below, merged, tier = [*last.below, [last.number, last.tier]] if last.number else [], [], 0
+        while [own for _, own in below[1 - fan_in :]] == [tier] * (fan_in - 1):
+            below, merged, tier = below[: 1 - fan_in], below[1 - fan_in :] + merged, tier + 1
+        batch_id = last.batch_id if batch_id is None else batch_id
+        layer = _Version(0, None, below, tier, list(keys), newest_first, batch_id)
+        parts = [self._scan(name, number, rows.schema) for number, _ in merged]
+        return self.write(name, _resolved([*parts, rows], layer), partition_by, layer)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table, building it only if no earlier run finished it."""
         return self.read(name) if self.has(name) else self.write(name, build())
 
-    def _versions(self, name: str) -> list[str]:
-        return self.child(name).names(_VERSION_PATTERN)
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def _folder(self, name: str, number: int) -> str:
+        return self.path(f"{name}/v{number:06d}")
+
+    def _last_number(self, name: str) -> int:
+        """The last version begun. The pointer saves a listing, and may lag after a stop."""
+        pointer = HadoopPath(self.spark, self.path(f"{name}/{_POINTER_FILE}")).try_read_text()
+        known = [f"v{pointer}"] if pointer else self.child(name).names("v[0-9]*")
+        number = max((int(version[1:]) for version in known), default=0)
+        while HadoopPath(self.spark, self._folder(name, number + 1)).exists():
+            number += 1
+        return number
+
+    def _newest(self, name: str) -> _Version:
+        for number in range(self._last_number(name), 0, -1):
+            file = HadoopPath(self.spark, f"{self._folder(name, number)}/{_DESCRIPTION_FILE}")
+            if file.exists():
+                return _Version(**json.loads(file.read_text()))
+        return _Version()
+
+    def _rows(self, name: str, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = _resolved([self._scan(name, number, schema) for number in _layers(version)], version)
+        if REMOVED in rows.columns:
+            return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        return rows
+
+    def _scan(self, name: str, number: int, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self._folder(name, number))
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+
+    def _expire(self, name: str, newest: _Version) -> None:
+        written = [*self._written.get(name, []), newest]
+        needed = {number for version in written[-_KEPT_VERSIONS:] for number in _layers(version)}
+        self._written[name] = [version for version in written if version.number in needed]
+        for version in written:
+            if version.number not in needed:
+                HadoopPath(self.spark, self._folder(name, version.number)).remove()
+
+
+def _layers(version: _Version) -> list[int]:
+    return [*(number for number, _ in version.below), version.number]
+
+
+def _resolved(layers: list[DataFrame], version: _Version) -> DataFrame:
+    """The rows of some layers, oldest first; one for each key if there are keys."""
+    if len(layers) == 1 or not version.keys:
+        return union_all(layers)
+    numbered = union_all(rows.selectExpr("*", f"{i} AS _layer") for i, rows in enumerate(layers))
+    return first_row(numbered, version.keys, version.newest_first).drop("_layer")

@@ -14,10 +14,14 @@ from tiltwise.plans.presets import STANDARD_DETECTORS
 from tiltwise.schema import FEATURES
 from tiltwise.session import cached, small_table
 from tiltwise.sources.recording_files import rejected_files, validate_files
-from tiltwise.sources.tables import stream_recording_files, stream_table
+from tiltwise.sources.tables import (
+    is_flat_folder,
+    passed_over_files,
+    stream_recording_files,
+    stream_table,
+)
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_stream
-from tiltwise.streaming.sinks import BatchTable
+from tiltwise.streaming.runner import empty_batch, run_stream, upsert_stream
 
 _MODEL_COLUMNS = f"{TERM_COLUMNS}, n_train bigint"
 _MOMENT_COLUMNS = (
@@ -32,20 +36,30 @@ def stream_file_features(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each good file to ``features`` as it lands, and each bad one to ``quarantine``."""
+    """Append each good file to ``features`` as it lands, and each bad one to ``quarantine``.
+
+    A live folder is also searched for empty and hidden files, after each batch and at the end.
+    """
     workspace = Workspace(spark, output_dir)
     files = stream_recording_files(spark, data_dir, files_per_batch)
-    shape = file_features(files)
-    features = BatchTable(workspace, "features", accepted_features(shape).schema)
-    quarantine = BatchTable(workspace, "quarantine", rejected_files(shape).schema)
+
+    def quarantine_passed_over() -> None:
+        if is_flat_folder(spark, data_dir):
+            rejected = rejected_files(validate_files(passed_over_files(spark, str(data_dir))))
+            known = workspace.stage("quarantine", lambda: rejected.where("false"))
+            if not (news := rejected.join(known, "file_name", "left_anti")).isEmpty():
+                workspace.add("quarantine", news)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(file_features(batch)) as judged:
-            features.store(accepted_features(judged), batch_id)
-            quarantine.store(rejected_files(judged), batch_id)
+            workspace.add("features", accepted_features(judged), batch_id=batch_id)
+            workspace.add("quarantine", rejected_files(judged), batch_id=batch_id)
+        quarantine_passed_over()
 
     run_stream(files, workspace, store, poll_seconds)
-    return channel_rows(features.read())
+    quarantine_passed_over()
+    nothing = file_features(empty_batch(files))
+    return channel_rows(workspace.stage("features", lambda: accepted_features(nothing)))
 
 
 def stream_file_changes(
@@ -61,15 +75,14 @@ def stream_file_changes(
     """
     workspace = Workspace(spark, output_dir)
     changes = stream_table(spark, data_dir, "file_changes", files_per_batch)
-    schema = _register_entries(changes).schema
-    register = BatchTable(workspace, "register", schema, ["file_name"], LAST_CHANGE_FIRST)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        last_changes = first_row(batch, ["file_name"], LAST_CHANGE_FIRST)
-        register.store(_register_entries(last_changes), batch_id)
+        entries = _register_entries(first_row(batch, ["file_name"], LAST_CHANGE_FIRST))
+        workspace.add("register", entries, ["file_name"], batch_id, LAST_CHANGE_FIRST)
 
     run_stream(changes, workspace, store, poll_seconds)
-    return register.read().drop("changed_at")
+    register = workspace.stage("register", lambda: _register_entries(empty_batch(changes)))
+    return register.drop("changed_at")
 
 
 def stream_class_profiles(
@@ -86,9 +99,8 @@ def stream_class_profiles(
     workspace = Workspace(spark, output_dir)
     files = stream_recording_files(spark, data_dir, files_per_batch)
     profiles = class_profiles(resampled_training_files(files))
-    table = BatchTable(workspace, "profiles", profiles.schema, ["label", "channel", "grid_idx"])
-    run_stream(profiles, workspace, table.store, poll_seconds, mode="update")
-    return table.read()
+    keys = ["label", "channel", "grid_idx"]
+    return upsert_stream(profiles, workspace, "profiles", keys, poll_seconds)
 
 
 def stream_adaline_updates(

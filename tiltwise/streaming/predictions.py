@@ -6,8 +6,7 @@ from tiltwise.operators.evaluation import fold_scores
 from tiltwise.plans.logged import FOLD_KEYS
 from tiltwise.sources.tables import stream_table
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_stream
-from tiltwise.streaming.sinks import BatchTable
+from tiltwise.streaming.runner import upsert_stream
 
 
 def stream_fold_scores(
@@ -24,6 +23,4 @@ def stream_fold_scores(
     scores = fold_scores(
         answers.dropDuplicates(["candidate_id", "fold", "recording_id"]), FOLD_KEYS
     )
-    table = BatchTable(workspace, "fold_scores", scores.schema, FOLD_KEYS)
-    run_stream(scores, workspace, table.store, poll_seconds, mode="update")
-    return table.read()
+    return upsert_stream(scores, workspace, "fold_scores", FOLD_KEYS, poll_seconds)

@@ -1,6 +1,6 @@
 """Run a stream, with a checkpoint, into a function that stores each batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,27 @@ def run_stream(
         query.stop()
 
 
+def upsert_stream(
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    keys: Sequence[str],
+    poll_seconds: int | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Keep a table current with the updated rows of an aggregating stream, and return it."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        workspace.add(name, prepare(batch), keys, batch_id)
+
+    run_stream(stream, workspace, store, poll_seconds, mode="update")
+    return workspace.stage(name, lambda: prepare(empty_batch(stream)))
+
+
+def empty_batch(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltwise.operators.features import channel_rows, sample_features, window_features, with_catalog
 from tiltwise.operators.linear_scoring import linear_margins
 from tiltwise.schema import GRID_POINTS
+from tiltwise.session import checkpoint
 from tiltwise.sources.tables import read_table, stream_table
 from tiltwise.sources.workspace import Workspace
-from tiltwise.streaming.runner import run_stream
-from tiltwise.streaming.sinks import BatchTable
+from tiltwise.streaming.runner import upsert_stream
 
 
 def stream_recording_features(
@@ -21,16 +21,17 @@ def stream_recording_features(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Upsert into ``features`` every recording that a batch has new samples for.
-
-    The catalog is joined on reading, so a batch costs nothing for recordings that it leaves
-    alone, and a recording that is catalogued after its samples arrived still shows up.
-    """
+    """Upsert into ``features`` every catalogued recording that a batch has new samples for."""
     workspace = Workspace(spark, output_dir)
     features = sample_features(stream_table(spark, data_dir, "sensor_samples", files_per_batch))
-    table = BatchTable(workspace, "features", features.schema, ["recording_id"])
-    run_stream(features, workspace, table.store, poll_seconds, mode="update")
-    return channel_rows(with_catalog(table.read(), read_table(spark, data_dir, "recordings")))
+
+    def catalogued(batch: DataFrame) -> DataFrame:
+        # A join may skip its input, but the stream's state advances only if the batch is computed.
+        return with_catalog(checkpoint(batch), read_table(spark, data_dir, "recordings"))
+
+    keys = ["recording_id"]
+    table = upsert_stream(features, workspace, "features", keys, poll_seconds, catalogued)
+    return channel_rows(table)
 
 
 def stream_fall_alerts(
@@ -58,10 +59,5 @@ def stream_fall_alerts(
             *keys, "n_samples", "margin", "coalesce(margin > 0, false) AS is_raised"
         )
 
-    table = BatchTable(workspace, "alerts", score(windows).schema, keys)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.store(score(batch), batch_id)
-
-    run_stream(windows, workspace, store, poll_seconds, mode="update")
-    return table.read().where("is_raised").drop("is_raised")
+    alerts = upsert_stream(windows, workspace, "alerts", keys, poll_seconds, score)
+    return alerts.where("is_raised").drop("is_raised")
