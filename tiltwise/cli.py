@@ -17,6 +17,7 @@ from tiltwise.plans import (
     saved_models,
     signals,
     studies,
+    uploads,
 )
 from tiltwise.session import session_builder
 from tiltwise.sources.workspace import Workspace
@@ -26,7 +27,7 @@ from tiltwise.streaming import samples as sample_streams
 
 _JOB_MODULES = (
     *(files, signals, features, exploration, detectors, experiments, curves, diagnostics, studies),
-    *(saved_models, logged, file_streams, sample_streams, prediction_streams),
+    *(uploads, saved_models, logged, file_streams, sample_streams, prediction_streams),
 )
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
 

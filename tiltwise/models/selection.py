@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.models.base import FINAL, Detector, Fit, Fitted, TrainingSet
+from tiltwise.models.stored import store_detector
 from tiltwise.operators.calibration import calibrate, fit_sigmoids
 from tiltwise.operators.evaluation import classification_report
 from tiltwise.operators.splits import ordered_folds, stratified_folds
 from tiltwise.session import checkpoint, small_table
+from tiltwise.sources.workspace import Workspace
 
 CALIBRATION_FOLDS = 5
 
@@ -69,7 +71,7 @@ def score_folds(
 
 
 class CalibratedDetector:
-    """A margin detector with a sigmoid on top: one on all rows, or with ``k`` one per outer fold.
+    """A margin detector with a sigmoid on top: one on all rows, and with ``k`` one per outer fold.
 
     Each sigmoid is fitted on margins from an inner cross-validation among that model's own rows.
     ``dealt`` comes from ``stratified_folds``. The inner folds continue that deal, so they need no
@@ -82,7 +84,7 @@ class CalibratedDetector:
         self._rows = dealt.withColumn("fold", F.expr(f"int(position % {period})"))
         # Candidate 0 is an outer fold's own model; the others each hold out an inner fold too.
         fits = []
-        for outer in range(k) if k > 1 else [FINAL]:
+        for outer in [FINAL, *(range(k) if k > 1 else ())]:
             kept = [place for place in range(period) if place % k != outer]
             held_out = frozenset(range(period)).difference(kept)
             fits.append(Fit(detector, 0, outer, held_out))
@@ -108,6 +110,11 @@ class CalibratedDetector:
         """Predictions for other rows, by every calibrated model."""
         return self._calibrated(self._fitted.predict(rows))
 
+    def store(self, folder: Workspace) -> None:
+        """Keep the model of all rows, with its scaler and sigmoid, for ``score_stored``."""
+        sigmoid = self._sigmoids.where(f"fold = {FINAL}").select("slope", "shift").first()
+        store_detector(self._fitted, folder, tuple(sigmoid))
+
     def _calibrated(self, predictions: DataFrame) -> DataFrame:
         margins = predictions.where("candidate = 0").drop("probability")
         calibrated = calibrate(margins, self._sigmoids, ["fold"])

@@ -12,6 +12,9 @@ from tiltwise.operators.samples import distinct_samples
 from tiltwise.schema import CHANNELS, FEATURES, TRIAL_IDS
 from tiltwise.sources.recording_files import decode_files, sample_rows
 
+# A channel that has a variance has all its other statistics too.
+IS_COMPLETE = " + ".join(f"{channel}_var" for channel in CHANNELS) + " IS NOT NULL"
+
 
 def signal_features(
     samples: DataFrame, keys: Sequence[str], channels: Sequence[str] = CHANNELS, **extra: str
@@ -71,7 +74,7 @@ def accepted_features(judged: DataFrame, *carried: str) -> DataFrame:
 
 def design_rows(features: DataFrame) -> DataFrame:
     """Feature rows that a model can take: complete ones, with ``label`` and ``weight``."""
-    complete = features.where(" + ".join(f"{channel}_var" for channel in CHANNELS) + " IS NOT NULL")
+    complete = features.where(IS_COMPLETE)
     labelled = complete.selectExpr("*", labels.label()).selectExpr("*", labels.weight())
     return labelled.drop("activity", "fall", "n_samples")
 
