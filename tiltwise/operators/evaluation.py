@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.functions.metrics import COUNTS, METRICS, REPORT_METRICS, metric_columns
+from tiltwise.functions.scalars import ratio
 
 # True label and prediction of each cell of the confusion matrix.
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -13,6 +14,9 @@ _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 # Mean scores are compared at this many decimals, so that summation order cannot pick a winner.
 SCORE_DECIMALS = 12
 
+# Chance exceeds this value of chi-squared with one degree of freedom in 5% of cases.
+_CHI_SQUARED_LIMIT = 3.841459
+
 
 def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``tp``, ``fp``, ``fn`` and ``tn`` per group; ``n_ignored`` lack a label or a prediction."""
@@ -71,6 +75,37 @@ def mean_by_split(scores: DataFrame, keys: Sequence[str], **splits: str) -> Data
     return scores.groupBy(*keys).agg(*map(F.expr, means))
 
 
+def mcnemar_tests(predictions: DataFrame, case: Sequence[str]) -> DataFrame:
+    """For each ``label`` and pair of candidates, who was right on the cases that both answered.
+
+    Cases with the same pattern of right and wrong candidates are counted together first, so pairs
+    are formed once for each pattern and not for each case. Repeated rows count once.
+    """
+    outcome = F.struct("candidate_id", F.expr("prediction = label AS is_right"))
+    patterns = (
+        predictions.groupBy(*case, "label")
+        .agg(F.array_sort(F.collect_set(outcome)).alias("pattern"))
+        .groupBy("label", "pattern")
+        .agg(F.count("*").alias("n"))
+    )
+    pairs = patterns.selectExpr("*", "posexplode(pattern) AS (place, a)").selectExpr(
+        "label", "n", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b"
+    )
+    cells = {"n_both": (1, 1), "n_only_a": (1, 0), "n_only_b": (0, 1), "n_neither": (0, 0)}
+    sides = (F.col(f"{side}.candidate_id").alias(f"candidate_{side}") for side in "ab")
+    counts = pairs.groupBy(*sides, "label").agg(
+        *(
+            F.expr(f"sum(IF(int(a.is_right) = {a} AND int(b.is_right) = {b}, n, 0)) AS {name}")
+            for name, (a, b) in cells.items()
+        )
+    )
+    statistic = ratio("pow(greatest(abs(n_only_a - n_only_b) - 1, 0), 2)", "n_only_a + n_only_b")
+    better = "IF(n_only_a > n_only_b, candidate_a, candidate_b)"
+    return counts.selectExpr("*", f"{statistic} AS statistic").selectExpr(
+        "*", f"IF(statistic > {_CHI_SQUARED_LIMIT}D, {better}, NULL) AS better_candidate"
+    )
+
+
 def best_first(score: str, candidate: str) -> str:
     """Rising sort keys that put the highest non-null score first, then the earliest candidate."""
     return f"{score} IS NULL, -round({score}, {SCORE_DECIMALS}), {candidate}"

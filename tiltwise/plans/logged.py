@@ -9,6 +9,7 @@ from tiltwise.operators.evaluation import (
     classification_report,
     confusion_matrix,
     fold_scores,
+    mcnemar_tests,
     summarize_folds,
 )
 from tiltwise.operators.ordering import first_row, top_rows
@@ -117,6 +118,17 @@ def hardest_recordings(spark: SparkSession, data_dir: str, n: int = 100) -> Data
     )
 
 
+def paired_candidate_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one candidate catches more falls, or raises fewer false alarms, than another.
+
+    McNemar's test compares each pair on the test recordings that both answered, class by class.
+    ``better_candidate`` is set at the 5% level, which is not adjusted for the number of pairs.
+    """
+    logged = read_table(spark, data_dir, "logged_predictions")
+    answered = logged.where("split = 'test' AND label IS NOT NULL AND prediction IS NOT NULL")
+    return mcnemar_tests(answered, ["fold", "recording_id"])
+
+
 def _logged_once(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """Repeated rows are exact copies, so distinct rows are distinct predictions."""
     logged = read_table(spark, data_dir, "logged_predictions")

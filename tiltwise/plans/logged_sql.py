@@ -131,3 +131,21 @@ FROM (SELECT label, recording_id, file_name, activity, subject, count(*) AS n_sc
 WHERE n_wrong > 0
 QUALIFY rank <= 100
 """
+
+PAIRED_CANDIDATE_TESTS_SQL = f"""
+WITH answers AS (
+    SELECT *, label = prediction AS is_right FROM ({LOGGED_ONCE_SQL})
+    WHERE split = 'test' AND is_right IS NOT NULL)
+SELECT *,
+       greatest(abs(n_only_a - n_only_b) - 1, 0) ** 2 / greatest(n_only_a + n_only_b, 1)
+           AS statistic,
+       if(statistic > 3.841459, if(n_only_a > n_only_b, candidate_a, candidate_b), NULL)
+           AS better_candidate
+FROM (SELECT a.candidate_id AS candidate_a, b.candidate_id AS candidate_b, label,
+             count(*) FILTER (a.is_right AND b.is_right) AS n_both,
+             count(*) FILTER (a.is_right AND NOT b.is_right) AS n_only_a,
+             count(*) FILTER (NOT a.is_right AND b.is_right) AS n_only_b,
+             count(*) FILTER (NOT a.is_right AND NOT b.is_right) AS n_neither
+      FROM answers a JOIN answers b USING (fold, recording_id, label)
+      WHERE a.candidate_id < b.candidate_id GROUP BY ALL)
+"""
