@@ -24,6 +24,9 @@ MAX_PASSES = 200
 _WIDTH_SHRINK = 0.2
 _WARM_WIDTH = 0.1
 
+# A row barely bends if that is this little beside both the penalty and a row on the margin.
+_FLAT = 2e-3
+
 # Early hinge steps may overshoot by this factor; insisting on descent doubles the passes.
 _OVERSHOOT = 2.0
 _OVERSHOOT_STEPS = 40
@@ -62,8 +65,8 @@ class Descent:
         terms = self.loss.terms(path @ columns.T * targets, self.widths)
         totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
         gradient = (weights * targets * terms.slope) @ columns
-        bent = columns * np.sqrt(weights * terms.bend)[:, None]
-        return np.concatenate([totals, gradient, (bent.T @ bent)[self._upper_half()]])
+        hessian = self._hessian(columns, weights, terms.bend)
+        return np.concatenate([totals, gradient, hessian[self._upper_half()]])
 
     def finish(self, total: np.ndarray) -> tuple:
         """From the sums over all rows: the trial's values, and the Newton step with its gain."""
@@ -97,6 +100,22 @@ class Descent:
             self.path.append(goal)
             self.widths.append(self.widths[-1] * (_WIDTH_SHRINK if narrow else 1.0))
 
+    def _hessian(self, columns: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        """In a wide radial basis, the many rows that barely bend enter only through their mean.
+
+        That changes the steps a little, but not where they lead.
+        """
+        masses = weights * bends
+        is_flat = np.maximum(masses, 2 * self.widths[-1] * bends) < _FLAT
+        is_flat &= self.basis.landmarks is not None
+        bent = columns[~is_flat]
+        bent *= np.sqrt(masses[~is_flat, None])
+        hessian = bent.T @ bent
+        if flat_mass := masses[is_flat].sum():
+            total = (masses * is_flat) @ columns
+            hessian += np.outer(total, total / flat_mass)
+        return hessian
+
     def _upper_half(self) -> np.ndarray:
         return ~np.tri(self.basis.size, k=-1, dtype=bool)
 
