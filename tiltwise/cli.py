@@ -4,6 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from tiltwise.plans import (
     curves,
@@ -32,24 +35,25 @@ _JOB_MODULES = (
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
 
 
-def jobs() -> dict[str, Callable]:
-    """The public functions of the job modules that take a session and a data folder."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
+    """The public functions of the job modules that make a table from a session and a folder."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(job).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's plain parameters."""
-    parser = argparse.ArgumentParser(prog="tiltwise", description="Fall detection jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="tiltwise", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder with the input tables or recording files")
@@ -64,12 +68,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tiltwise").setLevel(logging.INFO)
     name = options.pop("job")
-    job, spark = jobs()[name], session_builder(f"tiltwise {name}").getOrCreate()
+    job, spark = jobs(modules)[name], session_builder(f"tiltwise {name}").getOrCreate()
     workspace = Workspace(spark, options.pop("output_dir"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = workspace.root
