@@ -64,8 +64,9 @@ class Decontaminator:
     Window hashes of a benchmark are broadcast up to ``max_broadcast_windows``, so that only hits
     are shuffled; a larger benchmark is joined by shuffle, with the same result.
 
-    Null and empty texts and items match nothing. Rows with null or repeated ids are each judged by
-    their own text, and a repeated item counts once. Other columns are ignored. Without items every
+    Null and empty texts and items match nothing, and long ones are searched whole. Rows with null
+    or repeated ids are each judged by their own text, and a repeated item counts once. Of equally
+    well covered items, the highest id is the best. Other columns are ignored. Without items every
     document is clean, and no documents give no rows.
     """
 

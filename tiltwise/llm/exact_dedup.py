@@ -31,8 +31,8 @@ _PARTIAL_FILTER = "shard bigint, place array<int>, seen array<bigint>, twice arr
 def exact_duplicates(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_BYTES) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row.
 
-    Texts are equal if they are after lower-casing A-Z; a null text is empty. The largest id of a
-    group is its ``keep_id``, and a null id loses to any other. Repeated rows each count towards
+    Whole texts are compared, however long, with A-Z lower-cased; a null text is empty. The largest
+    id of a group is its ``keep_id``, and a null id loses to any other. Repeated rows each count in
     ``group_size`` and get the same answer. Other columns are ignored; no rows give no rows.
     """
     suspects, unique = _grouped(docs, ["doc_id"], max_filter_bytes)

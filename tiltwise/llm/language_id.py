@@ -85,8 +85,9 @@ class LanguageIdentifier:
 
         A text is rejected if it lies further from that language than its texts of like length do,
         as one in an unknown language will. A null text or one without letters is ``und``, with
-        score 0, and rejected; so is every text if nothing was learned. Rows with null or repeated
-        ids are answered like any other. Other columns are ignored; no rows give no rows.
+        score 0, and rejected; so is every text if nothing was learned. A long text counts whole,
+        and of equally near languages the first by name wins. Rows with null or repeated ids are
+        answered like any other. Other columns are ignored; no rows give no rows.
         """
         return self._nearest(docs, "doc_id").drop("band")
 
@@ -102,7 +103,6 @@ class LanguageIdentifier:
         return measure_texts(docs, start_task, columns, [carry])
 
     def _classify(self, text: str, letters: np.ndarray) -> tuple[str, float, bool, int]:
-        """Of equally near languages the first by name wins."""
         buckets, counts, n_letters = _ngram_counts(text, letters)
         if not (n_letters and self.languages):
             return UNDETERMINED, 0.0, True, 0

@@ -111,8 +111,9 @@ class LanguageModel:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         Scores are log10 probabilities of the whole text: ``base_score`` by the smoothed counts
-        alone, ``score`` by the model. A null or empty text is just its end token. Rows with null or
-        repeated ids are scored like any other. Other columns are ignored; no rows give no rows.
+        alone, ``score`` by the model. A null or empty text is just its end token, and a long one is
+        scored whole. Rows with null or repeated ids are scored like any other. Other columns are
+        ignored; no rows give no rows.
         """
         parts = (vars(self.lexicon), vars(self.network), self.masses)
         shared, context = docs.sparkSession.sparkContext.broadcast(parts), self.context

@@ -44,8 +44,8 @@ def scan_licenses(
     deletions may shift it by ``band`` words. Of overlapping matches the one with most words stays,
     then the better covered, then the first license by name.
 
-    Null and empty texts have no matches. Rows with null or repeated ids are scanned like any other.
-    Other columns are ignored; no rows give no rows.
+    Null and empty texts have no matches, and long ones are scanned whole. Rows with null or
+    repeated ids are scanned like any other. Other columns are ignored; no rows give no rows.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:

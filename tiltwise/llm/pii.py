@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.llm.boosting import BoostedTrees, isotonic_curve
-from tiltwise.llm.corpus import Measure, arrow_schema, measure_texts, slices, whole_text
+from tiltwise.llm.corpus import arrow_schema, measure_texts, slices, whole_text
 from tiltwise.llm.pii_candidates import KINDS, candidate_spans, certain_spans, features
 from tiltwise.llm.pii_examples import make_example
 from tiltwise.llm.sampling import draw_sample
@@ -97,8 +97,10 @@ class PiiDetector:
         """``doc_id`` and the ``spans`` of every row, by kind and then start.
 
         A span has its ``kind``, ``start`` and exclusive ``end`` in code points, its ``probability``
-        and whether it is ``certain``. Null and empty texts have none. Rows with null or repeated
-        ids are searched like any other. Other columns are ignored; no rows give no rows.
+        and whether it is ``certain``. Of overlapping candidates the likeliest is added, then the
+        longest. Null and empty texts have no spans, and long ones are searched whole. Rows with
+        null or repeated ids are searched like any other. Other columns are ignored; no rows give no
+        rows.
         """
         return measure_texts(docs, lambda: lambda texts: [self.spans(texts.to_pylist())], _FINDINGS)
 
@@ -108,13 +110,13 @@ class PiiDetector:
         A null text stays null, and the other columns are left as they are.
         """
 
-        def start_task() -> Measure:
-            return lambda column: [
-                list(map(_redacted, texts := column.to_pylist(), self.spans(texts)))
-            ]
+        def measure(column: pa.Array) -> list[list[str]]:
+            texts = column.to_pylist()
+            return [list(map(_redacted, texts, self.spans(texts)))]
 
+        # The carried row keeps only whether it had a text, so that no text travels twice.
         others = F.struct("*").withField("text", F.col("text").isNotNull()).alias("row")
-        rows = measure_texts(docs, start_task, "redacted string", [others])
+        rows = measure_texts(docs, lambda: measure, "redacted string", [others])
         restored = F.col("row").withField("text", F.when(F.col("row.text"), F.col("redacted")))
         return rows.select(restored.alias("row")).select("row.*")
 

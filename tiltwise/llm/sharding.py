@@ -44,7 +44,8 @@ def hilbert_shards(
     about ``file_bytes`` of text, or more where that would give over ``max_files``.
 
     Ties on the curve go by ``doc_id``, null first. Rows equal in both stay in one shard, each with
-    its own slot. Columns named like the three new ones are replaced. No rows give no rows.
+    its own slot. A null or empty text has size 1, and a long one is never cut. Columns named like
+    the three new ones are replaced. No rows give no rows.
     """
     if balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Balance 'rows' or 'bytes', over dimensions of 1 to 63 bits in all.")

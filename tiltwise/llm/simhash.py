@@ -50,9 +50,10 @@ class SimHash:
     def near_duplicates(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``fingerprint`` and ``component_id``, the lowest id linked to it, per row.
 
-        Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows get
-        the same answer. A null id names a component only if it has no other id. Other columns are
-        ignored; no rows give no rows.
+        Every shingle of a text votes, however long it is, and a tied bit is 0. Null, empty and
+        blank texts have fingerprint 0 and link like any other. Repeated rows get the same answer. A
+        null id names a component only if it has no other id. Other columns are ignored; no rows
+        give no rows.
         """
         rows = self._grouped(docs, ["doc_id"])
         return rows.selectExpr("doc_id", "fingerprint", "winner.doc_id AS component_id")

@@ -96,8 +96,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row.
 
-        A null, empty or wordless text scores 0. Rows with null or repeated ids are scored like any
-        other. Other columns are ignored; no rows give no rows.
+        A null, empty or wordless text scores 0, and a long one is averaged whole. Rows with null or
+        repeated ids are scored like any other. Other columns are ignored; no rows give no rows.
         """
         predicted = (F.col("score") >= threshold).cast("int")
         return self._scores(docs, ["doc_id"]).withColumn("predicted", predicted)
@@ -143,7 +143,7 @@ def _subword_evidence(sample: DataFrame) -> DataFrame:
         for batch in slices(batches):
             words = Words.of(batch["text"])
             text = np.repeat(np.arange(len(batch)), np.diff(words.offsets))
-            uses = np.unique(text << 32 | words.index, return_counts=True)[0]
+            uses = pc.unique(text << 32 | words.index).to_numpy()
             labels = batch["label"].to_numpy()[uses >> 32]
             owner, hashes = _subwords(words.distinct)
             encoded = pa.array(hashes).dictionary_encode()
