@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import Measure, gathered, measure_texts, slices, whole_text
-from tiltwise.llm.log_bilinear import LogBilinear
+from tiltwise.llm.log_bilinear import LogBilinear, Predictor
 from tiltwise.llm.text import Words, positions_in, run_offsets, run_positions, run_sums
 from tiltwise.session import checkpoint
 
@@ -30,6 +30,8 @@ _END, _END_SYMBOL = "", 0
 _ENDING_BYTES = 3
 _PSEUDO_COUNT = 0.5
 _COUNTED_AT_ONCE = 800_000
+# A task takes larger, cheaper steps the more it has learned.
+_FIRST_BATCH_TOKENS, _LAST_BATCH_TOKENS = 1024, 4096
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,6 @@ class LanguageModel:
     n_distinct: int
     lexicon: Lexicon
     masses: np.ndarray
-    context: int
     network: LogBilinear
 
     @classmethod
@@ -105,7 +106,7 @@ class LanguageModel:
             rows = texts.where(part == number).select("text")
             network, squares = _train(rows, shared_lexicon, noise, network, squares, number)
         totals = int(n_tokens.sum()), int(n_distinct.sum())
-        return cls(vocabulary.drop("ending"), *totals, lexicon, masses, context, network)
+        return cls(vocabulary.drop("ending"), *totals, lexicon, masses, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -116,12 +117,12 @@ class LanguageModel:
         ignored; no rows give no rows.
         """
         parts = (vars(self.lexicon), vars(self.network), self.masses)
-        shared, context = docs.sparkSession.sparkContext.broadcast(parts), self.context
+        shared, context = docs.sparkSession.sparkContext.broadcast(parts), self.network.context
 
         def start_task() -> Measure:
             lexicon, network, masses = shared.value
-            lexicon, network = Lexicon(**lexicon), LogBilinear(**network)
-            return lambda texts: _score_frequent(texts, lexicon, network, masses, context)
+            lexicon, model = Lexicon(**lexicon), Predictor(LogBilinear(**network))
+            return lambda texts: _score_frequent(texts, lexicon, model, masses, context)
 
         columns = (
             "n_tokens bigint, n_known bigint, log_counts double, log_rates double, "
@@ -219,7 +220,6 @@ def _train(
     seed: int,
 ) -> tuple[LogBilinear, LogBilinear]:
     """The means, weighted by tokens, of the tasks' trained networks and of their AdaGrad sums."""
-    context = len(network.positions) // network.inputs.shape[1]
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, own_squares = (part.with_values(part.flat()) for part in (network, squares))
@@ -227,7 +227,8 @@ def _train(
         for batch in slices(batches):
             tokens = _tokens(batch["text"])
             symbols = Lexicon(**lexicon.value).look_up(tokens)[1]
-            own.learn(*_examples(tokens, symbols, context), noise, own_squares, random)
+            size = min(_FIRST_BATCH_TOKENS + n_tokens // 128, _LAST_BATCH_TOKENS)
+            own.learn(*_examples(tokens, symbols, own.context), noise, own_squares, random, size)
             n_tokens += len(tokens.index)
         if n_tokens:
             values = own.flat()
@@ -243,7 +244,7 @@ def _train(
 
 
 def _score_frequent(
-    texts: pa.Array, lexicon: Lexicon, network: LogBilinear, masses: np.ndarray, context: int
+    texts: pa.Array, lexicon: Lexicon, model: Predictor, masses: np.ndarray, context: int
 ) -> list:
     """All that the lexicon tells of each text, and the rare words whose counts are still needed.
 
@@ -253,7 +254,7 @@ def _score_frequent(
     tokens = _tokens(texts)
     positions, symbols = lexicon.look_up(tokens)
     contexts, targets = _examples(tokens, symbols, context)
-    rates = network.log_probabilities(contexts, targets) / math.log(10) - np.log10(masses)[targets]
+    rates = model.log_probabilities(contexts, targets) / math.log(10) - np.log10(masses)[targets]
     is_rare = positions < 0
     counts = np.where(is_rare, 0, lexicon.counts[positions])
     rare_offsets = run_offsets(tokens.sums(is_rare.astype(np.int32))).astype(np.int32)

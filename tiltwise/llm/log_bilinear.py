@@ -5,13 +5,15 @@ models" (2012). The vectors of the previous symbols, each through the matrix of
 up to a predicted vector; a symbol's logit is the product of that with its own vector, plus a bias.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-_BATCH_TOKENS, _NOISE_SYMBOLS, _RATE = 1024, 16, 0.1
-_LOGITS_AT_ONCE = 1 << 18
+_NOISE_SYMBOLS, _RATE = 16, 0.1
+_LOGITS_AT_ONCE = 1 << 16
+_REMEMBERED_CONTEXTS = (1 << 20) + 7
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,10 @@ class LogBilinear:
             np.log(frequencies).astype(np.float32),
         )
 
+    @property
+    def context(self) -> int:
+        return len(self.positions) // self.inputs.shape[1]
+
     def flat(self) -> np.ndarray:
         return np.concatenate([array.ravel() for array in vars(self).values()])
 
@@ -43,29 +49,25 @@ class LogBilinear:
         parts = np.split(flat.astype(np.float32), np.cumsum([np.prod(shape) for shape in shapes]))
         return LogBilinear(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log of each target's probability, normalised over all symbols.
+    def predicted(self, contexts: np.ndarray) -> np.ndarray:
+        return self._stacked(contexts) @ self.positions
 
-        The logits of each distinct context come from one batched matrix product.
+    def log_normalisers(self, predicted: np.ndarray) -> np.ndarray:
+        """The log of the summed exponentials of all symbols' logits, by batched matrix products.
+
+        Contrastive training keeps the sums near 1, so only a rare one can overflow.
         """
-        n_symbols = len(self.biases)
-        index = np.zeros(len(targets), np.int64)
-        for column in contexts.T:
-            index = pa.array(index * n_symbols + column).dictionary_encode().indices.to_numpy()
-            index = index.astype(np.int64)
-        example = np.zeros(index.max() + 1, np.int64)
-        example[index] = np.arange(len(index))
-        predicted = self._stacked(contexts[example]) @ self.positions
-        normalisers = np.empty(len(predicted), np.float32)
-        n_rows = max(1, _LOGITS_AT_ONCE // n_symbols)
-        for start in range(0, len(predicted), n_rows):
-            logits = predicted[start : start + n_rows] @ self.outputs.T
-            logits += self.biases
-            highest = logits.max(axis=1)
-            logits -= highest[:, None]
-            normalisers[start : start + n_rows] = highest + np.log(np.exp(logits, logits).sum(1))
-        products = np.einsum("ij,ij->i", predicted.take(index, 0), self.outputs.take(targets, 0))
-        return (products + self.biases[targets] - normalisers[index]).astype(np.float64)
+        to_powers = np.ascontiguousarray(self.outputs.T / math.log(2))
+        weights, totals = np.exp(self.biases), np.empty(len(predicted))
+        n_rows = max(1, _LOGITS_AT_ONCE // len(weights))
+        with np.errstate(all="ignore"):
+            for start in range(0, len(predicted), n_rows):
+                powers = predicted[start : start + n_rows] @ to_powers
+                totals[start : start + n_rows] = np.exp2(powers, out=powers) @ weights
+            logs = np.log(totals)
+        for row in np.flatnonzero(~np.isfinite(logs)):
+            logs[row] = np.logaddexp.reduce(self.outputs @ predicted[row] + self.biases)
+        return logs
 
     def learn(
         self,
@@ -74,6 +76,7 @@ class LogBilinear:
         noise: np.ndarray,
         squares: "LogBilinear",
         random: np.random.Generator,
+        batch_tokens: int,
     ) -> None:
         """One AdaGrad pass, in place, that tells targets from symbols drawn from ``noise``.
 
@@ -81,7 +84,7 @@ class LogBilinear:
         their logits are one matrix product.
         """
         order = random.permutation(len(targets))
-        batches = np.array_split(order, -(-len(order) // _BATCH_TOKENS))
+        batches = np.array_split(order, -(-len(order) // batch_tokens))
         draws = random.choice(len(noise), (len(batches), _NOISE_SYMBOLS), p=noise)
         expected = np.log(_NOISE_SYMBOLS * noise).astype(np.float32)
         for batch, drawn in zip(batches, draws):
@@ -120,14 +123,41 @@ class LogBilinear:
         return self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
 
 
+class Predictor:
+    """Applies a finished network, remembering the normalisers of recent contexts."""
+
+    def __init__(self, network: LogBilinear):
+        self._network = network
+        self._contexts = np.full((_REMEMBERED_CONTEXTS, network.context), -1, np.int32)
+        self._normalisers = np.zeros(_REMEMBERED_CONTEXTS)
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log of each target's probability, normalised over all symbols."""
+        network = self._network
+        index, slots = np.zeros((2, len(targets)), np.int64)
+        for column in contexts.T:
+            encoded = pa.array(index * len(network.biases) + column).dictionary_encode()
+            index = encoded.indices.to_numpy().astype(np.int64)
+            slots = slots * len(network.biases) + column
+        example = np.zeros(index.max() + 1, np.int64)
+        example[index] = np.arange(len(index))
+        distinct, slots = contexts.take(example, 0), slots[example] % _REMEMBERED_CONTEXTS
+
+        predicted, normalisers = network.predicted(distinct), self._normalisers[slots]
+        new = np.flatnonzero((self._contexts.take(slots, 0) != distinct).any(axis=1))
+        normalisers[new] = network.log_normalisers(predicted.take(new, 0))
+        self._contexts[slots[new]], self._normalisers[slots[new]] = distinct[new], normalisers[new]
+        products = np.einsum("ij,ij->i", predicted.take(index, 0), network.outputs.take(targets, 0))
+        return products + network.biases[targets] - normalisers[index]
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def _row_sums(symbols: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct symbols, and for each the sum of its rows of ``values``."""
-    is_used = np.bincount(symbols) > 0
-    width = values.shape[1]
-    places = ((np.cumsum(is_used) - 1) * width)[symbols, None] + np.arange(width)
-    sums = np.bincount(places.ravel(), values.ravel()).astype(values.dtype)
-    return np.flatnonzero(is_used), sums.reshape(-1, width)
+    symbols = symbols.astype(np.intp)
+    used = np.flatnonzero(np.bincount(symbols))
+    sums = [np.bincount(symbols, column) for column in values.T.astype(float, order="C")]
+    return used, np.array(sums, values.dtype).T[used]
