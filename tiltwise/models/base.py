@@ -5,7 +5,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiltwise.functions.scalars import double
 from tiltwise.operators.batches import to_matrix, use_all_cores, vector
@@ -73,7 +75,7 @@ class TrainingSet:
         self.features = tuple(features)
         groups = grouped_moments(rows, features, f"2L * {_fold_of(rows)} + label")
         self._moments = {divmod(key, 2): moments for key, moments in groups.items()}
-        self._unions = {}
+        self._unions, self._quantiles = {}, {}
 
     def count(self, held_out: frozenset[int] = frozenset(), label: int | None = None) -> int:
         return sum(moments.count for moments in self._parts(held_out, label))
@@ -86,6 +88,25 @@ class TrainingSet:
             self._unions[held_out, label] = Moments.union(self._parts(held_out, label))
         return self._unions[held_out, label]
 
+    def quantiles(self, n_points: int) -> pa.Table:
+        """Evenly spaced ``points`` of the ``n`` values per ``row_fold``, ``label``, ``feature``.
+
+        They come from a sketch of all rows, and are right to an eighth of their spacing.
+        """
+        if n_points not in self._quantiles:
+            keys, levels = ["row_fold", "label", "feature"], np.linspace(0, 1, n_points)
+            levels = F.expr(f"array({', '.join(map(double, levels))})")
+            points = F.percentile_approx("value", levels, 8 * n_points).alias("points")
+            self._quantiles[n_points] = (
+                use_all_cores(self.vectors())
+                .selectExpr("row_fold", "label", "posexplode(x) AS (feature, value)")
+                .groupBy(*keys)
+                .agg(F.count("*").alias("n"), points)
+                .toArrow()
+                .sort_by([(key, "ascending") for key in keys])
+            )
+        return self._quantiles[n_points]
+
     def draw(self, n: int, held_outs: Collection[frozenset[int]]) -> dict[frozenset, np.ndarray]:
         """Features of up to ``n`` random rows outside each set of folds, the classes in turn.
 

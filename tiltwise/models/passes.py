@@ -95,7 +95,10 @@ class TrainingPasses:
         return answers + self._run_job(wave, summarize, merge)
 
     def _run_job(self, requests: list[Request], summarize: Callable, merge: Callable) -> list:
-        lanes = [range(lane, len(requests), self._n_lanes) for lane in range(self._n_lanes)]
+        # The size of a summary stands for the work behind it.
+        work = np.cumsum([request.summary_bytes for request in requests])
+        borders = np.searchsorted(work, np.linspace(0, work[-1], self._n_lanes + 1)[1:-1], "right")
+        lanes = [lane.tolist() for lane in np.split(np.arange(len(requests)), borders)]
 
         def summarize_batch(batch: pa.RecordBatch) -> Summaries:
             names = ("recording_id", "label", "row_fold", "lane")

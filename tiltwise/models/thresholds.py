@@ -7,12 +7,11 @@ in its tails, where it meets the other class.
 from collections.abc import Collection
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tiltwise.models.base import TrainingSet
-from tiltwise.operators.batches import to_matrix, use_all_cores
+from tiltwise.operators.batches import to_matrix
 
-_SKETCH_POINTS, _SKETCH_ACCURACY = 257, 2048
+_SKETCH_POINTS = 257
 
 
 def candidate_thresholds(
@@ -22,17 +21,8 @@ def candidate_thresholds(
 
     One pass sketches every fold and class; the sketches of a fit's own folds are then pooled.
     """
-    levels = np.linspace(0, 1, max(_SKETCH_POINTS, *(2 * n_bins + 1 for _, n_bins in wanted)))
-    points = f"percentile_approx(value, array({', '.join(map(str, levels))}), {_SKETCH_ACCURACY})"
-    keys, n_features = ["row_fold", "label", "feature"], len(training.features)
-    sketches = (
-        use_all_cores(training.vectors())
-        .selectExpr("row_fold", "label", "posexplode(x) AS (feature, value)")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.expr(points).alias("points"))
-        .toArrow()
-        .sort_by([(key, "ascending") for key in keys])
-    )
+    sketches = training.quantiles(max(_SKETCH_POINTS, *(2 * n_bins + 1 for _, n_bins in wanted)))
+    n_features = len(training.features)
     groups = sketches.select(["row_fold", "label", "n"])
     folds, labels, sizes = (column.to_numpy()[::n_features] for column in groups.columns)
     by_feature = to_matrix(sketches["points"]).reshape(len(folds), n_features, -1).swapaxes(0, 1)
