@@ -59,23 +59,34 @@ class Descent:
         return self.c * np.where(labels, self.fall_weight, 1.0)
 
     def summarize(self, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """A block's share of the loss, the gradient and the Hessian's upper half at the trial."""
+        """A block's share of the loss, the gradient and the Hessian's upper half at the trial.
+
+        In a wide radial basis, the many rows that barely bend enter the Hessian only through their
+        mean. That changes the steps a little, but not where they lead.
+        """
         targets, weights = 2.0 * labels - 1, self.row_weights(labels)
         path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
         terms = self.loss.terms(path @ columns.T * targets, self.widths)
         totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
-        gradient = (weights * targets * terms.slope) @ columns
-        hessian = self._hessian(columns, weights, terms.bend)
-        return np.concatenate([totals, gradient, hessian[self._upper_half()]])
+        masses = weights * terms.bend
+        is_flat = np.maximum(masses, 2 * self.widths[-1] * terms.bend) < _FLAT
+        is_flat &= self.basis.landmarks is not None
+        gradient, flat = (weights * targets * terms.slope) @ columns, (masses * is_flat) @ columns
+        bent = columns[~is_flat]
+        bent *= np.sqrt(masses[~is_flat, None])
+        return np.concatenate([totals, gradient, flat, (bent.T @ bent)[self._upper_half()]])
 
     def finish(self, total: np.ndarray) -> tuple:
         """From the sums over all rows: the trial's values, and the Newton step with its gain."""
         point, size, upper = self.path[-1], self.basis.size, self._upper_half()
         l2 = self.basis.norm() * (self.penalty == "l2")
         l1 = np.append(np.ones(size - 1), 0.0) * (self.penalty == "l1")
-        (loss, smoothed, gap), gradient = total[:3], total[3 : 3 + size] + l2 @ point
-        hessian = np.empty((size, size))
-        hessian[upper] = hessian.T[upper] = total[3 + size :]
+        (loss, smoothed, gap), gradient, flat, bent = np.split(total, [3, 3 + size, 3 + 2 * size])
+        gradient, hessian = gradient + l2 @ point, np.empty((size, size))
+        hessian[upper] = hessian.T[upper] = bent
+        # The last column is all ones, so the last of the flat rows' sums is their mass.
+        if flat[-1]:
+            hessian += np.outer(flat, flat / flat[-1])
         goal = minimize_quadratic(hessian + l2, gradient, point, l1)
         gain = gradient @ (point - goal) + l1 @ (np.abs(point) - np.abs(goal))
         penalty = point @ l2 @ point / 2 + l1 @ np.abs(point)
@@ -100,22 +111,6 @@ class Descent:
             self.path.append(goal)
             self.widths.append(self.widths[-1] * (_WIDTH_SHRINK if narrow else 1.0))
 
-    def _hessian(self, columns: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
-        """In a wide radial basis, the many rows that barely bend enter only through their mean.
-
-        That changes the steps a little, but not where they lead.
-        """
-        masses = weights * bends
-        is_flat = np.maximum(masses, 2 * self.widths[-1] * bends) < _FLAT
-        is_flat &= self.basis.landmarks is not None
-        bent = columns[~is_flat]
-        bent *= np.sqrt(masses[~is_flat, None])
-        hessian = bent.T @ bent
-        if flat_mass := masses[is_flat].sum():
-            total = (masses * is_flat) @ columns
-            hessian += np.outer(total, total / flat_mass)
-        return hessian
-
     def _upper_half(self) -> np.ndarray:
         return ~np.tri(self.basis.size, k=-1, dtype=bool)
 
