@@ -48,6 +48,21 @@ def test_a_crowded_cell_is_cut_by_bytes_into_many_files(spark, many_partitions):
     assert_runs_of_the_curve(rows)
 
 
+@pytest.mark.parametrize("n_rows", [5, 1003])
+def test_copies_of_a_row_are_parted_to_keep_shards_equally_long(spark, tmp_path, n_rows):
+    docs = spark.range(n_rows).selectExpr("id % 3 AS doc_id", "'same' AS text", "id % 3 AS site")
+    stored = write_shards(hilbert_shards(docs, ["site"], 16), ["site"], Workspace(spark, tmp_path))
+    rows = frame(stored)
+    assert len(rows) == n_rows and np.ptp(np.bincount(rows.shard, minlength=16)) == 1
+    assert_runs_of_the_curve(rows)
+
+
+def test_rows_without_ids_in_one_cell_are_spread_over_tasks(spark):
+    docs = spark.range(800).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text", "1 AS site")
+    rows = frame(hilbert_shards(docs, ["site"], 8).selectExpr("spark_partition_id() AS task"))
+    assert rows.task.value_counts().tolist() == [100] * 8
+
+
 def test_a_range_of_either_skewed_dimension_skips_most_files(spark, tmp_path):
     docs = spark.range(4096).selectExpr("id doc_id", "'' text", "exp(id % 64) a", "id div 64 b")
     workspace = Workspace(spark, tmp_path)

@@ -16,7 +16,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
 
     ``labels`` has ``doc_id`` and ``label``; rows where either is null are passed over. Classes
     take turns by a hash of the id, so a rare class is drawn whole before a common one fills the
-    sample, and the draw does not depend on partitioning. Copies of a text count once.
+    sample, and the draw does not depend on partitioning. Copies of a text count once, and a text
+    of over a sixteenth of ``max_bytes`` is passed over.
     """
     known = checkpoint(labels.dropna().join(docs.select("doc_id"), "doc_id", "left_semi"))
     classes = checkpoint(known.groupBy("label").count())

@@ -2,7 +2,7 @@
 
 Each dimension is cut at its exact quantiles, the cells are ordered along a Hilbert curve, and the
 order is cut into shards and those into files. The cuts are found on keys alone; the texts are then
-shuffled once, straight to their file. A crowded cell is cut like any other, by ``doc_id``.
+shuffled once, straight to their file. A crowded cell is cut like any other, by a row hash.
 """
 
 import math
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import whole_text
+from tiltwise.llm.removal import row_hash
 from tiltwise.operators.ordering import SlicedGroups
 from tiltwise.session import checkpoint, in_parallel
 from tiltwise.sources.workspace import Workspace
@@ -43,16 +44,17 @@ def hilbert_shards(
     within one text of the mean size. Slots count a shard's rows from 0 in curve order. Files hold
     about ``file_bytes`` of text, or more where that would give over ``max_files``.
 
-    Ties on the curve go by ``doc_id``, null first. Rows equal in both stay in one shard, each with
-    its own slot. A null or empty text has size 1, and a long one is never cut. Columns named like
-    the three new ones are replaced. No rows give no rows.
+    Ties on the curve go by a hash of ``doc_id`` and text, so null and repeated ids are spread like
+    any others. Copies of a whole row each get a slot; balanced by bytes, they count as one text. A
+    null or empty text has size 1, and a long one is never cut. Columns named like the three new
+    ones are replaced. No rows give no rows.
     """
     if balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Balance 'rows' or 'bytes', over dimensions of 1 to 63 bits in all.")
     axes = [f"axis_{i}" for i in range(len(dimensions))]
     rows = docs.select(
         F.struct("*").dropFields("curve_index", "shard", "slot").alias("row"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("tie"),
+        row_hash().alias("tie"),
         text_size(),
         *(F.col(name).alias(axis) for name, axis in zip(dimensions, axes)),
     )
@@ -66,24 +68,28 @@ def hilbert_shards(
         return pa.array(hilbert_index(np.array(cells), bits))
 
     placed = checkpoint(keys.select(curve_index(*axes).alias("curve_index"), "tie", "size"))
-    files = _cut_files(placed, n_shards, balance, file_bytes, max_files)
+    n_rows, n_bytes = placed.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    files = _cut_files(placed, n_shards, balance, max(file_bytes, math.ceil(n_bytes / max_files)))
     shared_files = spark.sparkContext.broadcast(files)
 
-    @F.arrow_udf("curve_index bigint, file int, shard int, first_slot bigint")
+    @F.arrow_udf("curve_index bigint, file int, shard int, first bigint, shard_start bigint")
     def destination(index: pa.Array, tie: pa.Array) -> pa.Array:
-        starts, shards, first_slots = shared_files.value
+        starts, *facts = shared_files.value
         file = (np.searchsorted(starts, _places(index, tie), "right") - 1).astype(np.int32)
-        columns = [index, file, shards[file], first_slots[file]]
-        return pa.StructArray.from_arrays(columns, ["curve_index", "file", "shard", "first_slot"])
+        names = ["curve_index", "file", "shard", "first", "shard_start"]
+        return pa.StructArray.from_arrays([index, file, *(fact[file] for fact in facts)], names)
 
-    in_file = Window.partitionBy("shard", "file").orderBy("curve_index", "tie", "size")
-    return (
-        rows.select("row", "tie", "size", destination(curve_index(*axes), "tie").alias("to"))
-        .select("row", "tie", "size", "to.*")
+    in_file = Window.partitionBy("shard", "file").orderBy("curve_index", "tie")
+    ordered = (
+        rows.select("row", "tie", destination(curve_index(*axes), "tie").alias("to"))
+        .select("row", "tie", "to.*")
         .repartitionById(max(1, len(files[0])), "file")
-        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_file) - 1)
-        .select("row.*", "curve_index", "shard", "slot")
+        .withColumn("position", F.col("first") + F.row_number().over(in_file) - 1)
     )
+    if balance == "rows":
+        ordered = _cut_evenly(ordered, n_rows, n_shards)
+    shards = ordered.selectExpr("row.*", "curve_index", "shard", "position - shard_start AS slot")
+    return shards.sortWithinPartitions("shard", "slot")
 
 
 def write_shards(shards: DataFrame, dimensions: Sequence[str], workspace: Workspace) -> DataFrame:
@@ -158,11 +164,9 @@ def _cells(column: pa.Array, borders: np.ndarray, reached: np.ndarray) -> np.nda
 
 
 def _cut_files(
-    placed: DataFrame, n_shards: int, balance: str, file_bytes: int, max_files: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each file in curve order: its first place, its shard and its first slot."""
-    total_bytes = placed.agg(F.sum("size")).first()[0] or 0
-    file_bytes = max(file_bytes, math.ceil(total_bytes / max_files))
+    placed: DataFrame, n_shards: int, balance: str, file_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """For each file in curve order: its first place, its shard, and where it and that begin."""
     amounts = placed.groupBy(F.struct("curve_index", "tie").alias("place")).agg(
         F.count("*").alias("own_rows"), F.sum("size").alias("own_bytes")
     )
@@ -176,8 +180,15 @@ def _cut_files(
     firsts = cuts.groupBy("shard", "run").agg(F.min(F.struct("position", "place.*")).alias("first"))
     files = firsts.select("shard", "first.*").toArrow().sort_by("position")
     shards, positions = files["shard"].to_numpy(), files["position"].to_numpy()
-    first_slots = positions - positions[np.searchsorted(shards, shards)]
-    return _places(files["curve_index"], files["tie"]), shards, first_slots
+    shard_starts = positions[np.searchsorted(shards, shards)]
+    return _places(files["curve_index"], files["tie"]), shards, positions, shard_starts
+
+
+def _cut_evenly(ordered: DataFrame, n_rows: int, n_shards: int) -> DataFrame:
+    """Settle shards by ``position``, which also parts the copies of a row that lie on a border."""
+    cut = ordered.withColumn("shard", F.expr(f"int(position * {n_shards} div {max(n_rows, 1)})"))
+    start = F.expr(f"(shard * {n_rows}L + {n_shards - 1}) div {n_shards}")
+    return cut.withColumn("shard_start", start)
 
 
 def _places(curve_index: pa.Array, tie: pa.Array) -> np.ndarray:
