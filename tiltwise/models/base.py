@@ -180,6 +180,15 @@ class Fitted(ABC):
         """
         return self._predict(use_all_cores(model_rows(rows, self.training.features)), held_out_only)
 
+    def tally(self, rows: DataFrame, held_out_only: bool = False) -> DataFrame:
+        """The hard outcomes of ``predict``, in rows that each stand for ``n`` equal ones."""
+        counts = self._tally(use_all_cores(model_rows(rows, self.training.features)), held_out_only)
+        return counts.select("candidate", "fold", "held_out", "label", "prediction", "n")
+
+    def _tally(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
+        """Families that apply hundreds of models to a row count inside their tasks instead."""
+        return self._predict(rows, held_out_only).selectExpr("*", "1L AS n")
+
     @abstractmethod
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         """``predict`` for rows shaped by ``model_rows``."""

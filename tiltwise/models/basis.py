@@ -1,5 +1,6 @@
 """The columns that a margin is linear in."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,6 +10,8 @@ from tiltwise.operators.moments import Scaler
 _KERNEL_JITTER = 1e-8
 # Smaller similarities change nothing, and their products would be slow subnormal numbers.
 _LOWEST_EXPONENT = -60.0
+# So many similarities are made and used at once, which keeps them in a core's own cache.
+_TILE_VALUES = 1 << 17
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,41 +40,52 @@ class Basis:
         norm = np.zeros((self.size, self.size))
         norm[:-1, :-1] = np.eye(self.size - 1)
         if self.landmarks is not None:
-            distances = _squared_distances(self.landmarks, self.landmarks)[:, :-1]
-            norm[:-1, :-1] = _similarities(distances, self.gamma) + _KERNEL_JITTER * norm[:-1, :-1]
+            kernel = _similarities(_lifted(self.landmarks), self.exponents())[:, :-1]
+            norm[:-1, :-1] = kernel + _KERNEL_JITTER * norm[:-1, :-1]
         return norm
 
+    def exponents(self) -> np.ndarray:
+        """The matrix that turns a lifted row into -gamma times its squared landmark distances.
+
+        A last column of zeros becomes the column of ones.
+        """
+        *axes, ones, squares = _lifted(self.landmarks).T
+        factors = -self.gamma * np.vstack([-2 * np.array(axes), squares, ones])
+        return np.column_stack([factors, np.zeros(len(factors))])
+
 
 class Expansion:
-    """Some feature rows in one basis after another, keeping what consecutive bases share."""
+    """Some feature rows in one basis after another, standardised once for each run of a scaler."""
 
     def __init__(self, x: np.ndarray):
         self._x = x
-        self._basis = self._columns = self._landmarks = self._distances = None
+        self._scaler = self._lifted = None
 
-    def columns(self, basis: Basis) -> np.ndarray:
-        """The rows in this basis. The next call may overwrite the matrix."""
-        if basis is self._basis:
-            return self._columns
+    def tiles(self, basis: Basis) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of rows, at least one, with their columns. The next tile overwrites the matrix."""
+        if basis.scaler is not self._scaler:
+            self._scaler, self._lifted = basis.scaler, _lifted(basis.scaler.apply(self._x))
         if basis.landmarks is None:
-            self._columns = np.column_stack([basis.scaler.apply(self._x), np.ones(len(self._x))])
-        else:
-            if basis.landmarks is not self._landmarks:
-                self._distances = _squared_distances(basis.scaler.apply(self._x), basis.landmarks)
-                self._columns = np.empty_like(self._distances)
-            _similarities(self._distances, basis.gamma, self._columns)
-        self._basis, self._landmarks = basis, basis.landmarks
-        return self._columns
-
-
-def _similarities(distances: np.ndarray, gamma: float, out: np.ndarray | None = None) -> np.ndarray:
-    out = np.multiply(distances, -gamma, out=out)
-    return np.exp(np.maximum(out, _LOWEST_EXPONENT, out=out), out=out)
-
-
-def _squared_distances(points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """One column per landmark, then one of zeros, which the kernel turns into the ones."""
-    points, landmarks = np.asarray(points, float), np.asarray(landmarks, float)
-    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
-    right = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
-    return left @ np.vstack([right, np.zeros(right.shape[1])]).T
+            yield slice(None), self._lifted[:, :-1]
+            return
+        n_rows = max(_TILE_VALUES // basis.size, 1)
+        exponents, tile = basis.exponents(), np.empty((n_rows, basis.size))
+        for start in range(0, max(len(self._x), 1), n_rows):
+            rows = self._lifted[start : start + n_rows]
+            yield slice(start, start + n_rows), _similarities(rows, exponents, tile[: len(rows)])
+
+    def margins(self, basis: Basis, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([columns @ weights for _, columns in self.tiles(basis)])
+
+
+def _lifted(points: np.ndarray) -> np.ndarray:
+    """Points followed by 1 and their squared length, in which squared distances are linear."""
+    points = np.asarray(points, float)
+    return np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
+
+
+def _similarities(
+    lifted: np.ndarray, exponents: np.ndarray, out: np.ndarray | None = None
+) -> np.ndarray:
+    out = np.matmul(lifted, exponents, out=out)
+    return np.exp(out.clip(_LOWEST_EXPONENT, 0.0, out=out), out=out)

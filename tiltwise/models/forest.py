@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.growing import Grove, grow
 from tiltwise.models.thresholds import candidate_thresholds
-from tiltwise.operators.trees import Trim, forest_probabilities, prune_trees
+from tiltwise.operators.trees import Trim, forest_probabilities, forest_tallies, prune_trees
 from tiltwise.session import checkpoint, union_all
 
 # However much data there is, a pass serves trees with no more nodes in memory than this, and
@@ -90,13 +90,20 @@ class FittedForests(Fitted):
 
     def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         votes = forest_probabilities(rows, self._grown, self.training.features, self._trims)
-        tagged = self._tagged(
-            votes, ["forest_id", "trim"], "forest_id bigint, trim int", self._cuts
-        )
-        return tagged.where("held_out" if held_out_only else "true").selectExpr(
+        return self._by_fit(votes, held_out_only).selectExpr(
             "*", "probability AS score", "int(probability > 0.5) AS prediction"
         )
 
+    def _tally(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
+        counts = forest_tallies(rows, self._grown, self.training.features, self._trims)
+        return self._by_fit(counts, held_out_only)
+
+    def _by_fit(self, outputs: DataFrame, held_out_only: bool) -> DataFrame:
+        tagged = self._tagged(
+            outputs, ["forest_id", "trim"], "forest_id bigint, trim int", self._cuts
+        )
+        return tagged.where("held_out" if held_out_only else "true")
+
 
 def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth: int) -> DataFrame:
     """One row per tree; ``forest_id`` is the index of its growth."""

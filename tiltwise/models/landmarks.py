@@ -61,13 +61,16 @@ class _Search:
         self.n = min(self.limit, _GROWTH * n_landmarks) - n_landmarks
         self.summary_bytes = 8 * self.n * (2 + n_features)
 
-    def draw(self, block: Block, columns: np.ndarray) -> Draw:
+    def draw(self, block: Block, expansion: Expansion) -> Draw:
         """A row gains half its squared dual weight times the unspanned share of its kernel."""
         fit, basis = self.descent, self.descent.basis
-        shortfalls = 1 - (2 * block.labels - 1) * (columns @ fit.weights)
+        whitening = np.linalg.inv(np.linalg.cholesky(basis.norm()[:-1, :-1])).T
+        margins, unspanned = np.empty((2, len(block.ids)))
+        for own, columns in expansion.tiles(basis):
+            margins[own], spanned = columns @ fit.weights, columns[:, :-1] @ whitening
+            unspanned[own] = np.maximum(1 - np.einsum("ij,ij->i", spanned, spanned), 0)
+        shortfalls = 1 - (2 * block.labels - 1) * margins
         pressures = (1 + shortfalls / np.hypot(shortfalls, _MARGIN_BLUR)) / 2
-        spanned = columns[:, :-1] @ np.linalg.inv(np.linalg.cholesky(basis.norm()[:-1, :-1])).T
-        unspanned = np.maximum(1 - np.einsum("ij,ij->i", spanned, spanned), 0)
         gains = (fit.row_weights(block.labels) * pressures) ** 2 * unspanned / 2
         lots = ((mixed(block.ids, basis.size) >> np.uint64(12)) + 0.5) / 2**52
         rows = np.column_stack([gains / -np.log(lots), gains, block.x])
@@ -82,7 +85,7 @@ class _Search:
 
 def _draw(block: Block, searches: list[_Search]) -> Iterator[Draw]:
     rows = Expansion(block.x)
-    return (search.draw(block, rows.columns(search.descent.basis)) for search in searches)
+    return (search.draw(block, rows) for search in searches)
 
 
 def _merge(*draws: Draw) -> Draw:

@@ -4,7 +4,7 @@ Each fit standardises the features from its own rows. Falls have target 1 and we
 ``fall_weight``; other movements have target -1 and weigh 1. The intercept is never penalised.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
@@ -12,6 +12,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tiltwise.functions.scalars import sigmoid
@@ -22,7 +23,7 @@ from tiltwise.models.losses import HINGE, LOGISTIC, Loss
 from tiltwise.models.newton import Descent
 from tiltwise.models.passes import TrainingPasses
 from tiltwise.models.quadratic import minimize_quadratic
-from tiltwise.operators.batches import to_matrix
+from tiltwise.operators.batches import tally_batches, to_matrix
 from tiltwise.operators.moments import Moments
 from tiltwise.schema import FALL_WEIGHT
 
@@ -146,13 +147,25 @@ class FittedMargins(Fitted):
                 models[index] = MarginModel(descent.basis, descent.weights, descent.objective)
         self.models = [models[index] for index in range(len(self.fits))]
 
-    def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
+    def _scorer(self, held_out_only: bool) -> Callable:
         scorers = {}
         for index, _ in self._sharing:
             only = self.fits[index].held_out if held_out_only else None
             scorers.setdefault(only, []).append((index, self.models[index]))
+        return partial(_margins, scorers=scorers)
+
+    def _tally(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
+        counts = tally_batches(
+            rows,
+            self._scorer(held_out_only),
+            lambda batch: pc.greater(batch["margin"], 0),
+            "label int, row_fold int, fit int",
+        )
+        return self._tagged(counts, ["fit"], "fit int", [(i,) for i in range(len(self.fits))])
+
+    def _predict(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         margins = rows.mapInArrow(
-            partial(_margins, scorers=scorers),
+            self._scorer(held_out_only),
             "recording_id bigint, label int, row_fold int, fit int, margin double",
         )
         kinds = [(index, isinstance(fit.detector, Logistic)) for index, fit in enumerate(self.fits)]
@@ -204,7 +217,7 @@ def _margins(batches: Iterator[pa.RecordBatch], *, scorers: dict) -> Iterator[pa
                 continue
             expansion = Expansion(to_matrix(rows["x"]))
             for group in batched(models, _MODELS_PER_BATCH):
-                margins = [expansion.columns(model.basis) @ model.weights for _, model in group]
+                margins = [expansion.margins(model.basis, model.weights) for _, model in group]
                 fits = np.repeat([index for index, _ in group], len(rows)).astype(np.int32)
                 repeated = rows.drop_columns("x").take(np.tile(np.arange(len(rows)), len(group)))
                 tagged = repeated.append_column("fit", pa.array(fits))

@@ -58,23 +58,28 @@ class Descent:
     def row_weights(self, labels: np.ndarray) -> np.ndarray:
         return self.c * np.where(labels, self.fall_weight, 1.0)
 
-    def summarize(self, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def summarize(self, rows: Expansion, labels: np.ndarray) -> np.ndarray:
         """A block's share of the loss, the gradient and the Hessian's upper half at the trial.
 
         In a wide radial basis, the many rows that barely bend enter the Hessian only through their
         mean. That changes the steps a little, but not where they lead.
         """
-        targets, weights = 2.0 * labels - 1, self.row_weights(labels)
         path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
-        terms = self.loss.terms(path @ columns.T * targets, self.widths)
-        totals = [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
-        masses = weights * terms.bend
-        is_flat = np.maximum(masses, 2 * self.widths[-1] * terms.bend) < _FLAT
-        is_flat &= self.basis.landmarks is not None
-        gradient, flat = (weights * targets * terms.slope) @ columns, (masses * is_flat) @ columns
-        bent = columns[~is_flat]
-        bent *= np.sqrt(masses[~is_flat, None])
-        return np.concatenate([totals, gradient, flat, (bent.T @ bent)[self._upper_half()]])
+        totals, gradient_and_flat = np.zeros(3), np.zeros((2, self.basis.size))
+        bent, n_bent = np.empty((len(labels), self.basis.size)), 0
+        for own, columns in rows.tiles(self.basis):
+            targets, weights = 2.0 * labels[own] - 1, self.row_weights(labels[own])
+            terms = self.loss.terms(path @ columns.T * targets, self.widths)
+            totals += [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
+            masses = weights * terms.bend
+            is_flat = np.maximum(masses, 2 * self.widths[-1] * terms.bend) < _FLAT
+            is_flat &= self.basis.landmarks is not None
+            gradient_and_flat += [weights * targets * terms.slope, masses * is_flat] @ columns
+            roots = np.sqrt(masses[~is_flat, None])
+            np.multiply(columns[~is_flat], roots, out=bent[n_bent : n_bent + len(roots)])
+            n_bent += len(roots)
+        hessian = bent[:n_bent].T @ bent[:n_bent]
+        return np.concatenate([totals, *gradient_and_flat, hessian[self._upper_half()]])
 
     def finish(self, total: np.ndarray) -> tuple:
         """From the sums over all rows: the trial's values, and the Newton step with its gain."""
@@ -131,4 +136,4 @@ def descend(
 
 def _summarize(block: Block, descents: list[Descent]) -> Iterator[np.ndarray]:
     rows = Expansion(block.x)
-    return (descent.summarize(rows.columns(descent.basis), block.labels) for descent in descents)
+    return (descent.summarize(rows, block.labels) for descent in descents)

@@ -95,8 +95,8 @@ class TrainingPasses:
         return answers + self._run_job(wave, summarize, merge)
 
     def _run_job(self, requests: list[Request], summarize: Callable, merge: Callable) -> list:
-        # The size of a summary stands for the work behind it.
-        work = np.cumsum([request.summary_bytes for request in requests])
+        # Every request reads all rows, so work grows only about as the root of a summary's size.
+        work = np.cumsum(np.sqrt([request.summary_bytes for request in requests]))
         borders = np.searchsorted(work, np.linspace(0, work[-1], self._n_lanes + 1)[1:-1], "right")
         lanes = [lane.tolist() for lane in np.split(np.arange(len(requests)), borders)]
 

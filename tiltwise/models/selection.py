@@ -57,8 +57,8 @@ def score_folds(
     stored. An empty fold scores 0.
     """
     rows = fitted.training.rows if rows is None else rows
-    predictions = fitted.predict(rows, held_out_only=not with_train).selectExpr(
-        "candidate", "fold", "IF(held_out, 'validation', 'train') AS split", "label", "prediction"
+    predictions = fitted.tally(rows, held_out_only=not with_train).selectExpr(
+        "*", "IF(held_out, 'validation', 'train') AS split"
     )
     splits = ("train", "validation") if with_train else ("validation",)
     expected = small_table(
@@ -67,7 +67,7 @@ def score_folds(
         "candidate int, fold int, split string",
     )
     padded = predictions.unionByName(expected, allowMissingColumns=True)
-    return classification_report(padded, ["candidate", "fold", "split"], [metric])
+    return classification_report(padded, ["candidate", "fold", "split"], [metric], copies="n")
 
 
 class CalibratedDetector:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # A summary is an array or a plain tuple of arrays and numbers.
 Summaries = Iterable[tuple[int, Any]]
@@ -45,6 +46,28 @@ def use_all_cores(rows: DataFrame, key: str = "recording_id") -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def tally_batches(
+    rows: DataFrame,
+    score: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    is_fall: Callable[[pa.RecordBatch], pa.Array],
+    keys: str,
+) -> DataFrame:
+    """The number ``n`` of scored rows per ``keys`` (names and types) and ``prediction``.
+
+    Each batch is counted where it is scored, so a group may have several rows.
+    """
+    names = StructType.fromDDL(keys).names
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in score(batches):
+            calls = batch.select(names).append_column("prediction", is_fall(batch).cast("int32"))
+            groups = pa.table(calls).group_by(calls.schema.names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+            yield from counts.to_batches()
+
+    return rows.mapInArrow(tally, f"{keys}, prediction int, n bigint")
+
+
 def reduce_batches(
     rows: DataFrame,
     summarize: Callable[[pa.RecordBatch], Summaries],

@@ -18,15 +18,15 @@ SCORE_DECIMALS = 12
 _CHI_SQUARED_LIMIT = 3.841459
 
 
-def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` per group; ``n_ignored`` lack a label or a prediction."""
-    return predictions.groupBy(*keys).agg(
-        *(
-            F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {cell}")
-            for cell, (label, prediction) in _CELLS.items()
-        ),
-        F.expr("count_if(label IS NULL OR prediction IS NULL) AS n_ignored"),
-    )
+def confusion_counts(predictions: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
+    """``tp``, ``fp``, ``fn`` and ``tn`` per group; ``n_ignored`` lack a label or a prediction.
+
+    Each row stands for ``copies`` predictions.
+    """
+    cases = {cell: f"label = {y} AND prediction = {said}" for cell, (y, said) in _CELLS.items()}
+    cases["n_ignored"] = "label IS NULL OR prediction IS NULL"
+    counts = (f"nvl(sum(IF({case}, {copies}, 0)), 0) AS {name}" for name, case in cases.items())
+    return predictions.groupBy(*keys).agg(*map(F.expr, counts))
 
 
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,10 +37,13 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def classification_report(
-    predictions: DataFrame, keys: Sequence[str], metrics: Sequence[str] = REPORT_METRICS
+    predictions: DataFrame,
+    keys: Sequence[str],
+    metrics: Sequence[str] = REPORT_METRICS,
+    copies: str = "1",
 ) -> DataFrame:
     """The confusion counts and the named metrics per group."""
-    counts = confusion_counts(predictions, keys)
+    counts = confusion_counts(predictions, keys, copies)
     return counts.selectExpr(*keys, *COUNTS, *metric_columns(*metrics))
 
 

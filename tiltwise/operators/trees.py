@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiltwise.functions.scalars import text_array
-from tiltwise.operators.batches import to_matrix
+from tiltwise.operators.batches import tally_batches, to_matrix
 from tiltwise.operators.evaluation import SCORE_DECIMALS
 from tiltwise.session import checkpoint, union_all
 
@@ -169,13 +169,11 @@ def forest_probabilities(
     carried = rows.drop("x").schema
     added = StructType.fromDDL("forest_id bigint, trim int, votes double, n_trees bigint")
     schema = StructType([*carried, *added])
-    n_nodes = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
-    n_shards = max(math.ceil(n_nodes / max_broadcast_nodes), 1)
+    n_shards = max(math.ceil(_n_nodes(trees) / max_broadcast_nodes), 1)
     shards = []
     for shard in range(n_shards):
         members = trees.where(f"pmod(xxhash64(forest_id, tree_id), {n_shards}) = {shard}")
-        table = _sorted_nodes(members).select("forest_id", "tree_id", "nodes").toArrow()
-        shared = rows.sparkSession.sparkContext.broadcast(table)
+        shared = _shared(members)
         votes = rows.mapInArrow(
             partial(_vote, trees=shared, features=features, trims=trims), schema
         )
@@ -192,6 +190,39 @@ def forest_probabilities(
     return votes.selectExpr(*keys, "try_divide(votes, n_trees) AS probability")
 
 
+def forest_tallies(
+    rows: DataFrame,
+    trees: DataFrame,
+    features: Sequence[str],
+    trims: Sequence[Trim] = (Trim(),),
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """Counts ``n`` of rows by ``label``, ``row_fold``, ``forest_id``, ``trim`` and ``prediction``.
+
+    Trees that fit one broadcast are tallied inside the tasks; the votes of shards must meet first.
+    """
+    if _n_nodes(trees) > max_broadcast_nodes:
+        votes = forest_probabilities(rows, trees, features, trims, max_broadcast_nodes)
+        keys = ("label", "row_fold", "forest_id", "trim")
+        return votes.selectExpr(*keys, "int(probability > 0.5) AS prediction", "1L AS n")
+
+    def is_fall(batch: pa.RecordBatch) -> pa.Array:
+        votes, n_trees = batch["votes"].to_numpy(), batch["n_trees"].to_numpy()
+        return pa.array(votes > n_trees / 2, mask=n_trees == 0)
+
+    vote = partial(_vote, trees=_shared(trees), features=features, trims=trims)
+    return tally_batches(rows, vote, is_fall, "label int, row_fold int, forest_id bigint, trim int")
+
+
+def _n_nodes(trees: DataFrame) -> int:
+    return trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
+
+
+def _shared(trees: DataFrame) -> Broadcast:
+    table = _sorted_nodes(trees).select("forest_id", "tree_id", "nodes").toArrow()
+    return trees.sparkSession.sparkContext.broadcast(table)
+
+
 def _sorted_nodes(trees: DataFrame) -> DataFrame:
     return trees.withColumn("nodes", F.sort_array("nodes"))
 
