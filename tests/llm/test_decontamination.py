@@ -45,6 +45,16 @@ def test_copies_with_other_parameters_are_caught_if_their_slots_agree(spark, max
     assert {row.first_token for row in found} == {30}
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    long = QUESTION.format("Mary Ann", "twenty-two miles", "Mary Ann", "3/4", "Li Wei", "Mary Ann")
+    mixed = QUESTION.format("Jo Lee", "two hundred m", "Jo Day", "4", "Li Wei", "Jo Fox")
+    texts = [long, ITEMS[0], f"Question: {ITEMS[0]}", f"Weekly Maths Quiz: {long}", mixed]
+    for item in (ITEMS[0], long):
+        found = Decontaminator().matches(documents(spark, texts), benchmark(spark, item)).collect()
+        assert sorted((row.doc_id, row.coverage) for row in found) == [(i, 1) for i in range(4)]
+        assert all((row.changed_slots == 0) == (item in texts[row.doc_id]) for row in found)
+
+
 def test_the_job_flags_the_documents_that_hold_an_item_and_runs_no_python(
     spark, medium_dir, capsys
 ):

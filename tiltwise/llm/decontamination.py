@@ -1,7 +1,7 @@
 """Benchmark decontamination by templates, with SQL functions alone.
 
-Numbers, names and units become typed placeholders, so "Tom ran 5 km" and "Ann ran twelve miles"
-have one template. Windows of template tokens are hash-joined with those of the benchmark. Windows
+Numbers, names and units become typed placeholders, so "Tom ran 5 km" and "Mary Ann ran twenty-two
+miles" have one template. Windows of a template are hash-joined with those of the benchmark. Windows
 that line up with an item in the same way form a match, and a match counts only if its slots are
 filled consistently: where the item repeats a value, the document must repeat its own.
 """
@@ -51,12 +51,21 @@ _TOKEN = (
 # In a template a placeholder is one of these codes, and any other token is its hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
+# A window's tokens and the ``borders`` of its places among all tokens; then the value at place i.
+_EXCERPT = (
+    "slice(tokens, starts[position] + 1, starts[position + width] - starts[position]) AS excerpt",
+    "slice(starts, position + 1, width + 1) AS borders",
+)
+_PLACE_TOKENS = "slice(excerpt, borders[i] - borders[0] + 1, borders[i + 1] - borders[i])"
+_VALUE = f"lower(concat_ws(' ', {_PLACE_TOKENS}))"
+
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds benchmark items in documents, also with other case, punctuation or parameters.
 
-    A document holds an item if consistent matches of ``window`` tokens cover ``min_tokens`` of the
+    A number or name of up to three tokens takes one place in a template, as any other token does.
+    A document holds an item if consistent matches of ``window`` places cover ``min_tokens`` of the
     item's tokens or ``min_coverage`` of them. An item shorter than a window must be matched whole,
     and one of under ``min_item_tokens`` is too common to tell anything. The consistency of a match
     is its number of distinct slot values, on the side that has fewer, per distinct pair of values.
@@ -90,9 +99,8 @@ class Decontaminator:
         windows = _windows(_templates(texts), sorted(widths) or [self.window])
         if n_windows <= self.max_broadcast_windows:
             windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
-        hits = windows.selectExpr(
-            "doc_id", "row_hash", "key", "position", "slice(tokens, position + 1, width) AS found"
-        ).join(broadcast_if_small(index, n_windows), "key")
+        excerpts = windows.selectExpr("doc_id", "row_hash", "key", "position", *_EXCERPT)
+        hits = excerpts.join(broadcast_if_small(index, n_windows), "key")
         return self._covered_items(self._consistent_matches(hits))
 
     def contamination(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,35 +141,49 @@ class Decontaminator:
             "posexplode(array(text, lower(text), upper(text), initcap(text))) AS (reading, text)",
         )
         widths = list(range(min(self.min_item_tokens, self.window), self.window + 1))
-        slot = f"if({_is_slot('template[position + i]')}, lower(tokens[position + i]), NULL)"
+        slot = f"if({_is_slot('template[position + i]')}, {_VALUE}, NULL)"
         return (
             _windows(_templates(readings), widths)
-            .where(f"width = least(size(tokens), {self.window})")
+            .where(f"width = least(size(template), {self.window})")
+            .selectExpr("*", *_EXCERPT)
             .selectExpr(
                 "key",
                 "width",
                 "struct(item_id, item_hash, size(tokens) AS n_tokens) AS item",
                 "position AS item_position",
+                "sequence(borders[0], borders[width] - 1) AS covered",
                 "reading",
                 f"transform(sequence(0, width - 1), i -> {slot}) AS slots",
             )
-            .groupBy("key", "width", "item", "item_position")
+            .groupBy("key", "width", "item", "item_position", "covered")
             .agg(F.min_by("slots", "reading").alias("slots"), F.expr("min(reading) = 3 verbatim"))
         )
 
     def _consistent_matches(self, hits: DataFrame) -> DataFrame:
-        """Group hits by how they line up. A group is no larger than its item."""
-        fills = "zip_with(slots, found, (slot, token) -> struct(slot, lower(token) AS value))"
+        """Group hits by how they line up. A group is no larger than its item.
+
+        A value at a window's ``edge`` may have run into the text around it, as in "Question: Tom".
+        So it is taken for the item's value, or for another of its slot, if one holds the other.
+        """
+        found = f"struct(slot, {_VALUE} AS value, i IN (0, width - 1) AS edge)"
+        value = f"if(fill.edge AND {_are_nested('fill.slot', 'fill.value')}, fill.slot, fill.value)"
+        fills = (
+            f"transform(filter(transform(slots, (slot, i) -> {found}), f -> f.slot IS NOT NULL), "
+            f"fill -> struct(fill.slot AS slot, {value} AS value, fill.edge AS edge))"
+        )
+        is_same = f"other.slot = fill.slot AND {_are_nested('other.value', 'fill.value')}"
+        is_repeat = f"fill.edge AND exists(fills, other -> NOT other.edge AND {is_same})"
         n_values = "least(size(array_distinct(fills.slot)), size(array_distinct(fills.value)))"
         return (
-            hits.withColumn("fills", F.expr(f"filter({fills}, fill -> fill.slot IS NOT NULL)"))
+            hits.withColumn("fills", F.expr(fills))
             .where("NOT verbatim OR fills.slot = fills.value")
             .groupBy("doc_id", "row_hash", "item", F.expr("position - item_position"))
             .agg(
-                _union_of("sequence(item_position, item_position + width - 1)").alias("covered"),
+                _union_of("covered").alias("covered"),
                 _union_of("fills").alias("fills"),
-                F.min("position").alias("first_token"),
+                F.min(F.col("borders")[0]).alias("first_token"),
             )
+            .withColumn("fills", F.expr(f"filter(fills, fill -> NOT ({is_repeat}))"))
             .where(F.expr(n_values) >= self.min_consistency * F.size("fills"))
         )
 
@@ -182,7 +204,10 @@ class Decontaminator:
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their ``template``."""
+    """Replace ``text`` by its ``tokens``, their ``template``, and the ``starts`` of its places.
+
+    The last start is the end. Over three numbers or names in a row are a list, and stay apart.
+    """
     units = {word + plural for word in UNIT_WORDS for plural in ("", "s")}
     openers = [word.capitalize() for word in SENTENCE_OPENERS]
 
@@ -196,11 +221,19 @@ def _templates(rows: DataFrame) -> DataFrame:
         placeholder = F.when(is_number(word), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME)
         return placeholder.otherwise(F.xxhash64(word))
 
+    def starts_place(i: Column) -> Column:
+        own = F.get("codes", i)
+        same = {step: F.get("codes", i + step).eqNullSafe(own) for step in range(-3, 3)}
+        is_list = same[-2] & (same[-3] | same[1]) | same[1] & same[2]
+        return ~(same[-1] & own.isNotNull() & own.isin(_NUMBER, _NAME) & ~is_list)
+
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", F.lower))
-        .withColumn("template", F.transform("words", code))
-        .drop("text", "words")
+        .withColumn("codes", F.transform("words", code))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("codes")), starts_place))
+        .withColumn("template", F.filter("codes", lambda _, i: starts_place(i)))
+        .drop("text", "words", "codes")
     )
 
 
@@ -212,7 +245,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     keys = []
     for width in widths:
         codes = [f"template[position + {i}]" for i in range(width)]
-        literals = ", ".join(f"xxhash64(lower(tokens[position + {i}]))" for i in range(width))
+        tokens = (f"tokens[starts[position + {i}]]" for i in range(width))
+        literals = ", ".join(f"xxhash64(lower({token}))" for token in tokens)
         n_slots = " + ".join(f"int({_is_slot(code)})" for code in codes)
         keys.append(
             f"WHEN width = {width} AND position + {width} <= size(template) "
@@ -233,5 +267,10 @@ def _is_slot(code: str) -> str:
     return f"{code} IN ({_NUMBER}, {_NAME}, {_UNIT})"
 
 
+def _are_nested(one: str, other: str) -> str:
+    one, other = (f"concat(' ', {value}, ' ')" for value in (one, other))
+    return f"(contains({one}, {other}) OR contains({other}, {one}))"
+
+
 def _union_of(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(F.expr(arrays))))
