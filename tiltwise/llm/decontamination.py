@@ -141,10 +141,10 @@ class Decontaminator:
             "posexplode(array(text, lower(text), upper(text), initcap(text))) AS (reading, text)",
         )
         widths = list(range(min(self.min_item_tokens, self.window), self.window + 1))
-        slot = f"if({_is_slot('template[position + i]')}, {_VALUE}, NULL)"
+        slot = f"if({_is_slot('codes[starts[position + i]]')}, {_VALUE}, NULL)"
         return (
             _windows(_templates(readings), widths)
-            .where(f"width = least(size(template), {self.window})")
+            .where(f"width = least(size(starts) - 1, {self.window})")
             .selectExpr("*", *_EXCERPT)
             .selectExpr(
                 "key",
@@ -204,36 +204,37 @@ class Decontaminator:
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens``, their ``template``, and the ``starts`` of its places.
+    """Replace ``text`` by its ``tokens``, their ``codes``, and the ``starts`` of its places.
 
     The last start is the end. Over three numbers or names in a row are a list, and stay apart.
     """
     units = {word + plural for word in UNIT_WORDS for plural in ("", "s")}
     openers = [word.capitalize() for word in SENTENCE_OPENERS]
 
-    def is_number(word: Column) -> Column:
-        return ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
+    def is_number(token: Column) -> Column:
+        return ((token < ":") & (token >= "0")) | F.lower(token).isin(NUMBER_WORDS)
 
-    def code(word: Column, i: Column) -> Column:
-        token, previous = F.get("tokens", i), F.get("words", i - 1)
+    def code(token: Column, i: Column) -> Column:
+        word, previous = F.lower(token), F.get("tokens", i - 1)
         is_unit = word.isin([*units, *UNIT_SIGNS]) & (word.isin(*UNIT_SIGNS) | is_number(previous))
-        is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(openers)
-        placeholder = F.when(is_number(word), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME)
-        return placeholder.otherwise(F.xxhash64(word))
+        is_name = token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(openers)
+        # Lambdas are interpreted, so the usual token takes the shortest way.
+        is_plain = (token > ":") & (token == word) & ~token.isin(*NUMBER_WORDS, *units, *UNIT_SIGNS)
+        plain = F.when(is_plain, F.xxhash64(token))
+        coded = plain.when(is_number(token), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME)
+        return coded.otherwise(F.xxhash64(word))
 
     def starts_place(i: Column) -> Column:
         own = F.get("codes", i)
         same = {step: F.get("codes", i + step).eqNullSafe(own) for step in range(-3, 3)}
         is_list = same[-2] & (same[-3] | same[1]) | same[1] & same[2]
-        return ~(same[-1] & own.isNotNull() & own.isin(_NUMBER, _NAME) & ~is_list)
+        return F.when(own.isin(_NUMBER, _NAME), ~same[-1] | is_list).otherwise(True)
 
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", F.lower))
-        .withColumn("codes", F.transform("words", code))
+        .withColumn("codes", F.transform("tokens", code))
         .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("codes")), starts_place))
-        .withColumn("template", F.filter("codes", lambda _, i: starts_place(i)))
-        .drop("text", "words", "codes")
+        .drop("text")
     )
 
 
@@ -242,23 +243,23 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
     A window that is mostly slots, such as a row of a table, is no template and is hashed as it is.
     """
-    keys = []
+    keys, places = [], range(max(widths))
     for width in widths:
-        codes = [f"template[position + {i}]" for i in range(width)]
-        tokens = (f"tokens[starts[position + {i}]]" for i in range(width))
-        literals = ", ".join(f"xxhash64(lower({token}))" for token in tokens)
+        codes = [f"code_{i}" for i in range(width)]
+        literals = ", ".join(f"xxhash64(lower(get(tokens, start_{i})))" for i in range(width))
         n_slots = " + ".join(f"int({_is_slot(code)})" for code in codes)
         keys.append(
-            f"WHEN width = {width} AND position + {width} <= size(template) "
-            f"THEN if({n_slots} > {width * 2 // 3}, xxhash64({literals}), "
+            f"WHEN width = {width} THEN if({n_slots} > {width * 2 // 3}, xxhash64({literals}), "
             f"xxhash64({', '.join(codes)}))"
         )
     # An outer explode and a key that is never null keep Spark from inferring filters that would
     # compute the template or the key a second time.
     return (
-        templates.select("*", F.posexplode_outer("template").alias("position", "code"))
+        templates.select("*", F.posexplode_outer("starts").alias("position", "start"))
         .withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
-        .where("position + width <= size(template)")
+        .where("position + width < size(starts)")
+        .withColumns({f"start_{i}": F.get("starts", F.col("position") + i) for i in places})
+        .withColumns({f"code_{i}": F.get("codes", f"start_{i}") for i in places})
         .withColumn("key", F.expr(f"CASE {' '.join(keys)} ELSE 0 END"))
     )
 
