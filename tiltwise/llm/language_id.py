@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import Measure, measure_texts, slices, whole_text
 from tiltwise.llm.sampling import draw_sample
-from tiltwise.llm.text import code_points, folding_table, ngram_hashes, run_offsets, run_sums
+from tiltwise.llm.text import character_blocks, folding_table, ngram_hashes, run_offsets, run_sums
 
 UNDETERMINED = "und"
 
@@ -137,12 +137,27 @@ class LanguageIdentifier:
 
 def _ngram_counts(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Hash buckets, their counts and the number of letters. Anything but letters is one gap."""
-    codes = letters.take(code_points(f" {text} "))
-    is_letter = codes != 0
-    is_kept = np.concatenate([[True], is_letter[1:] | is_letter[:-1]])
-    hashes = np.concatenate(list(ngram_hashes(codes[is_kept] + 1, _LONGEST)))
-    buckets, counts = np.unique(hashes >> (32 - _BUCKET_BITS), return_counts=True)
-    return buckets, counts, int(np.count_nonzero(is_letter))
+    blocks = _bucket_blocks(text, letters)
+    found, n_letters = next(blocks)
+    buckets, counts = np.unique(found, return_counts=True)
+    for found, n_more in blocks:
+        totals = np.bincount(found, minlength=_N_BUCKETS)
+        totals[buckets] += counts
+        buckets, counts, n_letters = np.flatnonzero(totals), totals[totals > 0], n_letters + n_more
+    return buckets, counts, n_letters
+
+
+def _bucket_blocks(text: str, letters: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """For each block of a text: the buckets of the n-grams that end in it, and its letter count."""
+    before = letters[:0]
+    for _, block in character_blocks(f" {text} "):
+        codes = np.concatenate([before, letters.take(block)])
+        is_letter = codes != 0
+        codes = codes[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
+        by_length = enumerate(ngram_hashes(codes + 1, _LONGEST))
+        hashes = np.concatenate([ngrams[max(0, len(before) - n) :] for n, ngrams in by_length])
+        yield hashes >> (32 - _BUCKET_BITS), int(np.count_nonzero(is_letter[len(before) :]))
+        before = codes[1 - _LONGEST :]
 
 
 def _unit_vector(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> SparseVector:

@@ -12,6 +12,7 @@ out of the join that looks up the others.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import Measure, gathered, measure_texts, slices, whole_text
 from tiltwise.llm.log_bilinear import LogBilinear, Predictor
-from tiltwise.llm.text import Words, positions_in, run_offsets, run_positions, run_sums
+from tiltwise.llm.text import Words, in_passages, positions_in, run_offsets, run_positions, run_sums
 from tiltwise.session import checkpoint
 
 # No word is empty, so the end token cannot be mistaken for one.
@@ -148,13 +149,31 @@ class LanguageModel:
         )
 
 
-def _tokens(texts: pa.Array) -> Words:
-    words = Words.of(pc.ascii_lower(texts))
-    return Words(
-        pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)]),
-        np.insert(words.index, words.offsets[1:], len(words.distinct)),
-        words.offsets + np.arange(len(words.offsets)),
-    )
+class _Examples(NamedTuple):
+    """Some tokens of the texts in ``rows``, with each one's symbol and the symbols before it.
+
+    ``positions`` says where the distinct tokens stand in the lexicon.
+    """
+
+    rows: slice
+    tokens: Words
+    positions: np.ndarray
+    contexts: np.ndarray
+    targets: np.ndarray
+
+
+def _tokens(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
+    """The tokens of some rows at a time. A long text comes in parts; the last has its end token."""
+    for rows, some, is_complete in in_passages(texts):
+        tokens = Words.of(pc.ascii_lower(some))
+        if is_complete:
+            tokens = Words(
+                pa.concat_arrays([tokens.distinct, pa.array([_END], tokens.distinct.type)]),
+                np.insert(tokens.index, tokens.offsets[1:], len(tokens.distinct)),
+                tokens.offsets + np.arange(len(tokens.offsets)),
+            )
+        if len(tokens.index):
+            yield rows, tokens
 
 
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
@@ -166,22 +185,24 @@ def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
     return (packed * 0x9E3779B1 & 0xFFFFFFFF) * n_endings >> 32
 
 
-def _examples(tokens: Words, symbols: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's previous symbols and its own. A text begins as if after end tokens."""
-    targets = symbols[tokens.index]
-    place = run_positions(0, np.diff(tokens.offsets))
-    previous = (
-        np.where(place >= back, np.roll(targets, back), _END_SYMBOL)
-        for back in range(1, context + 1)
-    )
-    return np.column_stack(list(previous)), targets
+def _examples(texts: pa.Array, lexicon: Lexicon, context: int) -> Iterator[_Examples]:
+    """A text begins as if after end tokens, and its context runs on from one part to the next."""
+    stream = np.full(context, _END_SYMBOL, np.int32)
+    for rows, tokens in _tokens(texts):
+        positions, symbols = lexicon.look_up(tokens)
+        stream = np.concatenate([stream[-context:], symbols[tokens.index]])
+        previous = [stream[context - 1 : -1]]
+        for back in range(2, context + 1):
+            is_before_text = previous[-1] == _END_SYMBOL
+            previous.append(np.where(is_before_text, _END_SYMBOL, stream[context - back : -back]))
+        yield _Examples(rows, tokens, positions, np.column_stack(previous), stream[context:])
 
 
 def _count_words(texts: DataFrame, n_endings: int) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens = _tokens(batch["text"])
-            yield pa.record_batch([tokens.distinct, np.bincount(tokens.index)], ["word", "n"])
+            for _, tokens in _tokens(batch["text"]):
+                yield pa.record_batch([tokens.distinct, np.bincount(tokens.index)], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in gathered(count_slices(batches), _COUNTED_AT_ONCE):
@@ -225,11 +246,10 @@ def _train(
         own, own_squares = (part.with_values(part.flat()) for part in (network, squares))
         random, n_tokens = np.random.default_rng([seed, TaskContext.get().partitionId()]), 0
         for batch in slices(batches):
-            tokens = _tokens(batch["text"])
-            symbols = Lexicon(**lexicon.value).look_up(tokens)[1]
-            size = min(_FIRST_BATCH_TOKENS + n_tokens // 128, _LAST_BATCH_TOKENS)
-            own.learn(*_examples(tokens, symbols, own.context), noise, own_squares, random, size)
-            n_tokens += len(tokens.index)
+            for some in _examples(batch["text"], Lexicon(**lexicon.value), own.context):
+                size = min(_FIRST_BATCH_TOKENS + n_tokens // 128, _LAST_BATCH_TOKENS)
+                own.learn(some.contexts, some.targets, noise, own_squares, random, size)
+                n_tokens += len(some.targets)
         if n_tokens:
             values = own.flat()
             columns = [np.arange(len(values)), values, own_squares.flat(), [n_tokens] * len(values)]
@@ -251,18 +271,18 @@ def _score_frequent(
     A token's probability is its smoothed count times its *rate*: the network's probability of its
     symbol, divided by the symbol's mass.
     """
-    tokens = _tokens(texts)
-    positions, symbols = lexicon.look_up(tokens)
-    contexts, targets = _examples(tokens, symbols, context)
-    rates = model.log_probabilities(contexts, targets) / math.log(10) - np.log10(masses)[targets]
-    is_rare = positions < 0
-    counts = np.where(is_rare, 0, lexicon.counts[positions])
-    rare_offsets = run_offsets(tokens.sums(is_rare.astype(np.int32))).astype(np.int32)
-    rare_words = tokens.distinct.take(tokens.index[is_rare[tokens.index]])
-    return [
-        np.diff(tokens.offsets),
-        tokens.sums((counts > 0).astype(np.int64)),
-        tokens.sums(np.where(is_rare, 0, np.log10(counts + _PSEUDO_COUNT))),
-        run_sums(rates, tokens.offsets),
-        pa.ListArray.from_arrays(rare_offsets, rare_words),
-    ]
+    n_tokens, n_known, n_rare = np.zeros((3, len(texts)), np.int64)
+    (log_counts, log_rates), rare_words = np.zeros((2, len(texts))), []
+    for rows, tokens, positions, contexts, targets in _examples(texts, lexicon, context):
+        chances = model.log_probabilities(contexts, targets) / math.log(10)
+        is_rare = positions < 0
+        counts = np.where(is_rare, 0, lexicon.counts[positions])
+        n_tokens[rows] += np.diff(tokens.offsets)
+        n_known[rows] += tokens.sums((counts > 0).astype(np.int64))
+        n_rare[rows] += tokens.sums(is_rare.astype(np.int32))
+        log_counts[rows] += tokens.sums(np.where(is_rare, 0, np.log10(counts + _PSEUDO_COUNT)))
+        log_rates[rows] += run_sums(chances - np.log10(masses)[targets], tokens.offsets)
+        rare_words.append(tokens.distinct.take(tokens.index[is_rare[tokens.index]]))
+    rare_offsets = run_offsets(n_rare).astype(np.int32)
+    rare = pa.ListArray.from_arrays(rare_offsets, pa.concat_arrays(rare_words))
+    return [n_tokens, n_known, log_counts, log_rates, rare]

@@ -7,6 +7,7 @@ Where enough of a template's fingerprints lie near one diagonal, its words are a
 text's inside a band around it. The index is broadcast and nothing is shuffled.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame
 
 from tiltwise.llm.corpus import Measure, measure_texts
 from tiltwise.llm.license_templates import Template, standard_templates
-from tiltwise.llm.text import code_points, folding_table, ngram_hashes
+from tiltwise.llm.text import PASSAGE_LENGTH, code_points, folding_table, ngram_hashes
 
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _GRAM, _WINDOW = 10, 8
 _SIEVE_BITS = 22
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_UP_TO_NEXT_WORD = re.compile(r"[^\W_]*+[\W_]*+")
 _MATCHES = (
     "matches array<struct<license: string, start: bigint, end: bigint, coverage: double, "
     "matched_words: int>>"
@@ -110,17 +112,35 @@ class TemplateIndex:
             self._sieve[hashes % len(self._sieve)] = True
             self._templates.append((license, folded.words, " ".join(self._fold(required).words)))
             self._min_hits.append(min_share * len(hashes))
+        longest = max((len(words) for _, words, _ in self._templates), default=0)
+        self._surroundings = re.compile(rf"(?:[^\W_]++[\W_]*+){{0,{longest + 4 * band}}}+")
 
     def matches(self, text: str) -> list[tuple]:
-        folded = self._fold(text)
-        found = (self._confirm(folded, *candidate) for candidate in self._candidates(folded))
+        found = (match for window in self._windows(text) for match in self._found(text, *window))
         is_taken, kept = np.zeros(len(text), bool), []
-        for match in sorted(filter(None, found), key=lambda match: (-match[4], -match[3], match)):
+        for match in sorted(found, key=lambda match: (-match[4], -match[3], match)):
             if not is_taken[match[1] : match[2]].any():
                 is_taken[match[1] : match[2]] = True
                 kept.append(match)
         return sorted(kept, key=lambda match: match[1])
 
+    def _windows(self, text: str) -> Iterator[tuple[range, slice]]:
+        """Ranges that make up a text, each within a window that holds any match starting there."""
+        start = own_start = 0
+        while own_start < len(text):
+            next_start = _UP_TO_NEXT_WORD.match(text, start + PASSAGE_LENGTH).end()
+            own_end = self._surroundings.match(text, next_start).end()
+            end = self._surroundings.match(text, own_end).end()
+            yield range(own_start, own_end), slice(start, end)
+            start, own_start = next_start, own_end
+
+    def _found(self, text: str, own: range, window: slice) -> Iterator[tuple]:
+        folded = self._fold(text[window])
+        confirmed = (self._confirm(folded, *candidate) for candidate in self._candidates(folded))
+        for license, start, end, *shares in filter(None, confirmed):
+            if window.start + start in own:
+                yield license, window.start + start, window.start + end, *shares
+
     def _fold(self, text: str) -> FoldedText:
         return FoldedText(self._folding.take(code_points(text)))
 

@@ -11,9 +11,9 @@ A cell crowded by near copies is dealt again by further bits, which loses no lin
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tiltwise.llm.components import connected_components, lowest_connected
 from tiltwise.llm.corpus import measure_texts
 from tiltwise.llm.removal import apply_verdicts, row_hash
 from tiltwise.llm.salting import join_groups
+from tiltwise.llm.text import passages
 from tiltwise.session import broadcast_if_small, checkpoint, union_all
 
 _HASH_SEED = 42
@@ -73,9 +74,8 @@ class SimHash:
         A-Z are lower-cased and words end at ASCII white space. A text shorter than a shingle is
         one shingle.
         """
-        words = text.lower().split()
-        shifted = (islice(words, i, None) for i in range(min(self.shingle_words, len(words))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
+        shingles = map(b" ".join, chain.from_iterable(self._shingles_by_passage(text)))
+        hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED))
         votes = np.zeros(64, np.int64)
         while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
             ones = np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint16)
@@ -122,6 +122,16 @@ class SimHash:
             gaps = np.abs(table[:, pairs[0]] - table[:, pairs[1]]).max(axis=0)
             yield order[pairs[:, gaps <= self.max_distance]]
 
+    def _shingles_by_passage(self, text: bytes) -> Iterator[Iterable[Sequence[bytes]]]:
+        words, n_words = [], 0
+        for passage in passages(text):
+            new = passage.lower().split()
+            words = words[max(0, len(words) - self.shingle_words + 1) :] + new
+            n_words += len(new)
+            yield zip(*(islice(words, i, None) for i in range(self.shingle_words)))
+        if 0 < n_words < self.shingle_words:
+            yield [words]
+
     def _grouped(self, docs: DataFrame, identity: Sequence[str | Column]) -> DataFrame:
         """Rows with their fingerprint, its ``group_size`` and the ``winner`` of its component."""
 

@@ -1,5 +1,10 @@
-"""Words, characters and n-gram hashes of texts, as NumPy arrays."""
+"""Words, characters and n-gram hashes of texts, as NumPy arrays.
 
+Such arrays take some tens of times the size of the text that they describe, so a long text is
+worked through in passages. Operators carry over what spans a cut, so cuts change no result.
+"""
+
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,6 +16,42 @@ import pyarrow.compute as pc
 # An odd multiplier near 2**32 divided by the golden ratio, which spreads values over the top bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+PASSAGE_LENGTH = 1 << 19
+_WHITE_SPACE = re.compile(rb"\s")
+
+
+def passages(text: bytes | memoryview) -> Iterator[bytes]:
+    """A text in one or more passages, cut before the first ASCII white space past their length."""
+    start = 0
+    while cut := _WHITE_SPACE.search(text, start + PASSAGE_LENGTH):
+        yield bytes(text[start : cut.start()])
+        start = cut.start()
+    yield bytes(text[start:])
+
+
+def in_passages(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, bool]]:
+    """Runs of short texts and single passages of long ones, in order.
+
+    Each comes after the rows that it belongs to, and before whether it completes them.
+    """
+    start = 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > PASSAGE_LENGTH).tolist():
+        if start < row:
+            yield slice(start, row), texts[start:row], True
+        text, n_bytes, start = memoryview(texts[row].as_buffer()), 0, row + 1
+        for passage in passages(text):
+            n_bytes += len(passage)
+            yield slice(row, start), pa.array([passage], texts.type), n_bytes == len(text)
+    if start < len(texts):
+        yield slice(start, None), texts[start:], True
+
+
+def character_blocks(text: str, overlap: int = 0) -> Iterator[tuple[range, np.ndarray]]:
+    """One or more ranges that make up a text, with their code points and ``overlap`` more."""
+    for start in range(0, max(len(text), 1), PASSAGE_LENGTH):
+        own = range(start, min(start + PASSAGE_LENGTH, len(text)))
+        yield own, code_points(text[start : own.stop + overlap])
+
 
 @dataclass(frozen=True)
 class Words:

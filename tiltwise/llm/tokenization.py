@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tiltwise.llm.text import Words, run_offsets, run_positions
+from tiltwise.llm.text import Words, in_passages, run_offsets, run_positions
 
 _MAX_CACHED_WORDS = 500_000
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(128), range(0xC0, 0x100)))))
@@ -37,9 +37,14 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        if self.caches_words:
-            return self._by_words(texts)
-        return _flattened([self._whole(text) for text in texts.to_pylist()])
+        if not self.caches_words:
+            return _flattened([self._whole(text) for text in texts.to_pylist()])
+        parts, n_ids = [np.zeros(0, "<u4")], np.zeros(len(texts), np.int64)
+        for rows, some, _ in in_passages(texts):
+            ids, lengths = self._by_words(some)
+            parts.append(ids)
+            n_ids[rows] += lengths
+        return np.concatenate(parts), n_ids
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._rows) > _MAX_CACHED_WORDS:

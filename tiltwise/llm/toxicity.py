@@ -19,7 +19,8 @@ from tiltwise.llm.removal import apply_verdicts, row_hash
 from tiltwise.llm.sampling import draw_sample
 from tiltwise.llm.text import (
     Words,
-    code_points,
+    character_blocks,
+    in_passages,
     ngram_hashes,
     positions_in,
     run_offsets,
@@ -83,13 +84,17 @@ class ToxicityModel:
 
         The model is linear, so embeddings are projected to the logit before they are averaged.
         """
-        words = Words.of(texts)
-        owner, hashes = _subwords(words.distinct)
         logits = np.append(self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]), 0)
-        found = logits[positions_in(hashes, pa.array(self.subwords))]
-        totals, sizes = (
-            words.sums(np.bincount(owner, values, len(words.distinct))) for values in (found, None)
-        )
+        embedded, (totals, sizes) = pa.array(self.subwords), np.zeros((2, len(texts)))
+        for rows, some, _ in in_passages(texts):
+            words = Words.of(some)
+            n_words = len(words.distinct)
+            word_totals, word_sizes = np.zeros((2, n_words))
+            for owner, hashes in _subword_blocks(words.distinct):
+                word_totals += np.bincount(owner, logits[positions_in(hashes, embedded)], n_words)
+                word_sizes += np.bincount(owner, minlength=n_words)
+            totals[rows] += words.sums(word_totals)
+            sizes[rows] += words.sums(word_sizes)
         margins = totals / np.maximum(sizes, 1) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margins)) * (sizes > 0)
 
@@ -116,21 +121,28 @@ class ToxicityModel:
         return measure_texts(docs, lambda: measure, "score double", carry)
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of words, folded and marked at both ends: the word and the hash of each."""
+def _subword_blocks(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of words, folded and marked at both ends: the word and the hash of each.
+
+    Blocks keep their size even within one endless word, such as an embedded file.
+    """
     marked = pc.binary_join_element_wise(
         "<", pc.utf8_lower(pc.ascii_trim(words, punctuation)), ">", ""
     )
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(marked)], marked), "")
-    codes = code_points(joined[0].as_py())
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(marked).to_numpy())
-    owners, hashes = [], []
-    for n, ngrams in enumerate(ngram_hashes(codes, _LONGEST), 1):
-        if n >= _SHORTEST:
-            is_inside = owner[: len(ngrams)] == owner[n - 1 :]
-            owners.append(owner[n - 1 :][is_inside])
-            hashes.append(ngrams[is_inside])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int32)
+    offsets = run_offsets(pc.utf8_length(marked).to_numpy())
+    for own, codes in character_blocks(joined[0].as_py(), overlap=_LONGEST - 1):
+        lengths = np.diff(offsets.clip(own.start, own.start + len(codes)))
+        owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        for n, ngrams in enumerate(ngram_hashes(codes, _LONGEST), 1):
+            if n >= _SHORTEST:
+                is_inside = owner[: len(ngrams)] == owner[n - 1 :]
+                is_inside[len(own) :] = False
+                yield owner[n - 1 :][is_inside], ngrams[is_inside].view(np.int32)
+
+
+def _subwords(words: pa.Array) -> list[np.ndarray]:
+    return [np.concatenate(part) for part in zip(*_subword_blocks(words))]
 
 
 def _subword_evidence(sample: DataFrame) -> DataFrame:
