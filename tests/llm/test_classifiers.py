@@ -7,6 +7,7 @@ import numpy as np
 from tests.helpers import frame, land, load_table
 from tests.llm.corpora import documents, prose
 from tiltwise.llm import queries
+from tiltwise.llm.corpus import read_corpus_table
 from tiltwise.llm.language_id import LanguageIdentifier
 from tiltwise.llm.sampling import draw_sample
 from tiltwise.llm.toxicity import ToxicityModel
@@ -39,6 +40,16 @@ def test_misspellings_that_were_never_seen_are_toxic_too(spark):
     assert frame(scores, "doc_id").predicted.tolist() == [1, 1, 1, 0, 0]
 
 
+def test_toxic_texts_are_dropped_in_one_scan_without_a_shuffle(spark, small_dir, capsys):
+    docs = read_corpus_table(spark, small_dir, "documents")
+    model = queries.toxicity_model(spark, small_dir)
+    kept, scores = model.drop_toxic(docs), frame(model.score(docs))
+    assert set(scores.doc_id) > set(frame(kept).doc_id) == set(scores.doc_id[scores.predicted == 0])
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_toxicity_is_right_on_held_out_labels_which_it_never_reads(spark, medium_dir, tmp_path):
     labels = load_table(medium_dir, "labels")
     land(tmp_path, "labels", with_held_out_changed(labels, "toxic", 1))

@@ -1,6 +1,6 @@
 """Reading a corpus, splitting off held-out documents, and measuring texts in Arrow batches."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds little ``text`` beyond its first."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()

@@ -22,12 +22,13 @@ def apply_verdicts(
 ) -> DataFrame:
     """``docs``, with all their columns, after verdicts of ``doc_id``, ``row_hash`` and ``stays``.
 
-    A row that stays by a verdict does so once, however often it is repeated. Rows without a
-    verdict are left as they are; a Bloom filter keeps nearly all of them out of the join.
+    A row that stays by a verdict does so once; each of its copies must have that verdict. Rows
+    without a verdict are left as they are, and so is a row that stays and has no copies. A Bloom
+    filter keeps nearly all of those out of the join.
     """
-    verdicts = checkpoint(
-        verdicts.selectExpr("doc_id AS judged_id", "row_hash AS judged_hash", "stays").distinct()
-    )
+    verdicts = verdicts.selectExpr("doc_id AS judged_id", "row_hash AS judged_hash", "stays")
+    counted = verdicts.groupBy(verdicts.columns).agg(F.count("*").alias("n_copies"))
+    verdicts = checkpoint(counted.where("NOT stays OR n_copies > 1").drop("n_copies"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", row_hash())
     judged = BloomFilter.of_hashes(verdicts, "judged_hash", max_filter_bytes)
     suspects, others = judged.split(rows, "row_hash")

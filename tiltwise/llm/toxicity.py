@@ -11,11 +11,10 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwise.llm.corpus import measure_texts, slices
-from tiltwise.llm.removal import apply_verdicts, row_hash
+from tiltwise.llm.corpus import measure_texts, slices, whole_text
 from tiltwise.llm.sampling import draw_sample
 from tiltwise.llm.text import (
     Words,
@@ -105,20 +104,23 @@ class ToxicityModel:
         repeated ids are scored like any other. Other columns are ignored; no rows give no rows.
         """
         predicted = (F.col("score") >= threshold).cast("int")
-        return self._scores(docs, ["doc_id"]).withColumn("predicted", predicted)
+        scores = docs.select("doc_id", self._text_score(docs.sparkSession).alias("score"))
+        return scores.withColumn("predicted", predicted)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, with all their columns, that score under ``threshold``."""
-        toxic = self._scores(docs, ["doc_id", row_hash()]).where(F.col("score") >= threshold)
-        return apply_verdicts(docs, toxic.withColumn("stays", F.lit(False)))
+        """The rows, with all their columns, that score under ``threshold``. Nothing is shuffled."""
+        return docs.where(self._text_score(docs.sparkSession) < threshold)
 
-    def _scores(self, docs: DataFrame, carry: list) -> DataFrame:
-        model = docs.sparkSession.sparkContext.broadcast(vars(self))
+    def _text_score(self, spark: SparkSession) -> Column:
+        shared = spark.sparkContext.broadcast(vars(self))
 
-        def measure(texts: pa.Array) -> list[np.ndarray]:
-            return [ToxicityModel(**model.value).probabilities(texts)]
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            model, batch = ToxicityModel(**shared.value), pa.record_batch({"text": texts})
+            scores = (model.probabilities(some["text"]) for some in slices([batch]))
+            return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-        return measure_texts(docs, lambda: measure, "score double", carry)
+        return toxicity(whole_text())
 
 
 def _subword_blocks(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
