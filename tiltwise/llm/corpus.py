@@ -37,11 +37,13 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds little ``text`` beyond its first."""
+def slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each holds under ``n_bytes`` of ``text`` beyond its first."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        starts = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True)[1]
+        starts = np.unique(np.cumsum(sizes) // n_bytes, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
