@@ -6,11 +6,12 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tiltwise.llm.text import Words, in_passages, run_offsets, run_positions
 
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 700_000
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(128), range(0xC0, 0x100)))))
 _PUNCTUATION = "".join(mark for mark in string.punctuation if mark != "'")
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{re.escape(_PUNCTUATION)}]*)")
@@ -30,6 +31,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spelling = self._plain_spelling()
+        upper, lower = string.ascii_uppercase, string.ascii_lowercase
+        self._folds_case = upper.translate(self._spelling) == lower.translate(self._spelling)
         self._forget()
         self.caches_words = bool(self._spelling) and (
             self._by_words(pa.array([_PROBE]))[0].tolist() == self._whole(_PROBE)
@@ -50,24 +53,43 @@ class TextEncoder:
         if len(self._rows) > _MAX_CACHED_WORDS:
             self._forget()
         words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, distinct, repeat(-1)), np.int64, len(distinct))
-        is_new = rows < 0
-        rows[is_new] = np.arange(is_new.sum()) + len(self._rows)
-        self._rows.update(zip(distinct[is_new], rows[is_new].tolist()))
-        ids, lengths = _flattened([self._word(word) for word in distinct[is_new]])
+        parts = self._parts(words.distinct).dictionary_encode()
+        rows = self._rows_of(parts.dictionary)[parts.indices.to_numpy().reshape(2, -1).T.ravel()]
+        starts, lengths = self._offsets[rows], self._offsets[rows + 1] - self._offsets[rows]
+        ids, lengths = self._ids[run_positions(starts, lengths)], lengths[::2] + lengths[1::2]
+        places = run_positions(run_offsets(lengths)[words.index], lengths[words.index])
+        return ids.take(places), words.sums(lengths)
+
+    def _parts(self, words: pa.Array) -> pa.Array:
+        """The letters of all words, then their closing punctuation. Only plain words are parted."""
+        letters, marks = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LATIN_LETTERS)
+        n_letters, n_marks, n_all = map(_sizes, (letters, marks, words))
+        is_plain = (n_letters > 0) & (n_letters + n_marks == n_all)
+        letters = pc.ascii_lower(letters) if self._folds_case else letters
+        return pa.concat_arrays(
+            [pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")]
+        )
+
+    def _rows_of(self, parts: pa.Array) -> np.ndarray:
+        """Where distinct parts lie in the cache, to which new ones are added.
+
+        Letters alone and punctuation alone go straight to the model, past the costly normaliser.
+        """
+        texts = parts.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(rows < 0)
+        rests = (pc.utf8_ltrim(parts.take(new), kind) for kind in (_LATIN_LETTERS, _PUNCTUATION))
+        is_plain = np.minimum(*map(_sizes, rests)) == 0
+        plain, others = new[is_plain], new[~is_plain]
+        spelled = " ".join(texts[plain]).translate(self._spelling).split(" ")[: len(plain)]
+        encoded = [[token.id for token in self._model.tokenize(part)] for part in spelled]
+        ids, lengths = _flattened([*encoded, *map(self._whole, texts[others])])
+        new = np.concatenate([plain, others])
+        rows[new] = np.arange(len(new)) + len(self._rows)
+        self._rows.update(zip(texts[new], rows[new].tolist()))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + lengths.cumsum()])
         self._ids = np.concatenate([self._ids, ids])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        starts, lengths = run_offsets(self._lengths)[rows], self._lengths[rows]
-        places = run_positions(starts[words.index], lengths[words.index])
-        return self._ids[places], words.sums(lengths)
-
-    def _word(self, word: str) -> list[int]:
-        """Letters and closing punctuation go straight to the model, past the costly normaliser."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            parts = (part.translate(self._spelling) for part in plain.groups() if part)
-            return [token.id for part in parts for token in self._model.tokenize(part)]
-        return self._whole(word)
+        return rows
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -88,7 +110,11 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._rows = {}
-        self._ids, self._lengths = _flattened([])
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy()
 
 
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
