@@ -12,9 +12,12 @@ from tiltwise.llm.language_id import LanguageIdentifier
 from tiltwise.llm.language_model import LanguageModel
 from tiltwise.llm.licenses import scan_licenses
 from tiltwise.llm.packing import cut_pieces, pack
+from tiltwise.llm.periodic_runs import RunDetector
 from tiltwise.llm.pii import PiiDetector, synthetic_annotations
 from tiltwise.llm.sharding import hilbert_shards, text_size, write_shards
 from tiltwise.llm.simhash import SimHash
+from tiltwise.llm.spelling import count_words, group_spellings
+from tiltwise.llm.token_store import TokenStore
 from tiltwise.llm.toxicity import ToxicityModel
 from tiltwise.sources.workspace import Workspace
 
@@ -117,11 +120,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces, with a checksum for their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    pieces = cut_pieces(docs, _tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all token ids as grammars in document order; list what reading them back gives."""
+    docs, folder = _documents(spark, data_dir), Workspace(spark, output_dir)
+    stored = TokenStore.write(docs, _tokenizer_path(), END_ID, folder).documents()
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each longer word, the far more common word, one edit away, of which it is a variant."""
+    return group_spellings(count_words(_documents(spark, data_dir)))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the stretches that repeat the same words, and its text without them."""
+    return RunDetector().find(_documents(spark, data_dir))
+
+
+def _tokenizer_path(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
