@@ -82,10 +82,10 @@ def radial_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * ((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T))
 
 
-def svm_dual(kernel: np.ndarray, labels: np.ndarray, c: float):
+def svm_dual(kernel: np.ndarray, labels: np.ndarray, c: float, fall_weight: float = 10):
     """Signed dual coefficients, intercept and minimum, by sequential minimal optimisation."""
     targets = 2.0 * labels - 1
-    low, high = np.where(labels == 1, 0, -c), np.where(labels == 1, 10 * c, 0)
+    low, high = np.where(labels == 1, 0, -c), np.where(labels == 1, fall_weight * c, 0)
     duals, residuals = np.zeros(len(labels)), targets.copy()
     while True:
         i = np.where(duals < high - 1e-12, residuals, -np.inf).argmax()
@@ -99,10 +99,12 @@ def svm_dual(kernel: np.ndarray, labels: np.ndarray, c: float):
         residuals -= step * (kernel[i] - kernel[j])
 
 
-def svm_margins(fit, labels, other, c: float, gamma: float | None = None) -> np.ndarray:
+def svm_margins(
+    fit, labels, other, c: float, gamma: float | None = None, fall_weight: float = 10
+) -> np.ndarray:
     fit, other = standardize(fit, other)
     kernels = [radial_kernel(x, fit, gamma) if gamma else x @ fit.T for x in (fit, other)]
-    duals, intercept, _ = svm_dual(kernels[0], labels, c)
+    duals, intercept, _ = svm_dual(kernels[0], labels, c, fall_weight)
     return kernels[1] @ duals + intercept
 
 
@@ -137,19 +139,25 @@ def leaf_share(nodes: dict, row) -> float:
     return nodes[node]["n_fall"] / (nodes[node]["n_fall"] + nodes[node]["n_other"])
 
 
-def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int, alpha=None) -> np.ndarray:
+def exhaustive_forest(
+    x, labels, other, n_trees: int, max_depth: int, alpha=None, fall_weight: float = 1
+) -> np.ndarray:
     """Fall probabilities of ``other`` from a forest that tries every threshold, pruned if asked."""
-    random, leaf_cost = np.random.default_rng(0), (alpha or 0) * len(x)
+    random = np.random.default_rng(0)
+    leaf_cost = (alpha or 0) * np.where(labels, fall_weight, 1).sum()
 
     def shares_and_cost(x, labels, other, depth):
-        as_leaf = np.full(len(other), labels.mean()), 2 * len(x) * labels.var() + leaf_cost
+        weights = np.where(labels, fall_weight, 1.0)
+        n_all, n_falls = weights.sum(), weights @ labels
+        share = n_falls / n_all
+        as_leaf = np.full(len(other), share), 2 * n_falls * (1 - share) + leaf_cost
         if depth == max_depth or labels.min() == labels.max():
             return as_leaf
         tried = random.choice(x.shape[1], math.isqrt(x.shape[1]), replace=False)
         order = x[:, tried].argsort(axis=0)
         values, falls = np.take_along_axis(x[:, tried], order, 0), labels[order].cumsum(axis=0)[:-1]
-        n_left = np.arange(1, len(x))[:, None]
-        purity = falls**2 / n_left + (labels.sum() - falls) ** 2 / (len(x) - n_left)
+        falls, n_left = fall_weight * falls, weights[order].cumsum(axis=0)[:-1]
+        purity = falls**2 / n_left + (n_falls - falls) ** 2 / (n_all - n_left)
         purity[values[1:] == values[:-1]] = -1
         row, column = np.unravel_index(purity.argmax(), purity.shape)
         if purity[row, column] < 0:
@@ -169,10 +177,10 @@ def exhaustive_forest(x, labels, other, n_trees: int, max_depth: int, alpha=None
 def exact_scores(detector, x, labels, other) -> np.ndarray:
     """A brute-force model's scores for ``other``, above 0 for a fall."""
     if isinstance(detector, Svm):
-        return svm_margins(x, labels, other, detector.c, detector.gamma)
+        return svm_margins(x, labels, other, detector.c, detector.gamma, detector.fall_weight)
     if isinstance(detector, RandomForest):
         size = (min(detector.n_trees, 50), detector.max_depth, detector.ccp_alpha)
-        return exhaustive_forest(x, labels, other, *size) - 0.5
+        return exhaustive_forest(x, labels, other, *size, detector.fall_weight) - 0.5
     if isinstance(detector, NearestNeighbours):
         points = project(x, other, detector.n_components)
         return labels[neighbours(*points, detector.k, detector.p)[0]].mean(axis=1) - 0.5

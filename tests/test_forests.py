@@ -1,10 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, load_table, xy
-from tiltwise.models import growing, passes
+from tiltwise.models import growing, passes, subtrees
 from tiltwise.models.base import Fit, TrainingSet
 from tiltwise.models.forest import RandomForest
 from tiltwise.operators.batches import vector
@@ -97,6 +98,68 @@ def test_passes_follow_the_nodes_really_open_on_one_cached_copy(spark, monkeypat
     assert (len(used), len(set(used))) == (2, 1)
 
 
+def noisy_rows(spark, n: int):
+    """Labels that no feature explains, so that every tree grows until its leaves are tiny."""
+    features = (f"xxhash64(id, '{name}') / 1e18 AS {name}" for name in "abcd")
+    return spark.range(n).selectExpr("id recording_id", "int(id % 2) label", *features, "0 fold")
+
+
+@pytest.mark.parametrize("subtree_rows", [40, 10**6])
+def test_subtrees_finished_by_one_task_equal_those_grown_from_counts(
+    spark, monkeypatch, subtree_rows
+):
+    training = TrainingSet(noisy_rows(spark, 1500), "abcd")
+    fits = [Fit(RandomForest(3, 9, min_leaf=2, n_bins=300, fall_weight=3))]
+    monkeypatch.setattr("tiltwise.models.forest.SUBTREE_ROWS", subtree_rows)
+    monkeypatch.setattr("tiltwise.models.forest.MAX_GROWING_NODES", 400)
+    monkeypatch.setattr(subtrees, "NODES_AT_ONCE", 5)
+    finished_apart = node_maps(training.fit(fits).trees().toArrow())
+    monkeypatch.undo()
+    monkeypatch.setattr(growing, "CROWN_LEVELS", 99)
+    assert finished_apart == node_maps(training.fit(fits).trees().toArrow())
+    assert all(2**9 <= max(nodes) < 2**10 for nodes in finished_apart.values())
+
+
+def test_a_bushy_forest_takes_no_more_passes_and_only_its_crown_is_collected(spark, monkeypatch):
+    n_collected, run_job = [], passes.TrainingPasses._run_job
+
+    def counted(own, *arguments):
+        answers = run_job(own, *arguments)
+        n_collected.append(sum(len(features) for features, _, _ in answers))
+        return answers
+
+    monkeypatch.setattr(passes, "MAX_PASS_BYTES", 200_000)
+    monkeypatch.setattr(passes.TrainingPasses, "_run_job", counted)
+    trees = TrainingSet(noisy_rows(spark, 20_000), "abcd").fit([Fit(RandomForest(10, 20))]).trees()
+    assert len(n_collected) == 4 and sum(n_collected) <= 10 * 15
+    assert trees.selectExpr("sum(size(nodes))").first()[0] > 20_000
+
+
+def test_a_fall_weight_moves_splits_pruning_and_shares_but_not_the_draws(spark, medium_dir, medium):
+    design = Design.from_samples(spark, medium_dir)
+    fits = [Fit(RandomForest(100, 4, 2, 0.004, fall_weight=weight), weight) for weight in (10, 1)]
+    fitted = TrainingSet(design.train).fit(fits)
+    weighted, plain = (node_maps(fitted.trees(index).toArrow()) for index in (0, 1))
+    for count in ("n_other", "n_fall"):
+        assert all(weighted[tree][1][count] == plain[tree][1][count] for tree in plain)
+    assert any(weighted[tree][1]["threshold"] != plain[tree][1]["threshold"] for tree in plain)
+    for nodes in weighted.values():
+        assert min(node["n_other"] + node["n_fall"] for node in nodes.values()) >= 2
+        for node in nodes.values():
+            node["n_fall"] *= 10
+        leaves = [number for number, node in nodes.items() if node["feature"] is None]
+        assert sorted(brute_force.pruned_leaves(nodes, "0.004")[1]) == sorted(leaves)
+
+    predictions = frame(fitted.predict(design.test).where("candidate = 10"), "recording_id")
+    walked = [
+        np.mean([brute_force.leaf_share(nodes, row) for nodes in weighted.values()])
+        for row in medium.test.to_dict("records")
+    ]
+    np.testing.assert_allclose(predictions.probability, walked)
+    exhaustive = brute_force.exact_scores(fits[0].detector, *xy(medium.train), xy(medium.test)[0])
+    assert np.abs(predictions.probability - 0.5 - exhaustive).mean() < 0.03
+
+
 def test_a_few_falls_at_the_far_end_of_a_feature_get_a_threshold(spark):
     rows = spark.range(30_000).selectExpr("id recording_id", "int(id >= 29990) label", "id a")
     trees = node_maps(TrainingSet(rows, "a").fit([Fit(RandomForest(9, 1))]).trees().toArrow())

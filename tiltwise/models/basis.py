@@ -61,14 +61,14 @@ class Expansion:
         self._x = x
         self._scaler = self._lifted = None
 
-    def tiles(self, basis: Basis) -> Iterator[tuple[slice, np.ndarray]]:
+    def tiles(self, basis: Basis, least_rows: int = 1) -> Iterator[tuple[slice, np.ndarray]]:
         """Runs of rows, at least one, with their columns. The next tile overwrites the matrix."""
         if basis.scaler is not self._scaler:
             self._scaler, self._lifted = basis.scaler, _lifted(basis.scaler.apply(self._x))
         if basis.landmarks is None:
             yield slice(None), self._lifted[:, :-1]
             return
-        n_rows = max(_TILE_VALUES // basis.size, 1)
+        n_rows = max(_TILE_VALUES // basis.size, least_rows)
         exponents, tile = basis.exponents(), np.empty((n_rows, basis.size))
         for start in range(0, max(len(self._x), 1), n_rows):
             rows = self._lifted[start : start + n_rows]

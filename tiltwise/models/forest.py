@@ -1,5 +1,6 @@
 """Random forests, kept as a table of trees."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -10,14 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
-from tiltwise.models.growing import Grove, grow
+from tiltwise.models.growing import CROWN_LEVELS, Grove, grow_crowns
+from tiltwise.models.passes import TrainingPasses
+from tiltwise.models.splitting import Splitter
+from tiltwise.models.subtrees import grow_subtrees
 from tiltwise.models.thresholds import candidate_thresholds
 from tiltwise.operators.trees import Trim, forest_probabilities, forest_tallies, prune_trees
 from tiltwise.session import checkpoint, union_all
 
-# However much data there is, a pass serves trees with no more nodes in memory than this, and
-# finished nodes are written out whenever an eighth as many have gathered.
+# However much data there is, a pass serves crowns with no more nodes in memory than this, and
+# finished crowns are written out whenever an eighth as many have gathered.
 MAX_GROWING_NODES = 8_000_000
+# One task grows all that is below a node of up to so many rows. It never changes a tree.
+SUBTREE_ROWS = 1_000_000
 
 _TREES_PER_GROVE = 25
 _DEEPEST = 30
@@ -25,10 +31,11 @@ _DEEPEST = 30
 
 @dataclass(frozen=True)
 class RandomForest(Detector):
-    """Bootstrapped Gini trees on unscaled, unweighted rows.
+    """Bootstrapped Gini trees on unscaled rows.
 
     Each node tries floor(sqrt(d)) of the d features, each at the borders of up to ``n_bins`` bins.
-    ``min_leaf`` counts bootstrap copies.
+    A fall counts ``fall_weight`` times in impurity, pruning and a leaf's fall share. Bootstrap
+    draws are not weighted, and nor is ``min_leaf``, which counts bootstrap copies.
     """
 
     n_trees: int
@@ -37,10 +44,11 @@ class RandomForest(Detector):
     ccp_alpha: float | None = None
     seed: int = 1
     n_bins: int = 128
+    fall_weight: float = 1.0
 
     def __post_init__(self):
         sizes = (self.n_trees, self.max_depth, self.min_leaf, self.n_bins - 1)
-        if min(sizes) < 1 or self.max_depth > _DEEPEST:
+        if min(sizes) < 1 or self.fall_weight <= 0 or self.max_depth > _DEEPEST:
             raise ValueError(f"Sizes must be positive, and the depth at most {_DEEPEST}: {self}")
 
     @property
@@ -59,6 +67,7 @@ class _Growth(NamedTuple):
     min_leaf: int
     seed: int
     n_bins: int
+    fall_weight: float
 
 
 class FittedForests(Fitted):
@@ -67,7 +76,7 @@ class FittedForests(Fitted):
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         super().__init__(training, fits)
         own = [
-            _Growth(fit.held_out, fit.detector.min_leaf, fit.detector.seed, fit.detector.n_bins)
+            _Growth(fit.held_out, *(getattr(fit.detector, name) for name in _Growth._fields[1:]))
             for fit in fits
         ]
         growths = sorted(dict.fromkeys(own), key=lambda growth: sorted(growth.held_out))
@@ -84,7 +93,7 @@ class FittedForests(Fitted):
         )
 
     def trees(self, index: int = 0) -> DataFrame:
-        """The finished trees of one fit, in the layout of the ``forest_trees`` table."""
+        """The finished trees of one fit, laid out as ``forest_trees``, with a ``fall_weight``."""
         forest_id, trim = self._cuts[index]
         return prune_trees(self._grown.where(f"forest_id = {forest_id}"), self._trims[trim])
 
@@ -107,24 +116,39 @@ class FittedForests(Fitted):
 
 def _grow(training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth: int) -> DataFrame:
     """One row per tree; ``forest_id`` is the index of its growth."""
-    thresholds = candidate_thresholds(training, {(own.held_out, own.n_bins) for own in growths})
-    most_nodes = min(2**max_depth, training.count())
-    grove_trees = min(_TREES_PER_GROVE, max(MAX_GROWING_NODES // most_nodes, 1))
-    forest_ids = {
-        Grove(tree_ids, held_out, thresholds[held_out, n_bins], min_leaf, seed): forest_id
-        for forest_id, (held_out, min_leaf, seed, n_bins) in enumerate(growths)
-        for tree_ids in batched(range(n_trees), grove_trees)
-    }
-
-    def as_rows(tables: list[pa.Table]) -> DataFrame:
-        return training.rows.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks())
-
-    written, waiting = [], []
-    for grove, nodes in grow(training, list(forest_ids), max_depth, MAX_GROWING_NODES):
-        if sum(map(len, waiting)) > MAX_GROWING_NODES / 8:
-            written.append(checkpoint(as_rows(waiting)))
-            waiting = []
-        waiting.append(nodes.append_column("forest_id", pa.repeat(forest_ids[grove], len(nodes))))
+    groves = _groves(training, growths, n_trees, max_depth)
+
+    def as_rows(crowns: list[pa.Table], complete: list[Grove]) -> DataFrame:
+        rows = training.rows.sparkSession.createDataFrame(pa.concat_tables(crowns).combine_chunks())
+        return rows.union(grow_subtrees(training, complete, SUBTREE_ROWS)) if complete else rows
+
+    written, crowns, complete = [], [], []
+    with TrainingPasses(training, len(groves)) as passes:
+        for nodes, completed in grow_crowns(passes, groves, MAX_GROWING_NODES):
+            if sum(map(len, crowns)) > MAX_GROWING_NODES / 8:
+                written.append(checkpoint(as_rows(crowns, complete)))
+                crowns, complete = [], []
+            crowns.append(nodes)
+            complete += [grove for grove in completed if len(grove.aside.trees)]
     node = "struct(node, feature, threshold, n_other, n_fall)"
-    trees = union_all([*written, as_rows(waiting)]).groupBy("tree_id", "forest_id")
-    return checkpoint(trees.agg(F.expr(f"collect_list({node}) AS nodes")))
+    weight = F.lit([float(growth.fall_weight) for growth in growths])[F.col("forest_id")]
+    trees = union_all([*written, as_rows(crowns, complete)]).groupBy("tree_id", "forest_id")
+    trees = trees.agg(F.expr(f"collect_list({node}) AS nodes"))
+    return checkpoint(trees.withColumn("fall_weight", weight))
+
+
+def _groves(
+    training: TrainingSet, growths: list[_Growth], n_trees: int, max_depth: int
+) -> list[Grove]:
+    thresholds = candidate_thresholds(training, {(own.held_out, own.n_bins) for own in growths})
+    crown_nodes = min(2**max_depth, 2**CROWN_LEVELS + max_depth * training.count() // SUBTREE_ROWS)
+    grove_trees = min(_TREES_PER_GROVE, max(MAX_GROWING_NODES // crown_nodes, 1))
+    groves = []
+    for forest_id, (held_out, min_leaf, seed, n_bins, fall_weight) in enumerate(growths):
+        # Each fold draws anew, so that a mean over folds also averages out the luck of the draws.
+        seed = zlib.crc32(repr((seed, sorted(held_out))).encode())
+        rules = (thresholds[held_out, n_bins], max_depth, min_leaf, fall_weight, seed)
+        splitter = Splitter(forest_id, training.features, *rules)
+        for trees in batched(range(n_trees), grove_trees):
+            groves.append(Grove(trees, held_out, splitter, SUBTREE_ROWS))
+    return groves

@@ -1,196 +1,158 @@
-"""Grow the trees of many forests together, one level per pass (Panda et al., 2009).
+"""Grow the crowns of many forests together, one level per pass (Panda et al., 2009).
 
 Tasks count the classes per open node, feature and threshold; the counts are added up in a
-shuffle, and only the chosen splits come back. Bootstrap counts and feature draws are hashes of
-the seed, so nothing is stored per row and a retried task counts the same again.
+shuffle, and only the chosen splits come back. That suits few nodes with many rows each. Below the
+first levels, a node whose rows fit into one task is set aside for ``subtrees`` to finish.
 """
 
 import logging
-import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tiltwise.models.base import TrainingSet
-from tiltwise.models.passes import Block, TrainingPasses, mixed
+from tiltwise.models.passes import Block, TrainingPasses
+from tiltwise.models.splitting import NODES_AT_ONCE, Nodes, Splits, Splitter, children_of, narrowed
 
 _log = logging.getLogger(__name__)
 
-_NODES_PER_REQUEST = 4096
+_NODES_PER_REQUEST = NODES_AT_ONCE
 
-# How often a bootstrap sample holds a row, for each value of a 16-bit hash: Poisson with mean 1.
-_BOOTSTRAP_LIMITS = 2**16 * np.cumsum([1 / (math.e * math.factorial(n)) for n in range(9)])
+# On so many levels a tree has too few nodes for their counts to cost more than moving its rows.
+CROWN_LEVELS = 4
+
+# In a route, a child is an open node's place, a leaf, or the first, second, ... node set aside.
+_LEAF = -1
 
 
 class Grove:
-    """Some trees of one forest while they grow on the rows outside ``held_out``."""
+    """Some trees of one forest while their crowns grow on the rows outside ``held_out``.
+
+    Nodes of up to ``subtree_rows`` bootstrap copies gather in ``aside``.
+    """
 
     def __init__(
-        self,
-        tree_ids: Sequence[int],
-        held_out: frozenset[int],
-        thresholds: np.ndarray,
-        min_leaf: int,
-        seed: int,
+        self, trees: Sequence[int], held_out: frozenset[int], splitter: Splitter, subtree_rows: int
     ):
-        self.held_out, self.thresholds, self.min_leaf = held_out, thresholds, min_leaf
-        self._tree_ids = np.array(tree_ids)
-        # Each fold draws anew, so that a mean over folds also averages out the luck of the draws.
-        self._seeds = mixed(self._tree_ids, zlib.crc32(repr((seed, sorted(held_out))).encode()))
-        self._open = np.arange(len(tree_ids)), np.ones(len(tree_ids), int)
-        self._routes = []
+        self.held_out, self.splitter, self._subtree_rows = held_out, splitter, subtree_rows
+        self._trees = np.array(trees)
+        self._open = Nodes(self._trees, np.ones(len(trees), int), np.zeros(len(trees), int))
+        self.aside, self._routes = self._open.take(slice(0)), []
+
+    @property
+    def is_growing(self) -> bool:
+        return len(self._open.trees) > 0
 
     @property
     def n_held(self) -> int:
-        """The nodes kept in memory: the open ones and the way to them. None once it is grown."""
-        return len(self._open[0]) + sum(len(feature) for feature, _, _ in self._routes)
-
-    def requests(self) -> list["_OpenNodes"]:
-        trees, numbers = self._open
-        shared, requests = (self.held_out, self.thresholds, self.min_leaf, self._routes), []
-        for first in range(0, len(trees), _NODES_PER_REQUEST):
-            own = slice(first, first + _NODES_PER_REQUEST)
-            roots, draws = np.unique(trees[own]), mixed(numbers[own], self._seeds[trees[own]])
-            requests.append(_OpenNodes(*shared, roots, self._seeds[roots], first, draws))
-        return requests
-
-    def split(self, answers: list[tuple], max_depth: int, features: Sequence[str]) -> pa.Table:
-        """Apply the splits chosen for ``requests``, and return the nodes that are now finished.
-
-        Children worth splitting are opened. A tree whose bootstrap sample is empty has no nodes.
-        """
-        feature, cut, sides = map(np.concatenate, zip(*answers))
-        (trees, numbers), splits = self._open, feature >= 0
-        is_mixed = (sides.min(axis=2) > 0) & (sides.sum(axis=2) >= 2 * self.min_leaf)
-        opened = splits[:, None] & is_mixed & (len(self._routes) + 1 < max_depth)
-        parent, side = np.nonzero(opened)
-        self._open = trees[parent], 2 * numbers[parent] + side
-        route = (feature, cut, np.where(opened.ravel(), opened.cumsum() - 1, -1))
-        self._routes = [*self._routes, route] if opened.any() else []
-
-        parent, side = np.nonzero(splits[:, None] & ~opened)
-        feature, cut = (np.append(own, np.full(len(parent), -1)) for own in (feature, cut))
-        counts = np.concatenate([sides.sum(axis=1), sides[parent, side]]).astype(int)
-        columns = {
-            "tree_id": self._tree_ids[np.append(trees, trees[parent])],
-            "node": np.append(numbers, 2 * numbers[parent] + side),
-            "feature": pa.array(features).take(pa.array(feature, mask=feature < 0)),
-            "threshold": pa.array(self.thresholds[feature, cut], mask=feature < 0),
-            "n_other": counts[:, 0],
-            "n_fall": counts[:, 1],
-        }
-        return pa.table(columns).filter(counts.any(axis=1))
+        """The nodes kept in memory: those that are open or set aside, and the way to them."""
+        n_passed = sum(len(feature) for feature, _, _ in self._routes)
+        return len(self._open.trees) + len(self.aside.trees) + n_passed
+
+    def requests(self) -> list["_Counting"]:
+        firsts = range(0, len(self._open.trees), _NODES_PER_REQUEST)
+        return [
+            _Counting(self, first, self._open.take(slice(first, first + _NODES_PER_REQUEST)))
+            for first in firsts
+        ]
 
+    def split(self, answers: list[Splits]) -> pa.Table:
+        """Apply the splits chosen for ``requests``, and return the nodes that are now finished."""
+        splits = tuple(map(np.concatenate, zip(*answers)))
+        finished, children, places = self.splitter.apply(self._open, splits)
+        is_small = (children.sizes <= self._subtree_rows) & (len(self._routes) + 1 >= CROWN_LEVELS)
+        below_leaf = _LEAF - len(self.aside.trees) - is_small.cumsum()
+        moved = np.append(np.where(is_small, below_leaf, (~is_small).cumsum() - 1), _LEAF)
+        self._routes.append((*splits[:2], moved[places]))
+        self._open = children.take(~is_small)
+        self.aside = Nodes(*map(np.concatenate, zip(self.aside, children.take(is_small))))
+        return finished
+
+    def locate(self, block: Block, bins: np.ndarray, trees: np.ndarray) -> Iterator[tuple]:
+        """For the roots and each level below: the places, rows and copies that have come so far."""
+        copies = self.splitter.copies(trees, block.ids).ravel()
+        drawn = np.flatnonzero(copies > 0)
+        tree = drawn // max(len(block.ids), 1)
+        at = np.searchsorted(self._trees, trees).take(tree)
+        rows, copies = drawn - tree * len(block.ids), copies.take(drawn)
+        yield at, rows, copies
+        for level, route in enumerate(self._routes):
+            if level:
+                still_open = np.flatnonzero(at >= 0)
+                at, rows, copies = (part.take(still_open) for part in (at, rows, copies))
+            at = children_of(route, bins, at, rows)
+            yield at, rows, copies
+
+    def rows_aside(self, block: Block, bins: np.ndarray) -> list[np.ndarray]:
+        """Places in ``aside``, with the rows of a block that reach them and their copies."""
+        found = []
+        for at, rows, copies in self.locate(block, bins, np.unique(self.aside.trees)):
+            own = np.flatnonzero(at < _LEAF)
+            found.append((_LEAF - 1 - at.take(own), rows.take(own), copies.take(own)))
+        return [*map(np.concatenate, zip(*found))]
 
-@dataclass(frozen=True, eq=False)
-class _OpenNodes:
-    """The open nodes of a grove from ``first`` on, each with the seed of its feature draw.
 
-    ``routes`` has, for each level above, every node's feature and cut, and the place of its two
-    children among the next level's open nodes, or -1. ``trees`` are those the nodes belong to.
-    """
+@dataclass(frozen=True, eq=False)
+class _Counting:
+    """A request for the counts of a grove's open ``nodes`` from place ``first`` on."""
 
-    held_out: frozenset[int]
-    thresholds: np.ndarray
-    min_leaf: int
-    routes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    trees: np.ndarray
-    tree_seeds: np.ndarray
+    grove: Grove
     first: int
-    node_seeds: np.ndarray
+    nodes: Nodes
+
+    @property
+    def held_out(self) -> frozenset[int]:
+        return self.grove.held_out
 
     @property
     def summary_bytes(self) -> int:
-        shipped = sum(part.nbytes for route in self.routes for part in route)
-        n_tried = math.isqrt(len(self.thresholds))
-        return shipped + 4 * len(self.node_seeds) * n_tried * 2 * self.n_bins
+        return 4 * len(self.nodes.trees) * self.grove.splitter.counts_per_node
 
     @property
-    def n_bins(self) -> int:
-        return self.thresholds.shape[1] + 1
-
-    def count(self, block: Block, bins: np.ndarray, bootstrap: np.ndarray) -> np.ndarray:
-        """Rows per tried feature, node, class and bin. ``bins`` is laid out feature by feature."""
-        n_rows, n_nodes = len(block.ids), len(self.node_seeds)
-        lots = mixed(block.ids, self.tree_seeds[:, None]) >> np.uint64(48)
-        copies = bootstrap.take(lots.view(np.int64).ravel())
-        drawn = np.flatnonzero(copies > 0)
-        tree = drawn // max(n_rows, 1)
-        at, rows, copies = self.trees.take(tree), drawn - tree * n_rows, copies.take(drawn)
-        for feature, cut, children in self.routes:
-            at = children.take(
-                2 * at + (bins.take(feature.take(at) * n_rows + rows) > cut.take(at))
-            )
-            still_open = np.flatnonzero(at >= 0)
-            at, rows, copies = at.take(still_open), rows.take(still_open), copies.take(still_open)
-        asked = (at >= self.first) & (at < self.first + n_nodes)
-        at, rows, copies = at[asked] - self.first, rows[asked], copies[asked].astype(float)
-        slots, n_slots = (2 * at + block.labels.take(rows)) * self.n_bins, 2 * n_nodes * self.n_bins
-        counts = [
-            _narrowed(np.bincount(slots + bins.take(tried.take(at) + rows), copies, n_slots))
-            for tried in self._tried_features() * n_rows
-        ]
-        return np.array(counts).reshape(-1, n_nodes, 2, self.n_bins)
-
-    def finish(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's best feature by Gini decrease (or -1), its cut, and both sides' classes."""
-        left = counts.cumsum(axis=3, dtype=float)
-        right = left[..., -1:] - left
-        n_left, n_right = left.sum(axis=2), right.sum(axis=2)
-        imbalance = left[:, :, 1] * n_right - right[:, :, 1] * n_left
-        allowed = np.minimum(n_left, n_right) >= self.min_leaf
-        decrease = np.divide(imbalance**2, n_left * n_right, np.zeros_like(n_left), where=allowed)
-        nodes, best = np.arange(len(self.node_seeds)), decrease.max(axis=2).argmax(axis=0)
-        decrease = decrease[best, nodes]
-        # Cuts with no row between them are equally good; the middle one leaves the widest margin.
-        lowest = decrease.argmax(axis=1)
-        equally_good = n_left[best, nodes] == n_left[best, nodes, lowest][:, None]
-        cut = lowest + equally_good.sum(axis=1) // 2
-        feature = np.where(decrease.any(axis=1), self._tried_features()[best, nodes], -1)
-        sides = np.stack([left[best, nodes, :, cut], right[best, nodes, :, cut]], axis=1)
-        return feature, cut, sides
-
-    def _tried_features(self) -> np.ndarray:
-        n_features = len(self.thresholds)
-        lots = mixed(np.arange(n_features), self.node_seeds[:, None])
-        return np.ascontiguousarray(lots.argsort(axis=1)[:, : math.isqrt(n_features)].T)
-
-
-def grow(
-    training: TrainingSet, groves: Sequence[Grove], max_depth: int, max_nodes: int
-) -> Iterator[tuple[Grove, pa.Table]]:
-    """Grow all groves on one cached copy of the rows, handing over nodes as they are finished.
+    def work(self) -> float:
+        return len(np.unique(self.nodes.trees))
+
+    def count(self, block: Block, bins: np.ndarray) -> np.ndarray:
+        *_, (at, rows, copies) = self.grove.locate(block, bins, np.unique(self.nodes.trees))
+        asked = np.flatnonzero((at >= self.first) & (at < self.first + len(self.nodes.trees)))
+        members = at.take(asked) - self.first, rows.take(asked), copies.take(asked)
+        return self.grove.splitter.count(self.nodes, bins, block.labels, *members)
+
+    def finish(self, counts: np.ndarray) -> Splits:
+        return self.grove.splitter.choose(self.nodes, counts)
+
+
+def grow_crowns(
+    passes: TrainingPasses, groves: Sequence[Grove], max_nodes: int
+) -> Iterator[tuple[pa.Table, list[Grove]]]:
+    """After each pass: the nodes that it finished, and the groves whose crowns it completed.
 
     A pass serves as many groves as hold ``max_nodes`` between them; the rest wait for room.
     """
-    with TrainingPasses(training, len(groves)) as passes:
-        while groves := [grove for grove in groves if grove.n_held]:
-            n_served = np.searchsorted(np.cumsum([grove.n_held for grove in groves]), max_nodes)
-            asked = [(grove, grove.requests()) for grove in groves[: max(n_served, 1)]]
-            _log.info("Growing %d of %d unfinished groves by a level", len(asked), len(groves))
-            requests = [request for _, own in asked for request in own]
-            answers = iter(passes.run(requests, _count, _add_counts))
-            for grove, own in asked:
-                yield grove, grove.split([next(answers) for _ in own], max_depth, training.features)
-
-
-def _count(block: Block, requests: list[_OpenNodes]) -> Iterator[np.ndarray]:
-    """Neighbouring requests mostly have the same thresholds, and then share the binned block."""
-    bootstrap = np.searchsorted(_BOOTSTRAP_LIMITS, np.arange(2**16)).astype(np.uint8)
+    while groves := [grove for grove in groves if grove.is_growing]:
+        n_served = np.searchsorted(np.cumsum([grove.n_held for grove in groves]), max_nodes)
+        asked = {grove: grove.requests() for grove in groves[: max(n_served, 1)]}
+        _log.info("Growing %d of %d unfinished groves by a level", len(asked), len(groves))
+        requests = [request for own in asked.values() for request in own]
+        answers = iter(passes.run(requests, _count, _add_counts))
+        finished = [grove.split([next(answers) for _ in own]) for grove, own in asked.items()]
+        yield pa.concat_tables(finished), [grove for grove in asked if not grove.is_growing]
+
+
+def binned(block: Block, groves: Sequence[Grove]) -> Iterator[np.ndarray]:
+    """A block's bins for each grove. Neighbours mostly have the same thresholds, and share them."""
     thresholds = bins = None
-    for request in requests:
-        if request.thresholds is not thresholds:
-            thresholds = request.thresholds
-            bins = _narrowed(np.concatenate([*map(np.searchsorted, thresholds, block.x.T)]))
-        yield request.count(block, bins, bootstrap)
+    for grove in groves:
+        if grove.splitter.thresholds is not thresholds:
+            thresholds, bins = grove.splitter.thresholds, grove.splitter.bins(block.x)
+        yield bins
 
 
-def _add_counts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return _narrowed(np.add(one, other, dtype=np.uint64))
+def _count(block: Block, requests: list[_Counting]) -> Iterator[np.ndarray]:
+    all_bins = binned(block, [request.grove for request in requests])
+    return (request.count(block, bins) for request, bins in zip(requests, all_bins))
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def _add_counts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return narrowed(np.add(one, other, dtype=np.uint64))

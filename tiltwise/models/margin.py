@@ -4,6 +4,7 @@ Each fit standardises the features from its own rows. Falls have target 1 and we
 ``fall_weight``; other movements have target -1 and weigh 1. The intercept is never penalised.
 """
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,17 +19,20 @@ from pyspark.sql import DataFrame
 from tiltwise.functions.scalars import sigmoid
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.basis import Basis, Expansion
-from tiltwise.models.landmarks import descend_adding_landmarks, n_first_landmarks
 from tiltwise.models.losses import HINGE, LOGISTIC, Loss
 from tiltwise.models.newton import Descent
 from tiltwise.models.passes import TrainingPasses
+from tiltwise.models.paths import descend_along_paths
 from tiltwise.models.quadratic import minimize_quadratic
+from tiltwise.models.radial import RadialDescent
 from tiltwise.operators.batches import tally_batches, to_matrix
 from tiltwise.operators.moments import Moments
 from tiltwise.schema import FALL_WEIGHT
+from tiltwise.session import small_table
 
 TERM_COLUMNS = "term string, center double, scale double, coefficient double"
-N_LANDMARKS = 512
+N_LANDMARKS, MAX_GAIN_LEFT = 4096, 0.02
+_FIRST_LANDMARKS = 128
 
 # Stands for the endless margin that a fit tends to when its rows are all of one class.
 _CERTAIN_MARGIN = 40.0
@@ -36,6 +40,10 @@ _CERTAIN_MARGIN = 40.0
 _MODELS_PER_BATCH = 32
 
 
+class LandmarkLimitWarning(UserWarning):
+    """A radial machine used all the landmarks it may, and is still short of the exact one."""
+
+
 @dataclass(frozen=True)
 class MarginDetector(Detector):
     fall_weight: float = field(default=FALL_WEIGHT, kw_only=True)
@@ -70,14 +78,16 @@ class Logistic(MarginDetector):
 class Svm(MarginDetector):
     """``c`` times the summed weighted hinge loss, plus half the squared norm.
 
-    With ``gamma`` the kernel is radial and the margin is spanned by up to ``n_landmarks`` training
-    rows: some of each class, then those that matter most to the margin. Every training row enters
-    the loss either way.
+    With ``gamma`` the kernel is radial and the margin is spanned by landmarks: some rows of each
+    class, then those that matter most to it. They grow until the exact machine's objective is
+    estimated to be lower by no more than the share ``max_gain_left``. A fit that reaches
+    ``n_landmarks`` before that gives a ``LandmarkLimitWarning``. Every row enters the loss.
     """
 
     c: float
     gamma: float | None = None
     n_landmarks: int = N_LANDMARKS
+    max_gain_left: float = MAX_GAIN_LEFT
     penalty: ClassVar[str] = "l2"
     loss: ClassVar[Loss] = HINGE
 
@@ -88,11 +98,15 @@ class Svm(MarginDetector):
 
 @dataclass(frozen=True, eq=False)
 class MarginModel:
-    """Weights for the columns of a basis, the intercept last, and the objective they reach."""
+    """Weights for the columns of a basis, the intercept last, and the objective they reach.
+
+    ``gain_left`` is the estimated share of that objective which the exact kernel would save.
+    """
 
     basis: Basis
     weights: np.ndarray
     objective: float
+    gain_left: float = 0.0
 
     def terms(self, features: Sequence[str]) -> list[tuple]:
         """A linear model as rows of ``TERM_COLUMNS``."""
@@ -137,15 +151,32 @@ class FittedMargins(Fitted):
                 classes = (training.moments(held_out, label) for label in (0, 1))
                 models[index] = fit_adaline(detector, basis, *classes)
             else:
-                settings = (detector.loss, detector.penalty, detector.c, detector.fall_weight)
-                descents[index] = Descent(basis, held_out, *settings)
+                descents[index] = _descent(detector, basis, held_out, training.count(held_out))
         if descents:
-            limits = [_n_landmarks(self.fits[index].detector) for index in descents]
             with TrainingPasses(training, len(descents)) as passes:
-                finished = descend_adding_landmarks(passes, list(descents.values()), limits)
-            for index, descent in zip(descents, finished):
-                models[index] = MarginModel(descent.basis, descent.weights, descent.objective)
+                descend_along_paths(passes, list(descents.values()))
+        for index, done in descents.items():
+            gain_left = getattr(done, "gain_left", 0.0)
+            models[index] = MarginModel(done.basis, done.weights, done.objective, gain_left)
         self.models = [models[index] for index in range(len(self.fits))]
+        if short := [gain_left for *_, gain_left, is_short in self._kernel_fits() if is_short]:
+            message = (
+                f"{len(short)} of {len(self.fits)} fits ran out of landmarks with up to "
+                f"{max(short):.0%} of their objective left to gain; raise n_landmarks for more."
+            )
+            warnings.warn(message, LandmarkLimitWarning)
+
+    def kernel_fits(self) -> DataFrame:
+        """For each radial fit: its ``n_landmarks``, its ``gain_left``, and whether that ``is_short``
+        of the detector's bound."""
+        columns = "candidate int, fold int, n_landmarks int, gain_left double, is_short boolean"
+        return small_table(self.training.rows.sparkSession, self._kernel_fits(), columns)
+
+    def _kernel_fits(self) -> Iterator[tuple]:
+        for fit, model in zip(self.fits, self.models):
+            if model.basis.landmarks is not None:
+                is_short = model.gain_left > fit.detector.max_gain_left
+                yield fit.candidate, fit.fold, model.basis.size - 1, model.gain_left, is_short
 
     def _scorer(self, held_out_only: bool) -> Callable:
         scorers = {}
@@ -184,8 +215,20 @@ def _constant_model(basis: Basis, is_fall: bool) -> MarginModel:
     return MarginModel(basis, np.append(np.zeros(basis.size - 1), intercept), 0.0)
 
 
-def _n_landmarks(detector: MarginDetector) -> int:
-    return 0 if getattr(detector, "gamma", None) is None else detector.n_landmarks
+def _descent(detector: Logistic | Svm, basis: Basis, held_out: frozenset, n_rows: int) -> Descent:
+    settings = (basis, held_out, detector.loss, detector.penalty, detector.c, detector.fall_weight)
+    if basis.landmarks is None:
+        return Descent(*settings)
+    return RadialDescent(*settings, n_rows, detector.n_landmarks, detector.max_gain_left)
+
+
+def is_radial(detector: Detector) -> bool:
+    return getattr(detector, "gamma", None) is not None
+
+
+def _n_first_landmarks(detector: MarginDetector) -> int:
+    """At least three quarters of the landmarks allowed are left to be chosen by the margin."""
+    return min(_FIRST_LANDMARKS, -(-detector.n_landmarks // 4)) if is_radial(detector) else 0
 
 
 def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, Basis]]:
@@ -193,7 +236,7 @@ def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, B
     members = {}
     for index, fit in enumerate(fits):
         gamma = getattr(fit.detector, "gamma", None)
-        n_landmarks = n_first_landmarks(_n_landmarks(fit.detector))
+        n_landmarks = _n_first_landmarks(fit.detector)
         members.setdefault((fit.held_out, n_landmarks), {}).setdefault(gamma, []).append(index)
     most_landmarks = max(n_landmarks for _, n_landmarks in members)
     draws = training.draw(most_landmarks, {fit.held_out for fit in fits}) if most_landmarks else {}

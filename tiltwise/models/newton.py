@@ -1,17 +1,19 @@
 """Fit many penalised margin models in the same few passes over the training rows.
 
-A pass is one Spark job that adds up the loss, gradient and Hessian of every unfinished model.
+A pass is one Spark job that adds up the loss, gradient and curvature of every unfinished model.
 A whole grid of settings and folds converges in about ten passes, where fitting its models one by
 one with a first-order method reads the data a hundred times for each.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from tiltwise.models import priority
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import Loss
 from tiltwise.models.passes import Block, TrainingPasses
@@ -19,25 +21,32 @@ from tiltwise.models.quadratic import minimize_quadratic
 
 _log = logging.getLogger(__name__)
 
-MAX_PASSES = 200
+MAX_PASSES = 500
 
 _WIDTH_SHRINK = 0.2
-_WARM_WIDTH = 0.1
-
-# A row barely bends if that is this little beside both the penalty and a row on the margin.
-_FLAT = 2e-3
 
 # Early hinge steps may overshoot by this factor; insisting on descent doubles the passes.
 _OVERSHOOT = 2.0
 _OVERSHOOT_STEPS = 40
 
 
+class Findings(NamedTuple):
+    """A trial's objective, plain and smoothed; how far smoothing and the step that is still open
+    keep it from the minimum; and where that step leads."""
+
+    objective: float
+    merit: float
+    gap: float
+    gain: float
+    goal: np.ndarray
+
+
 @dataclass(eq=False)
 class Descent:
     """Minimises ``c`` times the weighted loss outside ``held_out``, plus an L1 or L2 penalty.
 
     ``path`` holds the iterates; the last is a trial until a pass has confirmed it. ``weights``
-    are the best so far, and ``objective`` is their value. A ``start`` should be near the minimum.
+    are the best so far, and ``objective`` is their value.
     """
 
     basis: Basis
@@ -46,66 +55,53 @@ class Descent:
     penalty: str
     c: float
     fall_weight: float
-    start: np.ndarray | None = None
 
     def __post_init__(self):
-        self.path = [np.zeros(self.basis.size) if self.start is None else self.start]
-        self.widths = [1.0 if self.start is None else _WARM_WIDTH]
-        self.weights, self.objective, self.done = self.path[0], math.inf, False
-        self.summary_bytes = 8 * (self.basis.size + 2) ** 2 // 2
-        self._merit = math.inf
+        self.restart(np.zeros(self.basis.size), width=1.0)
 
-    def row_weights(self, labels: np.ndarray) -> np.ndarray:
-        return self.c * np.where(labels, self.fall_weight, 1.0)
+    @property
+    def summary_bytes(self) -> int:
+        return 8 * (self.basis.size + 2) ** 2
 
-    def summarize(self, rows: Expansion, labels: np.ndarray) -> np.ndarray:
-        """A block's share of the loss, the gradient and the Hessian's upper half at the trial.
+    @property
+    def work(self) -> float:
+        return self.basis.size
 
-        In a wide radial basis, the many rows that barely bend enter the Hessian only through their
-        mean. That changes the steps a little, but not where they lead.
-        """
-        path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
-        totals, gradient_and_flat = np.zeros(3), np.zeros((2, self.basis.size))
-        bent, n_bent = np.empty((len(labels), self.basis.size)), 0
-        for own, columns in rows.tiles(self.basis):
-            targets, weights = 2.0 * labels[own] - 1, self.row_weights(labels[own])
-            terms = self.loss.terms(path @ columns.T * targets, self.widths)
-            totals += [weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap]
-            masses = weights * terms.bend
-            is_flat = np.maximum(masses, 2 * self.widths[-1] * terms.bend) < _FLAT
-            is_flat &= self.basis.landmarks is not None
-            gradient_and_flat += [weights * targets * terms.slope, masses * is_flat] @ columns
-            roots = np.sqrt(masses[~is_flat, None])
-            np.multiply(columns[~is_flat], roots, out=bent[n_bent : n_bent + len(roots)])
-            n_bent += len(roots)
-        hessian = bent[:n_bent].T @ bent[:n_bent]
-        return np.concatenate([totals, *gradient_and_flat, hessian[self._upper_half()]])
-
-    def finish(self, total: np.ndarray) -> tuple:
+    @property
+    def tolerance(self) -> float:
+        return self.loss.tolerance
+
+    def restart(self, start: np.ndarray, width: float) -> None:
+        """Go on from ``start``. The nearer that is to the minimum, the less smoothing it needs."""
+        self.path, self.widths = [start], [width]
+        self.weights, self.objective, self._merit, self.done = start, math.inf, math.inf, False
+
+    def summarize(self, block: Block, rows: Expansion) -> tuple:
+        """A block's share of the three totals, the gradient and the Hessian at the trial."""
+        ((_, columns),) = rows.tiles(self.basis)
+        totals, pulls, masses = self._row_terms(columns, block.labels)
+        bent = columns * np.sqrt(masses)[:, None]
+        return (np.concatenate([totals, pulls @ columns, (bent.T @ bent).ravel()]),)
+
+    def finish(self, total: tuple) -> tuple:
         """From the sums over all rows: the trial's values, and the Newton step with its gain."""
-        point, size, upper = self.path[-1], self.basis.size, self._upper_half()
+        point, size = self.path[-1], self.basis.size
         l2 = self.basis.norm() * (self.penalty == "l2")
         l1 = np.append(np.ones(size - 1), 0.0) * (self.penalty == "l1")
-        (loss, smoothed, gap), gradient, flat, bent = np.split(total, [3, 3 + size, 3 + 2 * size])
-        gradient, hessian = gradient + l2 @ point, np.empty((size, size))
-        hessian[upper] = hessian.T[upper] = bent
-        # The last column is all ones, so the last of the flat rows' sums is their mass.
-        if flat[-1]:
-            hessian += np.outer(flat, flat / flat[-1])
-        goal = minimize_quadratic(hessian + l2, gradient, point, l1)
+        (loss, smoothed, gap), gradient, hessian = np.split(total[0], [3, 3 + size])
+        gradient = gradient + l2 @ point
+        goal = minimize_quadratic(hessian.reshape(size, size) + l2, gradient, point, l1)
         gain = gradient @ (point - goal) + l1 @ (np.abs(point) - np.abs(goal))
         penalty = point @ l2 @ point / 2 + l1 @ np.abs(point)
-        return loss + penalty, smoothed + penalty, gap, gain, goal
+        return tuple(Findings(loss + penalty, smoothed + penalty, gap, gain, goal))
 
-    def advance(self, findings: tuple, tolerance: float | None = None) -> None:
+    def advance(self, answer: tuple) -> None:
         """Step back, stop or step on, given what ``finish`` found."""
-        objective, merit, gap, gain, goal = findings
-        self.done = False
+        objective, merit, gap, gain, goal = answer
         if objective <= self.objective:
             self.weights, self.objective = self.path[-1], float(objective)
-        lenient = not self.loss.is_smooth and len(self.path) < _OVERSHOOT_STEPS
-        allowed = (tolerance or self.loss.tolerance) * self.objective
-        if not merit <= self._merit * (_OVERSHOOT if lenient else 1.0):
+        allowed = self.tolerance * self.objective
+        if self._overshot(merit):
             self.path[-1] = (self.path[-2] + self.path[-1]) / 2
         elif gain + gap <= allowed:
             self.done = True
@@ -116,24 +112,40 @@ class Descent:
             self.path.append(goal)
             self.widths.append(self.widths[-1] * (_WIDTH_SHRINK if narrow else 1.0))
 
-    def _upper_half(self) -> np.ndarray:
-        return ~np.tri(self.basis.size, k=-1, dtype=bool)
+    def _overshot(self, merit: float) -> bool:
+        lenient = not self.loss.is_smooth and len(self.path) < _OVERSHOOT_STEPS
+        return not merit <= self._merit * (_OVERSHOOT if lenient else 1.0)
+
+    def _row_terms(self, columns: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Summed loss, smoothed loss and gap; each row's slope and curvature in its margin."""
+        path = np.array(self.path[-1:] if self.loss.is_smooth else self.path)
+        targets, weights = 2.0 * labels - 1, self.c * np.where(labels, self.fall_weight, 1.0)
+        terms = self.loss.terms(path @ columns.T * targets, self.widths)
+        totals = np.array([weights @ terms.loss, weights @ terms.smoothed, weights @ terms.gap])
+        return totals, weights * targets * terms.slope, weights * terms.bend
 
 
 def descend(
-    passes: TrainingPasses, descents: Sequence[Descent], tolerance: float | None = None
+    passes: TrainingPasses,
+    descents: Sequence[Descent],
+    after: Callable[[Descent], Iterable[Descent]] = lambda done: (),
 ) -> None:
-    """Run the descents to their ends. Neighbours with the same basis share its expansion."""
+    """Run the descents to their ends. When one is done, those that come ``after`` it join in."""
     for number in range(1, MAX_PASSES + 1):
-        _log.info("Pass %d: %d fits unfinished", number, len(descents))
-        for descent, findings in zip(descents, passes.run(descents, _summarize)):
-            descent.advance(findings, tolerance)
-        descents = [descent for descent in descents if not descent.done]
+        _log.info("Pass %d: %d fits under way", number, len(descents))
+        for descent, answer in zip(descents, passes.run(descents, _summarize, _merge)):
+            descent.advance(answer)
+        descents = [own for last in descents for own in (after(last) if last.done else [last])]
         if not descents:
             return
     raise ArithmeticError(f"{len(descents)} fits did not converge in {MAX_PASSES} passes.")
 
 
-def _summarize(block: Block, descents: list[Descent]) -> Iterator[np.ndarray]:
+def _summarize(block: Block, descents: list[Descent]) -> Iterator:
     rows = Expansion(block.x)
-    return (descent.summarize(rows, block.labels) for descent in descents)
+    return (descent.summarize(block, rows) for descent in descents)
+
+
+def _merge(one: tuple, other: tuple) -> tuple:
+    """A summary is an array of sums, followed by any samples."""
+    return one[0] + other[0], *map(priority.merge, one[1:], other[1:])

@@ -28,10 +28,11 @@ class Block(NamedTuple):
 
 
 class Request(Protocol):
-    """What a model wants to know about the rows outside ``held_out``."""
+    """What a model wants to know about the rows outside ``held_out``, and its relative ``work``."""
 
     held_out: frozenset[int]
     summary_bytes: int
+    work: float
 
     def finish(self, total: Any) -> Any:
         """Turn the merged summaries of all blocks into a small answer."""
@@ -91,12 +92,11 @@ class TrainingPasses:
                 answers += self._run_job(wave, summarize, merge)
                 wave, room = [], MAX_PASS_BYTES
             wave.append(request)
-            room -= request.summary_bytes
+            room -= request.summary_bytes / self._n_lanes
         return answers + self._run_job(wave, summarize, merge)
 
     def _run_job(self, requests: list[Request], summarize: Callable, merge: Callable) -> list:
-        # Every request reads all rows, so work grows only about as the root of a summary's size.
-        work = np.cumsum(np.sqrt([request.summary_bytes for request in requests]))
+        work = np.cumsum([request.work for request in requests])
         borders = np.searchsorted(work, np.linspace(0, work[-1], self._n_lanes + 1)[1:-1], "right")
         lanes = [lane.tolist() for lane in np.split(np.arange(len(requests)), borders)]
 

@@ -1,7 +1,8 @@
 """Prune, explain and apply forests that are stored as one row per tree.
 
 A tree is an array of ``nodes`` with their class counts. The root is node 1; an inner node i sends
-values up to its threshold to node 2i and the rest to node 2i + 1.
+values up to its threshold to node 2i and the rest to node 2i + 1. If trees have a ``fall_weight``,
+a fall counts that much in their impurities and leaf shares.
 """
 
 import math
@@ -43,15 +44,17 @@ class Trim:
 
 
 class _FlatTrees:
-    """A column of trees with sorted nodes, as flat arrays that are processed level by level."""
+    """A batch of trees with sorted nodes, as flat arrays that are processed level by level."""
 
-    def __init__(self, trees: pa.ListArray):
-        self.nodes = trees.flatten()
-        sizes = trees.value_lengths().to_numpy()
+    def __init__(self, trees: pa.RecordBatch):
+        self.nodes = trees["nodes"].flatten()
+        sizes = trees["nodes"].value_lengths().to_numpy()
         self.roots = np.cumsum(sizes) - sizes
         self.root_of = np.repeat(self.roots, sizes)
         self.inner = self.nodes.field("feature").is_valid().to_numpy(zero_copy_only=False)
         self.n_fall = self.nodes.field("n_fall").to_numpy().astype(float)
+        if "fall_weight" in trees.schema.names:
+            self.n_fall *= trees["fall_weight"].to_numpy().repeat(sizes)
         self.n_rows = self.n_fall + self.nodes.field("n_other").to_numpy()
         # In node order, a tree's j-th inner node has its children at places 2j + 1 and 2j + 2.
         earlier = np.cumsum(self.inner) - self.inner
@@ -101,7 +104,7 @@ def prune_trees(trees: DataFrame, trim: Trim) -> DataFrame:
 
     def prune(batches):
         for batch in filter(len, batches):
-            flat = _FlatTrees(batch["nodes"])
+            flat = _FlatTrees(batch)
             splits, stand_in = flat.trimmed(trim)
             survives = stand_in == np.arange(len(stand_in))
             fields = {field.name: flat.nodes.field(field.name) for field in flat.nodes.type}
@@ -122,7 +125,9 @@ def tree_nodes(trees: DataFrame) -> DataFrame:
 
 def feature_importances(trees: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank ``features`` in each forest by their mean share of a tree's decrease in impurity."""
-    nodes = tree_nodes(trees).selectExpr("*", "double(n_other + n_fall) AS n")
+    weight = "fall_weight" if "fall_weight" in trees.columns else "1"
+    nodes = tree_nodes(trees).withColumn("n_fall", F.expr(f"n_fall * {weight}"))
+    nodes = nodes.selectExpr("*", "double(n_other + n_fall) AS n")
     tree = ["forest_id", "tree_id"]
     lefts = nodes.where("node % 2 = 0").selectExpr(
         *tree, "node DIV 2 AS node", "n AS left_n", "n_fall AS left_fall"
@@ -219,8 +224,7 @@ def _n_nodes(trees: DataFrame) -> int:
 
 
 def _shared(trees: DataFrame) -> Broadcast:
-    table = _sorted_nodes(trees).select("forest_id", "tree_id", "nodes").toArrow()
-    return trees.sparkSession.sparkContext.broadcast(table)
+    return trees.sparkSession.sparkContext.broadcast(_sorted_nodes(trees).toArrow())
 
 
 def _sorted_nodes(trees: DataFrame) -> DataFrame:
@@ -237,7 +241,8 @@ def _vote(
     forests = []
     for forest_id in pc.unique(trees.value["forest_id"]).to_pylist():
         members = trees.value.filter(pc.field("forest_id") == forest_id).sort_by("tree_id")
-        flat, ids = _FlatTrees(members["nodes"].combine_chunks()), members["tree_id"].to_numpy()
+        (members,) = members.combine_chunks().to_batches()
+        flat, ids = _FlatTrees(members), members["tree_id"].to_numpy()
         shares = [(flat.n_fall / flat.n_rows)[flat.trimmed(trim)[1]] for trim in trims]
         sizes = [len(ids) if t.n_trees is None else np.searchsorted(ids, t.n_trees) for t in trims]
         forests.append((forest_id, flat, shares, sizes))

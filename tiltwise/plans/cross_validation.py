@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltwise.models.base import TrainingSet
-from tiltwise.models.margin import MarginDetector
+from tiltwise.models.margin import MarginDetector, is_radial
 from tiltwise.models.selection import cross_validation_fits, score_folds
 from tiltwise.plans.inputs import Design
 from tiltwise.plans.presets import Grid
@@ -47,10 +47,15 @@ def folded_training_set(design: Design, grid: Grid) -> TrainingSet:
 
 
 def cross_validate(training: TrainingSet, grid: Grid, workspace: Workspace) -> DataFrame:
-    """Write the tables ``folds`` and ``fold_scores``, and return the latter."""
+    """Write the tables ``folds`` and ``fold_scores``, and return the latter.
+
+    Radial machines also get ``kernel_fits``, which tells how close each is to the exact one.
+    """
 
     def write_scores() -> DataFrame:
         fitted = training.fit(cross_validation_fits(grid.detectors, range(grid.folds.k)))
+        if any(map(is_radial, grid.detectors)):
+            workspace.write("kernel_fits", fitted.kernel_fits().coalesce(1))
         return workspace.write("fold_scores", score_folds(fitted, grid.with_train_scores))
 
     def write_members() -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from tiltwise.models.base import Detector
 from tiltwise.models.forest import RandomForest
 from tiltwise.models.knn import NearestNeighbours
-from tiltwise.models.margin import Adaline, Logistic, Svm
+from tiltwise.models.margin import N_LANDMARKS, Adaline, Logistic, Svm
 from tiltwise.models.selection import Folds, log_steps, parameter_grid
 from tiltwise.schema import FEATURES, FEATURES_WITH_IDS
 
@@ -110,6 +110,17 @@ SEARCHES = {
 # The values of C on every cost curve.
 _COSTS = [0.001, 0.01, 0.1, 1, 10, 100]
 
+# A kernel narrower than this learns its rows by heart, and would need a landmark for nearly each.
+NARROW_GAMMA, NARROW_LANDMARKS = 0.01, 512
+
+
+def gamma_curve(n_landmarks: int = N_LANDMARKS, narrow_landmarks: int = NARROW_LANDMARKS) -> Grid:
+    """The sweep of gamma, with a limit of their own on the landmarks of narrow kernels."""
+    limits = {False: n_landmarks, True: min(n_landmarks, narrow_landmarks)}
+    sweep = (Svm(0.1, gamma, limits[gamma > NARROW_GAMMA]) for gamma in log_steps(-4, 0, 100))
+    return Grid(("step", "gamma"), (tuple(sweep),), Folds(5, seed=17))
+
+
 # The points and folds of the validation curves, one sweep per curve.
 CURVES = {
     "adaline_alpha": Grid(
@@ -148,11 +159,7 @@ CURVES = {
         Folds(10, seed=42),
         FEATURES_WITH_IDS,
     ),
-    "svm_rbf_gamma": Grid(
-        ("step", "gamma"),
-        (parameter_grid(Svm, c=[0.1], gamma=log_steps(-4, 0, 100)),),
-        Folds(5, seed=17),
-    ),
+    "svm_rbf_gamma": gamma_curve(),
     "svm_rbf_cost": Grid(
         ("step", "c"),
         (parameter_grid(Svm, gamma=[0.005], c=_COSTS),),
