@@ -9,6 +9,17 @@ def lower_ascii(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def ngrams(text: str, lengths: Iterable[int]) -> list[str]:
+    return [text[i : i + n] for n in lengths for i in range(len(text) - n + 1)]
+
+
+def ngram_hash(codes: Iterable[int]) -> int:
+    value = 0
+    for code in codes:
+        value = (value ^ code) * 0x9E3779B1 % 2**32
+    return value
+
+
 def word_counts(texts: Iterable[str | None], min_length: int = 7, min_count: int = 2) -> dict:
     runs = (run for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     counts = Counter(lower_ascii(run) for run in runs if len(run) >= min_length)

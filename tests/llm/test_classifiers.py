@@ -1,10 +1,15 @@
 """Toxicity and language identification. The insults and languages are made up for the test."""
 
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.helpers import frame, land, load_table
+from tests.llm import plain
 from tests.llm.corpora import documents, prose
 from tiltwise.llm import queries
 from tiltwise.llm.corpus import read_corpus_table
@@ -79,3 +84,57 @@ def test_a_language_in_two_scripts_and_the_rejection_of_an_unknown_one(spark):
     answers = frame(model.identify(asked), "doc_id")
     assert answers.nearest_lang[:3].tolist() == ["aa", "aa", "bb"] and answers.score[:3].min() > 0.9
     assert answers.rejected.tolist() == [False, False, False, True]
+
+
+@pytest.mark.parametrize("long_classes", [(0, 1), (1,)])
+def test_classes_whose_texts_all_exceed_the_budget_are_learned(spark, long_classes):
+    def text(seed: int, label: int, n_copies: int = 1) -> str:
+        words = prose(seed, 400, ["ka lo mi ren tu", "sch ung be ver ei"][label])
+        return f"{words} {'blockhead ' * 4 * label}" * n_copies
+
+    rows = [(i, text(i, i % 2, 450 if i % 2 in long_classes else 1), "ab"[i % 2]) for i in range(8)]
+    assert all(len(row[1]) > 1 << 20 for row in rows if row[0] % 2 in long_classes)
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    asked = documents(spark, [text(99, 0), text(99, 1)])
+    for budget in ({}, {"max_bytes": 100_000}):
+        languages = LanguageIdentifier.fit(docs, **budget).identify(asked)
+        assert frame(languages, "doc_id").nearest_lang.tolist() == ["a", "b"]
+        scores = ToxicityModel.fit(docs, labels, **budget).score(asked)
+        assert frame(scores, "doc_id").predicted.tolist() == [0, 1]
+
+
+def test_a_toxicity_score_is_the_softmax_of_the_mean_subword_embedding(spark, small_dir):
+    model = queries.toxicity_model(spark, small_dir)
+    table = dict(zip(model.subwords.tolist(), model.embeddings))
+    result = frame(queries.toxicity_scores(spark, small_dir))
+    for row in result.merge(frame(load_table(small_dir, "documents")))[:40].itertuples():
+        words = [f"<{word.strip(string.punctuation).lower()}>" for word in row.text.split()]
+        grams = (gram for word in words for gram in plain.ngrams(word, range(3, 7)))
+        vectors = [table.get(plain.ngram_hash(map(ord, gram)) >> 11, [0] * 16) for gram in grams]
+        logits = np.mean(vectors, axis=0) @ model.weights + model.bias
+        assert row.score == pytest.approx(np.exp(logits[1] - np.logaddexp(*logits)), abs=1e-5)
+
+
+def test_a_language_is_that_of_the_centroid_with_the_largest_cosine(spark, small_dir):
+    def counts(text: str) -> Counter:
+        grams = plain.ngrams(re.sub(r"[\W\d_]+", "\0", f" {text} ".lower()), (1, 2, 3))
+        return Counter(plain.ngram_hash(ord(sign) + 1 for sign in gram) >> 16 for gram in grams)
+
+    docs = read_corpus_table(spark, small_dir, "documents").where("length(text) < 1500")
+    model = LanguageIdentifier.fit(docs)
+    rows = frame(model.identify(docs)).merge(frame(docs))
+    bags = [counts(text) for text in rows.text]
+    n_texts = Counter(bucket for bag in bags for bucket in bag)
+    for row, bag in zip(rows.itertuples(), bags):
+        idf = 1 + np.log((1 + len(bags)) / (1 + np.array([n_texts[bucket] for bucket in bag])))
+        vector = np.sqrt([*bag.values()]) * idf
+        cosines = vector @ model.centroids[[*bag]] / np.linalg.norm(vector)
+        assert row.nearest_lang == model.languages[model.owners[cosines.argmax()]]
+        assert row.score == pytest.approx(cosines.max(), abs=1e-5)
+
+
+def test_of_equally_near_languages_the_first_by_name_wins(spark):
+    rows = [(0, prose(1, 50), "zz"), (1, prose(1, 50), "aa")]
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    assert set(frame(LanguageIdentifier.fit(docs).identify(docs)).nearest_lang) == {"aa"}

@@ -56,18 +56,15 @@ class LanguageIdentifier:
         """Learn from the rows whose ``lang`` is not null.
 
         Up to ``n_centroids`` per language are found by spherical k-means on a language-balanced
-        sample of at most ``max_rows`` texts and ``max_bytes``. Rejection distances leave out about
-        ``rejected_share`` of the labelled texts. Over ``max_languages`` labels are an error.
+        sample of at most ``max_rows`` texts and ``max_bytes``. Long texts count whole, and a
+        language is learned even if each of its texts exceeds that. Rejection distances leave out
+        about ``rejected_share`` of the labelled texts. Over ``max_languages`` labels are an error.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", whole_text())
         idf = _inverse_document_frequencies(labelled)
         labels = labelled.selectExpr("doc_id", "string(lang) AS label")
-        sample = draw_sample(labelled, labels, max_rows, max_bytes).toArrow()
-        letters, vectors = folding_table(keep_digits=False), {}
-        for row in sample.sort_by([("label", "ascending"), ("lot", "ascending")]).to_pylist():
-            buckets, counts, n_letters = _ngram_counts(row["text"], letters)
-            if n_letters:
-                vectors.setdefault(row["label"], []).append(_unit_vector(buckets, counts, idf))
+        sample = draw_sample(labelled, labels, max_rows, max_bytes, r"text RLIKE r'\p{L}'")
+        vectors = _vectors_by_label(sample, idf)
         if len(vectors) > max_languages:
             raise ValueError(f"The labels name {len(vectors)} languages, over {max_languages}.")
         clusters = [_cluster(own, n_centroids) for own in vectors.values()]
@@ -166,6 +163,26 @@ def _unit_vector(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Sp
     return buckets, weights / np.sqrt(weights @ weights)
 
 
+def _vectors_by_label(sample: DataFrame, idf: np.ndarray) -> dict[str, list[SparseVector]]:
+    """Only vectors are collected, and however long a text is, its vector has a bounded size."""
+
+    def start_task() -> Measure:
+        letters = folding_table(keep_digits=False)
+
+        def vector(text: str) -> SparseVector:
+            buckets, counts, _ = _ngram_counts(text, letters)
+            return _unit_vector(buckets.astype(np.int32), counts, idf)
+
+        return lambda texts: list(zip(*map(vector, texts.to_pylist())))
+
+    columns = "buckets array<int>, weights array<float>"
+    rows, vectors = measure_texts(sample, start_task, columns, ["label", "lot"]).toArrow(), {}
+    rows = rows.sort_by([("label", "ascending"), ("lot", "ascending")]).drop_columns("lot")
+    for label, *parts in zip(*rows.columns):
+        vectors.setdefault(label.as_py(), []).append([part.values.to_numpy() for part in parts])
+    return vectors
+
+
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """Smoothed IDF of every bucket. One more bucket, which every text has, counts the texts."""
 

@@ -1,23 +1,25 @@
 """The bounded, repeatable sample of labelled texts on which a classifier is fitted."""
 
-import numpy as np
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import whole_text
-from tiltwise.session import broadcast_if_small, checkpoint
-
-# No single text may take more than this share of a sample's bytes.
-_LARGEST_SHARE = 1 / 16
+from tiltwise.session import broadcast_if_small, checkpoint, small_table
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """``label``, ``text`` and ``lot`` of at most ``max_rows`` texts of ``max_bytes`` in all.
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, usable: str = "true"
+) -> DataFrame:
+    """``label``, ``text`` and ``lot`` of at most ``max_rows`` whole texts that are ``usable``.
 
     ``labels`` has ``doc_id`` and ``label``; rows where either is null are passed over. Classes
     take turns by a hash of the id, so a rare class is drawn whole before a common one fills the
-    sample, and the draw does not depend on partitioning. Copies of a text count once, and a text
-    of over a sixteenth of ``max_bytes`` is passed over.
+    sample, and the draw does not depend on partitioning. Copies of a text count once.
+
+    Every class gets its first text, however long. Further texts are taken while they fit into
+    ``max_bytes``: first within an equal share for each class, then within what is left of all.
     """
     known = checkpoint(labels.dropna().join(docs.select("doc_id"), "doc_id", "left_semi"))
     classes = checkpoint(known.groupBy("label").count())
@@ -32,10 +34,25 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
     drawn = checkpoint(
         docs.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
         .groupBy("label", "text")
-        .agg(F.min("lot").alias("lot"))
+        .agg(F.min("lot").alias("lot"), F.xxhash64("label", "text").alias("key"))
     )
-    sizes = drawn.select("lot", F.octet_length("text")).orderBy("lot").limit(max_rows + 1).toArrow()
-    n_fit = min(max_rows, np.searchsorted(np.cumsum(sizes[1].to_numpy()), max_bytes, "right"))
-    return drawn if n_fit == len(sizes) else drawn.where(F.col("lot") < sizes[0][n_fit].as_py())
+    in_turn = drawn.where(usable).select("key", "label", F.octet_length("text"), "lot")
+    sizes = in_turn.orderBy("lot", "key").limit(max_rows).drop("lot").collect()
+    keys = small_table(docs.sparkSession, zip(_within_budget(sizes, max_bytes)), "key bigint")
+    return drawn.join(F.broadcast(keys), "key", "left_semi").drop("key")
+
+
+def _within_budget(texts: list[tuple], max_bytes: int) -> set[int]:
+    """The keys to take, of some keys with their labels and sizes."""
+    firsts = {label: (key, size) for key, label, size in reversed(texts)}
+    taken = {key for key, _ in firsts.values()}
+    used = Counter({label: size for label, (_, size) in firsts.items()})
+    room = max_bytes - used.total()
+    for share in (max_bytes / max(len(firsts), 1), max_bytes):
+        for key, label, size in texts:
+            if key not in taken and size <= min(room, share - used[label]):
+                taken.add(key)
+                used[label] += size
+                room -= size
+    return taken

@@ -1,7 +1,8 @@
 """A toxicity classifier: the mean of a text's subword embeddings, fed to a linear softmax.
 
-A word is a bag of its character 3- to 6-grams, so a misspelling that was never seen still shares
-most of its vectors with the word that it imitates. Embeddings and softmax are trained together.
+A word is a bag of its character 3- to 6-grams, hashed into a table of fixed size, so a misspelling
+that was never seen still shares most of its vectors with the word that it imitates. Embeddings and
+softmax are trained together.
 """
 
 from collections.abc import Iterator
@@ -31,13 +32,15 @@ from tiltwise.session import checkpoint
 THRESHOLD = 0.7
 
 _SHORTEST, _LONGEST = 3, 6
+_TABLE_BITS = 21
 _MIN_EVIDENCE = 0.5
+_STRETCH_WORDS = 2048
 _RATE, _DECAY = 1.0, 1e-6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed ``subwords`` with an embedding each; any other subword has the zero vector."""
+    """The ``embeddings`` in the table's rows ``subwords``; all its other rows are zero."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -51,21 +54,21 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 10_000,
         max_bytes: int = 16 << 20,
-        max_subwords: int = 20_000,
         n_dimensions: int = 16,
         n_steps: int = 300,
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1; other values are passed over).
 
         It is fitted on a class-balanced sample of at most ``max_rows`` texts and ``max_bytes``.
-        A few words decide whether a long text is toxic, so noise is kept out of the mean: only
-        the ``max_subwords`` with the best evidence of leaning to a class are embedded. If a class
-        has no example there is no evidence, and no text is called toxic.
+        Long texts count whole, and a class is learned even if each of its texts exceeds that.
+        A few words decide whether a long text is toxic, so noise is kept out of the mean: a row of
+        the table stays zero unless there is evidence that it leans to a class. If a class has no
+        example there is no evidence, and no text is called toxic.
         """
         labels = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-        sample = draw_sample(docs, labels, max_rows, max_bytes)
-        best = _subword_evidence(sample).orderBy(F.desc("evidence"), "subword").limit(max_subwords)
-        subwords, evidence = (column.to_numpy() for column in best.toArrow().columns)
+        sample = draw_sample(docs, labels, max_rows, max_bytes, r"text RLIKE r'\S'")
+        leaning = _subword_evidence(sample).toArrow().sort_by("subword")
+        subwords, evidence = (column.to_numpy() for column in leaning.columns)
         if not len(subwords):
             no_weights = np.zeros((n_dimensions, 2))
             return cls(subwords, np.zeros((0, n_dimensions)), no_weights, np.zeros(2))
@@ -83,14 +86,14 @@ class ToxicityModel:
 
         The model is linear, so embeddings are projected to the logit before they are averaged.
         """
-        logits = np.append(self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]), 0)
-        embedded, (totals, sizes) = pa.array(self.subwords), np.zeros((2, len(texts)))
+        logits, (totals, sizes) = np.zeros(1 << _TABLE_BITS, np.float32), np.zeros((2, len(texts)))
+        logits[self.subwords] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         for rows, some, _ in in_passages(texts):
             words = Words.of(some)
             n_words = len(words.distinct)
             word_totals, word_sizes = np.zeros((2, n_words))
             for owner, hashes in _subword_blocks(words.distinct):
-                word_totals += np.bincount(owner, logits[positions_in(hashes, embedded)], n_words)
+                word_totals += np.bincount(owner, logits.take(hashes), n_words)
                 word_sizes += np.bincount(owner, minlength=n_words)
             totals[rows] += words.sums(word_totals)
             sizes[rows] += words.sums(word_sizes)
@@ -124,7 +127,7 @@ class ToxicityModel:
 
 
 def _subword_blocks(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The n-grams of words, folded and marked at both ends: the word and the hash of each.
+    """The n-grams of words, folded and marked at both ends: the word and the table row of each.
 
     Blocks keep their size even within one endless word, such as an embedded file.
     """
@@ -140,7 +143,8 @@ def _subword_blocks(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             if n >= _SHORTEST:
                 is_inside = owner[: len(ngrams)] == owner[n - 1 :]
                 is_inside[len(own) :] = False
-                yield owner[n - 1 :][is_inside], ngrams[is_inside].view(np.int32)
+                table_rows = ngrams[is_inside] >> (32 - _TABLE_BITS)
+                yield owner[n - 1 :][is_inside], table_rows.view(np.int32)
 
 
 def _subwords(words: pa.Array) -> list[np.ndarray]:
@@ -150,25 +154,31 @@ def _subwords(words: pa.Array) -> list[np.ndarray]:
 def _subword_evidence(sample: DataFrame) -> DataFrame:
     """By how much each subword's log rate ratio between the classes exceeds two standard errors.
 
-    A word counts once in a text, so that one repetitive text proves nothing.
+    A word counts once in a short text, and in a long one by the root of the stretches that have it,
+    so that one repetitive text proves little. If the texts are too few to prove anything, the
+    subwords that come closest have to do.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words.of(batch["text"])
             text = np.repeat(np.arange(len(batch)), np.diff(words.offsets))
-            uses = pc.unique(text << 32 | words.index).to_numpy()
+            opens = run_positions(0, np.diff(words.offsets)) % _STRETCH_WORDS == 0
+            uses = pc.unique(opens.cumsum() - 1 << 32 | words.index).to_numpy()
+            uses = pc.value_counts(text[opens][uses >> 32] << 32 | uses & 0xFFFFFFFF).flatten()
+            uses, weights = uses[0].to_numpy(), np.sqrt(uses[1].to_numpy())
             labels = batch["label"].to_numpy()[uses >> 32]
             owner, hashes = _subwords(words.distinct)
             encoded = pa.array(hashes).dictionary_encode()
             counts = []
             for label in (0, 1):
-                per_word = np.bincount(uses & 0xFFFFFFFF, labels == label, len(words.distinct))
-                counts.append(np.bincount(encoded.indices, per_word[owner]).astype(np.int64))
+                own = weights * (labels == label)
+                per_word = np.bincount(uses & 0xFFFFFFFF, own, len(words.distinct))
+                counts.append(np.bincount(encoded.indices, per_word[owner]).astype(float))
             yield pa.record_batch([encoded.dictionary, *counts], ["subword", "clean", "toxic"])
 
     counts = checkpoint(
-        sample.mapInArrow(count, "subword int, clean bigint, toxic bigint")
+        sample.mapInArrow(count, "subword int, clean double, toxic double")
         .groupBy("subword")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -176,7 +186,10 @@ def _subword_evidence(sample: DataFrame) -> DataFrame:
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     ratio = F.log(toxic / clean * F.lit(n_clean / n_toxic if n_clean and n_toxic else None))
     evidence = (F.abs(ratio) - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence")
-    return counts.select("subword", evidence).where(F.col("evidence") > _MIN_EVIDENCE)
+    rated = counts.select("subword", evidence)
+    if (best := rated.agg(F.max("evidence")).first()[0]) is not None and best <= _MIN_EVIDENCE:
+        rated = rated.withColumn("evidence", F.col("evidence") - best + 2 * _MIN_EVIDENCE)
+    return rated.where(F.col("evidence") > _MIN_EVIDENCE)
 
 
 def _bags(texts: pa.Array, subwords: np.ndarray) -> list[pa.ListArray]:
