@@ -1,6 +1,8 @@
 """The questions here are made up for the test."""
 
 import re
+from collections import defaultdict
+from random import Random
 
 import pytest
 
@@ -15,7 +17,11 @@ ITEMS = (
     "name the longest river in the whole world that flows from south to north",
     "what is the capital of Peru",
     "3 1 4 1 5 9 2 6 5 3 5 8 9 7",
-    "true or false",
+    "Who wrote Hamlet?",
+    "Compute 12 + 35 - 7 * 3 / 2 + 18 - 4",
+    f"Find the mean of {', '.join(map(str, range(12, 100, 3)))}",
+    "Convert 5 km to miles",
+    "小明有一些苹果他把其中的一半送给了妹妹请问他现在还剩下多少个",
 )
 CASES = {
     ITEMS[0]: (0, 0),
@@ -26,12 +32,19 @@ CASES = {
     ITEMS[1].replace("from", "all the way from"): (1, 0),
     "What is the capital of Chile?": (2, 1),
     ITEMS[3]: (3, 0),
+    "who wrote HAMLET": (4, 0),
+    "Compute 91 + 4 - 17 * 8 / 5 + 60 - 33": (5, 7),
+    f"Find the mean of {', '.join(map(str, range(200, 230)))}": (6, 7),
+    "Convert 9 kg to pounds": (7, 3),
+    f"{ITEMS[8]}答案在下一页": (8, 0),
     # The same template, but one person has become three, or two have become one.
     QUESTION.format("Maya", "2 km", "Igor", "9", "Lena", "Omar"): None,
     QUESTION.format("Maya", "2 km", "Maya", "2", "Maya", "Maya"): None,
     "2 7 1 8 2 8 1 8 2 8 4 5 9 0": None,
     "name the longest river in the whole": None,
     "true or false": None,
+    "Who wrote Ulysses?": None,
+    "a table of 7, 19, 23, 31, 44, 58, 60, 72, 85": None,
 }
 
 
@@ -55,6 +68,76 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
         assert all((row.changed_slots == 0) == (item in texts[row.doc_id]) for row in found)
 
 
+def test_items_too_short_to_look_for_are_reported(spark):
+    items = benchmark(spark, "Why not?", ITEMS[2], None)
+    assert sorted(Decontaminator().unsearchable_items(items).collect()) == [(0, 2), (2, 0)]
+    with pytest.warns(UserWarning, match="1 benchmark items are too short"):
+        Decontaminator().hits(documents(spark, ["Why not?"]), items)
+
+
+def test_a_shared_instruction_flags_nothing_and_hits_do_not_grow_with_the_items(spark):
+    opening = "Read the next question with care and then answer it in plain words, step by step:"
+    worded = [f"{opening} {prose(i, 12)}" for i in range(300)]
+    sums = [f"{opening} what do {i} and {i + 500} add up to" for i in range(300)]
+    docs = documents(spark, [opening, worded[7], prose(9, 12), sums[5], sums[5].replace("5", "77")])
+    items = benchmark(spark, *worded, *sums, worded[7])
+    found = frame(Decontaminator().contamination(docs, items), "doc_id")
+    assert found.item_id.fillna(-1).tolist() == [-1, 600, 9, 305, 599]
+    assert found.changed_slots.tolist() == [0, 0, 0, 0, 2] and found.n_items.max() <= 2
+    n_hits = dict(Decontaminator().hits(docs, items).groupBy("doc_id").count().collect())
+    assert 0 not in n_hits and max(n_hits.values()) < 40
+
+
+def test_matches_equal_a_plain_comparison_of_every_window(spark):
+    random = Random(0)
+    values = {
+        "number": [str(n) for n in range(2, 9)],
+        "name": ["Tom", "Ann", "Igor", "Maya"],
+        "unit": ["km", "kg", "hour"],
+    }
+    kinds = {value: kind for kind, own in values.items() for value in own}
+
+    def question(seed: int) -> list[str]:
+        words = prose(seed, random.randint(8, 24)).split()
+        pairs = ([word, random.choice([*kinds])] for word in words)
+        return [token for pair in pairs for token in pair[: random.randint(1, 2)]]
+
+    def altered(item: list[str]) -> list[str]:
+        swaps = {a: b for own in values.values() for a, b in zip(own, random.sample(own, len(own)))}
+        care = random.choice([0.3, 1])
+        drawn = (random.choice(values[kinds[own]]) if own in kinds else own for own in item)
+        tokens = [swaps.get(a, a) if random.random() < care else b for a, b in zip(item, drawn)]
+        tokens.insert(random.randrange(len(tokens)), "indeed")
+        return tokens[: random.randint(8, 40)]
+
+    def n_covered(item: list[str], text: list[str]) -> int:
+        own, other = ([kinds.get(token, token) for token in side] for side in (item, text))
+        diagonals, covered = defaultdict(set), set()
+        for i in range(len(item) - 7):
+            for j in range(len(text) - 7):
+                if item[i : i + 8] == text[j : j + 8]:
+                    covered.update(range(i, i + 8))
+                if own[i : i + 8] == other[j : j + 8]:
+                    diagonals[j - i].update(range(i, i + 8))
+        for shift, places in diagonals.items():
+            pairs = {(item[i], text[i + shift]) for i in places if item[i] in kinds}
+            if min((len(set(side)) for side in zip(*pairs)), default=0) >= 0.8 * len(pairs):
+                covered |= places
+        return len(covered)
+
+    items = [question(seed) for seed in range(20)]
+    texts = [["so", *altered(item), "then", *question(-i)] for i, item in enumerate(items * 5, 100)]
+    expected = [
+        (i, j, n)
+        for i, text in enumerate(texts)
+        for j, item in enumerate(items)
+        if (n := n_covered(item, text)) >= min(13, len(item) / 2)
+    ]
+    tables = documents(spark, [*map(" ".join, texts)]), benchmark(spark, *map(" ".join, items))
+    found = Decontaminator().matches(*tables).select("doc_id", "item_id", "matched_tokens")
+    assert sorted(found.collect()) == expected and 20 < len(expected) < 80
+
+
 def test_the_job_flags_the_documents_that_hold_an_item_and_runs_no_python(
     spark, medium_dir, capsys
 ):

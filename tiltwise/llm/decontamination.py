@@ -4,60 +4,30 @@ Numbers, names and units become typed placeholders, so "Tom ran 5 km" and "Mary
 miles" have one template. Windows of a template are hash-joined with those of the benchmark. Windows
 that line up with an item in the same way form a match, and a match counts only if its slots are
 filled consistently: where the item repeats a value, the document must repeat its own.
+
+Wording that many items share, such as an instruction, belongs to none of them. Its windows stay out
+of the join, so it flags nothing and the hits of a document do not grow with the benchmark.
 """
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltwise.llm.bloom import MAX_FILTER_BYTES
 from tiltwise.llm.corpus import whole_text
 from tiltwise.llm.removal import apply_verdicts, row_hash
-from tiltwise.session import broadcast_if_small, checkpoint
-
-# Words that are numbers.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
-
-# Words that are units when they follow a number, with or without a plural s.
-UNIT_WORDS = """
-    mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
-    inch inches foot feet ft yard mile acre hectare mph kph knot
-    mg g kg milligram gram kilogram ton tonne ounce oz pound lb
-    ml l milliliter liter millilitre litre cup pint quart gallon
-    ms sec second min minute hr hour day week month year
-    cent dollar euro pence yen rupee percent degree watt kw kwh volt joule calorie kb mb gb tb
-""".split()
-
-# Signs that are always units.
-UNIT_SIGNS = "$€£¥%°"
-
-# Words that often open a sentence with a capital and are no names.
-SENTENCE_OPENERS = """
-    the an this that these those each every all some there he she it we you they his her its their
-    what which who when where why how if then and but or so as at by for from in of on to with
-    after before is are was were do does did can will find compute calculate solve let given suppose
-""".split()
-
-# A word, a number with its separators, or a unit sign beside a number.
-_TOKEN = (
-    r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+"
-    rf"|[{UNIT_SIGNS}](?:(?=\p{{N}})|(?<=\p{{N}}.)(?![{UNIT_SIGNS}]))"
-)
-
-# In a template a placeholder is one of these codes, and any other token is its hash.
-_NUMBER, _NAME, _UNIT = 1, 2, 3
+from tiltwise.llm.salting import join_groups
+from tiltwise.llm.templates import is_slot, readings, slot_value, windows
+from tiltwise.session import MAX_BROADCAST_ROWS, checkpoint
 
 # A window's tokens and the ``borders`` of its places among all tokens; then the value at place i.
 _EXCERPT = (
     "slice(tokens, starts[position] + 1, starts[position + width] - starts[position]) AS excerpt",
     "slice(starts, position + 1, width + 1) AS borders",
 )
-_PLACE_TOKENS = "slice(excerpt, borders[i] - borders[0] + 1, borders[i + 1] - borders[i])"
-_VALUE = f"lower(concat_ws(' ', {_PLACE_TOKENS}))"
+_VALUE = slot_value("slice(excerpt, borders[i] - borders[0] + 1, borders[i + 1] - borders[i])")
 
 
 @dataclass(frozen=True)
@@ -65,25 +35,34 @@ class Decontaminator:
     """Finds benchmark items in documents, also with other case, punctuation or parameters.
 
     A number or name of up to three tokens takes one place in a template, as any other token does.
-    A document holds an item if consistent matches of ``window`` places cover ``min_tokens`` of the
-    item's tokens or ``min_coverage`` of them. An item shorter than a window must be matched whole,
-    and one of under ``min_item_tokens`` is too common to tell anything. The consistency of a match
-    is its number of distinct slot values, on the side that has fewer, per distinct pair of values.
+    An item's *own* tokens are those in no window that over ``max_sharing`` different items have. A
+    document holds an item if consistent matches of ``window`` places cover ``min_tokens`` of its
+    own tokens or ``min_coverage`` of them, and ``min_wording`` that are no slots, or all such.
+    The far end of a long list of values is not needed for coverage. The consistency of a match is
+    its number of distinct slot values, on the side that has fewer, per distinct pair of values.
+
+    An item that is shorter than a window or has no own tokens must be matched whole, and verbatim
+    if it has under ``min_template_places``. One of under ``min_item_tokens`` is too common to tell
+    anything: it causes a warning and is listed by ``unsearchable_items``.
 
     Window hashes of a benchmark are broadcast up to ``max_broadcast_windows``, so that only hits
-    are shuffled; a larger benchmark is joined by shuffle, with the same result.
+    are shuffled; a larger benchmark is joined by a salted shuffle, with the same result.
 
     Null and empty texts and items match nothing, and long ones are searched whole. Rows with null
-    or repeated ids are each judged by their own text, and a repeated item counts once. Of equally
-    well covered items, the highest id is the best. Other columns are ignored. Without items every
-    document is clean, and no documents give no rows.
+    or repeated ids are each judged by their own text. A repeated item counts once, under its
+    highest id, and so does the template of items that differ only in their values. Of equally well
+    covered items the least changed is the best, then the highest id. Other columns are ignored.
+    Without items every document is clean, and no documents give no rows.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_coverage: float = 0.5
     min_consistency: float = 0.8
-    min_item_tokens: int = 5
+    min_wording: int = 3
+    min_template_places: int = 5
+    min_item_tokens: int = 3
+    max_sharing: int = 10
     max_broadcast_windows: int = 4_000_000
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -93,23 +72,15 @@ class Decontaminator:
         ``coverage``, the document's ``first_token`` of the match, and ``changed_slots``, which is
         0 for a verbatim copy.
         """
-        index = checkpoint(self._item_windows(benchmark))
-        n_windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
-        texts = docs.select("doc_id", row_hash(), whole_text())
-        windows = _windows(_templates(texts), sorted(widths) or [self.window])
-        if n_windows <= self.max_broadcast_windows:
-            windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
-        excerpts = windows.selectExpr("doc_id", "row_hash", "key", "position", *_EXCERPT)
-        hits = excerpts.join(broadcast_if_small(index, n_windows), "key")
-        return self._covered_items(self._consistent_matches(hits))
+        return self._covered_items(self._consistent_matches(self.hits(docs, benchmark)))
 
     def contamination(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For every row: whether it is ``contaminated``, its ``n_items``, and the best covered."""
-        best = F.max(F.struct("coverage", "matched_tokens", "item_id", "changed_slots"))
+        merits = ("coverage", "matched_tokens", -F.col("changed_slots"), "item_id", "changed_slots")
         found = (
             self.matches(docs, benchmark)
             .groupBy(F.col("doc_id").alias("found_id"), F.col("row_hash").alias("found_hash"))
-            .agg(F.count("*").alias("n_items"), best.alias("best"))
+            .agg(F.expr("count(*) AS n_items"), F.max(F.struct(*merits)).alias("best"))
         )
         is_same = F.expr("row_hash = found_hash AND doc_id <=> found_id")
         return (
@@ -125,38 +96,112 @@ class Decontaminator:
             )
         )
 
-    def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    def drop_contaminated(
+        self, docs: DataFrame, benchmark: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
+    ) -> DataFrame:
         """The rows, with all their columns, that hold no item."""
-        return apply_verdicts(docs, self.matches(docs, benchmark).withColumn("stays", F.lit(False)))
+        verdicts = self.matches(docs, benchmark).withColumn("stays", F.lit(False))
+        return apply_verdicts(docs, verdicts, max_filter_bytes)
+
+    def unsearchable_items(self, benchmark: DataFrame) -> DataFrame:
+        """``item_id`` and ``n_tokens`` of the items that are too short to be looked for."""
+        read = readings(benchmark.select("item_id", whole_text())).where("verbatim")
+        sizes = read.selectExpr("item_id", "size(tokens) AS n_tokens")
+        return sizes.where(F.col("n_tokens") < self.min_item_tokens)
+
+    def hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """A row for each window of a document and each window of an item that has the same hash."""
+        index = checkpoint(self._index(self._item_windows(benchmark)))
+        n_windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
+        texts = docs.select("doc_id", row_hash(), whole_text())
+        found = windows(readings(texts), sorted(widths) or [self.window])
+        if n_windows <= self.max_broadcast_windows:
+            found = found.join(F.broadcast(index.select("key")), "key", "left_semi")
+        found = found.selectExpr("doc_id", "row_hash", "key", "verbatim", "position", *_EXCERPT)
+        if n_windows <= min(self.max_broadcast_windows, MAX_BROADCAST_ROWS):
+            return found.join(F.broadcast(index), "key")
+        found = checkpoint(found)
+        entries = F.collect_list(F.struct(*index.drop("key").columns)).alias("entries")
+        sizes = found.groupBy("key").count()
+        keys = checkpoint(index.groupBy("key").agg(entries).join(sizes, "key"))
+        joined = join_groups(found, keys, "key", found.count(), "count", spread_by="row_hash")
+        return joined.select(*found.columns, F.inline("entries"))
 
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
         """Every window of every item, with the values of its ``slots``.
 
-        Names are told by their capitals, so items are also indexed in lower, upper and title case.
-        In title case every word looks like a name, so those windows match only ``verbatim``.
+        Names are told by their capitals, so items are also read in lower and in upper ``case``.
+        Readings have the same ``shape`` if their codes are equal, and the same ``pattern`` if they
+        also repeat values in the same slots.
         """
-        readings = benchmark.select("item_id", whole_text()).selectExpr(
-            "item_id",
-            "xxhash64(text) AS item_hash",
-            "posexplode(array(text, lower(text), upper(text), initcap(text))) AS (reading, text)",
+        items = benchmark.groupBy(whole_text()).agg(F.max("item_id").alias("item_id"))
+        cases = items.selectExpr(
+            "struct(item_id, xxhash64(text) AS item_hash) AS item",
+            "posexplode(array(text, lower(text), upper(text))) AS (`case`, text)",
         )
+        places = "slice(starts, 1, size(starts) - 1)"
+        value = slot_value("slice(tokens, start + 1, starts[i + 1] - start)")
+        values = f"transform({places}, (start, i) -> if({is_slot('codes[start]')}, {value}, NULL))"
+        repeats = "transform(`values`, value -> array_position(`values`, value))"
+        read = checkpoint(
+            readings(cases)
+            .selectExpr("*", f"{values} AS `values`")
+            .selectExpr("*", f"xxhash64(transform({places}, start -> codes[start])) AS shape")
+            .selectExpr("*", f"xxhash64(shape, {repeats}) AS pattern")
+        )
+        is_short = F.size("tokens").between(1, self.min_item_tokens - 1)
+        if n_short := read.where("verbatim AND `case` = 0").where(is_short).count():
+            warnings.warn(f"{n_short} benchmark items are too short; see unsearchable_items.")
         widths = list(range(min(self.min_item_tokens, self.window), self.window + 1))
-        slot = f"if({_is_slot('codes[starts[position + i]]')}, {_VALUE}, NULL)"
-        return (
-            _windows(_templates(readings), widths)
+        return checkpoint(
+            windows(read, widths)
             .where(f"width = least(size(starts) - 1, {self.window})")
-            .selectExpr("*", *_EXCERPT)
+            .where(f"verbatim OR width >= {min(self.min_template_places, self.window)}")
+            .withColumn("covered", F.expr("sequence(start, starts[position + width] - 1)"))
             .selectExpr(
-                "key",
-                "width",
-                "struct(item_id, item_hash, size(tokens) AS n_tokens) AS item",
+                *("key", "width", "item", "`case`", "verbatim", "shape", "pattern", "covered"),
                 "position AS item_position",
-                "sequence(borders[0], borders[width] - 1) AS covered",
-                "reading",
-                f"transform(sequence(0, width - 1), i -> {slot}) AS slots",
+                "slice(`values`, position + 1, width) AS slots",
+            )
+            .join(self._slot_tokens(read), "item")
+            .withColumn("wording", F.array_except("covered", "in_slots"))
+            .drop("in_slots")
+        )
+
+    @staticmethod
+    def _slot_tokens(read: DataFrame) -> DataFrame:
+        in_slots = f"filter(sequence(0, size(codes)), i -> {is_slot('get(codes, i)')}) AS in_slots"
+        return read.where("NOT verbatim AND `case` = 0").selectExpr("item", in_slots)
+
+    def _index(self, item_windows: DataFrame) -> DataFrame:
+        """The windows that tell of one item or a few, with the own tokens that they cover."""
+        sharing = item_windows.groupBy("key", "case").agg(
+            (F.count_distinct("shape") > self.max_sharing).alias("is_shared")
+        )
+        marked = item_windows.join(sharing, ["key", "case"])
+        items = (
+            marked.where("`case` = 0")
+            .groupBy("item")
+            .agg(
+                _union_of("covered").alias("tokens"),
+                _union_of("if(is_shared, covered, NULL)").alias("shared"),
+                _union_of("if(size(wording) > 0, covered, NULL)").alias("near_wording"),
+                F.size(_union_of("wording")).alias("n_wording"),
             )
-            .groupBy("key", "width", "item", "item_position", "covered")
-            .agg(F.min_by("slots", "reading").alias("slots"), F.expr("min(reading) = 3 verbatim"))
+            .selectExpr("*", "size(shared) = size(tokens) AS is_whole")
+            .selectExpr("*", "if(is_whole, tokens, array_except(tokens, shared)) AS own")
+            .selectExpr("*", "size(array_intersect(own, near_wording)) AS n_near")
+            .selectExpr("*", "if(n_near > 0, n_near, size(own)) AS n_own")
+            .select("item", "own", F.struct("n_own", "n_wording", "is_whole").alias("needs"))
+        )
+        standing_in = item_windows.groupBy("pattern", "verbatim").agg(F.max("item").alias("item"))
+        return (
+            marked.join(standing_in, standing_in.columns, "left_semi")
+            .join(items, "item")
+            .withColumn("covered", F.array_intersect("covered", "own"))
+            .where("needs.is_whole OR NOT is_shared AND size(covered) > 0")
+            .groupBy("key", "width", "item", "needs", "item_position", "covered", "wording")
+            .agg(F.min_by("slots", "case").alias("slots"))
         )
 
     def _consistent_matches(self, hits: DataFrame) -> DataFrame:
@@ -165,10 +210,10 @@ class Decontaminator:
         A value at a window's ``edge`` may have run into the text around it, as in "Question: Tom".
         So it is taken for the item's value, or for another of its slot, if one holds the other.
         """
-        found = f"struct(slot, {_VALUE} AS value, i IN (0, width - 1) AS edge)"
+        found = f"if(slot IS NULL, NULL, struct(slot, {_VALUE} value, i IN (0, width - 1) edge))"
         value = f"if(fill.edge AND {_are_nested('fill.slot', 'fill.value')}, fill.slot, fill.value)"
         fills = (
-            f"transform(filter(transform(slots, (slot, i) -> {found}), f -> f.slot IS NOT NULL), "
+            f"transform(array_compact(transform(slots, (slot, i) -> {found})), "
             f"fill -> struct(fill.slot AS slot, {value} AS value, fill.edge AS edge))"
         )
         is_same = f"other.slot = fill.slot AND {_are_nested('other.value', 'fill.value')}"
@@ -176,11 +221,10 @@ class Decontaminator:
         n_values = "least(size(array_distinct(fills.slot)), size(array_distinct(fills.value)))"
         return (
             hits.withColumn("fills", F.expr(fills))
-            .where("NOT verbatim OR fills.slot = fills.value")
-            .groupBy("doc_id", "row_hash", "item", F.expr("position - item_position"))
+            .withColumn("shift", F.expr("position - item_position"))
+            .groupBy("doc_id", "row_hash", "item", "needs", "verbatim", "shift")
             .agg(
-                _union_of("covered").alias("covered"),
-                _union_of("fills").alias("fills"),
+                *(_union_of(name).alias(name) for name in ("covered", "wording", "fills")),
                 F.min(F.col("borders")[0]).alias("first_token"),
             )
             .withColumn("fills", F.expr(f"filter(fills, fill -> NOT ({is_repeat}))"))
@@ -189,83 +233,20 @@ class Decontaminator:
 
     def _covered_items(self, matches: DataFrame) -> DataFrame:
         changes = _union_of("filter(fills, fill -> fill.slot != fill.value).slot")
-        coverage = (F.col("matched_tokens") / F.col("item.n_tokens")).alias("coverage")
+        is_enough = f"matched_tokens >= {self.min_tokens} OR coverage >= {self.min_coverage}"
         return (
-            matches.groupBy("doc_id", "row_hash", "item")
+            matches.groupBy("doc_id", "row_hash", "item", "needs")
             .agg(
                 F.size(_union_of("covered")).alias("matched_tokens"),
+                F.size(_union_of("wording")).alias("matched_wording"),
                 F.min("first_token").alias("first_token"),
                 F.size(changes).alias("changed_slots"),
             )
-            .select("*", "item.item_id", coverage)
-            .where(f"matched_tokens >= {self.min_tokens} OR coverage >= {self.min_coverage}")
-            .drop("item")
-        )
-
-
-def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens``, their ``codes``, and the ``starts`` of its places.
-
-    The last start is the end. Over three numbers or names in a row are a list, and stay apart.
-    """
-    units = {word + plural for word in UNIT_WORDS for plural in ("", "s")}
-    openers = [word.capitalize() for word in SENTENCE_OPENERS]
-
-    def is_number(token: Column) -> Column:
-        return ((token < ":") & (token >= "0")) | F.lower(token).isin(NUMBER_WORDS)
-
-    def code(token: Column, i: Column) -> Column:
-        word, previous = F.lower(token), F.get("tokens", i - 1)
-        is_unit = word.isin([*units, *UNIT_SIGNS]) & (word.isin(*UNIT_SIGNS) | is_number(previous))
-        is_name = token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(openers)
-        # Lambdas are interpreted, so the usual token takes the shortest way.
-        is_plain = (token > ":") & (token == word) & ~token.isin(*NUMBER_WORDS, *units, *UNIT_SIGNS)
-        plain = F.when(is_plain, F.xxhash64(token))
-        coded = plain.when(is_number(token), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME)
-        return coded.otherwise(F.xxhash64(word))
-
-    def starts_place(i: Column) -> Column:
-        own = F.get("codes", i)
-        same = {step: F.get("codes", i + step).eqNullSafe(own) for step in range(-3, 3)}
-        is_list = same[-2] & (same[-3] | same[1]) | same[1] & same[2]
-        return F.when(own.isin(_NUMBER, _NAME), ~same[-1] | is_list).otherwise(True)
-
-    return (
-        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("codes", F.transform("tokens", code))
-        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("codes")), starts_place))
-        .drop("text")
-    )
-
-
-def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each ``width`` and ``position``, with the window's hash ``key``.
-
-    A window that is mostly slots, such as a row of a table, is no template and is hashed as it is.
-    """
-    keys, places = [], range(max(widths))
-    for width in widths:
-        codes = [f"code_{i}" for i in range(width)]
-        literals = ", ".join(f"xxhash64(lower(get(tokens, start_{i})))" for i in range(width))
-        n_slots = " + ".join(f"int({_is_slot(code)})" for code in codes)
-        keys.append(
-            f"WHEN width = {width} THEN if({n_slots} > {width * 2 // 3}, xxhash64({literals}), "
-            f"xxhash64({', '.join(codes)}))"
+            .selectExpr("*", "item.item_id", "least(matched_tokens / needs.n_own, 1) AS coverage")
+            .where(f"if(needs.is_whole, coverage = 1, {is_enough})")
+            .where(f"matched_wording >= least(needs.n_wording, {self.min_wording})")
+            .drop("item", "needs", "matched_wording")
         )
-    # An outer explode and a key that is never null keep Spark from inferring filters that would
-    # compute the template or the key a second time.
-    return (
-        templates.select("*", F.posexplode_outer("starts").alias("position", "start"))
-        .withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
-        .where("position + width < size(starts)")
-        .withColumns({f"start_{i}": F.get("starts", F.col("position") + i) for i in places})
-        .withColumns({f"code_{i}": F.get("codes", f"start_{i}") for i in places})
-        .withColumn("key", F.expr(f"CASE {' '.join(keys)} ELSE 0 END"))
-    )
-
-
-def _is_slot(code: str) -> str:
-    return f"{code} IN ({_NUMBER}, {_NAME}, {_UNIT})"
 
 
 def _are_nested(one: str, other: str) -> str:
