@@ -48,12 +48,15 @@ class BoostedTrees:
         return model
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        totals, rows = np.zeros(len(x)), np.arange(len(x))
+        """Testing whole columns at every node is far cheaper than following each row's own way."""
+        totals, columns = np.zeros(len(x)), np.ascontiguousarray(x.T)
         for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            node = np.ones(len(x), np.int64)
-            for _ in range(len(leaves).bit_length() - 1):
-                node = 2 * node + (x[rows, features[node]] > thresholds[node])
-            totals += leaves[node - len(leaves)]
+            goes_right = columns[features] > thresholds[:, None].astype(x.dtype)
+            reached = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))[:, None]
+            while (width := len(reached) // 2) > 0:
+                left, right = reached[::2], reached[1::2]
+                reached = left + goes_right[width : 2 * width] * (right - left)
+            totals += leaves.take(reached[0])
         return totals
 
 

@@ -7,7 +7,6 @@ for each kind on the calibrated probability selects the spans to add. Nothing is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +15,19 @@ from pyspark.sql import functions as F
 
 from tiltwise.llm.boosting import BoostedTrees, isotonic_curve
 from tiltwise.llm.corpus import arrow_schema, measure_texts, slices, whole_text
-from tiltwise.llm.pii_candidates import KINDS, candidate_spans, certain_spans, features
+from tiltwise.llm.pii_candidates import KINDS, certain_spans
 from tiltwise.llm.pii_examples import make_example
+from tiltwise.llm.pii_features import described_candidates
 from tiltwise.llm.sampling import draw_sample
+from tiltwise.operators.batches import to_vectors
 
 _ANNOTATED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-_EXAMPLES = "lot bigint, number int, kind int, label boolean, x array<float>"
+_EXAMPLES = "lot bigint, kind bigint, start bigint, end bigint, label boolean, x array<float>"
 _FINDINGS = (
     "spans array<struct<kind: string, start: bigint, end: bigint, probability: double, "
     "certain: boolean>>"
 )
-_CANDIDATES_AT_ONCE = 8192
+_PROSE_LENGTH = 4096
 
 Finding = tuple[str, int, int, float, bool]
 
@@ -36,11 +37,12 @@ def synthetic_annotations(
 ) -> DataFrame:
     """Training texts with their true ``spans``: made-up values written into the corpus's prose.
 
-    The prose is a sample of at most ``max_rows`` texts and ``max_bytes``, without any word that
-    could itself be personal data.
+    The prose is a few pages from each of a sample of at most ``max_rows`` texts and ``max_bytes``,
+    without any word that could itself be personal data.
     """
     sample = draw_sample(docs, docs.selectExpr("doc_id", "0 AS label"), max_rows, max_bytes)
-    prose = sample.select(F.regexp_replace("text", r"(?<!\S)\S*[\d@=:]\S*", ""))
+    pages = F.substring("text", 1, _PROSE_LENGTH)
+    prose = sample.select(F.regexp_replace(pages, r"(?<!\S)\S*[\d@=:]\S*", ""))
     passages = sorted(row[0] for row in prose.collect()) or [""]
     schema = arrow_schema(_ANNOTATED)
 
@@ -75,8 +77,8 @@ class PiiDetector:
         the texts are held out to calibrate the probabilities, and to find for each kind the lowest
         threshold from 0.5 up whose selection has ``min_precision``.
         """
-        examples = _labelled_candidates(annotated).orderBy("lot", "number").limit(max_candidates)
-        examples = examples.toArrow()
+        examples = _labelled_candidates(annotated).orderBy("lot", "kind", "start", "end")
+        examples = examples.limit(max_candidates).toArrow()
         lots, kinds, labels = (examples[name].to_numpy() for name in ("lot", "kind", "label"))
         is_held_out = lots % 4 == 0
         if is_held_out.all() or not is_held_out.any():
@@ -122,12 +124,12 @@ class PiiDetector:
 
     def spans(self, texts: list[str]) -> list[list[Finding]]:
         accepted = [[] for _ in texts]
-        candidates = ((i, span) for i, text in enumerate(texts) for span in candidate_spans(text))
-        for some in batched(candidates, _CANDIDATES_AT_ONCE):
-            x = np.array([features(texts[i], span) for i, span in some], np.float32)
-            for (i, span), chance in zip(some, np.interp(self.trees.margins(x), *self.curve)):
-                if chance >= self.thresholds[span[0]]:
-                    accepted[i].append((*span, float(chance), False))
+        thresholds = np.array([self.thresholds[kind] for kind in KINDS])
+        for owners, spans, x in described_candidates(texts):
+            chances = np.interp(self.trees.margins(x), *self.curve)
+            for i in np.flatnonzero(chances >= thresholds[spans[:, 0]]):
+                kind, start, end = spans[i].tolist()
+                accepted[owners[i]].append((KINDS[kind], start, end, float(chances[i]), False))
         return list(map(_resolved, texts, accepted))
 
 
@@ -137,14 +139,16 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            examples = []
-            for lot, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
-                true = {(span["kind"], span["start"], span["end"]) for span in spans or []}
-                for number, span in enumerate(candidate_spans(text)):
-                    x = np.array(features(text, span), np.float32)
-                    examples.append((lot, number, KINDS.index(span[0]), span in true, x))
-            if examples:
-                yield pa.record_batch(list(zip(*examples)), schema=schema)
+            true = {
+                (i, span["kind"], span["start"], span["end"])
+                for i, spans in enumerate(batch["spans"].to_pylist())
+                for span in spans or []
+            }
+            for owners, spans, x in described_candidates(batch["text"].to_pylist()):
+                found = zip(owners.tolist(), spans.tolist())
+                labels = [(i, KINDS[kind], *rest) in true for i, (kind, *rest) in found]
+                columns = [batch["lot"].take(owners), *spans.T, labels, to_vectors(x)]
+                yield pa.record_batch(columns, schema=schema)
 
     rows = annotated.select(F.xxhash64("text").alias("lot"), whole_text(), "spans")
     return rows.mapInArrow(describe, _EXAMPLES)

@@ -1,14 +1,14 @@
-"""Spans that are certainly personal data, spans that may be, and the features of the latter.
+"""Spans that are certainly personal data, and spans that may be.
 
 Every pattern takes time linear in the text, also on a megabyte of digits or letters.
 """
 
-import math
 import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+
 # A span is its kind, its start and its exclusive end, in code points.
 Span = tuple[str, int, int]
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
@@ -21,8 +21,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Loose forms, which trade precision for recall.
 _DIGITS = re.compile(r"[0-9]+")
-_NUMBER_GROUP = re.compile(r"[+(]{0,2}[0-9]+")
-_GROUP_GAP = re.compile(r"\)?[ ./-]{0,3}")
+# A group of digits with what may open it, and the gap after which the next group continues it.
+_NUMBER_GROUP = re.compile(r"([+(]{0,2})([0-9]++)(\)?[ ./-]{0,3})")
 _NUMBER_DIGITS = {"ip": (4, 12), "card": (13, 19), "phone": (7, 15), "ssn": (9, 9)}
 _MAX_GROUPS = 7
 _AT = r"(?: ?[\[(]at[\])] ?| at | @ )"
@@ -30,8 +30,11 @@ _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _HIDDEN_DOMAIN = re.compile(rf"{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,6}}", re.IGNORECASE)
 _IPV6 = re.compile(r"(?<![\w:])[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){2,7}(?![\w:])")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_ASSIGNED = re.compile(r"""[=:] ?["']?([^\s"',;]{5,199}[^\s"',;.!])""")
-_LONG_TOKEN = re.compile(r"(?<![\w/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,200}+(?![\w/+-])")
+_ASSIGNED = re.compile(r"""[=:] ?["']?([^\s"',;]{5,}[^\s"',;.!])""")
+_KEY_SIGN = "[A-Za-z0-9_/+-]"
+_LONG_TOKEN = re.compile(
+    rf"(?<![\w/+-])(?=[A-Za-z_/+-]*+[0-9]){_KEY_SIGN}{{16,}}+(?!\w)(?:\.{_KEY_SIGN}{{16,}}+)*+=?=?"
+)
 
 # Words that announce each kind of data, and words that announce harmless look-alikes.
 CUES = {
@@ -47,9 +50,6 @@ CUES = {
         *("date", "time", "total", "price", "page", "commit", "checksum", "sha", "md5", "id"),
     ),
 }
-_CUE_GROUPS = {word: group for group, words in enumerate(CUES.values()) for word in words}
-_CUE = re.compile(rf"(?<![^\W_])(?:{'|'.join(_CUE_GROUPS)})(?![^\W_])")
-_CONTEXT = 40
 
 
 def certain_spans(text: str) -> Iterator[Span]:
@@ -77,44 +77,21 @@ def certain_spans(text: str) -> Iterator[Span]:
             yield "phone", *match.span()
 
 
-def candidate_spans(text: str) -> list[Span]:
-    """Everything that could be personal data, with overlaps and under several kinds."""
+def candidate_spans(text: str) -> np.ndarray:
+    """Everything that could be personal data, with overlaps and under several kinds.
+
+    A row has the number of a kind, a start and an end.
+    """
     spans = {("secret", *match.span(1)) for match in _ASSIGNED.finditer(text)}
     for domain in _HIDDEN_DOMAIN.finditer(text):
         before = text[max(0, domain.start() - 64) : domain.start()]
         if n_local := len(before) - len(before.rstrip(_LOCAL_PART)):
             spans.add(("email", domain.start() - n_local, domain.end()))
-    if _has_digit(text):
-        spans.update(_number_spans(text))
+    if has_digit := _has_digit(text):
         for kind, pattern in (("ip", _IPV6), ("iban", _IBAN), ("secret", _LONG_TOKEN)):
             spans.update((kind, *match.span()) for match in pattern.finditer(text))
-    return sorted(spans)
-
-
-def features(text: str, span: Span) -> list[float]:
-    """The kind and format of a candidate, the characters beside it, and the cue words before it."""
-    kind, start, end = span
-    value = text[start:end]
-    before, after = text[max(0, start - _CONTEXT) : start], text[end : end + 3]
-    groups = _DIGITS.findall(value)
-    digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
-    shares = [n / len(value) for n in Counter(value).values()]
-    gaps = [_CONTEXT] * len(CUES)
-    for cue in _CUE.finditer(before.lower()):
-        gaps[_CUE_GROUPS[cue[0]]] = len(cue.string) - cue.end()
-    own_gap = gaps[KINDS.index(kind)]
-    return [
-        *(kind == other for other in KINDS),
-        *(len(value), len(digits), len(digits) / len(value), int(digits[:1] or -1)),
-        *(len(groups), sizes[0], sizes[-1], min(sizes), max(sizes)),
-        *(value.count(mark) for mark in " .-/:+"),
-        *(value.count("(") + value.count("["), value.count("(") != value.count(")")),
-        *(sum(map(str.isupper, value)) / len(value), set(value) <= set(string.hexdigits)),
-        *(-sum(share * math.log2(share) for share in shares), value.lower().count("dot")),
-        *(passes_luhn(digits), _are_octets(groups), kind == "iban" and iban_remainder(value) == 1),
-        *(before[-1:].isalnum(), after[:1].isalnum(), _has_digit(before[-3:]), _has_digit(after)),
-        *("=" in before[-4:], own_gap, own_gap - min(gaps), gaps[-1]),
-    ]
+    rows = np.fromiter(((KINDS.index(kind), *rest) for kind, *rest in sorted(spans)), (int, 3))
+    return np.concatenate([rows, *_number_spans(text)]) if has_digit else rows
 
 
 def passes_luhn(digits: str) -> bool:
@@ -128,18 +105,20 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
 
 
-def _number_spans(text: str) -> Iterator[Span]:
+def _number_spans(text: str) -> Iterator[np.ndarray]:
     """Every few neighbouring groups of digits, under each kind that has so many digits."""
-    chain = []
-    for group in _NUMBER_GROUP.finditer(text):
-        if chain and not _GROUP_GAP.fullmatch(text, chain[-1].end(), group.start()):
-            chain = []
-        chain, n_digits = [*chain, group][-_MAX_GROUPS:], 0
-        for n_groups, first in enumerate(reversed(chain), 1):
-            n_digits += len(first[0].lstrip("+("))
-            for kind, (fewest, most) in _NUMBER_DIGITS.items():
-                if fewest <= n_digits <= most and (kind != "ip" or n_groups == 4):
-                    yield kind, first.start(), group.end()
+    pieces = _NUMBER_GROUP.split(text)[:-1]
+    sizes = np.fromiter(map(len, pieces), int, len(pieces)).reshape(-1, 4)
+    starts, _, ends, _ = sizes.cumsum().reshape(-1, 4).T
+    chains, digits = np.cumsum(sizes[:, 0] > 0), np.append(0, sizes[:, 2].cumsum())
+    for n_groups in range(1, min(_MAX_GROUPS, len(sizes)) + 1):
+        n_digits = digits[n_groups:] - digits[:-n_groups]
+        n_digits *= chains[n_groups - 1 :] == chains[: len(n_digits)]
+        for kind, (fewest, most) in _NUMBER_DIGITS.items():
+            first = np.flatnonzero((fewest <= n_digits) & (n_digits <= most))
+            if len(first) and (kind != "ip" or n_groups == 4):
+                kinds = np.full(len(first), KINDS.index(kind))
+                yield np.column_stack([kinds, starts[first], ends[first + n_groups - 1]])
 
 
 def _has_digit(text: str) -> bool:

@@ -10,8 +10,8 @@ from random import Random
 
 from tiltwise.llm.pii_candidates import CUES, Span, iban_remainder, passes_luhn
 
-# In a form, # is a digit, N a digit from 2, % a hex digit, ? a letter or digit, ^ a capital or
-# digit, and ~ a word. Forms that speak for themselves may come without a cue word.
+# In a form, # is a digit, N a digit from 2, % a hex digit, ? a letter or digit, U a capital, ^ a
+# capital or digit, and ~ a word. Forms that speak for themselves may come without a cue word.
 _EVIDENT_FORMS = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~## AT ~ DOT ~ DOT de"),
     "ip": ("2001:%%%:%%%%::%%%%:%%", "%%%%:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%%", "fe80::%%%:%%%%"),
@@ -28,8 +28,14 @@ _FORMS_NEEDING_A_CUE = {
     "phone": ("N#########", "N## ####", "N##-####", "0## #######", "0###/######", "### ### ###"),
     "ssn": ("#########", "### ## ####"),
     "iban": ("ES## #### #### #### #### ####",),
-    "secret": ("%" * 18, "%" * 32, "%" * 40, "?" * 9, "?" * 14, "?" * 24, "~####", "~_~##"),
+    "secret": (
+        *("%" * 18, "%" * 32, "%" * 40, "?" * 9, "?" * 14, "?" * 24, "~####", "~_~##", "%" * 256),
+        *("?" * 86 + "==", "?" * 400, "?" * 35 + "#." + "?" * 150 + ".???_" + "?" * 39),
+    ),
 }
+# What may follow a cue word and yet be harmless: names in code and prose, dates and amounts.
+_WORD_FORMS = ("~", "~", "~_~", "~_~_~", "~.~", "~-~", "~()", "~(~)", "~[~]", "~U~", "U~", "~ ~")
+_FIGURE_FORMS = ("20##-0#-1#", "1#.0#.19##", "20##-1#-0# 1#:3#", "N#####.##", "19##-20##")
 _HARMLESS_FORMS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-1#-0# 1#:3#:0#", "19##-20##", "1#:4#:2#"),
     *("N ### ###", "N.###.###.###", "N#####.##", "#.######", "978-#-###-#####-#", "#####-####"),
@@ -37,12 +43,14 @@ _HARMLESS_FORMS = (
     *("#" * 8, "#" * 9, "#" * 10, "#" * 13, "#" * 18, "%" * 32, "%" * 40, "%" * 64),
     *("%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~-~-~-20##", "~/~/~_v#/~", "AB## #### ####"),
     *("~: ~", "~ = ~", '~="~"', "~=######", "https://~.org/~/####", "~ at ~.com", "~ at #.##"),
+    *("base64," + "?" * 300, "sha512-" + "?" * 86 + "==", "%" * 128),
 )
 _ALPHABETS = {
     "#": string.digits,
     "N": string.digits[2:],
     "%": string.hexdigits[:16],
     "?": string.ascii_letters + string.digits,
+    "U": string.ascii_uppercase,
     "^": string.ascii_uppercase + string.digits,
 }
 
@@ -66,8 +74,12 @@ def make_example(seed: int, passages: Sequence[str]) -> tuple[str, list[Span]]:
 def _mention(random: Random) -> tuple[str, str, str, str]:
     """A kind, what stands before the value, the value, and what closes it."""
     kind = "harmless" if random.random() < 0.5 else random.choice(list(_EVIDENT_FORMS))
-    has_cue = random.random() < 0.5
-    if kind == "harmless":
+    cued, has_cue = kind, random.random() < 0.5
+    if kind == "harmless" and random.random() < 0.3:
+        cued, has_cue = random.choice(["secret", random.choice(list(_EVIDENT_FORMS))]), True
+        forms = _WORD_FORMS if cued == "secret" else _WORD_FORMS + 3 * _FIGURE_FORMS
+        value = _fill(random.choice(forms), random)
+    elif kind == "harmless":
         value = _fill(random.choice(_HARMLESS_FORMS), random)
     elif random.random() < 0.5:
         value = _with_check_digits(kind, _fill(random.choice(_EVIDENT_FORMS[kind]), random))
@@ -77,11 +89,13 @@ def _mention(random: Random) -> tuple[str, str, str, str]:
         value = value.upper()
     if not has_cue:
         return kind, "", value, ""
-    if kind == "secret" or random.random() < 0.2:
+    if kind == "secret" and len(value) > 30 and random.random() < 0.3:
+        link, quote = random.choice([" ", " is "]), ""
+    elif cued == "secret" or random.random() < 0.2:
         link, quote = random.choice(["=", " = ", ": "]), random.choice(["", '"', "'"])
     else:
         link, quote = random.choice([" ", ": ", " is ", " number ", " no. ", " me on "]), ""
-    return kind, random.choice(CUES[kind]) + link + quote, value, quote
+    return kind, random.choice(CUES[cued]) + link + quote, value, quote
 
 
 def _fill(form: str, random: Random) -> str:

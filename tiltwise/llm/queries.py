@@ -71,6 +71,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         f"sha2({_listed('base', 'kind')}, 256) AS base_sha256",
         f"{_listed('spans', 'kind')} AS spans",
+        "bigint(size(spans)) AS n_spans",
+        "size(spans) > 0 AS has_pii",
     )
 
 
