@@ -1,4 +1,7 @@
+import re
 import textwrap
+from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -55,12 +58,75 @@ def test_edited_repeated_and_far_away_passages_but_no_look_alikes(spark):
     assert others == [[], [], []]
 
 
+def test_whole_license_files_get_their_own_name_and_no_other(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("This system has no folder of license texts.")
+    names = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    found = scanned(spark, [(folder / file).read_text() for file in names])
+    assert [{match.license for match in own} for own in found] == [{own} for own in names.values()]
+
+
+def test_short_tags_fixed_versions_cut_texts_and_mere_mentions(spark):
+    grant = next(template.text for template in standard_templates() if template.license == "MIT")
+    texts = [
+        "Name: example\nLicense: MIT\n",
+        "This program is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU General Public License version 2 as published by the Free Software Foundation.",
+        " ".join(grant.split()[:66]),
+        "We compared the GNU Lesser General Public License, version 2.1 with others.",
+    ]
+    (tag,), (header,), (cut,), mention = scanned(spark, texts)
+    assert (tag.license, header.license, cut.license, mention) == ("MIT", "GPL-2.0", "MIT", [])
+    assert (cut.matched_words, cut.coverage) == (67, 67 / 87)
+
+
+def test_equal_matches_go_to_the_first_license_by_name(spark):
+    # Licenses made up for the test.
+    own = [Template(name, "all bears may copy this work freely") for name in ("Zeta", "Beta")]
+    assert [match.license for match in scanned(spark, [own[0].text], templates=own)[0]] == ["Beta"]
+
+
+def test_spans_equal_an_unbanded_alignment_with_every_template(spark):
+    # Licenses made up for the test, and copies of them that lose, gain and change words.
+    random, own = Random(0), [Template(f"L{i}", prose(100 + i, 15 + 9 * i)) for i in range(8)]
+    texts = []
+    for i in range(40):
+        edits = ([[word], [], ["other"], [word, "more"]] for word in own[i % 8].text.split())
+        words = [word for ways in edits for word in random.choices(ways, [30, 1, 1, 1])[0]]
+        texts.append(f"{prose(i, 20)} {' '.join(words[: random.randint(10, 90)])} {prose(-i, 9)}")
+
+    def best_alignment(template: list[str], words: list[str]) -> tuple:
+        cells = {}
+        for i, expected in enumerate(template):
+            for j, word in enumerate(words):
+                score, n, first, last = cells.get((i - 1, j - 1), (0, 0, j, j))
+                gaps = (cells[at] for at in [(i - 1, j), (i, j - 1)] if at in cells)
+                ways = [(own - 1, *rest) for own, *rest in [(score, n, first, last), *gaps]]
+                if word == expected:
+                    ways.append((score + 2, n + 1, first, j))
+                if max(ways)[0] > 0:
+                    cells[i, j] = max(ways)
+        return max(cells.values(), default=(0, 0, 0, 0))[1:]
+
+    found = scanned(spark, texts, templates=own)
+    for text, matches in zip(texts, found, strict=True):
+        expected, places = [], [word.span() for word in re.finditer(r"\S+", text)]
+        for license, template, _ in own:
+            n, first, last = best_alignment(template.split(), text.split())
+            if (coverage := n / len(template.split())) >= 0.8 or n >= 35:
+                expected.append((license, places[first][0], places[last][1], coverage, n))
+        assert list(map(tuple, matches)) == expected
+    assert 10 < sum(map(len, found)) < 40
+
+
 def test_own_templates(spark):
     # A license made up for the test.
     own = [Template("Frei", "Dieses Werk dürfen alle Bären nach Belieben kopieren")]
     ((match,),) = scanned(spark, [f"»{own[0].text.upper()}«"], templates=own)
     assert tuple(match) == ("Frei", 1, 1 + len(own[0].text), 1, 8)
-    with pytest.raises(ValueError, match="17 letters"):
+    with pytest.raises(ValueError, match="10 letters"):
         scanned(spark, [], templates=[Template("Short", "too short")])
 
 

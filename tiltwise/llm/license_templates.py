@@ -11,6 +11,8 @@ class Template(NamedTuple):
     required: str = ""
 
 
+RESERVED = "All-Rights-Reserved"
+
 # What stands before the name of a license in a one-line notice.
 _LEAD_INS = (
     "Licensed under",
@@ -79,6 +81,12 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
     terms of the {} of the License, or (at your option) any later version."""
 _GNU_TERMS = "GNU {} Public License as published by the Free Software Foundation, either version {}"
+_GNU_FIXED_HEADER = """This program is free software; you can redistribute it and/or modify it under
+    the terms of the {}."""
+_GNU_FIXED_TERMS = (
+    "GNU {} Public License version {} as published by the Free Software Foundation",
+    "GNU {} Public License as published by the Free Software Foundation; version {}",
+)
 _GNU_LICENSES = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
@@ -87,6 +95,47 @@ _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+# Public standard wordings: the title of each license's full text, and the words that follow it.
+_GNU_COPYING = """Free Software Foundation, Inc. {} Everyone is permitted to copy and distribute
+    verbatim copies of this license document, but changing it is not allowed."""
+_GNU_POSTAL = _GNU_COPYING.format("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA")
+_GNU_WEB = "2007 Copyright (C) 2007 " + _GNU_COPYING.format("<https://fsf.org/>")
+_FULL_TEXT_OPENINGS = {
+    "GPL-2.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 2",
+        f"June 1991 Copyright (C) 1989, 1991 {_GNU_POSTAL}",
+    ),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3", f"29 June {_GNU_WEB}"),
+    "LGPL-2.1": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1",
+        f"February 1999 Copyright (C) 1991, 1999 {_GNU_POSTAL}",
+    ),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3", f"29 June {_GNU_WEB}"),
+    "AGPL-3.0": ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3", f"19 November {_GNU_WEB}"),
+    "Apache-2.0": (
+        "Apache License Version 2.0",
+        """January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,
+        AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use,
+        reproduction, and distribution as defined by Sections 1 through 9 of this document.""",
+    ),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0",
+        """1. Definitions 1.1. "Contributor" means each individual or legal entity that creates,
+        contributes to the creation of, or owns Covered Software.""",
+    ),
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        """CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE LEGAL SERVICES.
+        DISTRIBUTION OF THIS DOCUMENT DOES NOT CREATE AN ATTORNEY-CLIENT RELATIONSHIP.""",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software",
+        """released into the public domain. Anyone is free to copy, modify, publish, use, compile,
+        sell, or distribute this software, either in source code form or as a compiled binary, for
+        any purpose, commercial or non-commercial, and by any means.""",
+    ),
+}
+
 
 def standard_templates() -> list[Template]:
     names = dict(_NAMES)
@@ -95,7 +144,7 @@ def standard_templates() -> list[Template]:
             wordings = [f"CC {short} {version}", f"a Creative Commons {full} {version}"]
             names[f"CC-{short}-{version}"] = wordings
     templates = [
-        Template("All-Rights-Reserved", "All rights reserved", "All rights reserved"),
+        Template(RESERVED, "All rights reserved", "All rights reserved"),
         Template("MIT", _MIT_GRANT),
         Template("ISC", _ISC_GRANT),
         Template("Apache-2.0", _APACHE_HEADER, "Apache License"),
@@ -106,8 +155,14 @@ def standard_templates() -> list[Template]:
     for license, (kind, version) in _GNU_LICENSES.items():
         terms = _GNU_TERMS.format(kind, version)
         templates.append(Template(license, _GNU_HEADER.format(terms), terms))
+        for terms in (wording.format(kind, version) for wording in _GNU_FIXED_TERMS):
+            templates.append(Template(license, _GNU_FIXED_HEADER.format(terms), terms))
+    for license, (title, opening) in _FULL_TEXT_OPENINGS.items():
+        templates.append(Template(license, f"{title} {opening}", title))
     for license, wordings in names.items():
         templates.append(Template(license, f"SPDX-License-Identifier: {license}", license))
+        templates.append(Template(license, f"License: {license}", f"License: {license}"))
+        # Without "under", a name is only a mention, as when one license lists others.
         for name in wordings:
-            templates += [Template(license, f"{lead_in} {name}", name) for lead_in in _LEAD_INS]
+            templates += [Template(license, f"{own} {name}", f"under {name}") for own in _LEAD_INS]
     return templates

@@ -1,8 +1,8 @@
 """License scanning: winnowed fingerprints pick candidates, and banded alignment confirms them.
 
 Only letters and digits count, in any case, so comment marks and line wrapping do not matter. Of
-every 8 consecutive 10-character hashes the lowest is a fingerprint (Schleimer, Wilkerson and Aiken,
-"Winnowing", 2003), so a stretch of 17 characters shared with a template shares a fingerprint too.
+every 8 consecutive 10-character hashes of a template the lowest is a fingerprint (Schleimer,
+Wilkerson and Aiken, "Winnowing", 2003), so a text that shares 17 characters with it holds one.
 Where enough of a template's fingerprints lie near one diagonal, its words are aligned with the
 text's inside a band around it. The index is broadcast and nothing is shuffled.
 """
@@ -12,18 +12,21 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tiltwise.llm.corpus import Measure, measure_texts
-from tiltwise.llm.license_templates import Template, standard_templates
+from tiltwise.llm.license_templates import RESERVED, Template, standard_templates
 from tiltwise.llm.text import PASSAGE_LENGTH, code_points, folding_table, ngram_hashes
 
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _GRAM, _WINDOW = 10, 8
 _SIEVE_BITS = 22
+# A reservation of rights belongs to a grant that follows within so many characters.
+_GRANT_GAP = 40
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _UP_TO_NEXT_WORD = re.compile(r"[^\W_]*+[\W_]*+")
 _MATCHES = (
@@ -38,13 +41,16 @@ def scan_licenses(
     min_coverage: float = 0.8,
     min_fingerprint_share: float = 0.25,
     band: int = 16,
+    min_words: int = 35,
 ) -> DataFrame:
     """``doc_id`` and the ``matches`` of every row, in text order.
 
     A match has its ``license``, its ``start`` and exclusive ``end`` in code points, and how many of
-    the template's words it holds: ``matched_words``, and as a share ``coverage``. Insertions and
-    deletions may shift it by ``band`` words. Of overlapping matches the one with most words stays,
-    then the better covered, then the first license by name.
+    the template's words it holds: ``matched_words``, and as a share ``coverage``. It needs
+    ``min_coverage`` or ``min_words``, so a long license that was cut short is reported with the
+    coverage that it has. Insertions and deletions may shift it by ``band`` words. Of overlapping
+    matches the one with most words stays, then the better covered, then the first license by name.
+    "All rights reserved" is no match of its own where it opens a license.
 
     Null and empty texts have no matches, and long ones are scanned whole. Rows with null or
     repeated ids are scanned like any other. Other columns are ignored; no rows give no rows.
@@ -52,12 +58,12 @@ def scan_licenses(
     templates = standard_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} template characters at once.")
-    if any(sum(map(str.isalnum, template.text)) < _GRAM + _WINDOW - 1 for template in templates):
-        raise ValueError(f"A template needs {_GRAM + _WINDOW - 1} letters or digits at least.")
+    if any(sum(map(str.isalnum, template.text)) < _GRAM for template in templates):
+        raise ValueError(f"A template needs {_GRAM} letters or digits at least.")
     shared = docs.sparkSession.sparkContext.broadcast([tuple(template) for template in templates])
 
     def start_task() -> Measure:
-        index = TemplateIndex(shared.value, min_coverage, min_fingerprint_share, band)
+        index = TemplateIndex(shared.value, min_coverage, min_fingerprint_share, band, min_words)
         return lambda texts: [[index.matches(text) for text in texts.to_pylist()]]
 
     return measure_texts(docs, start_task, _MATCHES)
@@ -78,11 +84,15 @@ class FoldedText:
     def words(self) -> list[str]:
         return list(filter(None, self.codes.tobytes().decode("utf-32-le").split("\0")))
 
+    def hashes(self) -> np.ndarray:
+        *_, hashes = ngram_hashes(self.codes[self.codes != 0], _GRAM)
+        return hashes
+
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
         """The winnowed hashes, and how many letters and digits come before each."""
-        *_, hashes = ngram_hashes(self.codes[self.codes != 0], _GRAM)
+        hashes = self.hashes()
         if len(hashes) < _WINDOW:
-            return hashes[:0], np.zeros(0, np.int64)
+            return np.sort(hashes)[:1], np.argsort(hashes)[:1]
         keys = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
         for doubling in range(_WINDOW.bit_length() - 1):
             keys = np.minimum(keys[: -(1 << doubling)], keys[1 << doubling :])
@@ -98,10 +108,15 @@ class TemplateIndex:
     """An inverted index from fingerprints to the templates and words at which they stand."""
 
     def __init__(
-        self, templates: Sequence[tuple], min_coverage: float, min_share: float, band: int
+        self,
+        templates: Sequence[tuple],
+        min_coverage: float,
+        min_share: float,
+        band: int,
+        min_words: int,
     ):
         self._folding = folding_table(keep_digits=True)
-        self._min_coverage, self._band = min_coverage, band
+        self._min_coverage, self._min_words, self._band = min_coverage, min_words, band
         self._postings, self._templates, self._min_hits = defaultdict(list), [], []
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         for number, (license, text, required) in enumerate(templates):
@@ -111,7 +126,8 @@ class TemplateIndex:
                 self._postings[fingerprint].append((number, word))
             self._sieve[hashes % len(self._sieve)] = True
             self._templates.append((license, folded.words, " ".join(self._fold(required).words)))
-            self._min_hits.append(min_share * len(hashes))
+            needed = min(min_words / len(folded.words), 1)
+            self._min_hits.append(min_share * needed * len(hashes))
         longest = max((len(words) for _, words, _ in self._templates), default=0)
         self._surroundings = re.compile(rf"(?:[^\W_]++[\W_]*+){{0,{longest + 4 * band}}}+")
 
@@ -122,7 +138,13 @@ class TemplateIndex:
             if not is_taken[match[1] : match[2]].any():
                 is_taken[match[1] : match[2]] = True
                 kept.append(match)
-        return sorted(kept, key=lambda match: match[1])
+        kept.sort(key=lambda match: match[1])
+        opening = {
+            one
+            for one, following in pairwise(kept)
+            if one[0] == RESERVED != following[0] and following[1] - one[2] <= _GRANT_GAP
+        }
+        return [match for match in kept if match not in opening]
 
     def _windows(self, text: str) -> Iterator[tuple[range, slice]]:
         """Ranges that make up a text, each within a window that holds any match starting there."""
@@ -146,13 +168,13 @@ class TemplateIndex:
 
     def _candidates(self, text: FoldedText) -> Iterator[tuple[int, int]]:
         """Templates, each with a word of the text near which it would begin."""
-        hashes, places = text.fingerprints()
+        hashes = text.hashes()
         is_hit = self._sieve.take(hashes & (len(self._sieve) - 1))
         hits = [i for i in np.flatnonzero(is_hit) if int(hashes[i]) in self._postings]
         if not hits:
             return
         diagonals = defaultdict(list)
-        for fingerprint, word in zip(hashes[hits].tolist(), text.word_at(places[hits]).tolist()):
+        for fingerprint, word in zip(hashes[hits].tolist(), text.word_at(hits).tolist()):
             for number, own_word in self._postings[fingerprint]:
                 diagonals[number].append(word - own_word)
         for number, own in diagonals.items():
@@ -169,7 +191,8 @@ class TemplateIndex:
             return None
         n_matched, first, last = align(template, text.words, diagonal, band)
         coverage = n_matched / len(template)
-        if coverage < self._min_coverage or not _holds(text.words[first : last + 1], required):
+        is_enough = coverage >= self._min_coverage or n_matched >= self._min_words
+        if not (is_enough and _holds(text.words[first : last + 1], required)):
             return None
         return license, int(text.bounds[first, 0]), int(text.bounds[last, 1]), coverage, n_matched
 
