@@ -24,7 +24,7 @@ _SHIFTS = _COUNT_BITS * np.arange(N_GROUPS - 1, -1, -1)
 
 # An odd multiplier near 2**64 divided by the golden ratio, which spreads values over all bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CODES_AT_ONCE = 1 << 20
+_SEARCHED_AT_ONCE, _CODES_AT_ONCE = 1 << 17, 1 << 20
 
 # Given a level, the searching rows, their nodes and the counts wanted: rows and nodes that go on.
 Step = Callable[[int, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -50,14 +50,19 @@ class Spellings:
         counts = np.bincount(cells, minlength=n_cells).reshape(-1, N_GROUPS)
         return (counts % _N_COUNTS << _SHIFTS).sum(axis=1)
 
-    def halves(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Two rows of hashes, of the words' heads and tails that make up so many code points."""
-        heads, tails = lengths // 2, lengths - lengths // 2
-        starts = np.append(self.starts[rows], self.starts[rows] + self.lengths[rows] - tails)
-        sizes = np.append(heads, tails)
-        codes = self.codes[run_positions(starts, sizes)]
-        places = run_positions(np.append(np.zeros_like(heads), heads), sizes)
-        return run_sums(_mixed(places << 21 | codes), run_offsets(sizes)).reshape(2, -1)
+    def halves(self) -> np.ndarray:
+        """Hashes of each word's head and tail, of which an edit always spares one.
+
+        The first two rows make up the word. The other two make up a word that is one shorter.
+        """
+        rows = []
+        for lengths in (self.lengths, (self.lengths - 1).clip(0)):
+            heads, tails = lengths // 2, lengths - lengths // 2
+            for side, (skipped, sizes) in enumerate([(0, heads), (self.lengths - tails, tails)]):
+                codes = self.codes[run_positions(self.starts + skipped, sizes)]
+                sums = run_sums(_mixed(run_positions(0, sizes) << 21 | codes), run_offsets(sizes))
+                rows.append(_mixed(sums + _mixed(-2 * lengths - side)))
+        return np.array(rows).view(np.int64)
 
     def are_near(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
         """Whether replacing or inserting one code point makes each ``short`` word its ``long`` one.
@@ -77,10 +82,15 @@ class Spellings:
 
 
 class FrequencyTrie:
-    """The ``members`` among some distinct ``words``, which must be in code-point order."""
+    """A trie of some distinct ``words``, which must be in code-point order.
 
-    def __init__(self, words: Spellings, members: np.ndarray):
-        self._words, self._vectors = words, words.vectors()
+    A leaf may hold any number of anagrams, so its words are filed by their four halves, and a
+    search verifies only those with which it shares one. ``is_filed`` has a row for each half.
+    """
+
+    def __init__(self, words: Spellings, is_filed: np.ndarray):
+        self._words, self._vectors, self._halves = words, words.vectors(), words.halves()
+        kinds, members = np.nonzero(is_filed)
         # For each level's nodes: a bit for each count that has a child, and their first child.
         self._levels = []
         prefixes, leaves = np.unique(self._vectors[members], return_inverse=True)
@@ -88,34 +98,37 @@ class FrequencyTrie:
             bits = (1 << prefixes % _N_COUNTS).astype(np.uint8)
             prefixes, firsts = np.unique(prefixes >> _COUNT_BITS, return_index=True)
             self._levels.insert(0, (np.bitwise_or.reduceat(bits, firsts), firsts))
-        # A leaf may hold any number of anagrams. An edit spares one half of a word, so they are
-        # filed by the halves that they share with a near word of their own length or one less.
-        sizes = (words.lengths[members], (words.lengths[members] - 1).clip(0))
-        keys = np.ravel([_leaf_keys(leaves, own, words.halves(members, own)) for own in sizes])
+        keys = _leaf_keys(leaves, self._halves[kinds, members])
         order = np.argsort(keys)
         self._keys, self._firsts = np.unique(keys[order], return_index=True)
         self._n_filed = np.diff(self._firsts, append=len(keys))
-        self._filed = members[order % len(members)]
-
-    def near(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of pairs: one of the words ``rows``, and a near member that is its to find."""
-        words, vectors = self._words, self._vectors
-        lengths = words.lengths[rows]
-        halves = words.halves(rows, lengths)
-        for found, leaves in _search(vectors[rows], self._children):
-            keys = _leaf_keys(leaves, lengths[found], halves[:, found]).ravel()
-            at = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-            hits = np.flatnonzero(self._keys[at] == keys)
-            n_filed = self._n_filed[at[hits]]
-            asking = rows[found[hits % len(found)]].repeat(n_filed)
-            members = self._filed[run_positions(self._firsts[at[hits]], n_filed)]
-            # Words with the same vector find each other, and the first of the two keeps the pair.
-            is_own = (vectors[asking] != vectors[members]) | (asking < members)
-            pairs = np.divmod(np.unique((asking * len(vectors) + members)[is_own]), len(vectors))
-            n_blocks = words.lengths[pairs[0]].sum() // _CODES_AT_ONCE + 1
-            for short, long in np.array_split(np.array(pairs), n_blocks, axis=1):
-                is_near = words.are_near(short, long)
-                yield short[is_near], long[is_near]
+        self._filed = np.array([kinds, members])[:, order]
+
+    def near(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of pairs: one of the words, and a near one that is filed and is its to find."""
+        in_order = np.argsort(self._vectors)
+        for rows in np.array_split(in_order, len(in_order) // _SEARCHED_AT_ONCE + 1):
+            for found, leaves in _search(self._vectors[rows], self._children):
+                pairs = self._sharing_a_half(rows[found], leaves)
+                n_blocks = self._words.lengths[pairs[0]].sum() // _CODES_AT_ONCE + 1
+                for short, long in np.array_split(pairs, n_blocks, axis=1):
+                    is_near = self._words.are_near(short, long)
+                    yield short[is_near], long[is_near]
+
+    def _sharing_a_half(self, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        keys = _leaf_keys(leaves, self._halves[:2, rows]).ravel()
+        at = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
+        hits = np.flatnonzero(self._keys[at] == keys)
+        n_filed = self._n_filed[at[hits]]
+        sides, asking = np.divmod(hits.repeat(n_filed), len(rows))
+        kinds, members = self._filed[:, run_positions(self._firsts[at[hits]], n_filed)]
+        asking, lengths = rows[asking], self._words.lengths
+        is_own = kinds == sides + 2 * (lengths[members] - lengths[asking])
+        # Words that share both halves meet by their heads.
+        is_own &= (sides == 0) | (self._halves[0, asking] != self._halves[kinds - sides, members])
+        # Words with the same vector find each other, and the first of the two keeps the pair.
+        is_own &= (self._vectors[asking] != self._vectors[members]) | (asking < members)
+        return np.array([asking[is_own], members[is_own]])
 
     def _children(self, level: int, rows: np.ndarray, nodes: np.ndarray, counts: np.ndarray):
         masks, firsts = self._levels[level]
@@ -125,24 +138,38 @@ class FrequencyTrie:
         return rows.take(alive), firsts.take(nodes.take(alive)) + n_before
 
 
-def branches_reached(vectors: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``vectors``, each with every branch that its search enters.
+@dataclass(frozen=True, eq=False)
+class Branches:
+    """Stretches of the trie. Each but the first begins at one of the sorted ``vectors``, and within
+    that leaf at one of the ``halves``, so a crowded leaf is shared out among many branches."""
+
+    vectors: np.ndarray
+    halves: np.ndarray
 
-    Branch ``i`` is the stretch of the trie from ``borders[i - 1]`` to ``borders[i]``, both
-    included. The search runs through the top of the trie until a node lies within one branch.
-    """
-    visits, n_branches = [], len(borders) + 1
+    def holding(self, vectors: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        branches = np.searchsorted(self.vectors, vectors)
+        is_shared = branches < np.searchsorted(self.vectors, vectors, "right")
+        places = np.rec.fromarrays([vectors[is_shared], halves[is_shared]])
+        borders = np.rec.fromarrays([self.vectors, self.halves])
+        branches[is_shared] = np.searchsorted(borders, places, "right")
+        return branches
+
+    def entered(self, vectors: np.ndarray, halves: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Blocks of rows, each with a branch that the search for its word enters.
+
+        The search runs through the top of the trie until a node lies within one branch.
+        """
+        visits = []
 
-    def descend(level: int, rows: np.ndarray, prefixes: np.ndarray, counts: np.ndarray):
-        prefixes = prefixes << _COUNT_BITS | counts
-        first, last = np.searchsorted(borders, [prefixes, prefixes + 1] << _SHIFTS[level])
-        is_there = (first == last) | (level == N_GROUPS - 1)
-        n_visits = (last - first + 1)[is_there]
-        visits.append(run_positions((rows * n_branches + first)[is_there], n_visits))
-        return rows[~is_there], prefixes[~is_there]
+        def descend(level: int, rows: np.ndarray, prefixes: np.ndarray, counts: np.ndarray):
+            prefixes = prefixes << _COUNT_BITS | counts
+            first, last = np.searchsorted(self.vectors, [prefixes, prefixes + 1] << _SHIFTS[level])
+            visits.append((rows[first == last], first[first == last]))
+            return rows[first < last], prefixes[first < last]
 
-    list(_search(vectors, descend))
-    return np.divmod(pc.unique(np.concatenate(visits)).to_numpy(), n_branches)
+        for rows, leaves in _search(vectors, descend):
+            visits += [(rows, self.holding(leaves, half[rows])) for half in halves[:2]]
+        return visits
 
 
 def _search(vectors: np.ndarray, step: Step) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -163,9 +190,9 @@ def _search(vectors: np.ndarray, step: Step) -> Iterator[tuple[np.ndarray, np.nd
                 stack.append((level + 1, onward, children, *budget))
 
 
-def _leaf_keys(leaves: np.ndarray, lengths: np.ndarray, halves: np.ndarray) -> np.ndarray:
+def _leaf_keys(leaves: np.ndarray, halves: np.ndarray) -> np.ndarray:
     """Leaves are on top, so that the searches of neighbouring words stay in the same memory."""
-    return leaves << 32 | (_mixed(halves + _mixed(lengths)) >> np.uint64(32)).view(np.int64)
+    return leaves << 32 | halves >> 32 & 0xFFFFFFFF
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Grouping the rare spellings of a word under its common one.
 
 Near words are found in a trie of their letter counts (see ``frequency_trie``). The trie is cut into
-branches of a task's size, so even a leaf with a third of all words is spread out. A word lives in
-one branch and travels to the others that its search enters. Pairs never leave the task that finds
-them: it returns, for each word, only their number and the commonest partner.
+branches of a task's size, so even a leaf with a third of all words is spread out. A word travels
+to the branches that file it and to those that its search enters. Pairs never leave the task that
+finds them: it returns, for each word, only their number and the commonest partner.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import arrow_schema, gathered, whole_text
-from tiltwise.llm.frequency_trie import FrequencyTrie, Spellings, branches_reached
+from tiltwise.llm.frequency_trie import Branches, FrequencyTrie, Spellings
 from tiltwise.operators.ordering import with_position
 from tiltwise.session import broadcast_if_small, checkpoint
 
@@ -26,8 +26,9 @@ from tiltwise.session import broadcast_if_small, checkpoint
 LETTERS = r"A-Za-zÀ-ÿ"
 
 _SAMPLE_PER_BRANCH = 256
-_ROUTED_AT_ONCE, _SEARCHED_AT_ONCE = 1 << 15, 1 << 17
-_VISITS = "branch int, word string, n bigint, is_home boolean"
+_ROUTED_AT_ONCE = 1 << 15
+# A visit has a bit for each of the word's four halves that is ``filed`` in the branch.
+_VISITS, _HALF_BITS = "branch int, word string, n bigint, filed int", (1, 2, 4, 8)
 _FINDINGS = "word string, n bigint, n_near bigint, near_word string, near_n bigint"
 
 
@@ -44,7 +45,7 @@ def count_words(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
 
 
 def group_spellings(
-    words: DataFrame, min_ratio: float = 10, branch_words: int = 100_000
+    words: DataFrame, min_ratio: float = 10, branch_words: int = 50_000
 ) -> DataFrame:
     """Add ``n_near``, ``form``, ``form_n`` and ``root`` to each distinct ``word`` with its ``n``.
 
@@ -58,7 +59,7 @@ def group_spellings(
     if min_ratio <= 1:
         raise ValueError("A form must be commoner than its variants, or forms may run in circles.")
     known = words.selectExpr("word", "bigint(n) AS n").where("word IS NOT NULL AND n > 0")
-    known = checkpoint(known.withColumn("lot", F.xxhash64("word")))
+    known = checkpoint(known)
     n_words, spread = known.agg(F.count("*"), F.max("n") / F.min("n")).first()
     commonest = F.min_by("near_word", F.struct(-F.col("near_n"), "near_word"))
     has_form = F.max("near_n") >= min_ratio * F.col("n")
@@ -84,63 +85,59 @@ def _neighbours(words: DataFrame, n_words: int, branch_words: int) -> DataFrame:
     n_branches = max(math.ceil(n_words / branch_words), for_cores, 1)
     schema = arrow_schema(_FINDINGS)
     return (
-        words.mapInArrow(partial(_visits, borders=_borders(words, n_words, n_branches)), _VISITS)
+        words.mapInArrow(partial(_visits, branches=_branches(words, n_words, n_branches)), _VISITS)
         .repartitionById(n_branches, "branch")
         .groupBy("branch")
         .applyInArrow(lambda visits: _search_branch(visits, schema), _FINDINGS)
     )
 
 
-def _borders(words: DataFrame, n_words: int, n_branches: int) -> np.ndarray:
-    """The vector and lot at which each branch but the first begins, from a sample in trie order."""
+def _branches(words: DataFrame, n_words: int, n_branches: int) -> Branches:
+    """Evenly filled branches, from a sample in trie order. Only their borders are collected."""
 
-    @F.arrow_udf("bigint")
-    def vector(texts: pa.Array) -> pa.Array:
-        return pa.array(Spellings.of(texts).vectors())
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            some = Spellings.of(batch["word"])
+            for half in some.halves():
+                yield pa.record_batch({"vector": some.vectors(), "half": half})
 
     share = _SAMPLE_PER_BRANCH * n_branches / max(n_words, 1)
-    drawn = words.where(F.xxhash64("lot") / 2.0**64 + 0.5 < share)
-    sample = with_position(drawn.select(vector("word").alias("vector"), "lot"), ["vector", "lot"])
-    step = math.ceil(sample.count() / n_branches) or 1
+    drawn = words.where(F.xxhash64("word") / 2.0**64 + 0.5 < share)
+    places = checkpoint(drawn.mapInArrow(locate, "vector bigint, half bigint"))
+    sample = with_position(places, ["vector", "half"])
+    step = math.ceil(places.count() / n_branches) or 1
     borders = sample.where(f"position > 0 AND position % {step} = 0").toArrow().sort_by("position")
-    return _places(borders["vector"].to_numpy(), borders["lot"].to_numpy())
+    return Branches(borders["vector"].to_numpy(), borders["half"].to_numpy())
 
 
-def _places(vectors: np.ndarray, lots: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays([vectors, lots], names="vector,lot")
-
-
-def _visits(batches: Iterator[pa.RecordBatch], borders: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _visits(batches: Iterator[pa.RecordBatch], branches: Branches) -> Iterator[pa.RecordBatch]:
     for batch in gathered(batches, _ROUTED_AT_ONCE):
-        vectors = Spellings.of(batch["word"]).vectors()
-        homes = np.searchsorted(borders, _places(vectors, batch["lot"].to_numpy()), "right")
-        rows, branches = branches_reached(vectors, borders["vector"].copy())
-        yield pa.record_batch(
-            {
-                "branch": branches.astype(np.int32),
-                **{name: batch[name].take(rows) for name in ("word", "n")},
-                "is_home": branches == homes[rows],
-            }
-        )
+        words = Spellings.of(batch["word"])
+        vectors, halves = words.vectors(), words.halves()
+        homes = np.array([branches.holding(vectors, half) for half in halves])
+        visits = [*branches.entered(vectors, halves), *((np.arange(len(batch)), h) for h in homes)]
+        pairs = pc.unique(np.concatenate([rows << 32 | own for rows, own in visits])).to_numpy()
+        rows, visited = pairs >> 32, pairs.astype(np.int32)
+        filed = (_HALF_BITS @ (homes[:, rows] == visited)).astype(np.int32)
+        columns = [visited, batch["word"].take(rows), batch["n"].take(rows), filed]
+        yield pa.record_batch(columns, ["branch", "word", "n", "filed"])
 
 
 def _search_branch(visits: pa.Table, schema: pa.Schema) -> pa.Table:
     (visits,) = visits.sort_by("word").combine_chunks().to_batches()
-    counts, is_home = visits["n"].to_numpy(), visits["is_home"].to_numpy(zero_copy_only=False)
+    counts = visits["n"].to_numpy()
+    is_filed = np.bitwise_and.outer(_HALF_BITS, visits["filed"].to_numpy()) > 0
     commonest_first = np.argsort(-counts, kind="stable")
     ranks = np.argsort(commonest_first)
     n_near, best = np.zeros(len(visits), np.int64), np.full(len(visits), len(visits) - 1)
-    if is_home.any():
-        words = Spellings.of(visits["word"])
-        trie, in_order = FrequencyTrie(words, np.flatnonzero(is_home)), np.argsort(words.vectors())
-        for start in range(0, len(visits), _SEARCHED_AT_ONCE):
-            for pair in trie.near(in_order[start : start + _SEARCHED_AT_ONCE]):
-                for one, other in (pair, pair[::-1]):
-                    np.add.at(n_near, one, 1)
-                    np.minimum.at(best, one, ranks[other])
+    if is_filed.any():
+        for pair in FrequencyTrie(Spellings.of(visits["word"]), is_filed).near():
+            for one, other in (pair, pair[::-1]):
+                np.add.at(n_near, one, 1)
+                np.minimum.at(best, one, ranks[other])
     partners = visits.take(pa.array(commonest_first[best], mask=n_near == 0))
     columns = [visits["word"], counts, n_near, partners["word"], pc.fill_null(partners["n"], 0)]
-    return pa.table(columns, schema=schema).filter(is_home | (n_near > 0))
+    return pa.table(columns, schema=schema).filter(is_filed.any(axis=0) | (n_near > 0))
 
 
 def _roots(variants: DataFrame, longest_chain: float) -> DataFrame:
