@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
 from tests import brute_force
 from tests.helpers import frame, xy
-from tiltwise.operators import distances
+from tiltwise.operators import balls, distances
 from tiltwise.operators.neighbours import NeighbourIndex
 from tiltwise.plans import detectors
 from tiltwise.session import small_table
@@ -56,19 +59,47 @@ def test_fewer_examples_than_neighbours_wanted(spark):
     assert [tuple(neighbour) for neighbour in row.neighbours] == [(3.0, 0, 0), (4.0, 1, 1)]
 
 
+def work_of_search(known: np.ndarray, queries: np.ndarray, k: int, p: int) -> int:
+    """How many distances and bounds a task works out. Its answers are checked too."""
+    sizes = []
+
+    def counted(function):
+        return lambda *arguments: sizes.append((result := function(*arguments)).size) or result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(distances, "_distances", counted(distances._distances))
+        patch.setattr(balls, "_bounds", counted(balls._bounds))
+        _, found, _ = distances.Tile(known).nearest(queries, np.full(len(queries), np.inf), 1, k, p)
+    expected = brute_force.neighbours(known, queries[:200], k, p)[0]
+    np.testing.assert_array_equal(found[: 200 * k], expected.ravel())
+    return sum(sizes)
+
+
 @pytest.mark.parametrize("p", [1, 2])
-def test_a_task_compares_a_query_with_few_of_its_examples(monkeypatch, p):
+def test_a_task_compares_a_query_with_few_of_its_examples(p):
     known, queries = np.split(np.random.default_rng(0).normal(size=(20_200, 3)), [20_000])
-    sizes, shortlists = [], distances._shortlists
+    assert work_of_search(known, queries, 10, p) < 0.1 * len(known) * len(queries)
 
-    def counted(points, radii, others, *settings):
-        sizes.append(len(points) * len(others))
-        return shortlists(points, radii, others, *settings)
 
-    monkeypatch.setattr(distances, "_shortlists", counted)
-    _, found, _ = distances.Tile(known).nearest(queries, np.full(200, np.inf), 1.0, 10, p)
-    np.testing.assert_array_equal(found, brute_force.neighbours(known, queries, 10, p)[0].ravel())
-    assert sum(sizes) < 0.1 * len(known) * len(queries)
+@pytest.mark.parametrize("p", [1, 2])
+def test_ten_times_the_recordings_cost_under_thirty_times_the_work(medium, p):
+    # Made-up recordings, spread around real ones as those are around their own neighbours.
+    real, random = brute_force.project(*[xy(medium.train)[0]] * 2)[0], np.random.default_rng(0)
+    around = real[brute_force.neighbours(real, real, 30, 2)[0]] - real[:, None]
+    moves = random.normal(0, 0.15, (len(real), 50, 30)) @ around
+    points = random.permutation((real[:, None] + moves).reshape(-1, 15))
+    few, many = (work_of_search(own, own, 24, p) for own in (points[::10], points))
+    assert many < 30 * few and many < 0.12 * len(points) ** 2
+
+
+@settings(deadline=None)
+@given(st.data(), st.integers(1, 30), st.sampled_from([1, 2]), st.sampled_from([1e-30, 1, 1e30]))
+def test_a_task_is_exact_whatever_the_ties_and_scales(data, k, p, scale):
+    values = st.sampled_from([0, 1, 2, 1 + 1e-9, 1e7, -1e14]) | st.floats(-3, 3, width=32)
+    points = st.integers(1, 150).flatmap(lambda n: arrays(float, (n, 3), elements=values))
+    known, queries = data.draw(points) * scale, data.draw(points) * scale
+    _, found, _ = distances.Tile(known).nearest(queries, np.full(len(queries), np.inf), 1, k, p)
+    np.testing.assert_array_equal(found, brute_force.neighbours(known, queries, k, p)[0].ravel())
 
 
 def test_a_measured_reach_keeps_its_recall(spark):

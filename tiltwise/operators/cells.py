@@ -4,12 +4,13 @@ Only the amount of work depends on where the borders lie; search results never d
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 # Rounding must not hide a box whose nearest point lies exactly on the search radius.
 _GAP_SLACK = 1 - 1e-9
-_GAPS_AT_ONCE = 32_768
+_MERGED = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,17 +54,22 @@ class Boxes:
     low: np.ndarray
     high: np.ndarray
 
-    def within(self, points: np.ndarray, radii: np.ndarray, reach: float, p: int) -> np.ndarray:
-        """Which boxes come within the share ``reach`` of each point's radius: boxes by points."""
-        radii = np.multiply(radii, reach, out=radii.copy(), where=np.isfinite(radii))
-        is_near = np.empty((len(self.cells), len(points)), bool)
-        step = max(_GAPS_AT_ONCE // len(self.cells), 64)
-        for start in range(0, len(points), step):
-            part = slice(start, start + step)
-            total, gaps = np.zeros((2, *is_near[:, part].shape))
-            for values, low, high in zip(points[part].T.copy(), self.low.T, self.high.T):
-                np.minimum(np.maximum(values, low[:, None], out=gaps), high[:, None], out=gaps)
-                gaps -= values
-                total += np.square(gaps, out=gaps) if p == 2 else np.abs(gaps, out=gaps)
-            is_near[:, part] = total * _GAP_SLACK <= radii[part] ** p
-        return is_near
+    def within(self, points: np.ndarray, radii: np.ndarray, p: int) -> tuple[np.ndarray, ...]:
+        """Pairs of a point's row and a cell whose box comes within its radius.
+
+        Neighbouring boxes are first tried as one, so a point meets few of those that are far away.
+        """
+        rows, groups = np.arange(len(points)), np.zeros(len(points), int)
+        if len(self.cells) > _MERGED:
+            rows, groups = self._merged.within(points, radii, p)
+        rows, boxes = rows.repeat(_MERGED), (_MERGED * groups[:, None] + range(_MERGED)).ravel()
+        rows, boxes = rows[boxes < len(self.cells)], boxes[boxes < len(self.cells)]
+        gaps = np.abs(points[rows].clip(self.low[boxes], self.high[boxes]) - points[rows])
+        is_near = (gaps**p).sum(axis=1) * _GAP_SLACK <= radii[rows] ** p
+        return rows[is_near], self.cells[boxes[is_near]]
+
+    @cached_property
+    def _merged(self) -> "Boxes":
+        starts = np.arange(0, len(self.cells), _MERGED)
+        extents = np.minimum.reduceat(self.low, starts), np.maximum.reduceat(self.high, starts)
+        return Boxes(np.arange(len(starts)), *extents)

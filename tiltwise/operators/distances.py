@@ -1,132 +1,178 @@
-"""The nearest of a bounded set of points, as one task of the neighbour join finds them."""
+"""The nearest of a bounded set of points, as one task of the neighbour join finds them.
+
+Bounds and rough distances are worked out in single precision, with an allowance for rounding. They
+rule out all but a few pairs, and those are measured exactly.
+"""
 
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
-from tiltwise.operators.cells import Boxes, Cells
+from tiltwise.operators.balls import BallTree
 
-# A point first searches a block of so many cells around it, which bounds its radius.
-_HOME_CELLS = 4
-_POINTS_AT_ONCE = 8192
+# A query first searches the ball around it that has so many points for each neighbour wanted.
+_HOME_POINTS_PER_NEIGHBOUR = 5
+# Leaves are then searched in rounds, by the share of the radius that their bound makes up, so that
+# the radius has shrunk before the many far ones are looked at.
+_ROUNDS = (0.25, 0.5, 1.0)
 
-# Few enough distances to stay in the processor's cache.
-_DISTANCES_AT_ONCE = 65_536
+_POINTS_AT_ONCE, _VISITS_AT_ONCE = 8192, 1 << 21
+# Few enough distances to stay in the processor's cache; so many queries visit a leaf together.
+_DISTANCES_AT_ONCE, _PARTY = 65_536, 8
 
 # Point indexes, known indexes and distances.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Tile:
-    """``known`` points in cells of a few times the root of their number."""
+    """``known`` points in a tree of balls."""
 
     def __init__(self, known: np.ndarray):
-        self._known = known
-        depth = max(round(math.log2(len(known)) / 2) - 1, 0)
-        self._cells = Cells.around(known[:: 1 + len(known) // (64 << depth)], depth)
-        home = self._cells.home(known)
-        order = np.argsort(home, kind="stable")
-        filled, starts = np.unique(home[order], return_index=True)
-        extents = (bound.reduceat(known[order], starts) for bound in (np.minimum, np.maximum))
-        self._boxes, self._members = Boxes(filled, *extents), np.split(order, starts[1:])
-        self._blocks = home // _HOME_CELLS
+        self._known, self._center = known, np.median(known[:: len(known) // 256 + 1], axis=0)
+        self._unit = np.abs(known - self._center).max() or 1.0
+        self._tree = BallTree(self._rough(known))
 
     def nearest(self, points: np.ndarray, radii: np.ndarray, reach: float, k: int, p: int) -> Pairs:
         """Each point's ``k`` nearest known points, in order; the lower index wins a tie.
 
-        Those beyond a point's radius may be left out. A cell is skipped if its box lies beyond the
-        share ``reach`` of that radius, or of the distance of the k-th nearest in the home block.
+        Those beyond a point's radius may be left out. A ball is skipped if its bound lies beyond
+        the share ``reach`` of that radius, or of the distance of the k-th nearest so far.
+        """
+        rough, found = self._rough(points), []
+        homes, density = self._tree.home(rough), min(len(points) / len(self._known), 1)
+        for own in np.array_split(np.argsort(homes), len(points) // _POINTS_AT_ONCE + 1):
+            search = _Search(self._tree, self._known, points[own], rough[own], k, p, reach)
+            rows, columns, distances = search.run(homes[own], radii[own] / self._unit, density)
+            found.append((own[rows], columns, distances))
+        rows, columns, distances = map(np.concatenate, zip(*found))
+        order = np.argsort(rows, kind="stable")
+        return rows[order], columns[order], distances[order]
+
+    def _rough(self, points: np.ndarray) -> np.ndarray:
+        """A query so far out that it is clipped has an allowance wider than the whole tile."""
+        return ((points - self._center) / self._unit).clip(-1e12, 1e12).astype(np.float32)
+
+
+class _Search:
+    """Some points with the pairs that may be among their best, and radii that shrink to fit."""
+
+    def __init__(
+        self,
+        tree: BallTree,
+        known: np.ndarray,
+        points: np.ndarray,
+        rough: np.ndarray,
+        k: int,
+        p: int,
+        reach: float,
+    ):
+        self._tree, self._known, self._points, self._rough = tree, known, points, rough
+        self._k, self._p, self._reach = k, p, reach
+        self._sizes = np.abs(rough).sum(axis=1, dtype=float)
+        self._radii = np.full(len(points), 2.0 * rough.shape[1]) + 2 * self._sizes
+        self._limits, self._reaches = np.empty((2, len(points)), np.float32)
+        self._pairs, self._n_loose = [], 0
+
+    def run(self, homes: np.ndarray, radii: np.ndarray, density: float) -> Pairs:
+        tree, rows = self._tree, np.arange(len(homes))
+        self._shrink(rows, radii)
+        n_home_leaves = _HOME_POINTS_PER_NEIGHBOUR * self._k * 2**tree.depth / len(tree.members)
+        height = min(max(math.ceil(math.log2(n_home_leaves)), 0), tree.depth)
+        self._compare(tree.depth - height, homes >> height, rows, is_home=True)
+        visits = tree.visits(self._rough, self._reaches, self._p, density)
+        for leaves, rows, bounds in _gathered(visits):
+            is_open = leaves >> height != homes.take(rows) >> height
+            for share in _ROUNDS:
+                now = np.flatnonzero(is_open & (bounds <= (share * self._reaches).take(rows)))
+                is_open[now] = False
+                self._compare(tree.depth, leaves.take(now), rows.take(now))
+        rows, columns, _ = self._pairs[0]
+        best, distances = self._exactly_best(rows, columns)
+        return rows[best], columns[best], distances
+
+    def _allowing_for_rounding(self, distances: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        precision = 4 * (self._rough.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        return distances + (distances + self._sizes[rows]) * precision + 1e-18
+
+    def _shrink(self, rows: np.ndarray, radii: np.ndarray) -> None:
+        self._radii[rows] = radii = np.minimum(self._radii[rows], radii)
+        self._limits[rows] = self._allowing_for_rounding(radii, rows)
+        self._reaches[rows] = self._limits[rows] * self._reach
+
+    def _compare(self, level: int, balls: np.ndarray, rows: np.ndarray, is_home=False) -> None:
+        """Keep the pairs within the radius, of each row and all points of its ball.
+
+        ``balls`` must rise. Their visitors go in parties, which are filled up with absent rows.
         """
-        found = []
-        for start in range(0, len(points), _POINTS_AT_ONCE):
-            part = slice(start, start + _POINTS_AT_ONCE)
-            best = _Nearest(points[part], radii[part].copy(), self._known, k, p)
-            homes = self._cells.home(best.points) // _HOME_CELLS
-            for block in np.intersect1d(homes, self._blocks):
-                best.compare(np.flatnonzero(homes == block), np.flatnonzero(self._blocks == block))
-            best.settle()
-            is_near = self._boxes.within(best.points, best.radii, reach, p)
-            is_near &= self._boxes.cells[:, None] // _HOME_CELLS != homes
-            for visitors, members in zip(is_near, self._members):
-                best.compare(np.flatnonzero(visitors), members)
-            rows, columns, distances = best.settle()
-            found.append((rows + start, columns, distances))
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-class _Nearest:
-    """The best pairs so far. Radii shrink to the k-th distance whenever the pairs are settled."""
-
-    def __init__(self, points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int):
-        self.points, self.radii, self._known, self._k, self._p = points, radii, known, k, p
-        self._pairs, self._n_unsettled = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-
-    def compare(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        """A pass in single precision rules out all but a few pairs, which are measured exactly."""
-        if not len(rows):
-            return
-        points, known, p = self.points.take(rows, 0), self._known.take(columns, 0), self._p
-        radii = self.radii[rows]
-        for i, j in _shortlists(points, radii, known, self._k, p):
-            distances = (np.abs(points.take(i, 0) - known.take(j, 0)) ** p).sum(axis=1) ** (1 / p)
-            near = np.flatnonzero(distances <= radii[i])
-            self._pairs.append((rows[i[near]], columns[j[near]], distances[near]))
-            self._n_unsettled += len(near)
-            if self._n_unsettled > 4 * self._k * len(self.points):
-                self.settle()
-
-    def settle(self) -> Pairs:
-        rows, columns, distances = map(np.concatenate, zip(*self._pairs))
+        points, members = self._tree.balls(level), self._tree.members
+        counts = np.bincount(balls, minlength=len(points))
+        n_guests = min(len(rows) // (2 * len(points)) + 1, _PARTY)
+        n_absent = -counts % n_guests
+        parties = np.full(len(rows) + n_absent.sum(), -1)
+        parties[np.arange(len(rows)) + (n_absent.cumsum() - n_absent).take(balls)] = rows
+        parties, limits = parties.reshape(-1, n_guests).T, np.append(self._limits, np.float32(-1))
+        hosts = np.arange(len(points)).repeat((counts + n_absent) // n_guests)
+        size, step = points.shape[1], max(_DISTANCES_AT_ONCE // (n_guests * points.shape[1]), 256)
+        for start in range(0, len(hosts), step):
+            guests, own = parties[:, start : start + step], hosts[start : start + step]
+            distances = _distances(self._rough.take(guests, 0), points.take(own, 0), self._p)
+            if is_home and size > self._k:
+                distances[:, members.reshape(-1, size)[own].T < 0] = np.inf
+                kth = np.partition(distances, self._k - 1, axis=1)[:, self._k - 1][guests >= 0]
+                present = guests[guests >= 0]
+                self._shrink(present, self._allowing_for_rounding(kth, present))
+                limits[present] = self._limits[present]
+            near = np.flatnonzero(distances <= limits.take(guests)[:, None])
+            guest, place, party = np.unravel_index(near, distances.shape)
+            pairs = guests[guest, party], members[own[party] * size + place], distances.take(near)
+            self._pairs.append([part[pairs[1] >= 0] for part in pairs])
+            self._n_loose += len(near)
+            if self._n_loose > 8 * self._k * len(self._points):
+                self._tighten()
+        self._tighten()
+
+    def _tighten(self) -> None:
+        """Shrink the radii to the k-th rough distance, and forget the pairs beyond."""
+        rows, columns, rough = map(np.concatenate, zip(*self._pairs))
+        # The bits of distances sort as their values do.
+        keys = np.sort(rows << 32 | rough.view(np.int32))
+        counts = np.bincount(rows)
+        full = np.flatnonzero(counts >= self._k)
+        kth = keys[(counts.cumsum() - counts)[full] + self._k - 1].astype(np.int32)
+        self._shrink(full, self._allowing_for_rounding(kth.view(np.float32), full))
+        kept = np.flatnonzero(rough <= self._limits.take(rows))
+        if len(kept) > 2 * self._k * len(self._points):
+            kept = kept[self._exactly_best(rows[kept], columns[kept])[0]]
+        self._pairs, self._n_loose = [(rows[kept], columns[kept], rough[kept])], 0
+
+    def _exactly_best(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are each row's k best, in order, and their distances."""
+        gaps = self._points.take(rows, 0) - self._known.take(columns, 0)
+        distances = (np.abs(gaps) ** self._p).sum(axis=1) ** (1 / self._p)
         # One key for row, distance and column sorts several times faster than three.
         ranks = np.unique(distances, return_inverse=True)[1]
         order = np.argsort((rows * len(rows) + ranks) * len(self._known) + columns)
         counts = np.bincount(rows)
-        places = np.arange(len(rows)) - np.repeat(counts.cumsum() - counts, counts)
-        best, last = order[places < self._k], order[places == self._k - 1]
-        self.radii[rows[last]] = np.minimum(self.radii[rows[last]], distances[last])
-        self._pairs, self._n_unsettled = [(rows[best], columns[best], distances[best])], 0
-        return self._pairs[0]
-
-
-def _shortlists(
-    points: np.ndarray, radii: np.ndarray, known: np.ndarray, k: int, p: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that may be within the radius and among the k best, allowing for rounding."""
-    center = known.mean(axis=0)
-    points, known = points - center, known - center
-    unit = max(np.abs(points).max(), np.abs(known).max()) or 1.0
-    points, known = (points / unit).astype("f4"), np.ascontiguousarray(known.T / unit, "f4")
-    own_sizes = np.abs(points) ** p @ np.ones(len(known), "f4")
-    known_sizes = (np.abs(known) ** p).sum(axis=0)
-    errors = (own_sizes + known_sizes.max()) * (4 * (len(known) + 4) * np.finfo("f4").eps) + 1e-30
-    # No two scaled points are further apart than this, so a larger radius need not fit a float.
-    bounds = (np.minimum(radii / unit, 2 * len(known)) ** p).astype("f4")
-    if p == 2:
-        factors, bounds = -2 * points, bounds - own_sizes
-    else:
-        # Gaps times any factors within 1 add up to no more than the Manhattan distance. That bound
-        # is a matrix product, and tight where a point lies to one side of most known points.
-        factors = -np.tanh(points / (known.std(axis=1) + 1e-20))
-        floors = bounds + np.einsum("ij,ij->i", factors, points) + errors
-    step = max(_DISTANCES_AT_ONCE // len(known_sizes), 1)
-    for start in range(0, len(points), step):
-        part, rough = slice(start, start + step), None
-        products = factors[part] @ known
-        if p == 2:
-            rough = np.add(products, known_sizes, out=products)
-        elif np.count_nonzero(is_possible := products <= floors[part, None]) > products.size / 8:
-            rough = _manhattan(points[part], known)
-        if rough is not None:
-            is_possible = rough <= (bounds[part] + errors[part])[:, None]
-            if np.count_nonzero(is_possible) > 2 * k * len(rough):
-                kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
-                is_possible &= rough <= (kth + 2 * errors[part])[:, None]
-        yield np.divmod(np.flatnonzero(is_possible) + start * len(known_sizes), len(known_sizes))
-
-
-def _manhattan(points: np.ndarray, known: np.ndarray) -> np.ndarray:
-    total, gaps = np.zeros((2, len(points), known.shape[1]), known.dtype)
-    for coordinate, values in zip(points.T, known):
-        total += np.abs(np.subtract(coordinate[:, None], values, out=gaps), out=gaps)
-    return total
+        best = order[np.arange(len(rows)) - np.repeat(counts.cumsum() - counts, counts) < self._k]
+        return best, distances[best]
+
+
+def _gathered(visits: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+    held, n_held = [], 0
+    for visit in visits:
+        held.append(visit)
+        if (n_held := n_held + len(visit[0])) >= _VISITS_AT_ONCE:
+            yield [*map(np.concatenate, zip(*held))]
+            held, n_held = [], 0
+    if held:
+        yield [*map(np.concatenate, zip(*held))]
+
+
+def _distances(guests: np.ndarray, balls: np.ndarray, p: int) -> np.ndarray:
+    """From guest by party and party by point, the distances as guest by point by party."""
+    total, gaps = np.zeros((2, len(guests), balls.shape[1], len(balls)), np.float32)
+    for own, others in zip(guests.transpose(2, 0, 1).copy(), balls.T.copy()):
+        np.subtract(own[:, None], others, out=gaps)
+        total += np.square(gaps, out=gaps) if p == 2 else np.abs(gaps, out=gaps)
+    return np.sqrt(total, out=total) if p == 2 else total

@@ -2,7 +2,7 @@
 
 Space is cut into regions of a task's size. A query first meets the examples in its own region,
 which bounds the distance of its k-th neighbour; it then travels once to each other region whose
-examples' box comes within that bound. Inside a task, much smaller cells are skipped the same way.
+examples' box comes within that bound. Inside a task, a tree of small balls rules out most pairs.
 Both meetings are shuffles on the region, and a crowded region is split into tiles of bounded size.
 
 Rows have a ``space`` and a ``point``. Spaces are searched independently in the same jobs, so a
@@ -220,12 +220,12 @@ def _travel(
     for space, batch in _by_space(batches):
         for (p, reach), alike in _by_manner(batch) if space in boxes else ():
             for start in range(0, len(alike), _ROUTED_AT_ONCE):
-                queries, own = alike.slice(start, _ROUTED_AT_ONCE), boxes[space]
-                points = to_matrix(queries["point"])
-                is_near = own.within(points, queries["radius"].to_numpy(), reach, p)
-                is_away = own.cells[:, None] != regions[space].home(points)
-                box, rows = np.nonzero(is_near & is_away)
-                yield queries.take(rows).append_column("region", pa.array(own.cells[box]))
+                queries = alike.slice(start, _ROUTED_AT_ONCE)
+                points, radii = to_matrix(queries["point"]), queries["radius"].to_numpy()
+                radii = np.multiply(radii, reach, out=radii.copy(), where=np.isfinite(radii))
+                rows, cells = boxes[space].within(points, radii, p)
+                is_away = cells != regions[space].home(points)[rows]
+                yield queries.take(rows[is_away]).append_column("region", pa.array(cells[is_away]))
 
 
 def _by_manner(queries: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple[int, float], pa.Table]]:
