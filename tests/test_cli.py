@@ -15,7 +15,8 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, small_dir, tmp
 def test_a_job_keeps_its_own_tables_in_the_output_folder(spark, medium_dir, tmp_path):
     with pytest.raises(RejectedFileError):
         cli.main(["ingest_recording_files", medium_dir, "--output-dir", str(tmp_path), "--strict"])
-    assert Workspace(spark, tmp_path).names() == ["quarantine"]
+    workspace = Workspace(spark, tmp_path)
+    assert list(filter(workspace.has, workspace.names())) == ["quarantine"]
 
 
 def test_help_lists_every_job(capsys):

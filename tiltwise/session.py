@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 
-# Jobs run on any session. These settings give a task many small recording files, keep generated
-# code compiled through iterative jobs, make column expressions quicker to build, and let Spark
-# drop checkpoints that it no longer needs.
+# Jobs run on any session. These settings give a task many small recording files, let it fill
+# a few partitions of a table without sorting, keep generated code compiled through iterative jobs,
+# make column expressions quicker to build, and let Spark drop checkpoints that it no longer needs.
 RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,6 +1,7 @@
 """Folder listings and marker files, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -14,20 +15,29 @@ class HadoopPath:
         self._path = self._hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The whole path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
-    def glob(self, pattern: str, files_only: bool = False) -> list[str]:
+    def glob(self, pattern: str) -> list[str]:
         """Sorted names of this folder's entries that match ``pattern``."""
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
-        return sorted(
-            entry.getPath().getName() for entry in entries if not files_only or entry.isFile()
-        )
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Name, length and modification time of this folder's files, fetched page by page."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

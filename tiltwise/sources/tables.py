@@ -5,9 +5,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tiltwise.functions.file_names import HAS_GOOD_NAME
 from tiltwise.schema import CHANNELS
-from tiltwise.session import small_table, union_all
+from tiltwise.session import union_all
 from tiltwise.sources.filesystem import HadoopPath
+from tiltwise.sources.folders import FILE_NAME, list_folder, read_folder
 
 TREE_NODES = (
     "array<struct<node: bigint, feature: string, threshold: double, "
@@ -42,7 +44,6 @@ SCHEMAS = {
 }
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_COLUMNS = ("substring_index(path, '/', -1) AS file_name", "content")
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -79,10 +80,17 @@ def recording_files_path(spark: SparkSession, data_dir: str) -> str:
     return str(data_dir) if is_flat else table_path(data_dir, "recording_files")
 
 
+def recording_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``file_name`` of every file, from the table or from a flat folder."""
+    if is_flat_folder(spark, data_dir):
+        return list_folder(spark, str(data_dir)).select("file_name")
+    return read_table(spark, data_dir, "recording_files").select("file_name")
+
+
 def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_name`` and ``content`` of every file, from the table or from a flat folder."""
+    """``file_name`` and ``content`` of every file. A folder's badly named files are not opened."""
     if is_flat_folder(spark, data_dir):
-        return read_folder(spark, str(data_dir))
+        return read_folder(spark, str(data_dir), HAS_GOOD_NAME)
     return read_table(spark, data_dir, "recording_files").select("file_name", "content")
 
 
@@ -95,38 +103,11 @@ def stream_recording_files(
     """
     if is_flat_folder(spark, data_dir):
         reader = _file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
-        return reader.load(str(data_dir)).selectExpr(*_FILE_COLUMNS)
+        return reader.load(str(data_dir)).selectExpr(FILE_NAME, "content")
     files = stream_table(spark, data_dir, "recording_files", files_per_batch)
     return files.select("file_name", "content")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of every file in a flat folder."""
-    scan = spark.read.format("binaryFile").load(folder)
-    return scan.selectExpr(*_FILE_COLUMNS).unionByName(_passed_over(scan, folder))
-
-
-def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The empty files and hidden names of a flat folder, with no ``content``.
-
-    Spark's scan omits them. Neither can be a good recording, but both must be reported.
-    """
-    return _passed_over(spark.read.format("binaryFile").load(folder), folder)
-
-
-def _passed_over(scan: DataFrame, folder: str) -> DataFrame:
-    """The scan's own listing becomes a table inside the JVM; only hidden names reach Python."""
-    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
-    hidden = zip(HadoopPath(spark, folder).glob("[._]*", files_only=True))
-    listed = DataFrame(listing.toDF(), spark).selectExpr(name)
-    listed = listed.union(small_table(spark, hidden, "file_name string"))
-    names = listed.join(scan.selectExpr(_FILE_COLUMNS[0]), "file_name", "left_anti").distinct()
-    return names.selectExpr("file_name", "binary(NULL) AS content")
-
-
 def fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
     """A name for one state of some tables or flat folders together with the settings for them.
 
@@ -134,11 +115,13 @@ def fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
     """
     hashes = []
     for path in paths:
-        scan = spark.read.format("binaryFile").load(path)
-        hashes.append(scan.selectExpr("xxhash64(path, length, modificationTime) AS file"))
-        if not path.endswith(".parquet"):
-            hashes.append(_passed_over(scan, path).selectExpr("xxhash64(file_name) AS file"))
-    state = (*union_all(hashes).selectExpr("bit_xor(file)", "count(*)").first(), settings)
+        if path.endswith(".parquet"):
+            files = spark.read.format("binaryFile").load(path).drop("content")
+        else:
+            files = list_folder(spark, path)
+        hashes.append(files.selectExpr("xxhash64(*) AS file"))
+    places = [HadoopPath(spark, path).qualified() for path in paths]
+    state = (*union_all(hashes).selectExpr("bit_xor(file)", "count(*)").first(), places, settings)
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 

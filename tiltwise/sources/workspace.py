@@ -21,7 +21,7 @@ from tiltwise.sources.filesystem import HadoopPath
 
 _log = logging.getLogger(__name__)
 
-# True in a row that ``add`` is given to take its key out of the table.
+# True in a row that readers skip. Given to ``add``, it takes its key out of the table.
 REMOVED = "_removed"
 
 _DESCRIPTION_FILE, _POINTER_FILE = "_version.json", "_newest"
@@ -82,11 +82,17 @@ class Workspace:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         layer: _Version = _Version(),
+        review: Callable[[DataFrame], StructType] | None = None,
     ) -> DataFrame:
-        """Replace the table and return it."""
-        version = replace(layer, number=self._last_number(name) + 1, schema=rows.schema.jsonValue())
-        folder = self._folder(name, version.number)
+        """Replace the table and return it.
+
+        A ``review`` sees the written rows before they count. It raises, or says what to show.
+        """
+        number = self._last_number(name) + 1
+        folder = self._folder(name, number)
         rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
+        schema = review(self._scan(name, number, rows.schema)) if review else rows.schema
+        version = replace(layer, number=number, schema=schema.jsonValue())
         HadoopPath(self.spark, f"{folder}/{_DESCRIPTION_FILE}").create(json.dumps(asdict(version)))
         HadoopPath(self.spark, self.path(f"{name}/{_POINTER_FILE}")).write_text(str(version.number))
         _log.info("Wrote %s", folder)

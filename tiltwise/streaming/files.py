@@ -13,13 +13,9 @@ from tiltwise.plans.files import LAST_CHANGE_FIRST, resampled_training_files, tr
 from tiltwise.plans.presets import STANDARD_DETECTORS
 from tiltwise.schema import FEATURES
 from tiltwise.session import cached, small_table
+from tiltwise.sources.folders import passed_over_files
 from tiltwise.sources.recording_files import rejected_files, validate_files
-from tiltwise.sources.tables import (
-    is_flat_folder,
-    passed_over_files,
-    stream_recording_files,
-    stream_table,
-)
+from tiltwise.sources.tables import is_flat_folder, stream_recording_files, stream_table
 from tiltwise.sources.workspace import Workspace
 from tiltwise.streaming.runner import empty_batch, run_stream, upsert_stream
 
