@@ -64,6 +64,7 @@ def test_radial_margins_are_close_to_the_exact_machine(spark, medium_dir, medium
         assert (predictions.prediction == (predictions.margin > 0)).all()
 
 
+@pytest.mark.filterwarnings("ignore:.*ran out of landmarks")
 def test_only_a_radial_machine_separates_rings(spark):
     random = np.random.default_rng(2)
     labels, angles = np.arange(200) % 2, random.uniform(0, 2 * np.pi, 200)
