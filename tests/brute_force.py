@@ -78,6 +78,16 @@ def smooth_fit(family: str, penalty: str, strength: float, x, labels, fall_weigh
     return weights
 
 
+def ridge_margins(x, labels, other, alpha: float, fall_weight: float = 10) -> np.ndarray:
+    """The margins of an Adaline with an L2 penalty, from its normal equations."""
+    if labels.min() == labels.max():
+        return np.full(len(other), 2.0 * labels[0] - 1)
+    columns, other = map(with_ones, standardize(x, other))
+    weighted = columns.T * np.where(labels, fall_weight, 1) / len(x)
+    penalty = np.diag([*[alpha] * x.shape[1], 0])
+    return other @ np.linalg.solve(weighted @ columns + penalty, weighted @ (2 * labels - 1))
+
+
 def radial_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * ((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T))
 

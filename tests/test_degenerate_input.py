@@ -13,6 +13,7 @@ from tiltwise.plans import (
     features,
     files,
     logged,
+    own_scores,
     saved_models,
     signals,
 )
@@ -68,6 +69,7 @@ def test_without_a_training_side_there_is_nothing_to_scale_by(spark, small_dir,
         detectors.knn_euclidean_predictions,
         detectors.approx_nearest_recordings,
         saved_models.decision_grid,
+        diagnostics.subject_learning_curve,
     ):
         assert job(spark, data_dir).collect() == []
     assert frame(exploration.feature_correlations(spark, data_dir)).correlation.isna().all()
@@ -80,6 +82,7 @@ def test_a_single_class_fails_clearly(spark, small_dir, tmp_path):
         detectors.svm_rbf_predictions,
         detectors.svm_calibrated_probabilities,
         experiments.logistic_experiment,
+        own_scores.cost_sensitive_search,
     ):
         with pytest.raises(MissingClassError, match="0 falls"):
             job(spark, data_dir)

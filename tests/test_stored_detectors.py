@@ -6,10 +6,11 @@ from tests.helpers import assert_same_rows, frame, land, load_table, xy
 from tiltwise.models.base import Fit, TrainingSet
 from tiltwise.models.margin import Svm
 from tiltwise.models.stored import score_stored, store_detector
+from tiltwise.operators.drift import feature_drift
 from tiltwise.plans import experiments, files, uploads
 from tiltwise.plans.inputs import Design
 from tiltwise.plans.presets import SEARCHES, STANDARD_DETECTORS
-from tiltwise.schema import FEATURES_WITH_IDS
+from tiltwise.schema import FEATURES, FEATURES_WITH_IDS
 from tiltwise.sources.workspace import Workspace
 
 
@@ -81,3 +82,31 @@ def test_uploads_are_classified_as_by_exact_models_also_without_the_folder(
     again = uploads.classify_uploaded_files(*arguments, score_only=True)
     assert_same_rows(again, result, ["file_name", "family"])
     assert Workspace(spark, tmp_path / "out").read("upload_quarantine").count() > 0
+
+
+def test_drift_is_the_largest_gap_between_the_two_distributions(spark, medium_dir, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    files.file_feature_table(spark, medium_dir, tmp_path)
+    train = frame(workspace.read("features").where("split = 'train'"))
+    files.merge_file_changes(spark, medium_dir, tmp_path)
+    uploaded = frame(workspace.read("features").where("change_id IS NOT NULL"))
+    result = uploads.upload_feature_drift(spark, medium_dir).collect()
+    assert sorted(row.feature for row in result) == sorted(FEATURES)
+    for row in result:
+        old, new = (side[row.feature].dropna().to_numpy() for side in (train, uploaded))
+        steps = np.append(old, new).round(9)[:, None]
+        gap = np.abs((old.round(9) <= steps).mean(1) - (new.round(9) <= steps).mean(1)).max()
+        assert row[1:-1] == pytest.approx((len(old), len(new), old.mean(), new.mean(), gap))
+        assert row.drifted == (gap > 1.358 * np.sqrt(1 / len(old) + 1 / len(new)))
+
+
+def test_drift_with_ties_a_shift_and_missing_values(spark, many_partitions):
+    old = spark.range(900).selectExpr("id % 3 same", "id moved", "id lost", "double(NULL) absent")
+    new = spark.range(300).selectExpr(
+        "id % 3 + 1e-12 same", "3 * id + 450 moved", "double(NULL) lost", "double(NULL) absent"
+    )
+    rows = {row.feature: row for row in feature_drift(old, new, old.columns).collect()}
+    assert (rows["same"][-2:], rows["moved"][-2:]) == ((0, False), (pytest.approx(0.5), True))
+    assert rows["lost"][1:] == (900, 0, 449.5, None, None, None)
+    nothing = feature_drift(old.limit(0), new.limit(0), ["absent"]).collect()
+    assert nothing == [rows["absent"]] == [("absent", 0, 0, None, None, None, None)]

@@ -17,6 +17,7 @@ from tiltwise.plans import (
     features,
     files,
     logged,
+    own_scores,
     saved_models,
     signals,
     studies,
@@ -30,7 +31,7 @@ from tiltwise.streaming import samples as sample_streams
 
 _JOB_MODULES = (
     *(files, signals, features, exploration, detectors, experiments, curves, diagnostics, studies),
-    *(uploads, saved_models, logged, file_streams, sample_streams, prediction_streams),
+    *(own_scores, uploads, saved_models, logged, file_streams, sample_streams, prediction_streams),
 )
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
 

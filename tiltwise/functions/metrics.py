@@ -3,10 +3,18 @@
 A fall is the positive class. A ratio with a zero denominator is 0.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tiltwise.functions.scalars import double, ratio
 
 COUNTS = ("tp", "fp", "fn", "tn")
 
+# A name in ``METRICS``, or a caller's function of the four counts as doubles. Higher is better.
+Metric = str | Callable[[Column, Column, Column, Column], Column]
+
 
 def fbeta(beta: float) -> str:
     """The F-score that values recall ``beta`` times as much as precision."""
@@ -34,3 +42,22 @@ REPORT_METRICS = ("accuracy", "precision", "recall", "f1", "f2", "f4", "mcc")
 
 def metric_columns(*names: str) -> list[str]:
     return [f"{METRICS[name]} AS {name}" for name in names]
+
+
+def metric_name(metric: Metric) -> str:
+    """A function goes by its own name, and one that has none by 'score'."""
+    name = metric if isinstance(metric, str) else getattr(metric, "__name__", "")
+    return name if name.isidentifier() else "score"
+
+
+def metric_column(metric: Metric) -> Column:
+    """Where a caller's function gives null or NaN, the score is 0."""
+    if isinstance(metric, str):
+        return F.expr(METRICS[metric]).alias(metric)
+    score = metric(*(F.col(count).cast("double") for count in COUNTS)).cast("double")
+    return F.nanvl(F.zeroifnull(score), F.lit(0.0)).alias(metric_name(metric))
+
+
+def share(part: Column, whole: Column) -> Column:
+    """A quotient for a caller's metric that is 0, and no error, where ``whole`` is 0."""
+    return F.zeroifnull(F.try_divide(part, whole))

@@ -20,6 +20,10 @@ from tiltwise.session import broadcast_if_small, small_table
 FINAL = -1
 _NO_FOLD = -2
 
+TALLY_COLUMNS = (
+    "candidate int, fold int, row_fold int, held_out boolean, label int, prediction int, n bigint"
+)
+
 
 class MissingClassError(ValueError):
     """A detector cannot be trained without both falls and other movements."""
@@ -183,7 +187,7 @@ class Fitted(ABC):
     def tally(self, rows: DataFrame, held_out_only: bool = False) -> DataFrame:
         """The hard outcomes of ``predict``, in rows that each stand for ``n`` equal ones."""
         counts = self._tally(use_all_cores(model_rows(rows, self.training.features)), held_out_only)
-        return counts.select("candidate", "fold", "held_out", "label", "prediction", "n")
+        return counts["candidate", "fold", "row_fold", "held_out", "label", "prediction", "n"]
 
     def _tally(self, rows: DataFrame, held_out_only: bool) -> DataFrame:
         """Families that apply hundreds of models to a row count inside their tasks instead."""

@@ -167,8 +167,7 @@ class FittedMargins(Fitted):
             warnings.warn(message, LandmarkLimitWarning)
 
     def kernel_fits(self) -> DataFrame:
-        """For each radial fit: its ``n_landmarks``, its ``gain_left``, and whether that ``is_short``
-        of the detector's bound."""
+        """Each radial fit's ``n_landmarks``, ``gain_left``, and if it ``is_short`` of its bound."""
         columns = "candidate int, fold int, n_landmarks int, gain_left double, is_short boolean"
         return small_table(self.training.rows.sparkSession, self._kernel_fits(), columns)
 

@@ -11,7 +11,7 @@ Sample = tuple[int, float, np.ndarray]
 
 
 def draw(x: np.ndarray, weights: np.ndarray, lots: np.ndarray, n: int, floor: float) -> Sample:
-    """Up to ``n`` rows whose weight, divided by their lot from 0 to 1, is largest and over ``floor``.
+    """Up to ``n`` rows whose weight, divided by a lot from 0 to 1, is largest and over ``floor``.
 
     A floor near the final threshold lets each task pass on little more than its share.
     """

@@ -81,7 +81,7 @@ class RadialDescent(Descent):
         self.restart(other.weights, _WARM_WIDTH)
 
     def start_between(self, one: "RadialDescent", other: "RadialDescent", share: float) -> None:
-        """Start so far along from one fit to another. Their common landmarks need no new verdict."""
+        """Start so far along from one fit to another. Their landmarks need no new verdict."""
         self.start_from(one)
         self.gain_left, self._is_judged = max(one.gain_left, other.gain_left), True
         self.restart(one.weights + share * (other.weights - one.weights), _WARM_WIDTH / 2)
@@ -105,7 +105,7 @@ class RadialDescent(Descent):
         return np.append(totals, sums), *samples
 
     def finish(self, total: tuple) -> tuple:
-        """Findings and sample volumes; a direction if the step needs one; a verdict if one is due."""
+        """Findings and sample volumes; a direction if the step needs one; a verdict if due."""
         sums, bending, pressing = total
         (loss, smoothed, gap), sums = sums[:3], sums[3:].reshape(-1, self.basis.size)
         point, norm = self.path[-1], self.basis.norm()

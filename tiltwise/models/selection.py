@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltwise.functions.metrics import Metric
 from tiltwise.models.base import FINAL, Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.stored import store_detector
 from tiltwise.operators.calibration import calibrate, fit_sigmoids
@@ -49,7 +50,7 @@ def cross_validation_fits(detectors: Sequence[Detector], folds: Iterable[int]) -
 
 
 def score_folds(
-    fitted: Fitted, with_train: bool = True, metric: str = "f2", rows: DataFrame | None = None
+    fitted: Fitted, with_train: bool = True, metric: Metric = "f2", rows: DataFrame | None = None
 ) -> DataFrame:
     """Confusion counts and ``metric`` per candidate, fold and split ('train' or 'validation').
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.functions.metrics import COUNTS, METRICS, REPORT_METRICS, metric_columns
+from tiltwise.functions.metrics import COUNTS, METRICS, REPORT_METRICS, Metric, metric_column
 from tiltwise.functions.scalars import ratio
 
 # True label and prediction of each cell of the confusion matrix.
@@ -39,12 +39,12 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def classification_report(
     predictions: DataFrame,
     keys: Sequence[str],
-    metrics: Sequence[str] = REPORT_METRICS,
+    metrics: Sequence[Metric] = REPORT_METRICS,
     copies: str = "1",
 ) -> DataFrame:
-    """The confusion counts and the named metrics per group."""
+    """The confusion counts and the given metrics per group."""
     counts = confusion_counts(predictions, keys, copies)
-    return counts.selectExpr(*keys, *COUNTS, *metric_columns(*metrics))
+    return counts.select(*keys, *COUNTS, *map(metric_column, metrics))
 
 
 def fold_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,13 +66,15 @@ def summarize_folds(scores: DataFrame, keys: Sequence[str], score: str = "f2") -
     return summary.selectExpr("*", f"{mean} - {std} AS lower", f"{mean} + {std} AS upper")
 
 
-def mean_by_split(scores: DataFrame, keys: Sequence[str], **splits: str) -> DataFrame:
-    """The mean ``f2`` per group, with a column for each split that ``splits`` gives a name to.
+def mean_by_split(
+    scores: DataFrame, keys: Sequence[str], score: str = "f2", **splits: str
+) -> DataFrame:
+    """The mean ``score`` per group, with a column for each split that ``splits`` gives a name to.
 
     Means are rounded, so that those which ``best_first`` takes as tied also show as equal.
     """
     means = (
-        f"round(avg(f2) FILTER (WHERE split = '{split}'), {SCORE_DECIMALS}) AS {name}"
+        f"round(avg({score}) FILTER (WHERE split = '{split}'), {SCORE_DECIMALS}) AS {name}"
         for name, split in splits.items()
     )
     return scores.groupBy(*keys).agg(*map(F.expr, means))

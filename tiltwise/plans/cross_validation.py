@@ -56,7 +56,8 @@ def cross_validate(training: TrainingSet, grid: Grid, workspace: Workspace) -> D
         fitted = training.fit(cross_validation_fits(grid.detectors, range(grid.folds.k)))
         if any(map(is_radial, grid.detectors)):
             workspace.write("kernel_fits", fitted.kernel_fits().coalesce(1))
-        return workspace.write("fold_scores", score_folds(fitted, grid.with_train_scores))
+        scores = score_folds(fitted, grid.with_train_scores, grid.metric)
+        return workspace.write("fold_scores", scores)
 
     def write_members() -> DataFrame:
         members = training.rows.select("recording_id", "file_name", "label", "fold")

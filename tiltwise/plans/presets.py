@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 
+from tiltwise.functions.metrics import Metric
 from tiltwise.models.base import Detector
 from tiltwise.models.forest import RandomForest
 from tiltwise.models.knn import NearestNeighbours
@@ -12,7 +13,7 @@ from tiltwise.schema import FEATURES, FEATURES_WITH_IDS
 
 @dataclass(frozen=True)
 class Grid:
-    """Detectors to cross-validate on shared folds.
+    """Detectors to cross-validate on shared folds, and the ``metric`` to judge them by.
 
     ``settings`` names the detector attributes that results show. ``sweeps`` holds the detectors
     in one or more runs; candidates are numbered from 1 across them, and the setting ``step``
@@ -24,6 +25,7 @@ class Grid:
     folds: Folds
     features: tuple[str, ...] = FEATURES
     with_train_scores: bool = True
+    metric: Metric = "f2"
 
     @property
     def detectors(self) -> list[Detector]:

@@ -1,4 +1,4 @@
-"""Classifying newly uploaded recording files with stored detectors."""
+"""Newly uploaded recording files: classifying them, and watching whether they have drifted."""
 
 from functools import partial
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiltwise.models.base import Fit, TrainingSet
 from tiltwise.models.stored import score_stored, store_detector
+from tiltwise.operators.drift import feature_drift
 from tiltwise.operators.features import IS_COMPLETE, file_features
-from tiltwise.plans.files import last_changes, store_file_features, with_content
+from tiltwise.plans.files import last_changes, store_file_features, training_files, with_content
 from tiltwise.plans.inputs import Design
 from tiltwise.plans.presets import STANDARD_DETECTORS
+from tiltwise.schema import FEATURES
 from tiltwise.session import checkpoint, in_parallel, union_all
 from tiltwise.sources.recording_files import rejected_files
 from tiltwise.sources.tables import read_recording_files, read_table
@@ -31,6 +33,20 @@ def classify_uploaded_files(
     return classify_uploads(read_table(spark, data_dir, "file_changes"), workspace)
 
 
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features of the uploads are no longer distributed like the training recordings'.
+
+    Drift in many is a sign that the detectors need retraining. The training side is the folder as
+    it was before any change. Bad files on either side are left out.
+    """
+    known = file_features(training_files(read_recording_files(spark, data_dir)))
+    uploads = _latest_uploads(read_table(spark, data_dir, "file_changes"))
+    drift = feature_drift(*(side.where("status = 'ok'") for side in (known, uploads)), FEATURES)
+    return drift.withColumnsRenamed(
+        dict(n_old="n_train", n_new="n_uploads", mean_old="train_mean", mean_new="upload_mean")
+    )
+
+
 def train_detectors(files: DataFrame, workspace: Workspace) -> None:
     """Fit each family's standard detector on the training subjects' files, and store it."""
     design = Design.from_files(store_file_features(files, workspace))
@@ -45,8 +61,7 @@ def train_detectors(files: DataFrame, workspace: Workspace) -> None:
 
 def classify_uploads(changes: DataFrame, workspace: Workspace) -> DataFrame:
     """A row for each stored detector and each file whose last change is a good upload."""
-    uploads = with_content(last_changes(changes).where("NOT is_deleted"), changes)
-    judged = checkpoint(file_features(uploads))
+    judged = checkpoint(_latest_uploads(changes))
     workspace.write("upload_quarantine", rejected_files(judged))
     good, keys = judged.where("status = 'ok'"), ["file_name", "change_id"]
 
@@ -60,3 +75,8 @@ def classify_uploads(changes: DataFrame, workspace: Workspace) -> DataFrame:
 
     steps = [partial(classify, family) for family in STANDARD_DETECTORS]
     return workspace.write("predictions", union_all(in_parallel(workspace.spark, steps)))
+
+
+def _latest_uploads(changes: DataFrame) -> DataFrame:
+    """Verdict and features of each file whose last change is an upload."""
+    return file_features(with_content(last_changes(changes).where("NOT is_deleted"), changes))
