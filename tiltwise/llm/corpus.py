@@ -40,7 +40,7 @@ def arrow_schema(columns: str) -> pa.Schema:
 def slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds under ``n_bytes`` of ``text`` beyond its first."""
+    """Cut batches between rows, so that each has under ``n_bytes`` of ``text`` past its first."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
         starts = np.unique(np.cumsum(sizes) // n_bytes, return_index=True)[1]

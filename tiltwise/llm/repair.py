@@ -82,7 +82,7 @@ class Grammar:
         return self.n_terminals, *map(_packed, (self.rules.ravel(), self.lengths, self.symbols))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``. Only rules that reach into the range are opened."""
+        """The ids from ``start`` up to ``stop``. Only rules that reach them are opened."""
         if not 0 <= start <= stop <= self._offsets[-1]:
             raise IndexError(f"Ids {start} to {stop} are not among these {self._offsets[-1]}.")
         first = np.searchsorted(self._offsets, start, "right") - 1
