@@ -1,12 +1,18 @@
+import hashlib
+from collections import defaultdict
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, load_table
 from tests.llm.corpora import documents
 from tiltwise.llm import queries
 from tiltwise.llm.bloom import BloomFilter
 from tiltwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, possibly_repeated
 from tiltwise.llm.queries_sql import EXACT_DUPLICATE_GROUPS_SQL
+from tiltwise.llm.removal import apply_verdicts, row_hash, split_suspects
+from tiltwise.sources.workspace import Workspace
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):
@@ -46,3 +52,26 @@ def test_a_text_that_fills_the_corpus_is_spread_over_the_tasks(spark, many_parti
     rows = frame(exact_duplicates(docs).selectExpr("*", "spark_partition_id() AS task"))
     assert (set(rows.keep_id), set(rows.group_size), rows.kept.sum()) == ({19_999}, {20_000}, 1)
     assert rows.task.value_counts().max() < 5_000
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_kept_texts_stay_out_of_the_shuffle_however_small_a_filter_is(spark, tmp_path, from_files):
+    docs = spark.range(0, 12_000, 1, 24).selectExpr("id AS doc_id", "string(id * 7) AS text")
+    if from_files:
+        docs = Workspace(spark, tmp_path).write("docs", docs)
+    verdicts = docs.where("doc_id % 12 = 0").select("doc_id", row_hash(), F.expr("false AS stays"))
+    suspects, others = split_suspects(docs, verdicts.select("row_hash"), max_filter_bytes=512)
+    assert 1000 <= suspects.count() < 1300 and suspects.count() + others.count() == 12_000
+    kept = frame(apply_verdicts(docs, verdicts, max_filter_bytes=512), "doc_id")
+    assert kept.values.tolist() == [[i, str(i * 7)] for i in range(12_000) if i % 12]
+
+
+def test_the_job_equals_a_plain_grouping_of_the_texts(spark, small_dir):
+    groups = defaultdict(list)
+    for row in load_table(small_dir, "documents").to_pylist():
+        groups[row["text"].encode().lower()].append(row["doc_id"])
+    assert sorted(queries.exact_duplicate_groups(spark, small_dir).collect()) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )

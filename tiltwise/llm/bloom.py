@@ -24,6 +24,16 @@ def words_for(n_hashes: int) -> int:
     return max(_PAGE_WORDS, 1 << (n_hashes // _HASHES_PER_WORD).bit_length())
 
 
+def most_words(max_bytes: int) -> int:
+    """The power of two of words that a filter of at most ``max_bytes`` may have."""
+    return max(_PAGE_WORDS, 1 << (max_bytes // 16).bit_length())
+
+
+def filters_needed(n_hashes: int, max_bytes: int) -> int:
+    """Among how many filters so many hashes must be shared out for none to be overfull."""
+    return n_hashes // (_HASHES_PER_WORD * most_words(max_bytes)) + 1
+
+
 def word_of(key: str, n_words: int) -> Column:
     return F.shiftrightunsigned(key, 16) % n_words
 
@@ -53,7 +63,7 @@ class BloomFilter:
     @classmethod
     def of_words(cls, words: DataFrame, n_words: int, max_bytes: int) -> "BloomFilter":
         """Fold rows of ``word`` and ``bits``, from a filter of ``n_words`` or more, into one."""
-        n_words = min(n_words, max(_PAGE_WORDS, 1 << (max_bytes // 16).bit_length()))
+        n_words = min(n_words, most_words(max_bytes))
         page = f"transform(sequence(0, {_PAGE_WORDS - 1}), i -> coalesce(filled[i], 0L))"
         pages = (
             words.groupBy((F.col("word") % n_words).alias("word"))

@@ -4,10 +4,13 @@ A row is known by its ``doc_id`` together with its ``row_hash``, so rows whose i
 repeated are still told apart by their texts.
 """
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltwise.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from tiltwise.llm.bloom import MAX_FILTER_BYTES, BloomFilter, filters_needed
 from tiltwise.llm.corpus import whole_text
 from tiltwise.operators.ordering import first_row
 from tiltwise.session import checkpoint
@@ -23,15 +26,14 @@ def apply_verdicts(
     """``docs``, with all their columns, after verdicts of ``doc_id``, ``row_hash`` and ``stays``.
 
     A row that stays by a verdict does so once; each of its copies must have that verdict. Rows
-    without a verdict are left as they are, and so is a row that stays and has no copies. A Bloom
-    filter keeps nearly all of those out of the join.
+    without a verdict are left as they are, and so is a row that stays and has no copies. Bloom
+    filters keep nearly all of those out of the join.
     """
     verdicts = verdicts.selectExpr("doc_id AS judged_id", "row_hash AS judged_hash", "stays")
     counted = verdicts.groupBy(verdicts.columns).agg(F.count("*").alias("n_copies"))
     verdicts = checkpoint(counted.where("NOT stays OR n_copies > 1").drop("n_copies"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", row_hash())
-    judged = BloomFilter.of_hashes(verdicts, "judged_hash", max_filter_bytes)
-    suspects, others = judged.split(rows, "row_hash")
+    hashes = verdicts.selectExpr("judged_hash AS row_hash")
+    suspects, others = split_suspects(docs, hashes, max_filter_bytes)
     is_same = F.expr("row_hash = judged_hash AND doc_id <=> judged_id")
     left = checkpoint(
         suspects.join(verdicts.hint("merge"), is_same, "left").where("stays IS NOT FALSE")
@@ -40,3 +42,32 @@ def apply_verdicts(
     parts = (others, left.where("stays IS NULL"), winners)
     first, second, third = (part.select("row.*") for part in parts)
     return first.union(second).union(third)
+
+
+def split_suspects(docs: DataFrame, hashes: DataFrame, max_filter_bytes: int) -> list[DataFrame]:
+    """Each whole ``row`` whose ``row_hash`` may be among ``hashes``, and the rest, unshuffled.
+
+    If one filter would be overfull, the files are dealt into groups, each of which is read with a
+    filter of its own hashes. So the share of false suspects does not grow with the corpus.
+    """
+
+    def split(some: DataFrame, own: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = some.select(F.struct("*").alias("row"), "doc_id", row_hash())
+        return BloomFilter.of_hashes(own, "row_hash", max_filter_bytes).split(rows, "row_hash")
+
+    n_groups = filters_needed(hashes.count(), max_filter_bytes)
+    if n_groups == 1:
+        return list(split(docs, hashes))
+    group = F.pmod(F.xxhash64(_origin(docs)), n_groups)
+    placed = docs.select(group.alias("group"), row_hash())
+    placed = checkpoint(placed.join(hashes.hint("merge"), "row_hash", "left_semi").distinct())
+    sides = (split(docs.where(group == i), placed.where(f"`group` = {i}")) for i in range(n_groups))
+    return [reduce(DataFrame.union, side) for side in zip(*sides)]
+
+
+def _origin(docs: DataFrame) -> Column:
+    """A row's file, by which Spark skips the others unread; for rows from elsewhere, their id."""
+    try:
+        return docs.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.col("doc_id")

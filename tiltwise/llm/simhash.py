@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltwise.llm.bloom import MAX_FILTER_BYTES
 from tiltwise.llm.components import connected_components, lowest_connected
 from tiltwise.llm.corpus import measure_texts
 from tiltwise.llm.removal import apply_verdicts, row_hash
@@ -59,14 +60,16 @@ class SimHash:
         rows = self._grouped(docs, ["doc_id"])
         return rows.selectExpr("doc_id", "fingerprint", "winner.doc_id AS component_id")
 
-    def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
+    def drop_near_duplicates(
+        self, docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
+    ) -> DataFrame:
         """Exactly one row, with all its columns, of each component of ``near_duplicates``.
 
         It is the one with the lowest id; among equals a hash of the content decides.
         """
         rows = self._grouped(docs, ["doc_id", row_hash()])
         verdicts = rows.withColumn("stays", F.expr("row_hash = winner.row_hash"))
-        return apply_verdicts(docs, verdicts.where("group_size > 1 OR NOT stays"))
+        return apply_verdicts(docs, verdicts.where("group_size > 1 OR NOT stays"), max_filter_bytes)
 
     def fingerprint(self, text: bytes) -> int:
         """The bits set in over half of the shingles' XXH64 hashes, as a signed 64-bit number.
