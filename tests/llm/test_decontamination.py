@@ -68,6 +68,13 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
         assert all((row.changed_slots == 0) == (item in texts[row.doc_id]) for row in found)
 
 
+def test_an_item_ends_a_very_long_text_and_the_highest_id_wins_a_tie(spark):
+    items = ["what is the capital of Peru", "who is the author of Emma"]
+    docs = documents(spark, [f"{prose(1, 500)} " * 600 + " and ".join(items)])
+    (row,) = Decontaminator().contamination(docs, benchmark(spark, *items)).collect()
+    assert (row.n_items, row.item_id, row.coverage) == (2, 1, 1)
+
+
 def test_items_too_short_to_look_for_are_reported(spark):
     items = benchmark(spark, "Why not?", ITEMS[2], None)
     assert sorted(Decontaminator().unsearchable_items(items).collect()) == [(0, 2), (2, 0)]

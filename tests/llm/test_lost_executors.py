@@ -19,6 +19,9 @@ JOBS = (
     queries.document_languages,
     queries.exact_duplicate_groups,
     queries.packed_sequences,
+    queries.token_files,
+    queries.spelling_variants,
+    queries.periodic_runs,
 )
 
 
@@ -47,7 +50,7 @@ def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
 @pytest.mark.parametrize("job", JOBS)
 def test_results_survive_a_loss_after_every_checkpoint(spark, small_dir, monkeypatch, job):
     undisturbed = job(spark, small_dir)
-    keys = [name for name in ("doc_id", "piece") if name in undisturbed.columns]
+    keys = [name for name in ("doc_id", "piece", "word") if name in undisturbed.columns]
     expected, checkpoint = frame(undisturbed, *keys), type(undisturbed).checkpoint
 
     def checkpoint_and_lose(rows):

@@ -3,6 +3,7 @@ import os
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -65,6 +66,30 @@ def test_bins_hold_every_piece_and_never_overflow(histogram):
     assert packed == histogram
 
 
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_bins_equal_those_filled_piece_by_piece(lengths):
+    left, expected = sorted(lengths), []
+    while left:
+        own = []
+        while fitting := [length for length in left if length + sum(own) <= 30]:
+            own.append(left.pop(left.index(fitting[-1])))
+        while len(own) > 1:
+            gap = range(min(own) + 1, 31 - sum(own) + min(own))
+            if not (pairs := [pair for pair in combinations(left, 2) if sum(pair) in gap]):
+                break
+            pair = max(pairs, key=lambda pair: (sum(pair), pair[0]))
+            left = sorted((Counter([*left, min(own)]) - Counter(pair)).elements())
+            own = [*sorted(own)[1:], *pair]
+        expected.append(sorted(own))
+    bins = best_two_fit(np.bincount(np.array(lengths, int), minlength=31))
+    assert [sorted(contents.elements()) for contents, n in bins for _ in range(n)] == expected
+
+
+def test_no_pieces_give_no_sequences(spark):
+    pieces = cut_pieces(documents(spark, []), tokenizer_path(), capacity=64, end_id=1)
+    assert assemble_sequences(pack(pieces, 64)).collect() == []
+
+
 def test_the_job_places_every_piece_without_gaps_in_nearly_the_fewest_sequences(spark, small_dir):
     expected = []
     for row in frame(load_table(small_dir, "documents"), "doc_id").itertuples():

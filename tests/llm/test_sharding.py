@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import frame, load_table
+from tests.llm.corpora import no_documents
 from tiltwise.llm import queries
 from tiltwise.llm.sharding import files_within, hilbert_index, hilbert_shards, write_shards
 from tiltwise.sources.workspace import Workspace
@@ -72,3 +73,21 @@ def test_a_range_of_either_skewed_dimension_skips_most_files(spark, tmp_path):
         wanted = f"{name} BETWEEN {low} AND {high}"
         assert len(files) == 4
         assert spark.read.parquet(*files).where(wanted).count() == docs.where(wanted).count()
+
+
+def test_shards_equal_runs_of_a_recursively_drawn_curve(spark):
+    curve = [(0, 0)]
+    for side in (1, 2, 4):
+        upper = [(x + shift, y + side) for shift in (0, side) for x, y in curve]
+        last = [(2 * side - 1 - y, side - 1 - x) for x, y in curve]
+        curve = [*((y, x) for x, y in curve), *upper, *last]
+    docs = spark.range(64).selectExpr("id doc_id", "'' text", "exp(id div 8) x", "string(id % 8) y")
+    rows = frame(hilbert_shards(docs, ["x", "y"], 4), "shard", "slot")
+    assert rows.doc_id.tolist() == [8 * x + y for x, y in curve]
+    assert [*zip(rows.shard, rows.slot)] == [divmod(place, 16) for place in range(64)]
+
+
+def test_no_rows_give_empty_shards_and_an_empty_manifest(spark, tmp_path):
+    workspace, shards = Workspace(spark, tmp_path), hilbert_shards(no_documents(spark), ["lang"], 3)
+    assert write_shards(shards, ["lang"], workspace).isEmpty()
+    assert workspace.read("manifest").isEmpty()

@@ -103,7 +103,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row for each ``sequence_id`` of packed pieces: ``doc_ids``, ``offsets`` and all ``ids``."""
+    """A row for each ``sequence_id`` of packed pieces: ``doc_ids``, ``offsets`` and all ``ids``.
+
+    No pieces give no rows.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

@@ -93,7 +93,10 @@ def hilbert_shards(
 
 
 def write_shards(shards: DataFrame, dimensions: Sequence[str], workspace: Workspace) -> DataFrame:
-    """Store ``shards``, a folder for each, and a ``manifest`` of every file's range of values."""
+    """Store ``shards``, a folder for each, and a ``manifest`` of every file's range of values.
+
+    No rows give two empty tables.
+    """
     stored = workspace.write("shards", shards, partition_by=["shard"])
     manifest = stored.select(
         F.input_file_name().alias("file"), "shard", F.struct(*dimensions).alias("values")
