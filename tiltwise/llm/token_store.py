@@ -12,7 +12,6 @@ ids is thus found without reading other parts, and decoded without expanding the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from tiltwise.llm.corpus import arrow_schema, slices, whole_text
 from tiltwise.llm.repair import Grammar
 from tiltwise.llm.text import run_offsets
-from tiltwise.llm.tokenization import TextEncoder
+from tiltwise.llm.tokenization import shared_encoder
 from tiltwise.operators.ordering import SlicedGroups
 from tiltwise.session import broadcast_if_small
 from tiltwise.sources.workspace import Workspace
@@ -39,7 +38,7 @@ _STRETCHES = "start bigint, ids binary"
 
 @dataclass(frozen=True)
 class TokenStore:
-    """Readers give ``ids`` as little-endian unsigned 32-bit numbers, and their ``start`` among all."""
+    """Readers give ``ids`` as little-endian unsigned 32-bit numbers, with their ``start``."""
 
     shards: DataFrame
     parts: DataFrame
@@ -63,17 +62,15 @@ class TokenStore:
         come first. Rows with a repeated id are all stored, in the order of a hash of their texts.
         Other columns are ignored; no rows give an empty store.
         """
-        tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-        schema = arrow_schema(_SHARDS)
+        encode, schema = shared_encoder(docs.sparkSession, tokenizer_path), arrow_schema(_SHARDS)
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, offset, encoder = TaskContext.get().partitionId(), 0, None
+            part, offset = TaskContext.get().partitionId(), 0
             for batch in slices(batches, shard_bytes):
-                encoder = encoder or TextEncoder(tokenizer.value)
-                ids, lengths = encoder.encode(batch["text"])
+                ids, lengths = encode(batch["text"])
                 ids, lengths = np.insert(ids, lengths.cumsum(), end_id), lengths + 1
-                grammar = Grammar.of(ids, lengths.cumsum(), min_count)
-                row = (part, offset, len(ids), batch["doc_id"].to_pylist(), lengths, *grammar.pack())
+                packed = Grammar.of(ids, lengths.cumsum(), min_count).pack()
+                row = (part, offset, len(ids), batch["doc_id"].to_pylist(), lengths, *packed)
                 yield pa.record_batch([[value] for value in row], schema=schema)
                 offset += len(ids)
 
@@ -81,7 +78,7 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         shards = folder.write("shards", ordered.mapInArrow(compress, _SHARDS))
-        sizes = shards.groupBy("part").agg(F.sum("n_ids").alias("part_ids"), F.lit(0).alias("store"))
+        sizes = shards.groupBy("part").agg(F.expr("sum(n_ids) AS part_ids"), F.expr("0 AS store"))
         ends = SlicedGroups.of(sizes, ["store"], "part").scan({"part_end": "part_ids"}).rows
         parts = ends.selectExpr("part", "part_end - part_ids AS part_start", "part_ids")
         return cls(shards, folder.write("parts", parts.withColumn("shards", _version(folder))))

@@ -2,11 +2,14 @@
 
 import re
 import string
+from collections.abc import Callable
 from itertools import chain, repeat
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tiltwise.llm.text import Words, in_passages, run_offsets, run_positions
@@ -113,6 +116,18 @@ class TextEncoder:
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable:
+    """``TextEncoder.encode`` for tasks. A worker's encoder and its cache outlive the task."""
+    shared = spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text("utf-8")})
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["json"])
+        return shared.value["encoder"].encode(texts)
+
+    return encode
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy()
 
