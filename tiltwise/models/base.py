@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +43,16 @@ class Detector(ABC):
 class Fit:
     """A detector to train on all rows but those of the folds in ``held_out``.
 
-    ``candidate`` and ``fold`` mark its predictions; by default only ``fold`` is held out.
+    ``candidate`` and ``fold`` mark its predictions; by default only ``fold`` is held out. A margin
+    detector may ``start`` from a model of like rows, and ``keeps_start`` if the rows were the same.
     """
 
     detector: Detector
     candidate: int = 1
     fold: int = FINAL
     held_out: frozenset[int] = frozenset()
+    start: Any = field(default=None, compare=False, repr=False)
+    keeps_start: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "held_out", frozenset(self.held_out or [self.fold]))

@@ -35,6 +35,13 @@ class Basis:
         landmarks = np.vstack([self.landmarks, self.scaler.apply(x)], dtype=np.float32)
         return replace(self, landmarks=landmarks)
 
+    def with_scaler(self, scaler: Scaler) -> "Basis":
+        """This basis for another fit's rows, around the same landmarks if it has any."""
+        if self.landmarks is None:
+            return Basis(scaler)
+        rows = self.landmarks * self.scaler.scale + self.scaler.center
+        return Basis(scaler, scaler.apply(rows).astype(np.float32), self.gamma)
+
     def norm(self) -> np.ndarray:
         """The matrix of a margin function's squared norm, in which the intercept plays no part."""
         norm = np.zeros((self.size, self.size))

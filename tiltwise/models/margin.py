@@ -20,7 +20,7 @@ from tiltwise.functions.scalars import sigmoid
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import HINGE, LOGISTIC, Loss
-from tiltwise.models.newton import Descent
+from tiltwise.models.newton import WARM_WIDTH, Descent
 from tiltwise.models.passes import TrainingPasses
 from tiltwise.models.paths import descend_along_paths
 from tiltwise.models.quadratic import minimize_quadratic
@@ -144,14 +144,17 @@ class FittedMargins(Fitted):
         self._sharing = _group_by_basis(training, self.fits)
         models, descents = {}, {}
         for index, basis in self._sharing:
-            detector, held_out = self.fits[index].detector, self.fits[index].held_out
-            if not training.has_both_classes(held_out):
+            fit = self.fits[index]
+            detector, held_out = fit.detector, fit.held_out
+            if fit.keeps_start:
+                models[index] = fit.start
+            elif not training.has_both_classes(held_out):
                 models[index] = _constant_model(basis, is_fall=training.count(held_out, 1) > 0)
             elif isinstance(detector, Adaline):
                 classes = (training.moments(held_out, label) for label in (0, 1))
                 models[index] = fit_adaline(detector, basis, *classes)
             else:
-                descents[index] = _descent(detector, basis, held_out, training.count(held_out))
+                descents[index] = _descent(fit, basis, training.count(held_out))
         if descents:
             with TrainingPasses(training, len(descents)) as passes:
                 descend_along_paths(passes, list(descents.values()))
@@ -214,11 +217,17 @@ def _constant_model(basis: Basis, is_fall: bool) -> MarginModel:
     return MarginModel(basis, np.append(np.zeros(basis.size - 1), intercept), 0.0)
 
 
-def _descent(detector: Logistic | Svm, basis: Basis, held_out: frozenset, n_rows: int) -> Descent:
-    settings = (basis, held_out, detector.loss, detector.penalty, detector.c, detector.fall_weight)
+def _descent(fit: Fit, basis: Basis, n_rows: int) -> Descent:
+    own = fit.detector
+    settings = (basis, fit.held_out, own.loss, own.penalty, own.c, own.fall_weight)
     if basis.landmarks is None:
-        return Descent(*settings)
-    return RadialDescent(*settings, n_rows, detector.n_landmarks, detector.max_gain_left)
+        descent = Descent(*settings)
+    else:
+        descent = RadialDescent(*settings, n_rows, own.n_landmarks, own.max_gain_left)
+    # A model of a single class has no objective, and is no place to start from.
+    if fit.start and fit.start.objective:
+        descent.restart(fit.start.weights, WARM_WIDTH)
+    return descent
 
 
 def is_radial(detector: Detector) -> bool:
@@ -235,7 +244,7 @@ def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, B
     members = {}
     for index, fit in enumerate(fits):
         gamma = getattr(fit.detector, "gamma", None)
-        n_landmarks = _n_first_landmarks(fit.detector)
+        n_landmarks = 0 if fit.start else _n_first_landmarks(fit.detector)
         members.setdefault((fit.held_out, n_landmarks), {}).setdefault(gamma, []).append(index)
     most_landmarks = max(n_landmarks for _, n_landmarks in members)
     draws = training.draw(most_landmarks, {fit.held_out for fit in fits}) if most_landmarks else {}
@@ -245,7 +254,8 @@ def _group_by_basis(training: TrainingSet, fits: list[Fit]) -> list[tuple[int, B
         landmarks = scaler.apply(draws[held_out][:n_landmarks]) if n_landmarks else None
         for gamma, indexes in by_gamma.items():
             basis = Basis(scaler, landmarks, gamma)
-            grouped += [(index, basis) for index in indexes]
+            starts = ((index, fits[index].start) for index in indexes)
+            grouped += [(i, own.basis.with_scaler(scaler) if own else basis) for i, own in starts]
     return sorted(grouped, key=lambda member: sorted(fits[member[0]].held_out))
 
 

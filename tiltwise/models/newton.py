@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 MAX_PASSES = 500
 
-_WIDTH_SHRINK = 0.2
+WARM_WIDTH, _WIDTH_SHRINK = 0.1, 0.2
 
 # Early hinge steps may overshoot by this factor; insisting on descent doubles the passes.
 _OVERSHOOT = 2.0

@@ -17,10 +17,11 @@ import numpy as np
 
 from tiltwise.models import priority
 from tiltwise.models.basis import Expansion
-from tiltwise.models.newton import Descent, Findings
+from tiltwise.models.newton import WARM_WIDTH, Descent, Findings
 from tiltwise.models.passes import Block, mixed
 
-_WARM_WIDTH, _GROWN_WIDTH = 0.04, 0.1
+# The smoothing with which a fit starts from its neighbour in a sweep.
+_SWEEP_WIDTH = 0.04
 # New landmarks are judged as soon as the fit is this close to the minimum that they allow.
 _ROUGH_TOLERANCE = 0.03
 # A fit ends this many times closer to that minimum than the minimum is to the exact one.
@@ -78,13 +79,13 @@ class RadialDescent(Descent):
         self.basis = replace(other.basis, gamma=self.basis.gamma)
         self.max_landmarks, self._volumes = len(other.basis.landmarks), other._volumes
         self.gain_left, self._has_grown = other.gain_left, False
-        self.restart(other.weights, _WARM_WIDTH)
+        self.restart(other.weights, _SWEEP_WIDTH)
 
     def start_between(self, one: "RadialDescent", other: "RadialDescent", share: float) -> None:
         """Start so far along from one fit to another. Their landmarks need no new verdict."""
         self.start_from(one)
         self.gain_left, self._is_judged = max(one.gain_left, other.gain_left), True
-        self.restart(one.weights + share * (other.weights - one.weights), _WARM_WIDTH / 2)
+        self.restart(one.weights + share * (other.weights - one.weights), _SWEEP_WIDTH / 2)
 
     def summarize(self, block: Block, rows: Expansion) -> tuple:
         """Totals, gradient and products, the first of them with the intercept; then the samples."""
@@ -141,7 +142,7 @@ class RadialDescent(Descent):
             self._has_grown = len(new) > 0
             if self._has_grown:
                 self.basis = self.basis.with_landmarks(new)
-                self.restart(np.insert(self.path[-1], -1, np.zeros(len(new))), _GROWN_WIDTH)
+                self.restart(np.insert(self.path[-1], -1, np.zeros(len(new))), WARM_WIDTH)
                 return
         super().advance(findings)
 

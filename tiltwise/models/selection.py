@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiltwise.functions.metrics import Metric
 from tiltwise.models.base import FINAL, Detector, Fit, Fitted, TrainingSet
+from tiltwise.models.margin import MarginModel
 from tiltwise.models.stored import store_detector
 from tiltwise.operators.calibration import calibrate, fit_sigmoids
 from tiltwise.operators.evaluation import classification_report
@@ -76,10 +77,18 @@ class CalibratedDetector:
 
     Each sigmoid is fitted on margins from an inner cross-validation among that model's own rows.
     ``dealt`` comes from ``stratified_folds``. The inner folds continue that deal, so they need no
-    further sort, and all inner and outer models are trained in the same passes.
+    further sort, and all inner and outer models are trained in the same passes. If a search has
+    already made the ``fold_models`` of the outer folds, they are kept and the rest start from them.
     """
 
-    def __init__(self, dealt: DataFrame, features: Sequence[str], detector: Detector, k: int = 1):
+    def __init__(
+        self,
+        dealt: DataFrame,
+        features: Sequence[str],
+        detector: Detector,
+        k: int = 1,
+        fold_models: Sequence[MarginModel] = (),
+    ):
         # The pattern of outer and inner folds repeats after this many rows of the deal.
         period = k * CALIBRATION_FOLDS
         self._rows = dealt.withColumn("fold", F.expr(f"int(position % {period})"))
@@ -88,11 +97,11 @@ class CalibratedDetector:
         for outer in [FINAL, *(range(k) if k > 1 else ())]:
             kept = [place for place in range(period) if place % k != outer]
             held_out = frozenset(range(period)).difference(kept)
-            fits.append(Fit(detector, 0, outer, held_out))
-            fits += [
-                Fit(detector, inner + 1, outer, held_out.union(kept[inner::CALIBRATION_FOLDS]))
-                for inner in range(CALIBRATION_FOLDS)
-            ]
+            start = fold_models[outer] if fold_models else None
+            fits.append(Fit(detector, 0, outer, held_out, start, bool(start) and outer != FINAL))
+            for inner in range(CALIBRATION_FOLDS):
+                unseen = held_out.union(kept[inner::CALIBRATION_FOLDS])
+                fits.append(Fit(detector, inner + 1, outer, unseen, start))
         self._fitted = TrainingSet(self._rows, features).require_both_classes().fit(fits)
         unseen = self._fitted.predict(self._rows, held_out_only=True)
         self._unseen = checkpoint(unseen.where(f"candidate = 0 OR row_fold % {k} != fold"))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltwise.models.base import TrainingSet
+from tiltwise.models.base import Fitted, TrainingSet
 from tiltwise.models.margin import MarginDetector, is_radial
 from tiltwise.models.selection import cross_validation_fits, score_folds
 from tiltwise.plans.inputs import Design
@@ -46,18 +46,20 @@ def folded_training_set(design: Design, grid: Grid) -> TrainingSet:
     return training
 
 
-def cross_validate(training: TrainingSet, grid: Grid, workspace: Workspace) -> DataFrame:
-    """Write the tables ``folds`` and ``fold_scores``, and return the latter.
+def cross_validate(
+    training: TrainingSet, grid: Grid, workspace: Workspace
+) -> tuple[DataFrame, Fitted]:
+    """Write the tables ``folds`` and ``fold_scores``; return the latter, and the models.
 
     Radial machines also get ``kernel_fits``, which tells how close each is to the exact one.
     """
 
-    def write_scores() -> DataFrame:
+    def write_scores() -> tuple[DataFrame, Fitted]:
         fitted = training.fit(cross_validation_fits(grid.detectors, range(grid.folds.k)))
         if any(map(is_radial, grid.detectors)):
             workspace.write("kernel_fits", fitted.kernel_fits().coalesce(1))
         scores = score_folds(fitted, grid.with_train_scores, grid.metric)
-        return workspace.write("fold_scores", scores)
+        return workspace.write("fold_scores", scores), fitted
 
     def write_members() -> DataFrame:
         members = training.rows.select("recording_id", "file_name", "label", "fold")
