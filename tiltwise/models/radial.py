@@ -22,18 +22,19 @@ from tiltwise.models.passes import Block, mixed
 
 # The smoothing with which a fit starts from its neighbour in a sweep.
 _SWEEP_WIDTH = 0.04
-# New landmarks are judged as soon as the fit is this close to the minimum that they allow.
+# New landmarks are judged once the fit is this close to the minimum that they allow, or sooner.
 _ROUGH_TOLERANCE = 0.03
 # A fit ends this many times closer to that minimum than the minimum is to the exact one.
 _CLOSER = 5
-# Fewer landmarks than this cost so little that they are held to a tighter bound.
-_CHEAP_LANDMARKS = 512
-# Landmarks at most double, and aim at this many times less than is allowed to be left.
+# A fit with fewer landmarks or rows than this costs so little that it is held to a tighter bound.
+_CHEAP_LANDMARKS, _CHEAP_ROWS = 512, 2048
+# New landmarks aim at so many times less than is allowed to be left. They double at most, unless
+# they are cheap and miss the bound by that factor.
 _SPARE = 20
 
 # Rows with less curvature than this, where the penalty has 1, are sampled without harm to a step.
 _LIGHT_MASS = 0.2
-_BENDING_PER_LANDMARK, _PRESSING_PER_LANDMARK, _LEAST_SAMPLE = 8, 2, 1024
+_BENDING_PER_LANDMARK, _PRESSING_PER_LANDMARK, _LEAST_SAMPLE = 8, 2, 512
 # A step is refined until another direction promises less than this share of its gain.
 _FORCING, _MAX_DIRECTIONS = 0.1, 6
 # After a sampled step has proved good as it was, so many more are taken on trust.
@@ -71,8 +72,10 @@ class RadialDescent(Descent):
 
     @property
     def tolerance(self) -> float:
-        allowed = self.max_gain_left if self._is_judged else 0
-        return max(self.loss.tolerance, max(self.gain_left, allowed) / _CLOSER)
+        if self._has_grown:
+            return max(self.gain_left / _CLOSER, _ROUGH_TOLERANCE)
+        wanted = max(self.gain_left, self._allowed) / _CLOSER
+        return min(max(wanted, self.loss.tolerance), _ROUGH_TOLERANCE)
 
     def start_from(self, other: "RadialDescent") -> None:
         """Keep to the landmarks of a finished fit that is harder to span; start at its weights."""
@@ -122,8 +125,7 @@ class RadialDescent(Descent):
         found = Findings(loss + penalty, smoothed + penalty, gap, made + promised, goal)
 
         direction = verdict = None
-        tolerance = max(self.tolerance, _ROUGH_TOLERANCE * self._has_grown)
-        if found.gain + gap <= tolerance * found.objective:
+        if found.gain + gap <= self.tolerance * found.objective:
             verdict = None if self._is_judged else self._verdict(pressing, norm, found.objective)
         elif bending[1] > _LIGHT_MASS and not (self._n_trusted or self._overshot(found.merit)):
             if promised > max(_FORCING * made, 0) and len(directions) < _MAX_DIRECTIONS:
@@ -142,10 +144,18 @@ class RadialDescent(Descent):
             self._has_grown = len(new) > 0
             if self._has_grown:
                 self.basis = self.basis.with_landmarks(new)
-                self.restart(np.insert(self.path[-1], -1, np.zeros(len(new))), WARM_WIDTH)
+                width = min(max(self.widths[-1], self.gain_left), WARM_WIDTH)
+                self.restart(np.insert(self.path[-1], -1, np.zeros(len(new))), width)
                 return
+            # Only a close call is looked at again when the fit has come nearer to its minimum.
+            self._is_judged = not self._allowed / 2 < self.gain_left <= self._allowed
         super().advance(findings)
 
+    @property
+    def _allowed(self) -> float:
+        cost = min(len(self.basis.landmarks) / _CHEAP_LANDMARKS, 1)
+        return self.max_gain_left * cost * min(self.n_rows / _CHEAP_ROWS, 1)
+
     def _sample_sizes(self) -> tuple[int, int]:
         per_landmark = (_BENDING_PER_LANDMARK, _PRESSING_PER_LANDMARK)
         return tuple(_LEAST_SAMPLE + n * self.basis.size for n in per_landmark)
@@ -166,7 +176,8 @@ class RadialDescent(Descent):
         """The share of the objective that is left to gain, and the rows to make landmarks.
 
         The exact minimum is lower by at most half the squared norm of the dual solution's part
-        outside the landmarks' span. That duality gap is worked out on the sample.
+        outside the landmarks' span. That duality gap is worked out on the sample. The rows that a
+        sampled one stands for are taken to be halfway between independent of it and equal to it.
         """
         x, duals, copies = priority.members(pressing)
         whitening = np.linalg.inv(np.linalg.cholesky(norm[:-1, :-1])).T
@@ -175,15 +186,16 @@ class RadialDescent(Descent):
         useful = duals.clip(-_MARGIN / unspanned, _MARGIN / unspanned) * np.sqrt(copies)
         around = replace(self.basis, landmarks=self.basis.scaler.apply(x))
         missed = Expansion(x).margins(around, np.append(useful, 0)) - spanned @ (useful @ spanned)
-        gain_left = float(np.clip(useful @ missed / (2 * objective), 0, 1))
+        coherence = np.sqrt(np.average(copies, weights=duals**2)) if len(x) else 0
+        gain_left = float(np.clip(coherence * useful @ missed / (2 * objective), 0, 1))
 
         n_landmarks = len(self.basis.landmarks)
-        allowed = self.max_gain_left * min(n_landmarks / _CHEAP_LANDMARKS, 1) ** 2
-        if gain_left <= allowed or n_landmarks >= self.max_landmarks:
+        if gain_left <= self._allowed or n_landmarks >= self.max_landmarks:
             return gain_left, x[:0]
         # Some chance keeps a knot of like rows from taking every place.
         gains = np.abs(duals * copies**0.5 * missed) * (unspanned > _SPANNED)
         order = np.argsort(-gains / np.random.default_rng(n_landmarks).random(len(x)) ** 0.5)
         still_open = np.cumsum(gains[order][::-1])[::-1] / (2 * objective)
-        room = min(self.max_landmarks - n_landmarks, n_landmarks)
-        return gain_left, np.unique(x[order[still_open > allowed / _SPARE][:room]], axis=0)
+        is_far = gain_left > _SPARE * self._allowed and 4 * n_landmarks <= _CHEAP_LANDMARKS
+        room = min(self.max_landmarks, (4 if is_far else 2) * n_landmarks) - n_landmarks
+        return gain_left, np.unique(x[order[still_open > self._allowed / _SPARE][:room]], axis=0)
