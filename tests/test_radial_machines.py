@@ -17,7 +17,9 @@ from tiltwise.models.margin import LandmarkLimitWarning, Svm
 from tiltwise.models.passes import Block
 from tiltwise.models.selection import Folds, cross_validation_fits, log_steps, score_folds
 from tiltwise.operators.moments import Moments
+from tiltwise.plans.curves import svm_landmark_curve
 from tiltwise.plans.inputs import Design
+from tiltwise.sources.workspace import Workspace
 
 
 @pytest.fixture
@@ -99,6 +101,16 @@ def test_steps_from_a_small_sample_are_refined_to_the_same_minimum(spark, monkey
     assert objectives[1] == pytest.approx(objectives[0], rel=0.02)
 
 
+def test_more_landmarks_leave_less_to_gain_and_end_at_the_exact_machine(
+    spark, medium_dir, medium, tmp_path
+):
+    curve = frame(svm_landmark_curve(spark, medium_dir, tmp_path), "n_landmarks", "split")
+    assert curve.gain_left.is_monotonic_decreasing and len(curve) == 14
+    folds = frame(Workspace(spark, tmp_path).read("folds"), "recording_id").fold.to_numpy()
+    exact = brute_force.exact_fold_f2(Svm(0.1, 0.005), *xy(medium.train), folds)
+    np.testing.assert_allclose(curve.mean_f2[-2:], exact.mean(axis=0), atol=0.005)
+
+
 def test_a_task_with_a_small_share_of_the_rows_returns_little_more_than_vectors():
     x = np.random.default_rng(0).normal(size=(3000, 63))
     basis = Basis(Moments.of(x).scaler(), x[:1000], 0.01)

@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tiltwise.plans import (
+    audits,
     curves,
     detectors,
     diagnostics,
@@ -31,7 +32,8 @@ from tiltwise.streaming import samples as sample_streams
 
 _JOB_MODULES = (
     *(files, signals, features, exploration, detectors, experiments, curves, diagnostics, studies),
-    *(own_scores, uploads, saved_models, logged, file_streams, sample_streams, prediction_streams),
+    *(own_scores, audits, uploads, saved_models, logged),
+    *(file_streams, sample_streams, prediction_streams),
 )
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
 

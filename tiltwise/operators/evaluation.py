@@ -1,6 +1,6 @@
 """Confusion counts of hard predictions, and summaries of scores over folds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,12 @@ def classification_report(
     return counts.select(*keys, *COUNTS, *map(metric_column, metrics))
 
 
+def by_scorer(counts: DataFrame, scorers: Mapping[str, Metric]) -> DataFrame:
+    """Each row of confusion counts once for every ``scorer``, with its ``score``."""
+    pairs = (part for name, own in scorers.items() for part in (F.lit(name), metric_column(own)))
+    return counts.select("*", F.explode(F.create_map(*pairs)).alias("scorer", "score"))
+
+
 def fold_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``confusion_counts`` with ``f2``, which is null if a failed fit left nothing to count."""
     counts = confusion_counts(predictions, keys)

@@ -1,12 +1,17 @@
 """Jobs that evaluate the predictions logged by earlier model searches."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltwise.functions.metrics import Metric
 from tiltwise.operators.calibration import fit_sigmoids
 from tiltwise.operators.evaluation import (
     best_first,
+    by_scorer,
     classification_report,
+    confusion_counts,
     confusion_matrix,
     fold_scores,
     mcnemar_tests,
@@ -14,6 +19,7 @@ from tiltwise.operators.evaluation import (
 )
 from tiltwise.operators.ordering import first_row, top_rows
 from tiltwise.operators.roc import IS_SCORED, ThresholdSweep, approximate_auc
+from tiltwise.plans.own_scores import COST_SCORES
 from tiltwise.session import broadcast_if_small, checkpoint
 from tiltwise.sources.tables import read_table
 
@@ -57,6 +63,25 @@ def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_candidates_by_score(
+    spark: SparkSession, data_dir: str, scorers: Mapping[str, Metric] = COST_SCORES
+) -> DataFrame:
+    """Which setting each logged search would have picked by other scores than F2.
+
+    Nothing is trained again. A candidate that never ran, or has a failed fold, cannot win.
+    """
+    counts = confusion_counts(_answers(spark, data_dir).where("split = 'validation'"), FOLD_KEYS)
+    means = (
+        by_scorer(counts, scorers)
+        .groupBy("scorer", "candidate_id")
+        .agg(F.expr("avg(score) AS cv_score"), F.expr("min(tp + fp + fn + tn) AS fewest"))
+        .where("fewest > 0")
+    )
+    eligible = read_table(spark, data_dir, "candidates").join(means, "candidate_id")
+    winners = first_row(eligible, ["search_name", "scorer"], best_first("cv_score", "candidate_id"))
+    return winners.select("search_name", "scorer", "candidate_id", "params", "cv_score")
+
+
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's ROC curve for every validation fold and for the test."""
     return ThresholdSweep(_scores(spark, data_dir).where(_UNSEEN), FOLD_KEYS).curve()

@@ -61,6 +61,22 @@ QUALIFY row_number() OVER (
     PARTITION BY search_name ORDER BY round(mean_f2, 12) DESC, candidate_id) = 1
 """
 
+WINNERS_BY_SCORE_SQL = f"""
+WITH scores AS (
+    SELECT *, unnest(['cost_saved', 'threat']) AS scorer,
+           unnest([(20 * tp + tn) / (20 * (tp + fn) + fp + tn),
+                   tp / greatest(tp + fp + fn, 1)]) AS score
+    FROM (SELECT candidate_id, fold, {CONFUSION_COUNTS_SQL}
+          FROM ({LOGGED_ONCE_SQL}) WHERE split = 'validation' GROUP BY ALL)),
+means AS (
+    SELECT scorer, candidate_id, avg(score) AS cv_score FROM scores
+    GROUP BY ALL HAVING min(tp + fp + fn + tn) > 0)
+SELECT search_name, scorer, candidate_id, params, cv_score
+FROM candidates JOIN means USING (candidate_id)
+QUALIFY row_number() OVER (
+    PARTITION BY search_name, scorer ORDER BY round(cv_score, 12) DESC, candidate_id) = 1
+"""
+
 ROC_CURVES_SQL = f"""
 WITH steps AS (
     SELECT candidate_id, fold, split, score, sum(1 - label) AS others, sum(label) AS falls

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tiltwise.functions.metrics import COUNTS, Metric, metric_column, share
 from tiltwise.models.base import Detector, Fit, Fitted, TrainingSet
 from tiltwise.models.selection import Folds, cross_validation_fits, score_folds
-from tiltwise.operators.evaluation import SCORE_DECIMALS, best_first, classification_report
+from tiltwise.operators.evaluation import (
+    SCORE_DECIMALS,
+    best_first,
+    by_scorer,
+    classification_report,
+)
 from tiltwise.plans.inputs import Design
 from tiltwise.plans.presets import ORDERED_FOLDS, STANDARD_DETECTORS
 from tiltwise.schema import FALL_WEIGHT
@@ -33,11 +38,14 @@ def threat(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
     return share(tp, tp + fp + fn)
 
 
+COST_SCORES = {"cost_saved": cost_saved, "threat": threat}
+
+
 def cost_sensitive_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    scorers: Mapping[str, Metric] | None = None,
+    scorers: Mapping[str, Metric] = COST_SCORES,
 ) -> DataFrame:
     """Choose the detector family and the weight of a fall by each of some scores, and test them.
 
@@ -47,7 +55,6 @@ def cost_sensitive_search(
     settings = list(product(WEIGHING_FAMILIES, (1.0, FALL_WEIGHT)))
     numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
     detectors = [replace(STANDARD_DETECTORS[own], fall_weight=weight) for own, weight in settings]
-    scorers = scorers or {"cost_saved": cost_saved, "threat": threat}
     design, workspace = Design.from_samples(spark, data_dir), Workspace(spark, output_dir)
     results = search_by_scores(design, detectors, scorers, ORDERED_FOLDS, workspace)
     names = small_table(spark, numbered, "candidate int, family string, fall_weight double")
@@ -72,7 +79,7 @@ def search_by_scores(
     training = TrainingSet(folds.assign(design.train)).require_both_classes()
     fits = cross_validation_fits(detectors, range(folds.k))
     counts = _by_family(training, fits, partial(score_folds, with_train=False))
-    scores = _scored(counts.select("candidate", "fold", *COUNTS), scorers)
+    scores = by_scorer(counts.select("candidate", "fold", *COUNTS), scorers)
     means = (
         workspace.write("fold_scores", scores)
         .groupBy(keys)
@@ -111,8 +118,3 @@ def _by_family(
         families.setdefault(fit.detector.fit_many, []).append(fit)
     steps = [partial(training.fit, own) for own in families.values()]
     return union_all(map(apply, in_parallel(training.rows.sparkSession, steps)))
-
-
-def _scored(counts: DataFrame, scorers: Mapping[str, Metric]) -> DataFrame:
-    pairs = (part for name, own in scorers.items() for part in (F.lit(name), metric_column(own)))
-    return counts.select("*", F.explode(F.create_map(*pairs)).alias("scorer", "score"))

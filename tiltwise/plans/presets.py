@@ -170,6 +170,12 @@ CURVES = {
     "svm_linear_cost": Grid(("step", "c"), (parameter_grid(Svm, c=_COSTS),), Folds(5, seed=17)),
 }
 
+LANDMARK_CURVE = Grid(
+    ("n_landmarks",),
+    (tuple(replace(RADIAL_SVM, n_landmarks=2**n, max_gain_left=0) for n in range(3, 10)),),
+    Folds(5, seed=17),
+)
+
 FALL_WEIGHT_CURVE = Grid(
     ("fall_weight",),
     (parameter_grid(Logistic, penalty=["l2"], c=[0.1], fall_weight=[1, 2, 4, 10, 20, 50]),),
