@@ -12,6 +12,8 @@ import numpy as np
 
 # A row's dual value may use up this share of the way to its bound in one step.
 _DUAL_STEP = 0.9
+# A start with no more smoothing than this is taken to have its rows on their final sides.
+SETTLED_WIDTH = 0.02
 
 
 class RowTerms(NamedTuple):
@@ -51,7 +53,7 @@ def _hinge_terms(margins: np.ndarray, widths: Sequence[float]) -> RowTerms:
     shortfalls = 1 - margins
     sizes = np.sqrt(shortfalls**2 + np.square(widths)[:, None])
     signs = shortfalls / sizes
-    dual = np.zeros(margins.shape[1])
+    dual = signs[0] * (1 - widths[0]) * (widths[0] <= SETTLED_WIDTH)
     for sign, size, change in zip(signs, sizes, np.diff(shortfalls, axis=0)):
         estimate = sign + (1 - dual * sign) * change / size
         dual = np.clip(estimate, dual - _DUAL_STEP * (1 + dual), dual + _DUAL_STEP * (1 - dual))

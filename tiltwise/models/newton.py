@@ -107,10 +107,12 @@ class Descent:
             self.done = True
         else:
             # The smoothing narrows once it, and no longer the step, is what holds the fit back.
+            # Its gap falls about as its square, and it narrows no further than is needed.
             narrow = gap > max(gain, allowed / 2)
+            shrink = max((allowed / (4 * gap)) ** 0.5, _WIDTH_SHRINK) if narrow else 1.0
             self._merit = merit
             self.path.append(goal)
-            self.widths.append(self.widths[-1] * (_WIDTH_SHRINK if narrow else 1.0))
+            self.widths.append(self.widths[-1] * shrink)
 
     def _overshot(self, merit: float) -> bool:
         lenient = not self.loss.is_smooth and len(self.path) < _OVERSHOOT_STEPS

@@ -17,11 +17,12 @@ import numpy as np
 
 from tiltwise.models import priority
 from tiltwise.models.basis import Expansion
+from tiltwise.models.losses import SETTLED_WIDTH
 from tiltwise.models.newton import WARM_WIDTH, Descent, Findings
 from tiltwise.models.passes import Block, mixed
 
-# The smoothing with which a fit starts from its neighbour in a sweep.
-_SWEEP_WIDTH = 0.04
+# The smoothing with which a fit goes on after a small change of its settings or landmarks.
+_NEAR_WIDTH = 0.04
 # New landmarks are judged once the fit is this close to the minimum that they allow, or sooner.
 _ROUGH_TOLERANCE = 0.03
 # A fit ends this many times closer to that minimum than the minimum is to the exact one.
@@ -58,7 +59,7 @@ class RadialDescent(Descent):
     def __post_init__(self):
         super().__post_init__()
         self.gain_left, self._has_grown, self._is_judged = 0.0, True, False
-        self._directions, self._n_trusted = [], 0
+        self._directions, self._n_trusted, self._is_blend = [], 0, False
         self._volumes = (self.c * self.n_rows / 2,) * 2
 
     @property
@@ -74,7 +75,8 @@ class RadialDescent(Descent):
     def tolerance(self) -> float:
         if self._has_grown:
             return max(self.gain_left / _CLOSER, _ROUGH_TOLERANCE)
-        wanted = max(self.gain_left, self._allowed) / _CLOSER
+        allowed = self.max_gain_left if self._is_blend else self._allowed
+        wanted = max(self.gain_left, allowed) / _CLOSER
         return min(max(wanted, self.loss.tolerance), _ROUGH_TOLERANCE)
 
     def start_from(self, other: "RadialDescent") -> None:
@@ -82,23 +84,24 @@ class RadialDescent(Descent):
         self.basis = replace(other.basis, gamma=self.basis.gamma)
         self.max_landmarks, self._volumes = len(other.basis.landmarks), other._volumes
         self.gain_left, self._has_grown = other.gain_left, False
-        self.restart(other.weights, _SWEEP_WIDTH)
+        self.restart(other.weights, _NEAR_WIDTH)
 
     def start_between(self, one: "RadialDescent", other: "RadialDescent", share: float) -> None:
         """Start so far along from one fit to another. Their landmarks need no new verdict."""
         self.start_from(one)
-        self.gain_left, self._is_judged = max(one.gain_left, other.gain_left), True
-        self.restart(one.weights + share * (other.weights - one.weights), _SWEEP_WIDTH / 2)
+        self.gain_left = max(one.gain_left, other.gain_left)
+        self._is_judged = self._is_blend = True
+        self.restart(one.weights + share * (other.weights - one.weights), SETTLED_WIDTH)
 
     def summarize(self, block: Block, rows: Expansion) -> tuple:
-        """Totals, gradient and products, the first of them with the intercept; then the samples."""
-        directions = np.vstack([np.eye(1, self.basis.size, self.basis.size - 1), *self._directions])
-        totals, sums = np.zeros(3), np.zeros((1 + len(directions), self.basis.size))
+        """Totals, gradient, summed bending rows and Hessian products; then the two samples."""
+        directions = np.reshape(self._directions, (-1, self.basis.size))
+        totals, sums = np.zeros(3), np.zeros((2 + len(directions), self.basis.size))
         pulls, masses = np.empty((2, len(block.ids)))
         for own, columns in rows.tiles(self.basis):
             own_totals, pulls[own], masses[own] = self._row_terms(columns, block.labels[own])
             totals += own_totals
-            bends = directions[1:] @ columns.T * masses[own]
+            bends = directions @ columns.T * masses[own]
             sums += np.vstack([pulls[own], masses[own], bends]) @ columns
         lots = ((mixed(block.ids, self.basis.size) >> np.uint64(12)) + 0.5) / 2**52
         kinds = zip((masses, pulls), self._sample_sizes(), self._volumes, (_LIGHT_MASS, 0))
@@ -144,7 +147,7 @@ class RadialDescent(Descent):
             self._has_grown = len(new) > 0
             if self._has_grown:
                 self.basis = self.basis.with_landmarks(new)
-                width = min(max(self.widths[-1], self.gain_left), WARM_WIDTH)
+                width = min(max(_NEAR_WIDTH, self.gain_left), WARM_WIDTH)
                 self.restart(np.insert(self.path[-1], -1, np.zeros(len(new))), width)
                 return
             # Only a close call is looked at again when the fit has come nearer to its minimum.
@@ -195,7 +198,7 @@ class RadialDescent(Descent):
         # Some chance keeps a knot of like rows from taking every place.
         gains = np.abs(duals * copies**0.5 * missed) * (unspanned > _SPANNED)
         order = np.argsort(-gains / np.random.default_rng(n_landmarks).random(len(x)) ** 0.5)
-        still_open = np.cumsum(gains[order][::-1])[::-1] / (2 * objective)
+        still_open = coherence * np.cumsum(gains[order][::-1])[::-1] / (2 * objective)
         is_far = gain_left > _SPARE * self._allowed and 4 * n_landmarks <= _CHEAP_LANDMARKS
         room = min(self.max_landmarks, (4 if is_far else 2) * n_landmarks) - n_landmarks
         return gain_left, np.unique(x[order[still_open > self._allowed / _SPARE][:room]], axis=0)
