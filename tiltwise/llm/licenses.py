@@ -25,7 +25,7 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _GRAM, _WINDOW = 10, 8
 _SIEVE_BITS = 22
-# A reservation of rights belongs to a grant that follows within so many characters.
+# A reservation of rights belongs to a BSD grant that follows within so many characters.
 _GRANT_GAP = 40
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _UP_TO_NEXT_WORD = re.compile(r"[^\W_]*+[\W_]*+")
@@ -50,7 +50,7 @@ def scan_licenses(
     ``min_coverage`` or ``min_words``, so a long license that was cut short is reported with the
     coverage that it has. Insertions and deletions may shift it by ``band`` words. Of overlapping
     matches the one with most words stays, then the better covered, then the first license by name.
-    "All rights reserved" is no match of its own where it opens a license.
+    "All rights reserved" is no match of its own where it opens a BSD license.
 
     Null and empty texts have no matches, and long ones are scanned whole. Rows with null or
     repeated ids are scanned like any other. Other columns are ignored; no rows give no rows.
@@ -141,8 +141,8 @@ class TemplateIndex:
         kept.sort(key=lambda match: match[1])
         opening = {
             one
-            for one, following in pairwise(kept)
-            if one[0] == RESERVED != following[0] and following[1] - one[2] <= _GRANT_GAP
+            for one, (license, start, *_) in pairwise(kept)
+            if one[0] == RESERVED and license.startswith("BSD") and start - one[2] <= _GRANT_GAP
         }
         return [match for match in kept if match not in opening]
 
