@@ -9,6 +9,7 @@ Wording that many items share, such as an instruction, belongs to none of them.
 of the join, so it flags nothing and the hits of a document do not grow with the benchmark.
 """
 
+import math
 import warnings
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ from tiltwise.llm.salting import join_groups
 from tiltwise.llm.templates import is_slot, readings, slot_value, windows
 from tiltwise.session import MAX_BROADCAST_ROWS, checkpoint
 
+# So much text of items, with its some hundred thousand windows, is indexed by one task.
+_ITEM_BYTES_PER_TASK = 128 << 10
+
 # A window's tokens and the ``borders`` of its places among all tokens; then the value at place i.
 _EXCERPT = (
     "slice(tokens, starts[position] + 1, starts[position + width] - starts[position]) AS excerpt",
@@ -111,7 +115,9 @@ class Decontaminator:
 
     def hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row for each window of a document and each window of an item that has the same hash."""
-        index = checkpoint(self._index(self._item_windows(benchmark)))
+        n_bytes = benchmark.agg(F.sum(F.octet_length(whole_text()))).first()[0]
+        n_tasks = math.ceil((n_bytes or 1) / _ITEM_BYTES_PER_TASK)
+        index = self._index(self._item_windows(benchmark, n_tasks), n_tasks)
         n_windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
         texts = docs.select("doc_id", row_hash(), whole_text())
         found = windows(readings(texts), sorted(widths) or [self.window])
@@ -127,7 +133,7 @@ class Decontaminator:
         joined = join_groups(found, keys, "key", found.count(), "count", spread_by="row_hash")
         return joined.select(*found.columns, F.inline("entries"))
 
-    def _item_windows(self, benchmark: DataFrame) -> DataFrame:
+    def _item_windows(self, benchmark: DataFrame, n_tasks: int) -> DataFrame:
         """Every window of every item, with the values of its ``slots``.
 
         Names are told by their capitals, so items are also read in lower and in upper ``case``.
@@ -135,7 +141,7 @@ class Decontaminator:
         also repeat values in the same slots.
         """
         items = benchmark.groupBy(whole_text()).agg(F.max("item_id").alias("item_id"))
-        cases = items.selectExpr(
+        cases = items.coalesce(n_tasks).selectExpr(
             "struct(item_id, xxhash64(text) AS item_hash) AS item",
             "posexplode(array(text, lower(text), upper(text))) AS (`case`, text)",
         )
@@ -143,11 +149,15 @@ class Decontaminator:
         value = slot_value("slice(tokens, start + 1, starts[i + 1] - start)")
         values = f"transform({places}, (start, i) -> if({is_slot('codes[start]')}, {value}, NULL))"
         repeats = "transform(`values`, value -> array_position(`values`, value))"
+        in_slots = f"filter(sequence(0, size(codes)), i -> {is_slot('get(codes, i)')})"
         read = checkpoint(
             readings(cases)
             .selectExpr("*", f"{values} AS `values`")
             .selectExpr("*", f"xxhash64(transform({places}, start -> codes[start])) AS shape")
             .selectExpr("*", f"xxhash64(shape, {repeats}) AS pattern")
+            .withColumn("in_slots", F.expr(f"if(NOT verbatim AND `case` = 0, {in_slots}, NULL)"))
+            .withColumn("in_slots", F.expr("max(in_slots) OVER (PARTITION BY item)"))
+            .coalesce(n_tasks)
         )
         is_short = F.size("tokens").between(1, self.min_item_tokens - 1)
         if n_short := read.where("verbatim AND `case` = 0").where(is_short).count():
@@ -162,23 +172,24 @@ class Decontaminator:
                 *("key", "width", "item", "`case`", "verbatim", "shape", "pattern", "covered"),
                 "position AS item_position",
                 "slice(`values`, position + 1, width) AS slots",
+                "array_except(covered, in_slots) AS wording",
             )
-            .join(self._slot_tokens(read), "item")
-            .withColumn("wording", F.array_except("covered", "in_slots"))
-            .drop("in_slots")
         )
 
-    @staticmethod
-    def _slot_tokens(read: DataFrame) -> DataFrame:
-        in_slots = f"filter(sequence(0, size(codes)), i -> {is_slot('get(codes, i)')}) AS in_slots"
-        return read.where("NOT verbatim AND `case` = 0").selectExpr("item", in_slots)
-
-    def _index(self, item_windows: DataFrame) -> DataFrame:
+    def _index(self, item_windows: DataFrame, n_tasks: int) -> DataFrame:
         """The windows that tell of one item or a few, with the own tokens that they cover."""
-        sharing = item_windows.groupBy("key", "case").agg(
-            (F.count_distinct("shape") > self.max_sharing).alias("is_shared")
-        )
-        marked = item_windows.join(sharing, ["key", "case"])
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return checkpoint(rows.coalesce(n_tasks))
+
+        def joinable(rows: DataFrame) -> DataFrame:
+            """What one task indexes is small enough to broadcast."""
+            return F.broadcast(rows.coalesce(1)) if n_tasks == 1 else rows
+
+        shapes = item_windows.select("key", "case", "shape").distinct().coalesce(n_tasks)
+        is_shared = (F.count("*") > self.max_sharing).alias("is_shared")
+        sharing = shapes.groupBy("key", "case").agg(is_shared)
+        marked = stored(item_windows.join(joinable(sharing), ["key", "case"]))
         items = (
             marked.where("`case` = 0")
             .groupBy("item")
@@ -195,9 +206,9 @@ class Decontaminator:
             .select("item", "own", F.struct("n_own", "n_wording", "is_whole").alias("needs"))
         )
         standing_in = item_windows.groupBy("pattern", "verbatim").agg(F.max("item").alias("item"))
-        return (
-            marked.join(standing_in, standing_in.columns, "left_semi")
-            .join(items, "item")
+        return stored(
+            marked.join(joinable(standing_in), standing_in.columns, "left_semi")
+            .join(joinable(items), "item")
             .withColumn("covered", F.array_intersect("covered", "own"))
             .where("needs.is_whole OR NOT is_shared AND size(covered) > 0")
             .groupBy("key", "width", "item", "needs", "item_position", "covered", "wording")
