@@ -154,7 +154,7 @@ class FittedMargins(Fitted):
                 classes = (training.moments(held_out, label) for label in (0, 1))
                 models[index] = fit_adaline(detector, basis, *classes)
             else:
-                descents[index] = _descent(fit, basis, training.count(held_out))
+                descents[index] = _descent(fit, basis, training)
         if descents:
             with TrainingPasses(training, len(descents)) as passes:
                 descend_along_paths(passes, list(descents.values()))
@@ -217,13 +217,15 @@ def _constant_model(basis: Basis, is_fall: bool) -> MarginModel:
     return MarginModel(basis, np.append(np.zeros(basis.size - 1), intercept), 0.0)
 
 
-def _descent(fit: Fit, basis: Basis, n_rows: int) -> Descent:
+def _descent(fit: Fit, basis: Basis, training: TrainingSet) -> Descent:
     own = fit.detector
     settings = (basis, fit.held_out, own.loss, own.penalty, own.c, own.fall_weight)
     if basis.landmarks is None:
         descent = Descent(*settings)
     else:
-        descent = RadialDescent(*settings, n_rows, own.n_landmarks, own.max_gain_left)
+        sizes = [training.count(fit.held_out, label) for label in (0, 1)]
+        limits = (own.n_landmarks, own.max_gain_left)
+        descent = RadialDescent(*settings, sum(sizes), *limits, min(sizes))
     # A model of a single class has no objective, and is no place to start from.
     if fit.start and fit.start.objective:
         descent.restart(fit.start.weights, WARM_WIDTH)

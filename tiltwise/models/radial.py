@@ -27,8 +27,9 @@ _NEAR_WIDTH = 0.04
 _ROUGH_TOLERANCE = 0.03
 # A fit ends this many times closer to that minimum than the minimum is to the exact one.
 _CLOSER = 5
-# A fit with fewer landmarks or rows than this costs so little that it is held to a tighter bound.
-_CHEAP_LANDMARKS, _CHEAP_ROWS = 512, 2048
+# The bound is tighter with fewer landmarks than this, which cost little, and with fewer rows in a
+# class, each of which then moves a score. A blend of two fits feels the latter so many times less.
+_CHEAP_LANDMARKS, _AMPLE_CLASS, _BLEND_SLACK = 512, 1024, 8
 # New landmarks aim at so many times less than is allowed to be left. They double at most, unless
 # they are cheap and miss the bound by that factor.
 _SPARE = 20
@@ -55,6 +56,7 @@ class RadialDescent(Descent):
     n_rows: int
     max_landmarks: int
     max_gain_left: float
+    n_in_rarer_class: int = _AMPLE_CLASS
 
     def __post_init__(self):
         super().__post_init__()
@@ -75,7 +77,8 @@ class RadialDescent(Descent):
     def tolerance(self) -> float:
         if self._has_grown:
             return max(self.gain_left / _CLOSER, _ROUGH_TOLERANCE)
-        allowed = self.max_gain_left if self._is_blend else self._allowed
+        for_blend = self.max_gain_left * min(_BLEND_SLACK * self.n_in_rarer_class / _AMPLE_CLASS, 1)
+        allowed = for_blend if self._is_blend else self._allowed
         wanted = max(self.gain_left, allowed) / _CLOSER
         return min(max(wanted, self.loss.tolerance), _ROUGH_TOLERANCE)
 
@@ -157,7 +160,7 @@ class RadialDescent(Descent):
     @property
     def _allowed(self) -> float:
         cost = min(len(self.basis.landmarks) / _CHEAP_LANDMARKS, 1)
-        return self.max_gain_left * cost * min(self.n_rows / _CHEAP_ROWS, 1)
+        return self.max_gain_left * cost * min(self.n_in_rarer_class / _AMPLE_CLASS, 1)
 
     def _sample_sizes(self) -> tuple[int, int]:
         per_landmark = (_BENDING_PER_LANDMARK, _PRESSING_PER_LANDMARK)
