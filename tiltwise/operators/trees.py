@@ -5,15 +5,13 @@ values up to its threshold to node 2i and the rest to node 2i + 1. If trees have
 a fall counts that much in their impurities and leaf shares.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +19,8 @@ from pyspark.sql.types import StructType
 from tiltwise.functions.scalars import text_array
 from tiltwise.operators.batches import tally_batches, to_matrix
 from tiltwise.operators.evaluation import SCORE_DECIMALS
-from tiltwise.session import checkpoint, union_all
+from tiltwise.operators.tree_shards import apply_in_shards
+from tiltwise.session import checkpoint
 
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -168,30 +167,19 @@ def forest_probabilities(
     """Replace each row's vector ``x`` of ``features`` by a ``probability`` per forest and ``trim``.
 
     A row goes down each tree once, however many trims there are. Trees are counted before they
-    are broadcast; if there are too many nodes, they are applied in shards, one after the other,
-    and the shards' votes are added up.
+    are broadcast. If there are too many nodes, none is collected: shards of trees meet the rows in
+    a shuffle, and their votes are added up. Either way, equal rows each get their own answer.
     """
-    carried = rows.drop("x").schema
-    added = StructType.fromDDL("forest_id bigint, trim int, votes double, n_trees bigint")
-    schema = StructType([*carried, *added])
-    n_shards = max(math.ceil(_n_nodes(trees) / max_broadcast_nodes), 1)
-    shards = []
-    for shard in range(n_shards):
-        members = trees.where(f"pmod(xxhash64(forest_id, tree_id), {n_shards}) = {shard}")
-        shared = _shared(members)
-        votes = rows.mapInArrow(
-            partial(_vote, trees=shared, features=features, trims=trims), schema
-        )
-        if n_shards > 1:
-            votes = checkpoint(votes)
-            shared.unpersist()
-        shards.append(votes)
-    keys = [*carried.names, "forest_id", "trim"]
-    votes = union_all(shards)
-    if n_shards > 1:
-        votes = votes.groupBy(*keys).agg(
-            F.expr("sum(votes) AS votes"), F.expr("sum(n_trees) AS n_trees")
-        )
+    keys = [*rows.drop("x").columns, "forest_id", "trim"]
+    if _n_nodes(trees) <= max_broadcast_nodes:
+        votes = rows.mapInArrow(_broadcast_vote(trees, features, trims), _vote_schema(rows))
+    else:
+        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        vote, schema = partial(_vote, features=features, trims=trims), _vote_schema(numbered)
+        trees = _sorted_nodes(trees)
+        parts = apply_in_shards(numbered, "_row", trees, vote, schema, max_broadcast_nodes)
+        totals = F.expr("sum(votes) AS votes"), F.expr("sum(n_trees) AS n_trees")
+        votes = parts.groupBy("_row", *keys).agg(*totals)
     return votes.selectExpr(*keys, "try_divide(votes, n_trees) AS probability")
 
 
@@ -215,7 +203,7 @@ def forest_tallies(
         votes, n_trees = batch["votes"].to_numpy(), batch["n_trees"].to_numpy()
         return pa.array(votes > n_trees / 2, mask=n_trees == 0)
 
-    vote = partial(_vote, trees=_shared(trees), features=features, trims=trims)
+    vote = _broadcast_vote(trees, features, trims)
     return tally_batches(rows, vote, is_fall, "label int, row_fold int, forest_id bigint, trim int")
 
 
@@ -223,8 +211,14 @@ def _n_nodes(trees: DataFrame) -> int:
     return trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
 
 
-def _shared(trees: DataFrame) -> Broadcast:
-    return trees.sparkSession.sparkContext.broadcast(_sorted_nodes(trees).toArrow())
+def _broadcast_vote(trees: DataFrame, features: Sequence[str], trims: Sequence[Trim]) -> Callable:
+    shared = trees.sparkSession.sparkContext.broadcast(_sorted_nodes(trees).toArrow())
+    return lambda batches: _vote(batches, shared.value, features, trims)
+
+
+def _vote_schema(rows: DataFrame) -> StructType:
+    added = StructType.fromDDL("forest_id bigint, trim int, votes double, n_trees bigint")
+    return StructType([*rows.drop("x").schema, *added])
 
 
 def _sorted_nodes(trees: DataFrame) -> DataFrame:
@@ -233,14 +227,13 @@ def _sorted_nodes(trees: DataFrame) -> DataFrame:
 
 def _vote(
     batches: Iterator[pa.RecordBatch],
-    *,
-    trees: Broadcast,
+    trees: pa.Table,
     features: Sequence[str],
     trims: Sequence[Trim],
 ) -> Iterator[pa.RecordBatch]:
     forests = []
-    for forest_id in pc.unique(trees.value["forest_id"]).to_pylist():
-        members = trees.value.filter(pc.field("forest_id") == forest_id).sort_by("tree_id")
+    for forest_id in pc.unique(trees["forest_id"]).to_pylist():
+        members = trees.filter(pc.field("forest_id") == forest_id).sort_by("tree_id")
         (members,) = members.combine_chunks().to_batches()
         flat, ids = _FlatTrees(members), members["tree_id"].to_numpy()
         shares = [(flat.n_fall / flat.n_rows)[flat.trimmed(trim)[1]] for trim in trims]
