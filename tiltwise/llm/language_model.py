@@ -5,8 +5,8 @@ Tokens are words with A-Z lower-cased, and an end token after each text. The neu
 symbol, probability is divided by exact corpus counts, each plus a half; an ending keeps another
 half for words never seen. So every word has its own probability, and all of them add up to one.
 
-Counts stay in a table. Only the most frequent words are broadcast, which also takes every hot key
-out of the join that looks up the others.
+Counts stay in a table, which is joined with one row per text and word. Only the words that are most
+frequent in training or in the scored texts are broadcast, which takes hot keys out of that join.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tiltwise.llm.corpus import Measure, gathered, measure_texts, slices, whole_text
 from tiltwise.llm.log_bilinear import LogBilinear, Predictor
+from tiltwise.llm.salting import MAX_SPLIT_GROUPS
 from tiltwise.llm.text import Words, in_passages, positions_in, run_offsets, run_positions, run_sums
 from tiltwise.session import checkpoint
 
@@ -33,6 +34,8 @@ _PSEUDO_COUNT = 0.5
 _COUNTED_AT_ONCE = 800_000
 # A task takes larger, cheaper steps the more it has learned.
 _FIRST_BATCH_TOKENS, _LAST_BATCH_TOKENS = 1024, 4096
+# A word is worth broadcasting if a draw of one in so many uses holds it so often.
+_DRAW_ONE_IN, _MIN_DRAWN = 64, 4
 
 
 @dataclass(frozen=True)
@@ -127,16 +130,18 @@ class LanguageModel:
 
         columns = (
             "n_tokens bigint, n_known bigint, log_counts double, log_rates double, "
-            "rare array<string>"
+            "rare array<struct<word: string, times: bigint>>"
         )
         scored = measure_texts(docs, start_task, columns)
         scored = checkpoint(scored.withColumn("row_id", F.monotonically_increasing_id()))
         log_count = F.log10(F.coalesce("n", F.lit(0)) + _PSEUDO_COUNT)
         rare = (
-            scored.select("row_id", F.explode("rare").alias("word"))
-            .join(self.vocabulary.hint("merge"), "word", "left")
+            self.with_counts(scored.select("row_id", F.inline("rare")))
             .groupBy("row_id")
-            .agg(F.count("n").alias("rare_known"), F.sum(log_count).alias("rare_log_counts"))
+            .agg(
+                F.expr("sum(if(n > 0, times, 0)) AS rare_known"),
+                F.sum(F.col("times") * log_count).alias("rare_log_counts"),
+            )
         )
         log_counts = "log_counts + coalesce(rare_log_counts, 0)"
         log_total = math.log10(self.n_tokens + _PSEUDO_COUNT * (self.n_distinct + 1))
@@ -148,6 +153,22 @@ class LanguageModel:
             F.expr(f"{log_counts} + log_rates AS score"),
         )
 
+    def with_counts(self, uses: DataFrame) -> DataFrame:
+        """Add to stored rows of a ``row_id`` and a ``word`` its training count ``n``, or null.
+
+        A hashed draw finds the words that many rows use, fewer than ``MAX_SPLIT_GROUPS``. Their
+        counts are broadcast and all other rows are shuffled, so the draw changes no result.
+        """
+        drawn = uses.where(F.pmod(F.xxhash64("row_id", "word"), F.lit(_DRAW_ONE_IN)) == 0)
+        tallies = checkpoint(drawn.groupBy("word").count().where(F.col("count") >= _MIN_DRAWN))
+        n_drawn = tallies.selectExpr("coalesce(sum(count), 0)").first()[0]
+        is_common = F.col("count") * MAX_SPLIT_GROUPS > n_drawn
+        common = F.broadcast(tallies.where(is_common).select("word"))
+        common_counts = F.broadcast(self.vocabulary.join(common, "word", "left_semi"))
+        in_place = uses.join(common, "word", "left_semi").join(common_counts, "word", "left")
+        others = uses.join(common, "word", "left_anti")
+        return in_place.unionByName(others.join(self.vocabulary.hint("merge"), "word", "left"))
+
 
 class _Examples(NamedTuple):
     """Some tokens of the texts in ``rows``, with each one's symbol and the symbols before it.
@@ -283,6 +304,14 @@ def _score_frequent(
         log_counts[rows] += tokens.sums(np.where(is_rare, 0, np.log10(counts + _PSEUDO_COUNT)))
         log_rates[rows] += run_sums(chances - np.log10(masses)[targets], tokens.offsets)
         rare_words.append(tokens.distinct.take(tokens.index[is_rare[tokens.index]]))
-    rare_offsets = run_offsets(n_rare).astype(np.int32)
-    rare = pa.ListArray.from_arrays(rare_offsets, pa.concat_arrays(rare_words))
+    rare = _tallied(pa.concat_arrays(rare_words), n_rare)
     return [n_tokens, n_known, log_counts, log_rates, rare]
+
+
+def _tallied(words: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """For each run of ``lengths`` words: every distinct ``word`` and the ``times`` it comes."""
+    encoded, runs = words.dictionary_encode(), np.repeat(np.arange(len(lengths)), lengths)
+    pairs, times = np.unique(runs << 32 | encoded.indices.to_numpy(), return_counts=True)
+    offsets = run_offsets(np.bincount(pairs >> 32, minlength=len(lengths))).astype(np.int32)
+    fields = [encoded.dictionary.take(pairs & 0xFFFFFFFF), pa.array(times)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["word", "times"]))
