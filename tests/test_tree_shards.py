@@ -1,15 +1,18 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
 from tests.test_forests import node_maps, noisy_rows, stump
+from tests.test_scaling import plan_of
 from tiltwise.models.base import Fit, TrainingSet
 from tiltwise.models.forest import RandomForest
 from tiltwise.operators import tree_shards
 from tiltwise.operators.tree_shards import apply_in_shards, shard_numbers
-from tiltwise.operators.trees import forest_probabilities
+from tiltwise.operators.trees import Trim, forest_probabilities
 from tiltwise.session import small_table
 from tiltwise.sources.tables import SCHEMAS
 
@@ -72,3 +75,13 @@ def test_equal_rows_keep_their_own_answers_and_no_rows_give_none(spark, stumps,
     votes = forest_probabilities(rows, stumps, ["a"], max_broadcast_nodes=limit)
     assert sorted(row.probability for row in votes.collect()) == [0.25] * 4 + [1] * 4
     assert forest_probabilities(rows.limit(0), stumps, ["a"], max_broadcast_nodes=limit).isEmpty()
+
+
+def test_votes_of_shards_are_added_up_in_tasks_of_bounded_size(spark, stumps, monkeypatch, capsys):
+    monkeypatch.setattr("tiltwise.operators.trees._SUMS_PER_TASK", 1000)
+    rows = spark.range(3000).selectExpr("id", "array(sin(id)) AS x")
+    inputs = (rows, stumps, ["a"], [Trim(), Trim(n_trees=2), Trim(max_depth=0)])
+    votes = forest_probabilities(*inputs, max_broadcast_nodes=9)
+    assert re.search(r"Exchange \(\d+\)\n[ +-]*MapInArrow", plan_of(votes, capsys))
+    assert frame(votes.selectExpr("spark_partition_id() AS task")).task.value_counts().max() < 1300
+    assert_same_rows(votes, forest_probabilities(*inputs), ["id", "forest_id", "trim"])
