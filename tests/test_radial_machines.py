@@ -137,3 +137,16 @@ def test_a_priority_sample_stands_for_the_whole_weight():
     sample = priority.draw(weights[:, None], weights, random.random(100_000), 1000, 0)
     _, drawn, copies = priority.members(sample)
     assert len(drawn) == 1000 and drawn @ copies == pytest.approx(weights.sum(), rel=0.05)
+
+
+def test_a_sweep_of_gamma_shares_its_distances_to_the_landmarks(monkeypatch):
+    x, products, exponents = np.random.default_rng(0).normal(size=(900, 5)), [], Basis.exponents
+    monkeypatch.setattr(Basis, "exponents", lambda own: products.append(own) or exponents(own))
+    rows, scalers = Expansion(x), [Moments.of(x[:n]).scaler() for n in (50, 900)]
+    some, others = x[:300], x[300:600]
+    for scaler, landmarks in ((scalers[0], some), (scalers[1], some), (scalers[1], others)):
+        for gamma in log_steps(-3, 0, 10):
+            margins = rows.margins(Basis(scaler, landmarks, gamma), np.ones(301))
+            kernel = brute_force.radial_kernel(scaler.apply(x), landmarks, gamma)
+            np.testing.assert_allclose(margins, kernel.sum(axis=1) + 1, rtol=1e-12)
+    assert len(products) == 6
