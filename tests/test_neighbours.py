@@ -1,4 +1,8 @@
+import re
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +10,10 @@ from hypothesis.extra.numpy import arrays
 
 from tests import brute_force
 from tests.helpers import frame, xy
-from tiltwise.operators import balls, distances
+from tests.test_scaling import plan_of
+from tiltwise.operators import balls, distances, neighbours
+from tiltwise.operators.batches import to_vectors
+from tiltwise.operators.cells import Cells
 from tiltwise.operators.neighbours import NeighbourIndex
 from tiltwise.plans import detectors
 from tiltwise.session import small_table
@@ -141,3 +148,25 @@ def test_approximate_neighbours_are_true_training_rows(spark, medium_dir, medium
     tenth = brute_force.neighbours(examples, queries, 10, 2)[1][:, -1]
     # A few true neighbours are missed, which shows that cells were skipped.
     assert 0.9 <= (true <= tenth.repeat(10) + 1e-9).mean() < 1
+
+
+def test_points_find_their_regions_without_a_python_worker(spark, capsys):
+    spaces = awkward_spaces(300, 3)
+    regions = [Cells.around(points[:100], 3) for points in spaces]
+    placed = neighbours._at_home(point_rows(spark, *spaces), regions).drop("point")
+    assert not re.search("Arrow|Pandas|Python", plan_of(placed, capsys))
+    homes = np.concatenate([cells.home(points) for cells, points in zip(regions, spaces)])
+    np.testing.assert_array_equal(frame(placed, "space", "recording_id").region, homes)
+
+
+def test_a_tile_is_searched_in_little_more_memory_than_its_answers_take():
+    points, ones = np.random.default_rng(0).normal(size=(80_000, 3)), np.ones(80_000, int)
+    rows = pa.table({"recording_id": ones.cumsum(), "label": ones, "point": to_vectors(points)})
+    queries = pa.table({"point": rows["point"], "p": ones, "reach": ones, "radius": ones * np.inf})
+    tracemalloc.start()
+    try:
+        found = neighbours._search_tile(queries, rows[:2000], k=24)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(queries) and peak < 2 * found["neighbours"].nbytes
