@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.helpers import frame, load_table, xy
-from tiltwise.models import paths, priority, radial
+from tiltwise.models import newton, paths, priority, radial
 from tiltwise.models.base import Fit, TrainingSet
 from tiltwise.models.basis import Basis, Expansion
 from tiltwise.models.losses import HINGE
@@ -150,3 +150,23 @@ def test_a_sweep_of_gamma_shares_its_distances_to_the_landmarks(monkeypatch):
             kernel = brute_force.radial_kernel(scaler.apply(x), landmarks, gamma)
             np.testing.assert_allclose(margins, kernel.sum(axis=1) + 1, rtol=1e-12)
     assert len(products) == 6
+
+
+def test_fits_around_the_same_landmarks_share_their_similarities(monkeypatch):
+    random, n_made, exp = np.random.default_rng(0), [], np.exp
+    x = random.normal(size=(2500, 5))
+    block, landmarks = Block(np.arange(2500), np.arange(2500) % 2, x), x[:200]
+    scaler, descents = Moments.of(x).scaler(), []
+    for n, (c, gamma) in enumerate([(1, 0.1), (3, 0.2), (9, 0.1), (27, 0.1)]):
+        basis = Basis(scaler, landmarks, gamma)
+        descent = radial.RadialDescent(basis, frozenset(), HINGE, "l2", c, 10, 2500, 200, 0.02)
+        descent.path, descent.widths = [*random.normal(size=(n + 1, 201))], [0.5] * (n + 1)
+        descent._directions = [*random.normal(size=(n % 3, 201))]
+        descents.append(descent)
+    apart = [descent.summarize(block, Expansion(x)) for descent in descents]
+    monkeypatch.setattr(np, "exp", lambda own, out: n_made.append(own.size) or exp(own, out=out))
+    for (sums, *samples), expected in zip(newton._summarize(block, descents), apart, strict=True):
+        np.testing.assert_allclose(sums, expected[0], rtol=1e-9)
+        for sample, other in zip(samples, expected[1:], strict=True):
+            np.testing.assert_allclose(sample[2], other[2], rtol=1e-9)
+    assert sum(n_made) == 2 * 2500 * 201
