@@ -170,3 +170,21 @@ def test_fits_around_the_same_landmarks_share_their_similarities(monkeypatch):
         for sample, other in zip(samples, expected[1:], strict=True):
             np.testing.assert_allclose(sample[2], other[2], rtol=1e-9)
     assert sum(n_made) == 2 * 2500 * 201
+
+
+def test_large_fits_pool_their_landmarks_and_reach_the_same_minima(spark, monkeypatch):
+    rows = spark.range(17_000).selectExpr(
+        "id AS recording_id",
+        *(f"xxhash64(id, '{name}') / pow(2, 63) AS {name}" for name in "abcde"),
+    )
+    labelled = rows.selectExpr("*", "int(a * b + c * d + e / 4 > 0.4) AS label")
+    training = TrainingSet(labelled, "abcd")
+    fits = cross_validation_fits([Svm(0.1, 0.4), Svm(0.2, 0.4), Svm(0.1, 0.5)], [-1])
+    pooled = training.fit(fits).models
+    fewest = min((model.basis.landmarks for model in pooled), key=len)
+    assert len(fewest) > 128 and max(model.gain_left for model in pooled) <= 0.02
+    for model in pooled:
+        np.testing.assert_array_equal(model.basis.landmarks[: len(fewest)], fewest)
+    monkeypatch.setattr(paths, "_LEAST_POOLED_ROWS", 10**9)
+    apart = [model.objective for model in training.fit(fits).models]
+    np.testing.assert_allclose([model.objective for model in pooled], apart, rtol=0.02)
