@@ -188,3 +188,18 @@ def test_large_fits_pool_their_landmarks_and_reach_the_same_minima(spark, monkey
     monkeypatch.setattr(paths, "_LEAST_POOLED_ROWS", 10**9)
     apart = [model.objective for model in training.fit(fits).models]
     np.testing.assert_allclose([model.objective for model in pooled], apart, rtol=0.02)
+
+
+def test_many_landmarks_are_judged_without_inverting_their_whole_kernel(monkeypatch):
+    random, inverted, inv = np.random.default_rng(0), [], np.linalg.inv
+    x = random.normal(size=(1500, 20))
+    basis = Basis(Moments.of(x).scaler(), x[:700], 0.05)
+    descent = radial.RadialDescent(basis, frozenset(), HINGE, "l2", 1, 10, 1500, 1000, 0.02)
+    pressing = priority.draw(x, random.normal(size=1500), random.random(1500), 1200, 0)
+    monkeypatch.setattr(np.linalg, "inv", lambda own: inverted.append(len(own)) or inv(own))
+    gain_left, new = descent._verdict(pressing, basis.norm(), 1000)
+    assert max(inverted) < 350 and 0.02 < gain_left < 1 and len(new) == 300
+    monkeypatch.setattr(radial, "_WHITENED_AT_ONCE", 700)
+    whole = descent._verdict(pressing, basis.norm(), 1000)
+    assert gain_left == pytest.approx(whole[0], rel=1e-9)
+    np.testing.assert_array_equal(new, whole[1])
