@@ -1,9 +1,13 @@
 """The last, costly step of a pass is spread over the cores."""
 
 from collections import Counter
+from threading import Barrier
+from types import SimpleNamespace
 
 from pyspark import TaskContext
 
+from tiltwise.models.base import TrainingSet
+from tiltwise.models.passes import MAX_PASS_BYTES, TrainingPasses
 from tiltwise.operators.batches import reduce_batches
 
 
@@ -18,3 +22,15 @@ def test_large_summaries_are_finished_evenly_over_the_tasks(spark):
         finish=lambda key, total: (TaskContext.get().partitionId(), total),
     )
     assert Counter(finished.values()) == {(task, 100): 2 for task in range(cores)}
+
+
+def test_the_jobs_of_a_large_pass_overlap_and_answer_in_order(spark, monkeypatch):
+    def run_job(own, requests, summarize, merge):
+        both_begun.wait(timeout=30)
+        return [request.number for request in requests]
+
+    both_begun = Barrier(2)
+    monkeypatch.setattr(TrainingPasses, "_run_job", run_job)
+    rows = spark.range(20).selectExpr("id AS recording_id", "id % 2 AS label", "sin(id) AS a")
+    requests = [SimpleNamespace(number=n, summary_bytes=MAX_PASS_BYTES) for n in range(4)]
+    assert TrainingPasses(TrainingSet(rows, "a"), 4).run(requests, None) == [0, 1, 2, 3]
