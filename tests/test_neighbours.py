@@ -170,3 +170,38 @@ def test_a_tile_is_searched_in_little_more_memory_than_its_answers_take():
     finally:
         tracemalloc.stop()
     assert len(found) == len(queries) and peak < 2 * found["neighbours"].nbytes
+
+
+def batched_points(n: int, n_axes: int) -> pa.Table:
+    """Points of a plane in many dimensions, as examples and as queries, in a task's batches."""
+    random, ones = np.random.default_rng(0), np.ones(n, int)
+    points = to_vectors(random.normal(size=(n, 2)) @ random.normal(size=(2, n_axes)))
+    columns = {"recording_id": random.permutation(n), "label": ones, "point": points}
+    rows = pa.table(columns | {"p": 2 * ones, "reach": ones, "radius": ones * np.inf})
+    return pa.Table.from_batches(rows.to_batches(10_000))
+
+
+def memory_of_search(queries: pa.Table, examples: pa.Table, k: int) -> tuple[pa.Table, int]:
+    """A tile's answers, and the peaks of NumPy's and of Arrow's memory on the way, added up."""
+    held, run = [pa.total_allocated_bytes()], distances._Search.run
+
+    def watched(*arguments):
+        held.append(pa.total_allocated_bytes())
+        return run(*arguments)
+
+    tracemalloc.start()
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(distances._Search, "run", watched)
+            found = neighbours._search_tile(queries, examples, k=k)
+        return found, tracemalloc.get_traced_memory()[1] + max(held) - held[0]
+    finally:
+        tracemalloc.stop()
+
+
+def test_wide_examples_are_laid_out_with_few_copies():
+    examples = batched_points(100_000, 30)
+    found, memory = memory_of_search(examples[::2000], examples, 1)
+    nearest = [own[0]["neighbour_id"] for own in found["neighbours"].to_pylist()]
+    assert nearest == found["recording_id"].to_pylist() and len(nearest) == 50
+    assert memory < 2.6 * examples["point"].nbytes
