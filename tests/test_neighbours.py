@@ -205,3 +205,9 @@ def test_wide_examples_are_laid_out_with_few_copies():
     nearest = [own[0]["neighbour_id"] for own in found["neighbours"].to_pylist()]
     assert nearest == found["recording_id"].to_pylist() and len(nearest) == 50
     assert memory < 2.6 * examples["point"].nbytes
+
+
+def test_the_queries_of_a_tile_are_not_copied_again_and_again():
+    queries = batched_points(100_000, 30)
+    found, memory = memory_of_search(queries, queries[:100], 1)
+    assert len(found) == len(queries) and memory - found.nbytes < 2.5 * queries["point"].nbytes
