@@ -211,3 +211,14 @@ def test_the_queries_of_a_tile_are_not_copied_again_and_again():
     queries = batched_points(100_000, 30)
     found, memory = memory_of_search(queries, queries[:100], 1)
     assert len(found) == len(queries) and memory - found.nbytes < 2.5 * queries["point"].nbytes
+
+
+@pytest.mark.parametrize("n_examples", [0, 50])
+def test_only_queries_that_travel_on_come_back_with_their_points(n_examples):
+    queries = batched_points(200, 15)
+    last = neighbours._search_tile(queries, queries[:n_examples], k=3)
+    assert "point" not in last.column_names
+    onward = neighbours._search_tile(queries, queries[:n_examples], k=3, with_points=True)
+    assert onward.drop_columns("point") == last
+    asked = onward.drop_columns("neighbours")
+    assert asked.sort_by("recording_id") == queries.sort_by("recording_id")
