@@ -1,6 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, with calibrated probabilities."""
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -48,10 +49,19 @@ class BoostedTrees:
         return model
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        """Testing whole columns at every node is far cheaper than following each row's own way."""
+        """Testing whole columns at every node is far cheaper than following each row's own way.
+
+        A test that several nodes share is made once.
+        """
         totals, columns = np.zeros(len(x)), np.ascontiguousarray(x.T)
+
+        @cache
+        def exceeds(feature: int, threshold: float) -> np.ndarray:
+            return columns[feature] > x.dtype.type(threshold)
+
         for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            goes_right = columns[features] > thresholds[:, None].astype(x.dtype)
+            outcomes = map(exceeds, features.tolist(), thresholds.tolist())
+            goes_right = np.array([*outcomes]).view(np.uint8)
             reached = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))[:, None]
             while (width := len(reached) // 2) > 0:
                 left, right = reached[::2], reached[1::2]

@@ -49,6 +49,8 @@ def _format(signs: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """What the values are made of. ``offsets`` cut ``signs`` into values."""
 
     def count(mask: np.ndarray) -> np.ndarray:
+        if not mask.any():
+            return np.zeros(len(offsets) - 1, np.int32)
         return np.add.reduceat(mask, offsets[:-1], dtype=np.int32)
 
     lengths, is_digit = np.diff(offsets), _among(signs, string.digits)
@@ -104,9 +106,9 @@ def _neighbours(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list
 
 def _cues(text: str, kinds: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """How far back the nearest cue word of the span's own kind, of any, and of none ends."""
-    ordered = np.unique(starts)
+    ordered = np.sort(starts)
     is_apart = np.diff(ordered) > _CONTEXT
-    stretches = zip(ordered[[True, *is_apart]] - _CONTEXT, ordered[[*is_apart, True]])
+    stretches = zip(ordered[np.r_[True, is_apart]] - _CONTEXT, ordered[np.r_[is_apart, True]])
     ends = [[-_CONTEXT] for _ in CUES]
     for first, last in stretches:
         for cue in _CUE.finditer(text, max(first - _CONTEXT, 0), last + 1):
